@@ -14,4 +14,4 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null, which is what a key needs in order to match anything."""
-    return all_of(F.col(name).isNotNull() for name in columns)
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))

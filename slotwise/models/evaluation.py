@@ -21,7 +21,7 @@ from slotwise.session import map_concurrently
 from slotwise.storage.lake import Lake
 from slotwise.storage.scratch import stashed
 
-CANDIDATE_PENALTIES = (10.0, 1.0, 100.0)
+CANDIDATE_PENALTIES = (30.0, 3.0, 300.0)
 VALIDATION_DAYS = 2
 
 _BACKTEST = (

@@ -19,7 +19,7 @@ from slotwise.operators.unions import union_all
 
 CATEGORY_SLOTS = 2048
 LEAST_PROBABILITY = 1e-6
-DEFAULT_PENALTY = 10.0
+DEFAULT_PENALTY = 30.0
 
 
 @dataclass(frozen=True)
@@ -57,8 +57,8 @@ def log_rate(part: str, whole: str, prior_weight: float, prior_rate: float = 0.1
 def fit_logistic(counted: DataFrame, label: str, inputs: Inputs, penalty: float = DEFAULT_PENALTY) -> PipelineModel:
     """Fit on counted rows, which should be stashed as they are read twice.
 
-    ``penalty`` is the precision of a normal prior on each weight, so it matters less as the data
-    grow. One blank row of each label is added, as in Laplace's rule of succession; with it, even
+    ``penalty`` is the precision of a normal prior on each standardised weight, so it matters less
+    as the data grow. One blank row of each label is added, as in Laplace's rule of succession; with it, even
     an empty or one-sided week gives a usable model.
     """
     blanks = literal_rows(counted.sparkSession, [(0, 1), (1, 1)], f"{label} long, {COPIES} long")
@@ -67,8 +67,7 @@ def fit_logistic(counted: DataFrame, label: str, inputs: Inputs, penalty: float
         labelCol=label,
         weightCol=COPIES,
         regParam=penalty / rows.agg(F.sum(COPIES)).first()[0],
-        standardization=False,
-        maxIter=60,
+        maxIter=30,
         tol=1e-4,
     )
     preparation = inputs.preparation()

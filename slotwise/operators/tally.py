@@ -10,7 +10,7 @@ from slotwise.schemas import SOURCES
 
 
 def is_source(name: str) -> Column:
-    return F.col("source") == name
+    return F.expr(f"source = '{name}'")
 
 
 def tally(log: DataFrame, keys: Sequence[str | Column], *extra: Column) -> DataFrame:
@@ -20,5 +20,5 @@ def tally(log: DataFrame, keys: Sequence[str | Column], *extra: Column) -> DataF
     copies crosses the shuffle as one row per task, and whatever follows sees at most one row per
     key. Catalyst prunes the measures that a caller leaves unused. Null is a key value of its own.
     """
-    counts = [F.count_if(is_source(name)).alias(f"n_{name}") for name in SOURCES]
+    counts = [F.expr(f"count_if(source = '{name}') AS n_{name}") for name in SOURCES]
     return log.groupBy(*keys).agg(*counts, sum_amount("total").alias("sum_pays"), *extra)
