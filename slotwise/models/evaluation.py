@@ -43,6 +43,11 @@ def calibration(scored: DataFrame, bands: int = 20) -> DataFrame:
     return per_band.withColumns({"tap_rate": ratio("n_tapped", "n_rows"), "tap_capture": captured})
 
 
+def calibration_on_next(training: DataFrame, test: DataFrame) -> DataFrame:
+    """The :func:`calibration` on ``test`` of a model fitted on ``training``."""
+    return calibration(score_taps(fit_tap_model(training), test))
+
+
 def backtest(
     lake: Lake, events: Events, tests: Sequence[Periods], penalties: Sequence[float] = CANDIDATE_PENALTIES
 ) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from slotwise.dataset import PERIODS, PIVOT, Dataset, scratch_lake
 from slotwise.features.training import counted_features
-from slotwise.models.evaluation import backtest, calibration, input_importance
+from slotwise.models.evaluation import backtest, calibration_on_next, input_importance
 from slotwise.models.head_to_head import rate_offers
 from slotwise.models.next_carousel import recommend_untapped
 from slotwise.models.payments import forecast_spend, predict_payers
 from slotwise.models.position_bias import fit_position_bias
-from slotwise.models.tap_model import fit_tap_model, odds_ratios, score_taps
+from slotwise.models.tap_model import odds_ratios
 from slotwise.plans.scoring import publish_carousel, publish_segments, score_week, train_for
 
 
@@ -35,8 +35,7 @@ def tap_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def tap_model_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """The tap model's probabilities against the tap rates observed in a week that it has not seen."""
     events = Dataset(spark, folder).events()
-    model = fit_tap_model(counted_features(events, PERIODS.previous()))
-    return calibration(score_taps(model, counted_features(events, PERIODS)))
+    return calibration_on_next(counted_features(events, PERIODS.previous()), counted_features(events, PERIODS))
 
 
 def tap_feature_importance(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,10 +26,13 @@ def pivot_store(lake: Lake) -> Table:
 
 
 def store_pivots(store: Table, events: Events, pivots: Sequence[Periods], *, as_loaded: bool = False) -> None:
-    """Build the pivots and replace their partitions, even with nothing. Each pass is stored before the next."""
+    """Build the pivots and replace their partitions, even with nothing. Each pass is stored before the next.
+
+    The rows are already spread evenly and a pass has few pivots, so they are written without another shuffle.
+    """
     for group in in_passes(pivots):
         rows = repeat_rows(counted_features_by_pivot(events, group, as_loaded=as_loaded))
-        store.replace_partitions(rows, [periods.pivot for periods in group])
+        store.replace_partitions(rows, [periods.pivot for periods in group], arranged=True)
 
 
 def backfill(lake: Lake, first: date | str, last: date | str, events: Events | None = None) -> DataFrame:

@@ -59,8 +59,8 @@ def _deal_out(rows: DataFrame, column: str, tasks: Mapping[date | None, int]) ->
     if not tasks:
         return rows
     first_tasks = [0, *accumulate(tasks.values())]
-    names = F.lit([str(value) for value in tasks])
-    place = F.array_position(names, F.coalesce(F.col(column).cast("string"), F.lit(str(None)))).cast("int")
+    dated_place = F.array_position(F.lit(list(tasks)).cast("array<date>"), F.col(column))
+    place = F.coalesce(dated_place, F.lit([*tasks, None].index(None) + 1)).cast("int")
     turn = F.monotonically_increasing_id() + F.spark_partition_id()
     task = F.element_at(F.lit(first_tasks), place) + turn % F.element_at(F.lit(list(tasks.values())), place)
     return rows.withColumn("_task", task.cast("int")).repartitionById(first_tasks[-1], "_task").drop("_task")

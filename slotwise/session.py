@@ -12,11 +12,19 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A small load still writes a file for each of many days, which should not be left to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+}
+
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Master, memory and shuffle width come from ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -93,26 +93,22 @@ class Table:
         self._record_layout(rows.schema)
         return True
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[Partition] | None = None) -> None:
-        """Replace the partitions that ``rows`` has data for and keep the others.
+    def replace_partitions(self, rows: DataFrame, also: Iterable[Partition] = (), *, arranged: bool = False) -> None:
+        """Replace the partitions that ``rows`` has data for, and those in ``also`` even if it has none.
 
-        If ``partitions`` is given it must cover the rows, and those that get no row are emptied.
+        ``arranged`` rows keep their partitioning, so the caller decides which files are written.
         """
         self.recover()
         self.create(rows.schema)
-        if partitions is not None:
-            self._change(rows, overwrite=self._stored_folders(partitions))
-            self._fill_missing(map(self._folder, partitions), self._folders_in(self.path), rows.schema)
-            return
-        self._writer(self._gathered(rows), "dynamic").mode("overwrite").parquet(self.path)
+        listed = {folder: self._files.names_in(f"{self.path}/{folder}") for folder in map(self._folder, also)}
+        self._writer(rows if arranged else self._gathered(rows), "dynamic").mode("overwrite").parquet(self.path)
+        unwritten = [folder for folder, names in listed.items() if names == self._files.names_in(f"{self.path}/{folder}")]
+        self._write_empty(unwritten, rows.schema)
         if not self._folders_in(self.path):
-            self._fill_missing([self._folder(None)], [], rows.schema)
+            self._write_empty([self._folder(None)], rows.schema)
 
     def append_once(self, change: str, rows: DataFrame, *, arranged: bool = False) -> bool:
-        """Append ``rows`` unless ``change`` was applied before, and return whether they were.
-
-        ``arranged`` rows keep their partitioning, so the caller decides which files are written.
-        """
+        """Append ``rows`` unless ``change`` was applied before, and return whether they were."""
         self.recover()
         self.create(rows.schema)
         return not self.has_applied(change) and self._change(rows, change=change, arranged=arranged)
@@ -178,7 +174,7 @@ class Table:
             if folders & overwrite:
                 replacements = self._read(staged, schema, sorted(folders & overwrite))
                 self._writer(replacements, "dynamic").mode("overwrite").parquet(self.path)
-            self._fill_missing(overwrite, folders, schema)
+            self._write_empty(overwrite - folders, schema)
             for folder in folders - overwrite:
                 self._move_data_files(f"{staged}/{folder}", f"{self.path}/{folder}")
         if plan["change"]:
@@ -191,9 +187,9 @@ class Table:
             if name.endswith(".parquet"):
                 self._files.move(f"{source}/{name}", f"{target}/{name}")
 
-    def _fill_missing(self, wanted: Iterable[str], written: Iterable[str], schema: StructType) -> None:
-        """Overwrite each wanted folder that got no rows with an empty file, which Spark would not do."""
-        for folder in set(wanted) - set(written):
+    def _write_empty(self, folders: Iterable[str], schema: StructType) -> None:
+        """Store partitions that got no rows as empty ones; a partitioned write would leave their old rows."""
+        for folder in folders:
             nothing = empty_frame(self.spark, schema).drop(self.partition_by)
             nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 

@@ -13,18 +13,20 @@ from slotwise.periods import Periods
 from slotwise.schemas import IMPRESSION
 from slotwise.session import map_concurrently
 from slotwise.storage.lake import Lake
+from slotwise.storage.table import Table
 from slotwise.streaming.runner import Flow, batch_name, drain
 
 
 def store_history(lake: Lake, events: Events, periods: Periods) -> None:
-    """Store the history of a pivot. It is fixed for the pivot's whole label period, so once is enough."""
+    """Store the history of a pivot unless that was done before, so that all its prints get the same values."""
     history = History.of(events, periods)
-    tables = {_for_pivot("slot_history", periods): history.slots, _for_pivot("payment_history", periods): history.payments}
-    map_concurrently(lake.spark, lambda name: lake.product(name).replace(tables[name]), tables)
+    contents = dict(zip(_history_tables(lake, periods), (history.slots, history.payments)))
+    missing = [table for table in contents if not table.exists()]
+    map_concurrently(lake.spark, lambda table: table.replace(contents[table]), missing)
 
 
 def stored_history(lake: Lake, periods: Periods) -> History:
-    return History(*(lake.product(_for_pivot(name, periods)).read() for name in ("slot_history", "payment_history")))
+    return History(*(table.read() for table in _history_tables(lake, periods)))
 
 
 def enrich_impressions(lake: Lake, streams: Events, periods: Periods) -> DataFrame:
@@ -56,5 +58,9 @@ def _append_each_print(
     return table.read()
 
 
+def _history_tables(lake: Lake, periods: Periods) -> list[Table]:
+    return [lake.product(_for_pivot(name, periods)) for name in ("slot_history", "payment_history")]
+
+
 def _for_pivot(name: str, periods: Periods) -> str:
     return f"{name}_{periods.pivot:%Y%m%d}"

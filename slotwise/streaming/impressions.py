@@ -35,7 +35,7 @@ def update_labels(lake: Lake, streams: Events) -> DataFrame:
             return repeat_rows(without_keys_in(count_copies(stored), changed, IMPRESSION).unionByName(changed))
 
         if days := partitions_of(changed, "day"):
-            table.rewrite(merged, days)
+            table.rewrite(merged, days, arranged=True)
 
     drain(lake, Flow("labelled_impressions", labelled, relabel, UPDATE))
     return table.read()

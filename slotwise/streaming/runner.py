@@ -1,6 +1,7 @@
 """Running streaming queries until they have caught up."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,8 +25,10 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,7 @@ def drain(lake: Lake, *flows: Flow) -> None:
     """Run the flows side by side, each from its checkpoint in the lake's state zone, until no input is left."""
     queries: list[StreamingQuery] = []
     try:
-        with _defaults(lake.spark, STREAM_DEFAULTS):
+        with _SETTINGS_LOCK, _defaults(lake.spark, STREAM_DEFAULTS):
             for flow in flows:
                 sink = _after_stashing(lake.spark, flow.sink) if flow.output_mode == UPDATE else flow.sink
                 writer = flow.stream.writeStream.outputMode(flow.output_mode).trigger(availableNow=True)
