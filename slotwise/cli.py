@@ -5,6 +5,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from slotwise.events import Events
 from slotwise.periods import Periods, as_date
 from slotwise.plans import backfill, build, compaction, daily_activity, ingest, raw, reporting, scoring, user_sql
@@ -244,7 +246,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("slotwise").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or start_session("slotwise")
     try:
-        args.job(Lake(start_session("slotwise"), args.lake, args.environment), args)
+        args.job(Lake(spark, args.lake, args.environment), args)
     except (ValueError, FileNotFoundError) as problem:
         raise SystemExit(f"slotwise: {problem}") from problem

@@ -67,7 +67,7 @@ def odds_ratios(training: DataFrame, positions: Sequence[int] = (1, 2, 3), ridge
         if rows.select(LABEL).distinct().count() == 2:
             # Spark's penalty is half of regParam times the sum of squares.
             learner = LogisticRegression(
-                labelCol=LABEL, weightCol=COPIES, regParam=2 * ridge, standardization=False, maxIter=500, tol=1e-12
+                labelCol=LABEL, weightCol=COPIES, regParam=2 * ridge, standardization=False, maxIter=500, tol=1e-15
             )
             model = learner.fit(VectorAssembler(inputCols=list(terms), outputCol="features").transform(rows))
             weights = {"intercept": model.intercept, **dict(zip(terms, model.coefficients))}

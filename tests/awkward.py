@@ -72,7 +72,12 @@ def write_awkward_tables(folder: Path) -> None:
             *(event(user, "a", 0, nov(user % 40)) for user in range(100, 140)),
             (nov(26), None, 2, nov(27)),
         ],
-        "taps": [*(event(*_impression(chance)) for _ in range(900)), *[event(*hot)] * 3, (nov(26), None, 2, nov(27))],
+        "taps": [
+            *(event(*_impression(chance)) for _ in range(900)),
+            *[event(*hot)] * 3,
+            event(110, "a", 0, nov(30)),
+            (nov(26), None, 2, nov(27)),
+        ],
         "pays": [*(pay(*_payment(chance)) for _ in range(700)), *[pay(1, "a", "5.00", nov(25))] * 300],
         "tap_reloads": [event(*_impression(chance)[:3], *reload) for reload in reloads for _ in range(25)],
         "source_files": listing,

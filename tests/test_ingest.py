@@ -16,17 +16,23 @@ from slotwise.sources.deliveries import LandingFolder
 from slotwise.sources.manifest import CAROUSEL_MANIFEST, CSV, JSONL, Source, in_format
 from slotwise.storage.table import Table
 from slotwise.streaming.ingest import ingest_arrivals
-from tests.builders import PAYS_HEADER, File, archive_of, data_files, frame, json_line, nov, setting, stopping_at
+from tests.builders import (
+    PAYS_HEADER,
+    File,
+    archive_of,
+    data_files,
+    deliver,
+    frame,
+    json_line,
+    nov,
+    setting,
+    stopping_at,
+)
 from tests.compare import assert_same_rows, rows_of
 
 ONLY_PRINTS = CAROUSEL_MANIFEST[:1]
 
 
-def deliver(folder: Path, name: str, *lines: str) -> None:
-    (folder / name).parent.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
-
-
 def test_a_bad_line_refuses_its_file_and_nothing_else(spark, lake, caplog):
     archive = archive_of(
         spark,
