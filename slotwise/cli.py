@@ -18,9 +18,10 @@ from slotwise.sources.drift import schema_drift
 from slotwise.sources.judging import validate_files
 from slotwise.sources.manifest import CAROUSEL_MANIFEST, JSONL, in_format, read_manifest
 from slotwise.storage.lake import Lake
+from slotwise.storage.scratch import temporary_scratch
 from slotwise.streaming import enrichment, impressions, payment_pairs, spells, totals
 from slotwise.streaming.ingest import ingest_arrivals
-from slotwise.streaming.loads import read_loads
+from slotwise.streaming.loads import feed_load, read_loads
 
 Arguments = argparse.Namespace
 Job = Callable[[Lake, Arguments], None]
@@ -60,6 +61,7 @@ _LANDING = [
     _option("--manifest", help="a JSON file that lists the sources; by default prints, taps and pays"),
 ]
 _RAW_TABLE = _option("table", help="the name of a raw table")
+_LOADS = _option("--loads", required=True, help="the folder under which Parquet files arrive in prints, taps and pays")
 
 _COMMANDS: dict[str, tuple[Job, Sequence[Callable]]] = {}
 
@@ -141,11 +143,19 @@ def _sql(lake: Lake, args: Arguments) -> None:
     user_sql.build_from_sql(lake, args.name, {**dict(args.set), "pivot_date": args.pivot}, args.folder)
 
 
-@_command("reload", _RAW_TABLE, _option("--rows", required=True, help="Parquet files with the days sent again"))
+@_command(
+    "reload",
+    _RAW_TABLE,
+    _option("--rows", required=True, help="Parquet files with the days sent again"),
+    _option("--preview", action="store_true", help="only report what would be added and removed"),
+)
 def _reload(lake: Lake, args: Arguments) -> None:
     """Replace days of a raw table, then rebuild the backfilled pivots that depend on them."""
     reloads = lake.spark.read.schema(lake.raw(args.table).read([]).schema).parquet(args.rows)
-    raw.rebuild_affected_pivots(lake, raw.apply_reloads(lake, args.table, reloads))
+    if args.preview:
+        raw.preview_reloads(lake, args.table, reloads).groupBy("change").count().show()
+    else:
+        raw.rebuild_affected_pivots(lake, raw.apply_reloads(lake, args.table, reloads))
 
 
 @_command("merge-late", _PIVOT, _date_option("--built-on", "the last load that the stored table has seen"))
@@ -191,6 +201,12 @@ def _report(lake: Lake, args: Arguments) -> None:
     reporting.publish_report(lake, args.name, args.pivot)
 
 
+@_command("reach", _date_option("--since", "the first day whose prints have changed", required=False))
+def _reach(lake: Lake, args: Arguments) -> None:
+    """Update the daily audience summaries and each offer's trailing reach."""
+    reporting.publish_rolling_reach(lake, args.since)
+
+
 @_command("train", _PIVOT)
 def _train(lake: Lake, args: Arguments) -> None:
     """Store a tap model fitted on the week before the pivot's label week."""
@@ -203,6 +219,12 @@ def _score(lake: Lake, args: Arguments) -> None:
     scoring.score_week(lake, args.pivot)
 
 
+@_command("backtest", _PIVOT, _option("--weeks", type=int, default=3, help="how many weeks to test on"))
+def _backtest(lake: Lake, args: Arguments) -> None:
+    """Tune and fit the tap model week by week, and test each version on the week after."""
+    scoring.publish_backtest(lake, args.pivot, args.weeks).show(truncate=False)
+
+
 @_command("carousel", _PIVOT)
 def _carousel(lake: Lake, args: Arguments) -> None:
     """Choose the offers to show each recent user."""
@@ -212,10 +234,13 @@ def _carousel(lake: Lake, args: Arguments) -> None:
 @_command("segments")
 def _segments(lake: Lake, _: Arguments) -> None:
     """Group the users by which offers they tap."""
-    lake.product("user_segments").replace(scoring.publish_segments(lake))
+    scoring.publish_segments(lake)
 
 
-_LOADS = _option("--loads", required=True, help="the folder under which Parquet files arrive in prints, taps and pays")
+@_command("feed", _LOADS, _date_option("--load-day", "the finished load; feed loads in order"))
+def _feed(lake: Lake, args: Arguments) -> None:
+    """Hand one load from the raw tables to the stream jobs."""
+    feed_load(lake, args.load_day, args.loads)
 
 
 @_command("stream", _option("name", choices=STREAM_JOBS), _LOADS)
@@ -233,7 +258,7 @@ def _enrich(lake: Lake, args: Arguments) -> None:
     extend(lake, read_loads(lake.spark, args.loads), periods)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="slotwise", description="Jobs on the logs of an offer carousel.")
     parser.add_argument("--lake", required=True, help="the root folder of the tables, as any Hadoop-compatible URI")
     parser.add_argument("--environment", required=True, help="such as dev, uat or prd")
@@ -243,11 +268,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
         for add_option in options:
             add_option(command)
-    args = parser.parse_args(argv)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names; a mistake in its arguments or inputs ends with one line."""
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("slotwise").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session("slotwise")
     try:
-        args.job(Lake(spark, args.lake, args.environment), args)
+        lake = Lake(spark, args.lake, args.environment)
+        with temporary_scratch(spark):
+            args.job(lake, args)
     except (ValueError, FileNotFoundError) as problem:
         raise SystemExit(f"slotwise: {problem}") from problem

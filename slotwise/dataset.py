@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotwise.events import Events
 from slotwise.periods import Periods
 from slotwise.schemas import FILE_LINES, FILE_LISTING, RAW_EVENT, RAW_SCHEMAS, SOURCES
+from slotwise.sources.deliveries import DeliveryArchive
 from slotwise.storage.lake import Lake
 from slotwise.storage.scratch import scratch_path
 
@@ -31,6 +32,9 @@ class Dataset:
     def events(self) -> Events:
         return Events.from_raw(*(self.table(name) for name in SOURCES))
 
+    def archive(self) -> DeliveryArchive:
+        return DeliveryArchive(self.table("source_files"), self.table("source_lines"))
+
 
 def scratch_lake(spark: SparkSession, environment: str = "prd") -> Lake:
     """An empty lake in the shared scratch folder, for a query that stores tables on its way."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -44,8 +45,12 @@ class Events:
     def from_lake(cls, lake: Lake) -> Events:
         return cls.from_raw(*(lake.raw(name).read() for name in SOURCES))
 
+    def map(self, transform: Callable[[DataFrame], DataFrame]) -> Events:
+        """Apply ``transform`` to each of the three sources."""
+        return Events(transform(self.prints), transform(self.taps), transform(self.pays))
+
     def where(self, condition: Column) -> Events:
-        return Events(self.prints.where(condition), self.taps.where(condition), self.pays.where(condition))
+        return self.map(lambda rows: rows.where(condition))
 
     def loaded_by(self, day: date) -> Events:
         """The rows that a job running on ``day`` would have found."""

@@ -70,9 +70,9 @@ class History:
     payments: DataFrame
 
     @classmethod
-    def of(cls, events: Events, periods: Periods, *, fan_out: bool = True) -> History:
+    def of(cls, events: Events, periods: Periods) -> History:
         past = events.where(periods.in_history())
-        return cls(slot_counts(past), payment_counts(past, fan_out=fan_out))
+        return cls(slot_counts(past), payment_counts(past))
 
     def attach_to(self, counted: DataFrame) -> DataFrame:
         """Give counted impressions the four history columns."""

@@ -68,7 +68,8 @@ PAYMENT_COUNT_HISTORY = f"SELECT user_id, value_prop, q_pays_past FROM ({_PAYMEN
 PAYMENT_AMOUNT_HISTORY = f"SELECT user_id, value_prop, sum_pays_past FROM ({_PAYMENT_HISTORY})"
 
 PRINTS_WITH_PRINT_HISTORY = f"""
-    SELECT p.*, q_prints_past FROM ({LABEL_WEEK_PRINTS}) p LEFT JOIN ({PRINT_HISTORY}) h ON {same("h", "p", "position")}"""
+    SELECT p.*, q_prints_past
+    FROM ({LABEL_WEEK_PRINTS}) p LEFT JOIN ({PRINT_HISTORY}) h ON {same("h", "p", "position")}"""
 PRINTS_WITH_TAP_HISTORY = f"""
     SELECT p.*, q_taps_past FROM ({LABEL_WEEK_PRINTS}) p LEFT JOIN ({TAP_HISTORY}) h ON {same("h", "p", "position")}"""
 PRINTS_WITH_PAYMENT_HISTORY = f"""

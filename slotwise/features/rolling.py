@@ -16,7 +16,7 @@ from slotwise.features.training import impressions, label
 from slotwise.functions.nulls import all_present
 from slotwise.functions.numbers import sum_amount
 from slotwise.operators.copies import COPIES, repeat_rows
-from slotwise.operators.tally import is_source, tally
+from slotwise.operators.tally import count_of, tally
 from slotwise.operators.unions import union_all
 from slotwise.periods import in_weeks_before
 from slotwise.schemas import AMOUNT_SUM, IMPRESSION, PAIR, PAIR_DAY, SLOT, SOURCES, TRAINING_COLUMNS
@@ -73,6 +73,6 @@ def multi_window_features(events: Events, pivot: date, weeks: Sequence[int] = (1
     measures = []
     for length in weeks:
         recent, suffix = in_weeks_before(pivot, length), f"{7 * length}d"
-        measures += [F.count_if(recent & is_source(name)).alias(f"q_{name}_{suffix}") for name in SOURCES]
+        measures += [count_of(name, recent).alias(f"q_{name}_{suffix}") for name in SOURCES]
         measures.append(sum_amount(F.when(recent, F.col("total"))).alias(f"sum_pays_{suffix}"))
     return events.log().where(in_weeks_before(pivot, max(weeks)) & all_present(PAIR)).groupBy(*PAIR).agg(*measures)

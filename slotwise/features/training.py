@@ -1,15 +1,17 @@
 """The training table: last week's prints, whether each was tapped, and the history behind it."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.events import Events
-from slotwise.features.history import History
+from slotwise.features.history import attach, payment_counts, zero_fill
 from slotwise.functions.nulls import all_present
 from slotwise.operators.copies import COPIES, repeat_rows
-from slotwise.operators.tally import tally
+from slotwise.operators.tally import count_of, tally
 from slotwise.periods import Periods
-from slotwise.schemas import IMPRESSION, LABEL, PRINTS, TAPS
+from slotwise.schemas import IMPRESSION, LABEL, PAIR, PRINTS, SLOT, SLOT_HISTORY, TAPS, TRAINING_COLUMNS
 
 
 def matching_taps() -> Column:
@@ -36,10 +38,37 @@ def impressions(events: Events) -> DataFrame:
     return tally(events.log(PRINTS, TAPS), IMPRESSION).select(*IMPRESSION, "n_prints", "n_taps")
 
 
+def _impressions_with_slot_history(events: Events, periods: Periods) -> DataFrame:
+    """Each slot's ``n_prints`` and ``n_taps`` on every label day, beside its counts for the history period.
+
+    The label days are few and known, so each gets counters of its own next to the history's. Prints
+    and taps are then read once and shuffled once, and never joined.
+    """
+
+    def counts_on(day: date) -> Column:
+        that_day = F.col("day") == day
+        n_prints, n_taps = count_of(PRINTS, that_day), count_of(TAPS, that_day)
+        return F.struct(F.lit(day).alias("day"), n_prints.alias("n_prints"), n_taps.alias("n_taps"))
+
+    is_history = periods.in_history() & all_present(SLOT)
+    return (
+        events.log(PRINTS, TAPS)
+        .where(periods.in_lookback())
+        .groupBy(*SLOT)
+        .agg(
+            count_of(PRINTS, is_history).alias("q_prints_past"),
+            count_of(TAPS, is_history).alias("q_taps_past"),
+            F.array(*map(counts_on, periods.label_days)).alias("label_days"),
+        )
+        .select(*SLOT, *SLOT_HISTORY, F.inline("label_days"))
+    )
+
+
 def counted_features(events: Events, periods: Periods, *, fan_out: bool = True) -> DataFrame:
     """The training table as distinct rows with ``n_copies``, which is all that reports and models need."""
-    labelled = label(impressions(events.where(periods.in_label())), fan_out=fan_out)
-    return History.of(events, periods, fan_out=fan_out).attach_to(labelled)
+    labelled = label(_impressions_with_slot_history(events, periods), fan_out=fan_out)
+    payments = payment_counts(events.where(periods.in_history()), fan_out=fan_out)
+    return zero_fill(attach(labelled, payments, PAIR)).select(*TRAINING_COLUMNS, COPIES)
 
 
 def build_features(events: Events, periods: Periods, *, fan_out: bool = True) -> DataFrame:

@@ -1,33 +1,20 @@
-"""Testing the tap model on weeks that it has not seen."""
+"""How the tap model does on a week that it has not seen."""
 
-import math
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.events import Events
-from slotwise.features.pivots import counted_features_by_pivot
-from slotwise.functions.numbers import or_zero, ratio
-from slotwise.models.logistic import Quality, measure, row_log_loss
+from slotwise.functions.numbers import ratio
+from slotwise.models.logistic import Quality, measure
 from slotwise.models.tap_model import MODEL_INPUTS, TAP_PROBABILITY, fit_tap_model, score_taps
-from slotwise.operators.copies import COPIES, copies_of, count_copies
+from slotwise.operators.copies import copies_of, count_copies
 from slotwise.operators.literals import literal_rows
-from slotwise.operators.unions import union_all
-from slotwise.periods import Periods
 from slotwise.schemas import LABEL
 from slotwise.session import map_concurrently
-from slotwise.storage.lake import Lake
 from slotwise.storage.scratch import stashed
 
-CANDIDATE_PENALTIES = (30.0, 3.0, 300.0)
-VALIDATION_DAYS = 2
-
-_BACKTEST = (
-    "pivot_date date, n_train long, n_test long, n_tapped long, "
-    "baseline_log_loss double, log_loss double, auc double, settings string"
-)
+_RANKING = "importance_rank long, feature string, log_loss_without double, auc_without double"
 
 
 def calibration(scored: DataFrame, bands: int = 20) -> DataFrame:
@@ -48,62 +35,6 @@ def calibration_on_next(training: DataFrame, test: DataFrame) -> DataFrame:
     return calibration(score_taps(fit_tap_model(training), test))
 
 
-def backtest(
-    lake: Lake, events: Events, tests: Sequence[Periods], penalties: Sequence[float] = CANDIDATE_PENALTIES
-) -> DataFrame:
-    """For each test pivot, tune and fit on the training table of the pivot before, and measure on its own.
-
-    The penalty is chosen on the last two days of the training week, with candidates fitted on the
-    days before, so the test week has no say in it; without validation rows the first candidate
-    stands. The audit tables ``backtest_candidates`` and ``backtest_predictions`` keep the evidence.
-    """
-    spark, pivots = lake.spark, [periods.pivot for periods in tests]
-    with stashed(counted_features_by_pivot(events, [*tests, *(periods.previous() for periods in tests)])) as tables:
-
-        def table_of(periods: Periods) -> DataFrame:
-            return tables.where(F.col("pivot_date") == periods.pivot)
-
-        def validate(trial: tuple[Periods, float]) -> float | None:
-            training = trial[0].previous()
-            return _validation_loss(table_of(training), training, penalty=trial[1])
-
-        trials = [(periods, penalty) for periods in tests for penalty in penalties]
-        losses = dict(zip(trials, map_concurrently(spark, validate, trials)))
-        chosen = {periods: min(penalties, key=lambda penalty: losses[periods, penalty] or math.inf) for periods in tests}
-        record = [(periods.pivot, penalty, loss, penalty == chosen[periods]) for (periods, penalty), loss in losses.items()]
-        candidates = literal_rows(spark, record, "pivot_date date, penalty double, log_loss double, is_chosen boolean")
-        lake.audit("backtest_candidates", "pivot_date").replace_partitions(candidates)
-
-        def predict(periods: Periods) -> DataFrame:
-            return score_taps(fit_tap_model(table_of(periods.previous()), chosen[periods]), table_of(periods))
-
-        predictions = lake.audit("backtest_predictions", "pivot_date")
-        predictions.replace_partitions(union_all(map_concurrently(spark, predict, tests)), pivots)
-
-        def report(periods: Periods) -> tuple:
-            figures = _test_figures(table_of(periods.previous()), predictions.read([periods.pivot]))
-            return periods.pivot, *figures, f"logistic regression, L2 penalty {chosen[periods]:g}"
-
-        return literal_rows(spark, map_concurrently(spark, report, tests), _BACKTEST)
-
-
-def _validation_loss(training: DataFrame, periods: Periods, penalty: float) -> float | None:
-    held_out = F.col("day") >= periods.pivot - timedelta(days=VALIDATION_DAYS)
-    scored = score_taps(fit_tap_model(training.where(~held_out), penalty), training.where(held_out))
-    return scored.agg(ratio(F.sum(F.col(COPIES) * row_log_loss(LABEL, TAP_PROBABILITY)), F.sum(COPIES))).first()[0]
-
-
-def _test_figures(training: DataFrame, predictions: DataFrame) -> tuple:
-    """The sizes of both tables, the test taps, and the baseline's log loss beside the model's log loss and AUC."""
-    n_train, n_train_tapped = training.agg(or_zero(F.sum(COPIES)), or_zero(F.sum(F.col(COPIES) * F.col(LABEL)))).first()
-    test = measure(predictions, LABEL, TAP_PROBABILITY)
-    if test.auc is None or not 0 < n_train_tapped < n_train:
-        return n_train, test.n_rows, test.n_positive, None, None, None
-    predicted, observed = n_train_tapped / n_train, test.n_positive / test.n_rows
-    baseline = -observed * math.log(predicted) - (1 - observed) * math.log1p(-predicted)
-    return n_train, test.n_rows, test.n_positive, baseline, test.log_loss, test.auc
-
-
 def input_importance(training: DataFrame, test: DataFrame) -> DataFrame:
     """Rank the model's inputs by how much worse it does on ``test`` when it is fitted without each.
 
@@ -125,8 +56,7 @@ def input_importance(training: DataFrame, test: DataFrame) -> DataFrame:
         full, *reduced = map_concurrently(spark, quality_without, [[], *([name] for name in MODEL_INPUTS)])
     worst_first = sorted(zip(MODEL_INPUTS, reduced), key=lambda trial: -(trial[1].log_loss or 0))
     rows = [(rank, name, quality.log_loss, quality.auc) for rank, (name, quality) in enumerate(worst_first, 1)]
-    ranking = literal_rows(spark, rows, "importance_rank long, feature string, log_loss_without double, auc_without double")
-    return ranking.withColumns(
+    return literal_rows(spark, rows, _RANKING).withColumns(
         {
             "log_loss_increase": F.col("log_loss_without") - F.lit(full.log_loss),
             "auc_drop": F.lit(full.auc) - F.col("auc_without"),

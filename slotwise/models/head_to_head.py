@@ -35,11 +35,13 @@ def rate_offers(events: Events, max_offers_in_memory: int = MAX_OFFERS_IN_MEMORY
         results.groupBy("offer").agg(or_zero(F.sum("won")).alias("n_wins"), or_zero(F.sum("lost")).alias("n_losses"))
     )
     offers = records.select("offer")
-    strengths = _solve_in_memory(offers, wins) if offers.count() <= max_offers_in_memory else _solve_in_spark(offers, results)
+    fits_in_memory = offers.count() <= max_offers_in_memory
+    strengths = _solve_in_memory(offers, wins) if fits_in_memory else _solve_in_spark(offers, results)
     return records.join(strengths, "offer").withColumnRenamed("offer", "value_prop")
 
 
 def _solve_in_memory(offers: DataFrame, wins: DataFrame) -> DataFrame:
+    """Newton's method on the matrix of win counts, which has a cell per two offers however many contests there were."""
     places = {row.offer: place for place, row in enumerate(offers.collect())}
     won = 1 - np.eye(len(places))
     for offer, rival, count in wins.collect():
@@ -61,7 +63,7 @@ def _solve_in_spark(offers: DataFrame, results: DataFrame) -> DataFrame:
 
     All offers move at once here, and with whole steps two rivals could keep overshooting each other.
     """
-    extra = every_two(offers, "offer").select("a.offer", F.col("b.offer").alias("rival"), F.lit(1).alias("won"), F.lit(1).alias("lost"))
+    extra = every_two(offers, "offer").selectExpr("a.offer", "b.offer AS rival", "1 AS won", "1 AS lost")
     games = stash(
         union_all([results, extra, extra.toDF("rival", "offer", "won", "lost")])
         .groupBy("offer", "rival")

@@ -7,17 +7,16 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions.numbers import or_zero
-from slotwise.operators.copies import COPIES, copies_of
+from slotwise.operators.copies import COPIES, copies_of, sum_over_copies
 from slotwise.operators.literals import literal_rows
 from slotwise.operators.unions import union_all
 
-CATEGORY_SLOTS = 2048
+FEATURE_SLOTS = 2**14
 LEAST_PROBABILITY = 1e-6
 DEFAULT_PENALTY = 30.0
 
@@ -26,8 +25,8 @@ DEFAULT_PENALTY = 30.0
 class Inputs:
     """A model's inputs as named SQL expressions, which are stored with it. Numbers must never be null.
 
-    Categories are hashed into a fixed number of slots, so no vocabulary is collected and a null or
-    unseen value needs no special case.
+    Inputs are hashed into a fixed number of slots, so no vocabulary is collected and a null or
+    unseen category needs no special case.
     """
 
     numbers: Mapping[str, str]
@@ -39,8 +38,7 @@ class Inputs:
         derived = ", ".join(f"{sql} AS {name}" for name, sql in (numbers | categories).items())
         return [
             SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-            FeatureHasher(inputCols=list(categories), outputCol="_in_categories", numFeatures=CATEGORY_SLOTS),
-            VectorAssembler(inputCols=[*numbers, "_in_categories"], outputCol="features"),
+            FeatureHasher(inputCols=[*numbers, *categories], outputCol="features", numFeatures=FEATURE_SLOTS),
         ]
 
 
@@ -58,8 +56,8 @@ def fit_logistic(counted: DataFrame, label: str, inputs: Inputs, penalty: float
     """Fit on counted rows, which should be stashed as they are read twice.
 
     ``penalty`` is the precision of a normal prior on each standardised weight, so it matters less
-    as the data grow. One blank row of each label is added, as in Laplace's rule of succession; with it, even
-    an empty or one-sided week gives a usable model.
+    as the data grow. One blank row of each label is added, as in Laplace's rule of succession; with
+    it, even an empty or one-sided week gives a usable model.
     """
     blanks = literal_rows(counted.sparkSession, [(0, 1), (1, 1)], f"{label} long, {COPIES} long")
     rows = union_all([counted, blanks])
@@ -97,7 +95,7 @@ def row_log_loss(label: str, probability: str) -> Column:
 def measure(scored: DataFrame, label: str, probability: str) -> Quality:
     """The exact mean log loss and area under the ROC curve of plain or counted rows, which are read twice."""
     weighted = scored.select(label, probability, copies_of(scored).alias(COPIES))
-    sums = [or_zero(F.sum(F.col(COPIES) * value)) for value in (F.lit(1), F.col(label), row_log_loss(label, probability))]
+    sums = [sum_over_copies(value) for value in (F.lit(1), F.col(label), row_log_loss(label, probability))]
     n_rows, n_positive, loss = weighted.agg(*sums).first()
     if not 0 < n_positive < n_rows:
         return Quality(n_rows, n_positive, None, None)

@@ -1,4 +1,4 @@
-"""Newton's method for the small log-linear models that MLlib lacks."""
+"""Newton's method for models with few weights: Spark sums over the rows, and only the steps are solved here."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,25 @@ import numpy as np
 
 TOLERANCE = 1e-11
 MAX_STEPS = 200
+# The error left after a step is about the square of that step.
+LAST_STEP = 1e-7
+
+
+def minimise(loss_at: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], start: np.ndarray) -> np.ndarray:
+    """The weights at which a strictly convex loss is least. A step that overshoots is halved.
+
+    ``loss_at`` gives the loss, its gradient and its second derivatives.
+    """
+    weights, least_loss, step = start, np.inf, np.zeros_like(start)
+    for _ in range(MAX_STEPS):
+        loss, gradient, curvature = loss_at(weights - step)
+        if loss > least_loss + TOLERANCE:
+            step = step / 2
+            continue
+        weights, least_loss, step = weights - step, loss, np.linalg.solve(curvature, gradient)
+        if np.abs(step).max() < LAST_STEP:
+            return weights - step
+    raise ArithmeticError(f"no convergence in {MAX_STEPS} steps")
 
 
 def match_totals(
@@ -24,7 +43,8 @@ def match_totals(
         if np.all(np.abs(observed - expected) <= TOLERANCE * observed):
             return weights
         scale = np.sqrt(observed)
-        step = np.linalg.lstsq(derivatives / np.outer(scale, scale), (observed - expected) / scale, rcond=1e-13)[0] / scale
+        scaled_derivatives, scaled_misses = derivatives / np.outer(scale, scale), (observed - expected) / scale
+        step = np.linalg.lstsq(scaled_derivatives, scaled_misses, rcond=1e-13)[0] / scale
         spread = np.ptp(step)
         weights = weights * np.exp((step - step.mean()) * np.log1p(spread) / spread)
     raise ArithmeticError(f"no convergence in {MAX_STEPS} steps")

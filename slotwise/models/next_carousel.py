@@ -1,5 +1,7 @@
 """Choosing what to show each user next."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ PROFILE_WEEKS = 4
 # An offer needs about this many tappers before their other taps say much about it.
 NEIGHBOUR_PRIOR_USERS = 20
 POPULARITY_WEIGHT = 0.1
+CANDIDATES_PER_TASK = 10_000_000
 
 _TERMS = Inputs(PAIR_TERMS, {"offer": "value_prop", "slot": "position"})
 
@@ -60,27 +63,44 @@ def recommend_untapped(taps: DataFrame, how_many: int = SLOTS) -> DataFrame:
     and users never have to be crossed with the whole catalogue.
     """
     tapped = tappers(taps)
-    own = tapped.withColumn("n_own", F.count("*").over(Window.partitionBy("user_id")))
     n_users, most_own = tapped.groupBy("user_id").count().agg(F.count("*"), or_zero(F.max("count"))).first()
     popularity = stash(tapped.groupBy("value_prop").agg(ratio(F.count("*"), F.lit(n_users)).alias("popularity")))
 
+    # Candidates outnumber the tapped pairs many times over, which adaptive execution cannot foresee.
+    cores = taps.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(n_users * popularity.count() / CANDIDATES_PER_TASK))
+    own = tapped.repartition(n_tasks, "user_id").withColumn("n_own", F.count("*").over(Window.partitionBy("user_id")))
+
+    candidates = [
+        _similar_offers(own, shared_tappers(tapped)),
+        _popular_offers(own, popularity, how_many, most_own),
+        own.select(*PAIR, F.lit(True).alias("is_own")),
+    ]
+    untapped = (
+        union_all(candidates)
+        .groupBy(*PAIR)
+        .agg(or_zero(F.sum("similarity")).alias("similarity"), F.bool_or("is_own").alias("is_own"))
+        .where(F.col("is_own").isNull())
+    )
+    score = F.col("similarity") + POPULARITY_WEIGHT * F.col("popularity")
+    scored = join_lookup(untapped, popularity, ["value_prop"], spread_by="user_id").withColumn("score", score)
+    return _best_per_user(scored, how_many)
+
+
+def _similar_offers(own: DataFrame, shared: DataFrame) -> DataFrame:
+    """What each of a user's own offers adds to the ``similarity`` of the offers that it shares tappers with."""
     share = F.col("n_both") / (F.col("n_a") + NEIGHBOUR_PRIOR_USERS)
-    neighbours = stash(shared_tappers(tapped).select(F.col("offer_a").alias("value_prop"), "offer_b", share.alias("share")))
-    similar = join_lookup(own, neighbours, ["value_prop"], spread_by="user_id").select(
+    neighbours = stash(shared.select(F.col("offer_a").alias("value_prop"), "offer_b", share.alias("share")))
+    return join_lookup(own, neighbours, ["value_prop"], spread_by="user_id").select(
         "user_id", F.col("offer_b").alias("value_prop"), (F.col("share") / F.col("n_own")).alias("similarity")
     )
 
+
+def _popular_offers(own: DataFrame, popularity: DataFrame, how_many: int, most_own: int) -> DataFrame:
+    """For each user, enough of the most popular offers that ``how_many`` remain once their own are taken out."""
     order = [F.desc("popularity"), "value_prop"]
     leaders = popularity.orderBy(*order).limit(most_own + how_many)
     charts = leaders.select("value_prop", F.row_number().over(Window.orderBy(*order)).alias("place"))
-    places = own.select("user_id", "n_own").distinct().withColumn("place", F.explode(F.sequence(F.lit(1), F.col("n_own") + how_many)))
-    popular = join_lookup(places, charts, ["place"], spread_by="user_id").select(*PAIR)
-
-    untapped = (
-        union_all([similar, popular, own.select(*PAIR, F.lit(True).alias("is_own"))])
-        .groupBy(*PAIR)
-        .agg(or_zero(F.sum("similarity")).alias("similarity"), F.count("is_own").alias("is_own"))
-        .where(F.col("is_own") == 0)
-    )
-    scored = join_lookup(untapped, popularity, ["value_prop"], spread_by="user_id")
-    return _best_per_user(scored.withColumn("score", F.col("similarity") + POPULARITY_WEIGHT * F.col("popularity")), how_many)
+    needed = F.explode(F.sequence(F.lit(1), F.col("n_own") + how_many))
+    places = own.select("user_id", "n_own").distinct().withColumn("place", needed)
+    return join_lookup(places, charts, ["place"], spread_by="user_id").select(*PAIR)

@@ -38,8 +38,9 @@ def _with_outcomes(profiles: DataFrame, pays: DataFrame, keys: list[str], start:
 
 
 def predict_payers(events: Events, pivot: date) -> DataFrame:
-    """For each user and offer active in the three weeks before ``pivot``, the chance of a payment in the week from it."""
-    earlier = _with_outcomes(pair_profiles(events, pivot - WEEK, PROPENSITY_PROFILE_WEEKS), events.pays, PAIR, pivot - WEEK)
+    """For each user and offer active in the three weeks before ``pivot``, the chance of a payment in the next."""
+    last_week = pivot - WEEK
+    earlier = _with_outcomes(pair_profiles(events, last_week, PROPENSITY_PROFILE_WEEKS), events.pays, PAIR, last_week)
     with stashed(earlier.withColumns({"paid": (F.col("next_pays") > 0).cast("long"), COPIES: F.lit(1)})) as training:
         model = fit_logistic(training, "paid", Inputs(PAIR_TERMS, {"offer": "value_prop"}))
     scored = with_probability(model, pair_profiles(events, pivot, PROPENSITY_PROFILE_WEEKS), "pay_probability")
@@ -56,10 +57,6 @@ def forecast_spend(events: Events, pivot: date, training_weeks: int = 2) -> Data
     def profiles(end: date) -> DataFrame:
         return activity(events, ["user_id"], end, SPEND_PROFILE_WEEKS)
 
-    def with_features(users: DataFrame) -> DataFrame:
-        terms = {f"log_{name}": log_scaled(name) for name in ACTIVITY}
-        return VectorAssembler(inputCols=list(terms), outputCol="features").transform(users.withColumns(terms))
-
     starts = [pivot - back * WEEK for back in range(1, training_weeks + 1)]
     weeks = [_with_outcomes(profiles(start), events.pays, ["user_id"], start) for start in starts]
     with stashed(union_all(weeks)) as training:
@@ -67,10 +64,21 @@ def forecast_spend(events: Events, pivot: date, training_weeks: int = 2) -> Data
         if mean_amount is None:
             forecasts = profiles(pivot).withColumn("prediction", F.lit(0.0))
         else:
-            # Two blank users keep the fit defined when all the real ones are alike.
-            blanks = literal_rows(training.sparkSession, [(0,), (1,)], "next_pays long")
-            learner = GeneralizedLinearRegression(family="poisson", labelCol="next_pays", regParam=1e-3, tol=1e-4)
-            forecasts = learner.fit(with_features(union_all([training, blanks]))).transform(with_features(profiles(pivot)))
+            forecasts = _forecast_payments(training, profiles(pivot))
     prior = AMOUNT_PRIOR_PAYS * (mean_amount or 0.0)
     amount = F.greatest(ratio(F.col("sum_pays") + prior, F.col("n_pays") + AMOUNT_PRIOR_PAYS), F.lit(0.0))
-    return forecasts.select("user_id", F.col("sum_pays").alias("past_spend"), (F.col("prediction") * amount).alias("expected_spend"))
+    expected_spend = F.col("prediction") * amount
+    return forecasts.select("user_id", F.col("sum_pays").alias("past_spend"), expected_spend.alias("expected_spend"))
+
+
+def _forecast_payments(training: DataFrame, users: DataFrame) -> DataFrame:
+    """Give ``users`` a ``prediction`` of ``next_pays``, learned from the profiles and outcomes in ``training``."""
+    terms = {f"log_{name}": log_scaled(name) for name in ACTIVITY}
+
+    def with_features(profiles: DataFrame) -> DataFrame:
+        return VectorAssembler(inputCols=list(terms), outputCol="features").transform(profiles.withColumns(terms))
+
+    # Two blank users keep the fit defined when all the real ones are alike.
+    blanks = literal_rows(training.sparkSession, [(0,), (1,)], "next_pays long")
+    learner = GeneralizedLinearRegression(family="poisson", labelCol="next_pays", regParam=1e-3, tol=1e-4)
+    return learner.fit(with_features(union_all([training, blanks]))).transform(with_features(users))

@@ -1,5 +1,7 @@
 """Telling an offer's own appeal from the attention that its slot gets."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +45,8 @@ def _attentions(cells: DataFrame, slots: int) -> list[float]:
     prints_by_slot = F.array(*(sum_if(F.col("position") == position, F.col("n_prints")) for position in positions))
     offers = cells.groupBy("value_prop").agg(F.sum("n_tapped").alias("taps"), prints_by_slot.alias("prints"))
     with stashed(offers.where(F.col("taps") > 0)) as tapped_offers:
-        weights = match_totals(np.array(taps, float), lambda at: _expected_taps(tapped_offers, at), np.divide(taps, prints))
+        tap_rates = np.divide(taps, prints)
+        weights = match_totals(np.array(taps, float), partial(_expected_taps, tapped_offers), start=tap_rates)
     found = dict(zip(positions, (weights / weights[0]).tolist()))
     return [found.get(position, 0.0) for position in range(slots)]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slotwise.events import Events
 from slotwise.functions.nulls import all_present
 from slotwise.models.logistic import log_of, log_rate
-from slotwise.operators.tally import is_source, tally
+from slotwise.operators.tally import count_of, tally
 from slotwise.periods import in_weeks_before
 from slotwise.schemas import PAIR, SOURCES
 
@@ -25,9 +25,9 @@ PAIR_TERMS = {
 
 
 def activity(events: Events, keys: Sequence[str], end: date, weeks: int) -> DataFrame:
-    """The tally of the ``weeks`` before ``end``, the ``recent_`` counts of the last of them, and the ``idle_days`` since."""
+    """The tally of the ``weeks`` before ``end``, the ``recent_`` counts of the last, and the ``idle_days`` since."""
     last_week = in_weeks_before(end, 1)
-    recent = [F.count_if(last_week & is_source(name)).alias(f"recent_{name}") for name in SOURCES]
+    recent = [count_of(name, last_week).alias(f"recent_{name}") for name in SOURCES]
     log = events.log().where(in_weeks_before(end, weeks) & all_present(keys))
     return tally(log, keys, *recent, F.datediff(F.lit(end), F.max("day")).alias("idle_days"))
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from slotwise.dataset import PERIODS, PIVOT, Dataset, scratch_lake
 from slotwise.features.training import counted_features
-from slotwise.models.evaluation import backtest, calibration_on_next, input_importance
+from slotwise.models.evaluation import calibration_on_next, input_importance
 from slotwise.models.head_to_head import rate_offers
 from slotwise.models.next_carousel import recommend_untapped
+from slotwise.models.odds import odds_ratios
 from slotwise.models.payments import forecast_spend, predict_payers
 from slotwise.models.position_bias import fit_position_bias
-from slotwise.models.tap_model import odds_ratios
-from slotwise.plans.scoring import publish_carousel, publish_segments, score_week, train_for
+from slotwise.plans.scoring import publish_backtest, publish_carousel, publish_segments, score_week, train_for
 
 
 def tap_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,8 +28,7 @@ def tap_model_odds(spark: SparkSession, folder: str) -> DataFrame:
 
 def tap_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The tap model tuned, refitted and tested for each of the last three weeks."""
-    weeks = [PERIODS.previous().previous(), PERIODS.previous(), PERIODS]
-    return backtest(scratch_lake(spark), Dataset(spark, folder).events(), weeks)
+    return publish_backtest(scratch_lake(spark), PIVOT, weeks=3, events=Dataset(spark, folder).events())
 
 
 def tap_model_calibration(spark: SparkSession, folder: str) -> DataFrame:

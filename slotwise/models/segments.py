@@ -36,16 +36,12 @@ def segment_users(taps: DataFrame, n_segments: int = 5) -> Segments:
     squared = F.pow("count", 2)
     weights = counts.withColumn("weight", F.sqrt(squared / F.sum(squared).over(Window.partitionBy("user_id"))))
     assigned = stash(weights.join(_cluster(_as_vectors(weights), n_segments), "user_id"))
-
-    one_per_segment = assigned.groupBy("segment").agg(F.count_distinct("user_id").alias("size"))
-    sums = assigned.groupBy("segment", "value_prop").agg(F.sum("weight").alias("sum"))
-    centres = stash(
-        sums.join(F.broadcast(one_per_segment), "segment").select("segment", "value_prop", (F.col("sum") / F.col("size")).alias("weight"))
-    )
+    centres = stash(_centres(assigned))
     return Segments(_distances(assigned, centres), centres)
 
 
 def _as_vectors(weights: DataFrame) -> DataFrame:
+    """Each user's profile as ``features``, a sparse vector of bounded size."""
     order = [F.desc("count"), "value_prop"]
     common = weights.groupBy("value_prop").count().orderBy(*order).limit(OWN_DIMENSIONS)
     dimensions = stash(common.select("value_prop", (F.row_number().over(Window.orderBy(*order)) - 1).alias("own")))
@@ -59,12 +55,14 @@ def _as_vectors(weights: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"))
     )
     size = n_own if n_own < OWN_DIMENSIONS else 2 * OWN_DIMENSIONS
-    return stash(entries.select("user_id", _sparse_vector(size, F.col("entries.index"), F.col("entries.value")).alias("features")))
+    features = _sparse_vector(size, F.col("entries.index"), F.col("entries.value"))
+    return stash(entries.select("user_id", features.alias("features")))
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """MLlib has no column function for sparse vectors; reading its stored form keeps this in the JVM."""
-    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
     return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
@@ -80,11 +78,23 @@ def _cluster(vectors: DataFrame, n_segments: int) -> DataFrame:
     return model.transform(vectors).select("user_id", F.col("prediction").cast("long").alias("segment"))
 
 
+def _centres(assigned: DataFrame) -> DataFrame:
+    """The mean profile of each segment's members, as a ``weight`` per offer."""
+    one_per_segment = assigned.groupBy("segment").agg(F.count_distinct("user_id").alias("n_members"))
+    return (
+        assigned.groupBy("segment", "value_prop")
+        .agg(F.sum("weight").alias("total_weight"))
+        .join(F.broadcast(one_per_segment), "segment")
+        .select("segment", "value_prop", (F.col("total_weight") / F.col("n_members")).alias("weight"))
+    )
+
+
 def _distances(assigned: DataFrame, centres: DataFrame) -> DataFrame:
     """A profile has length 1, so its distance follows from its product with the centre and the centre's length."""
     one_per_segment = centres.groupBy("segment").agg(F.sum(F.pow("weight", 2)).alias("squared_length"))
+    centre_weights = centres.withColumnRenamed("weight", "centre")
     users = (
-        join_lookup(assigned, centres.withColumnRenamed("weight", "centre"), ["segment", "value_prop"], spread_by="user_id")
+        join_lookup(assigned, centre_weights, ["segment", "value_prop"], spread_by="user_id")
         .groupBy("user_id", "segment")
         .agg(F.sum("count").alias("n_taps"), F.sum(F.col("weight") * F.col("centre")).alias("product"))
         .join(F.broadcast(one_per_segment), "segment")

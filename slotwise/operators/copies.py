@@ -16,6 +16,11 @@ def copies_of(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("long")
 
 
+def sum_over_copies(value: Column) -> Column:
+    """Aggregate: the sum of ``value`` over all the rows that counted rows stand for, and 0 if there are none."""
+    return F.coalesce(F.sum(F.col(COPIES) * value), F.lit(0))
+
+
 def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct values of ``columns`` (all by default) with their ``n_copies``; nulls equal nulls."""
     keys = columns or [name for name in rows.columns if name != COPIES]

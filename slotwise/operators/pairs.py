@@ -18,7 +18,7 @@ TILE_ROWS = 64
 def count_together(
     members: DataFrame, group: Sequence[str], item: str, left: Column, right: Column, tile_items: int = TILE_ITEMS
 ) -> DataFrame:
-    """For items ``left`` and ``right``, the ``n_groups`` in which the first meets one condition and the second the other.
+    """For two items, the ``n_groups`` in which the first meets the condition ``left`` and the second ``right``.
 
     ``members`` has one row per group and text item, and is read twice. The counts are the product of two
     0/1 matrices of groups by items. Each task multiplies its own groups and emits only the totals,
@@ -40,14 +40,23 @@ def count_together(
             .repartition("tile", F.pmod(F.xxhash64(*group), F.lit(TASKS_PER_TILE_PAIR)))
             .sortWithinPartitions("tile")
         )
+    per_batch = _products(lists.where(has_lefts & has_rights).select("tile", "lefts", "rights"))
+    return per_batch.groupBy("left", "right").agg(F.sum("n").alias("n_groups"))
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def incidence(item_lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
-            items = item_lists.flatten().dictionary_encode()
-            matrix = np.zeros((len(item_lists), len(items.dictionary)), np.float32)
-            matrix[item_lists.value_parent_indices().to_numpy(), items.indices.to_numpy()] = 1
-            return items.dictionary, matrix
 
+def _products(lists: DataFrame) -> DataFrame:
+    """Per Arrow batch and tile, the ``n`` rows that hold ``left`` in ``lefts`` and ``right`` in ``rights``.
+
+    The task's code is nested here so that it is shipped with the job and executors need not import this package.
+    """
+
+    def incidence(item_lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+        items = item_lists.flatten().dictionary_encode()
+        matrix = np.zeros((len(item_lists), len(items.dictionary)), np.float32)
+        matrix[item_lists.value_parent_indices().to_numpy(), items.indices.to_numpy()] = 1
+        return items.dictionary, matrix
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiles = batch["tile"].to_numpy()
             for places in np.split(np.arange(len(tiles)), np.flatnonzero(np.diff(tiles)) + 1):
@@ -55,10 +64,10 @@ def count_together(
                 right_items, right_matrix = incidence(batch["rights"].take(places))
                 counts = (left_matrix.T @ right_matrix).astype(np.int64)
                 rows, columns = counts.nonzero()
-                yield pa.record_batch({"left": left_items.take(rows), "right": right_items.take(columns), "n": counts[rows, columns]})
+                met = [left_items.take(rows), right_items.take(columns), counts[rows, columns]]
+                yield pa.record_batch(met, names=["left", "right", "n"])
 
-    partial = lists.where(has_lefts & has_rights).select("tile", "lefts", "rights").mapInArrow(multiply, "left string, right string, n long")
-    return partial.groupBy("left", "right").agg(F.sum("n").alias("n_groups"))
+    return lists.mapInArrow(multiply, "left string, right string, n long")
 
 
 def every_two(rows: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:

@@ -13,6 +13,11 @@ def is_source(name: str) -> Column:
     return F.expr(f"source = '{name}'")
 
 
+def count_of(source: str, condition: Column) -> Column:
+    """Aggregate: the number of the source's rows that meet ``condition``."""
+    return F.count_if(is_source(source) & condition)
+
+
 def tally(log: DataFrame, keys: Sequence[str | Column], *extra: Column) -> DataFrame:
     """One row per key with ``n_prints``, ``n_taps``, ``n_pays``, ``sum_pays`` and the ``extra`` aggregates.
 

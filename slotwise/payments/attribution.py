@@ -36,18 +36,25 @@ def revenue_by_channel(events: Events) -> DataFrame:
         tally(events.log(), PAIR_DAY)
         .where(F.col("n_pays") > 0)
         .groupBy(F.col("day").alias("pay_date"), "value_prop", channel.alias("channel"))
-        .agg(F.sum("n_pays").alias("n_pays"), F.count("user_id").alias("n_payers"), sum_amount("sum_pays").alias("revenue"))
+        .agg(
+            F.sum("n_pays").alias("n_pays"),
+            F.count("user_id").alias("n_payers"),
+            sum_amount("sum_pays").alias("revenue"),
+        )
     )
 
 
 def credit_last_tap(events: Events, window_days: int = 7) -> DataFrame:
-    """Every payment with its user's latest tap on the offer, up to ``window_days`` earlier; the first slot wins ties."""
+    """Every payment with its user's latest tap on the offer, up to ``window_days`` earlier.
+
+    Of several taps on that day, the one in the first slot wins.
+    """
     log = events.log(TAPS, PAYS).where(all_present(PAIR_DAY))
     days = tally(log, PAIR_DAY, F.min("position").alias("position"))
-    own_tap = F.when(F.col("n_taps") > 0, F.struct(F.col("day").alias("tap_day"), F.col("position").alias("tap_position")))
+    tap = F.struct(F.col("day").alias("tap_day"), F.col("position").alias("tap_position"))
     so_far = Window.partitionBy(*PAIR).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     credited = (
-        days.withColumn("tap", F.last(own_tap, ignorenulls=True).over(so_far))
+        days.withColumn("tap", F.last(F.when(F.col("n_taps") > 0, tap), ignorenulls=True).over(so_far))
         .where(F.col("n_pays") > 0)
         .select(*PAIR_DAY, "tap.*", F.datediff("day", "tap.tap_day").cast("long").alias("lag_days"))
         .where(F.col("lag_days") <= window_days)

@@ -1,6 +1,8 @@
 """Who pays, how soon and how much."""
 
+from collections.abc import Mapping
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,15 +76,25 @@ def value_scores(pays: DataFrame, pivot: date, levels: int = 5) -> DataFrame:
             sum_amount("total").alias("amount"),
         )
     )
-    merits = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("n_pays"), "amount_score": F.col("amount")}
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("n_pays"),
+        "amount_score": F.col("amount"),
+    }
+    thresholds = _thresholds(payers, merits, levels)
+
+    def scored(score: str) -> Column:
+        steps_reached = [(merits[score] >= threshold).cast("long") for threshold in thresholds.get(score, [])]
+        return sum(steps_reached, F.lit(1).cast("long"))
+
+    return payers.withColumns({score: scored(score) for score in merits})
+
+
+def _thresholds(payers: DataFrame, merits: Mapping[str, Column], levels: int) -> dict[str, list[Decimal]]:
+    """For each score, the least merit that earns each level above the first, as far as any payer reaches it."""
     values = payers.select(*(merit.cast(AMOUNT_SUM).alias(score) for score, merit in merits.items()))
     histogram = stash(values.unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count())
     worse, everyone = F.col("weight_below"), F.col("weight_total")
     steps = [F.min(F.when(levels * worse >= level * everyone, F.col("merit"))) for level in range(1, levels)]
     ranked = with_weight_below(histogram, ["score"], "merit", "count")
-    thresholds = dict(ranked.groupBy("score").agg(F.array_compact(F.array(*steps))).collect())
-
-    def scored(score: str) -> Column:
-        return sum(((merits[score] >= step).cast("long") for step in thresholds.get(score, [])), F.lit(1).cast("long"))
-
-    return payers.withColumns({score: scored(score) for score in merits})
+    return dict(ranked.groupBy("score").agg(F.array_compact(F.array(*steps))).collect())

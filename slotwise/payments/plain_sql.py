@@ -4,7 +4,9 @@ from slotwise.features.plain_sql import PAYS, PRINTS, TAPS, same
 
 
 def payment_tap_pairs(pays: str, taps: str) -> str:
-    return f"SELECT y.user_id, y.value_prop, y.day, t.position, y.total FROM {pays} y JOIN {taps} t ON {same('t', 'y', 'day')}"
+    return f"""
+        SELECT y.user_id, y.value_prop, y.day, t.position, y.total
+        FROM {pays} y JOIN {taps} t ON {same("t", "y", "day")}"""
 
 
 SAME_DAY_PAIRS = payment_tap_pairs(PAYS, TAPS)
@@ -46,12 +48,14 @@ CONVERSION_CURVES = f"""
         FROM (SELECT user_id, value_prop, min(day) AS start FROM {TAPS} WHERE day < DATE '2020-12-01' GROUP BY ALL) s
         WHERE user_id IS NOT NULL AND value_prop IS NOT NULL
     ), steps AS (
-        SELECT value_prop, lag_days, count(*) FILTER (coalesce(paid_on, DATE '2020-11-30') - start >= lag_days) AS n_at_risk,
+        SELECT value_prop, lag_days,
+            count(*) FILTER (coalesce(paid_on, DATE '2020-11-30') - start >= lag_days) AS n_at_risk,
             count(*) FILTER (paid_on - start = lag_days) AS n_converted
         FROM (SELECT DISTINCT value_prop, paid_on - start AS lag_days FROM waits WHERE paid_on IS NOT NULL)
         JOIN waits USING (value_prop) GROUP BY ALL
     )
-    SELECT *, 1 - product(1 - n_converted / n_at_risk) OVER (PARTITION BY value_prop ORDER BY lag_days) AS converted_share
+    SELECT *,
+        1 - product(1 - n_converted / n_at_risk) OVER (PARTITION BY value_prop ORDER BY lag_days) AS converted_share
     FROM steps"""
 
 TOP_PAYERS = """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotwise.events import Events
 from slotwise.functions.numbers import power_of_two_band, ratio, sum_if
-from slotwise.operators.tally import is_source
+from slotwise.operators.tally import count_of
 from slotwise.periods import Periods
 from slotwise.schemas import PAIR, PAYS, PRINTS, TAPS
 from slotwise.storage.scratch import stash
@@ -63,9 +63,9 @@ def _user_offers(events: Events, periods: Periods) -> DataFrame:
         .where(periods.in_lookback() & F.col("user_id").isNotNull())
         .groupBy(*PAIR)
         .agg(
-            *(F.count_if(before & is_source(name)).alias(f"past_{name}") for name in (PRINTS, TAPS, PAYS)),
-            F.bool_or(during & is_source(PRINTS)).alias("is_shown"),
-            F.count_if(during & is_source(PAYS)).cast("double").alias("pays"),
+            *(count_of(name, before).alias(f"past_{name}") for name in (PRINTS, TAPS, PAYS)),
+            (count_of(PRINTS, during) > 0).alias("is_shown"),
+            count_of(PAYS, during).cast("double").alias("pays"),
         )
     )
 

@@ -60,6 +60,10 @@ class Periods:
     def history_start(self) -> date:
         return self.label_start - timedelta(weeks=self.history_weeks)
 
+    @property
+    def label_days(self) -> list[date]:
+        return date_range(self.label_start, self.pivot - timedelta(days=1))
+
     def previous(self) -> Periods:
         """The periods whose labels end where these begin: the newest that a model of these may learn from."""
         return replace(self, pivot=self.label_start)

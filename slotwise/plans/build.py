@@ -25,9 +25,7 @@ def build_training_table(lake: Lake, pivot: date | str, events: Events | None =
     The events come from the lake's raw tables unless others are given.
     """
     periods = Periods(pivot)
-    table = lake.product(TRAINING_TABLE)
-    table.replace(build_features(events or Events.from_lake(lake), periods))
-    return table.read()
+    return lake.publish(TRAINING_TABLE, build_features(events or Events.from_lake(lake), periods))
 
 
 def build_checked_training_table(lake: Lake, pivot: date | str, events: Events | None = None) -> bool:
@@ -59,6 +57,6 @@ def ingest_and_build(lake: Lake, deliveries: Deliveries, manifest: Manifest, piv
 
 def refresh_dashboard(lake: Lake, training: DataFrame | None = None) -> DataFrame:
     """Replace the dashboard's totals by those of ``training``, by default the stored training table."""
-    table = lake.product(DASHBOARD_TABLE)
-    table.replace(filter_totals(lake.product(TRAINING_TABLE).read() if training is None else training))
-    return table.read()
+    if training is None:
+        training = lake.product(TRAINING_TABLE).read()
+    return lake.publish(DASHBOARD_TABLE, filter_totals(training))

@@ -43,11 +43,9 @@ def compact_days(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFra
     crowded = dict(before.where(F.col("n_files") >= 2 * wanted).select("day", wanted).collect())
     if crowded:
         table.rewrite(lambda rows: _deal_out(rows, table.partition_by, crowded), list(crowded), arranged=True)
-    counts = [
-        before.select("day", F.col("n_files").alias("before")),
-        files_per_day(table).select("day", F.col("n_files").alias("after")),
-    ]
-    return union_all(counts).groupBy("day").agg(F.max("before").alias("n_files_before"), F.max("after").alias("n_files_after"))
+    listings = {"n_files_before": before, "n_files_after": files_per_day(table)}
+    counts = union_all(days.select("day", F.col("n_files").alias(name)) for name, days in listings.items())
+    return counts.groupBy("day").agg(*(F.max(name).alias(name) for name in listings))
 
 
 def _deal_out(rows: DataFrame, column: str, tasks: Mapping[date | None, int]) -> DataFrame:

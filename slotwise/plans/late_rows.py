@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.events import Events
-from slotwise.features.history import History
-from slotwise.features.training import impressions, label
+from slotwise.features.training import counted_features
 from slotwise.operators.copies import COPIES, count_copies, repeat_rows
-from slotwise.operators.joins import with_keys_in
+from slotwise.operators.joins import BROADCAST_BYTES, measured_bytes, with_keys_in
 from slotwise.operators.unions import union_all
 from slotwise.periods import Periods, as_date
 from slotwise.plans.build import TRAINING_TABLE
@@ -24,8 +23,9 @@ def merge_late_events(lake: Lake, pivot: date | str, built_on: date | str, event
     """Merge the rows loaded after ``built_on`` into the stored training table of ``pivot``.
 
     An event bears only on the training rows of its own user and offer, so only the pairs with a
-    late row are worked out again. They are recomputed, not incremented, which is why merging the
-    same rows twice changes nothing; the table is then not even rewritten.
+    late row are worked out again, unless they are too many to single out. They are recomputed, not
+    incremented, which is why merging the same rows twice changes nothing; the table is then not
+    even rewritten.
 
     Returns each distinct row of the final table with its ``n_copies`` and its ``change``:
     inserted, updated or unchanged.
@@ -41,14 +41,12 @@ def merge_late_events(lake: Lake, pivot: date | str, built_on: date | str, event
 
 
 def _rows_of_late_pairs(events: Events, periods: Periods, built_on: date) -> DataFrame:
-    late_pairs = stash(events.log().where(periods.in_lookback() & (F.col("load_day") > built_on)).select(*PAIR).distinct())
-
-    def affected(tallied: DataFrame) -> DataFrame:
-        return with_keys_in(tallied, late_pairs, PAIR)
-
-    history = History.of(events, periods)
-    labelled = label(impressions(events.where(periods.in_label())))
-    return History(affected(history.slots), affected(history.payments)).attach_to(affected(labelled))
+    late = events.log().where(periods.in_lookback() & (F.col("load_day") > built_on))
+    late_pairs = stash(late.select(*PAIR).distinct())
+    # Joining uncounted events would bring a hot pair to one task, so they are narrowed only by a broadcast.
+    if measured_bytes(late_pairs) <= BROADCAST_BYTES:
+        events = events.map(lambda rows: with_keys_in(rows, F.broadcast(late_pairs), PAIR))
+    return counted_features(events, periods)
 
 
 def _merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -59,7 +57,8 @@ def _merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     ]
     old, new = (F.struct(*(F.max(f"{side}_{name}").alias(name) for name in _VALUES)) for side in ("old", "new"))
     is_stored, is_fresh = (F.col(side)[COPIES].isNotNull() for side in ("old", "new"))
-    change = F.when(~is_stored, "inserted").when(is_fresh & (F.col("old") != F.col("new")), "updated").otherwise("unchanged")
+    differs = is_fresh & (F.col("old") != F.col("new"))
+    change = F.when(~is_stored, "inserted").when(differs, "updated").otherwise("unchanged")
     return (
         union_all(sides)
         .groupBy(*IMPRESSION)

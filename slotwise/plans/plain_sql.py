@@ -21,13 +21,17 @@ LOADED_RECORDS = f"""
 
 LOOKBACK_PER_ENVIRONMENT = f"""
     SELECT environment, source, count(day) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT day) AS n_days
-    FROM (SELECT environment, unnest(['prints', 'taps', 'pays']) AS source FROM unnest(['dev', 'uat', 'prd']) e(environment))
+    FROM (
+        SELECT environment, unnest(['prints', 'taps', 'pays']) AS source
+        FROM unnest(['dev', 'uat', 'prd']) e(environment)
+    )
     LEFT JOIN (SELECT * FROM {_ACCEPTED_RECORDS} WHERE {IN_LOOKBACK}) USING (environment, source)
     GROUP BY ALL"""
 
+_LOADED_SOURCES = [f"(FROM loaded WHERE source = '{name}')" for name in ("prints", "taps", "pays")]
 TRAINING_TABLE_FROM_FILES = f"""
     WITH loaded AS MATERIALIZED ({LOADED_RECORDS})
-    {training_table("2020-12-01", *(f"(FROM loaded WHERE source = '{name}')" for name in ("prints", "taps", "pays")))}"""
+    {training_table("2020-12-01", *_LOADED_SOURCES)}"""
 
 TRAINING_TABLE_OF_WEEK_BEFORE = training_table("2020-11-24")
 
@@ -99,7 +103,8 @@ TRAINING_TABLE_CHECKS = f"""
         SELECT 'day_outside_week', true, count(*) FROM t WHERE ({IN_LABEL_WEEK}) IS NOT TRUE
         UNION ALL SELECT 'null_feature', true, count(*) FROM t
             WHERE bol_tap_same_day + q_prints_past + q_taps_past + q_pays_past + sum_pays_past IS NULL
-        UNION ALL SELECT 'null_key', false, count(*) FROM t WHERE user_id IS NULL OR value_prop IS NULL OR position IS NULL
+        UNION ALL SELECT 'null_key', false, count(*)
+        FROM t WHERE user_id IS NULL OR value_prop IS NULL OR position IS NULL
         UNION ALL SELECT 'taps_above_prints', false, count(*) FROM t WHERE q_taps_past > q_prints_past
         UNION ALL SELECT 'negative_amount', false, count(*) FROM t WHERE sum_pays_past < 0
         UNION ALL SELECT 'repeated_row', false, count(*) FROM (FROM t EXCEPT ALL SELECT DISTINCT * FROM t)

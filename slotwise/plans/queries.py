@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.dataset import PERIODS, PIVOT, Dataset, scratch_lake
-from slotwise.events import Events, flatten_events
+from slotwise.events import flatten_events
 from slotwise.operators.literals import literal_rows
 from slotwise.operators.unions import union_all
 from slotwise.periods import Periods
@@ -22,7 +22,6 @@ from slotwise.plans.sliding_history import slide_history
 from slotwise.plans.user_sql import build_from_sql
 from slotwise.schemas import PRINTS, SOURCES, TAPS, TRAINING_COLUMNS
 from slotwise.session import map_concurrently
-from slotwise.sources.deliveries import DeliveryArchive
 from slotwise.sources.manifest import CAROUSEL_MANIFEST, CSV, JSONL, in_format
 from slotwise.storage.table import partitions_of
 
@@ -32,14 +31,14 @@ DAY, WEEK = timedelta(days=1), timedelta(weeks=1)
 
 def load_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the payment files with its status, and its typed values if it is good."""
-    archive = DeliveryArchive.of(Dataset(spark, folder))
+    archive = Dataset(spark, folder).archive()
     lines = screen_lines(scratch_lake(spark), archive, in_format(CAROUSEL_MANIFEST, CSV))
     return lines.select("file_id", "line_no", "status", "record.*")
 
 
 def load_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the print and tap files with its status, and its flattened values if it is good."""
-    archive = DeliveryArchive.of(Dataset(spark, folder))
+    archive = Dataset(spark, folder).archive()
     lines = screen_lines(scratch_lake(spark), archive, in_format(CAROUSEL_MANIFEST, JSONL))
     flat = flatten_events(lines.select("*", "record.*"))
     return flat.select("file_id", "line_no", "source", "status", "user_id", "value_prop", "position", "day")
@@ -47,19 +46,19 @@ def load_jsonl(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """The columns and types found when the production files are loaded without their schemas."""
-    return ingest_inferred(scratch_lake(spark), DeliveryArchive.of(Dataset(spark, folder)), CAROUSEL_MANIFEST)
+    return ingest_inferred(scratch_lake(spark), Dataset(spark, folder).archive(), CAROUSEL_MANIFEST)
 
 
 def ingest_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the three raw tables after the production files are loaded."""
     lake = scratch_lake(spark)
-    ingest(lake, DeliveryArchive.of(Dataset(spark, folder)), CAROUSEL_MANIFEST)
+    ingest(lake, Dataset(spark, folder).archive(), CAROUSEL_MANIFEST)
     return raw_records(lake)
 
 
 def scan_env_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, users and days of the lookback in each environment's raw tables, after loading all into one root."""
-    archive, shared = DeliveryArchive.of(Dataset(spark, folder)), scratch_lake(spark)
+    archive, shared = Dataset(spark, folder).archive(), scratch_lake(spark)
 
     def load_and_scan(environment: str) -> DataFrame:
         lake = replace(shared, environment=environment)
@@ -101,7 +100,7 @@ def replaced_training_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def files_to_features(spark: SparkSession, folder: str) -> DataFrame:
     """The training table, built from the production files by way of the raw tables."""
-    return ingest_and_build(scratch_lake(spark), DeliveryArchive.of(Dataset(spark, folder)), CAROUSEL_MANIFEST, PIVOT)
+    return ingest_and_build(scratch_lake(spark), Dataset(spark, folder).archive(), CAROUSEL_MANIFEST, PIVOT)
 
 
 def validate_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.events import Events
+from slotwise.events import Events, flatten_events
 from slotwise.periods import Periods
 from slotwise.plans.backfill import pivot_store, store_pivots
-from slotwise.schemas import DAY_COLUMNS
+from slotwise.quality.repeats import reload_changes
+from slotwise.schemas import DAY_COLUMNS, PRINTS, TAPS
 from slotwise.session import map_concurrently
 from slotwise.sources.reloads import latest_reloads
 from slotwise.storage.lake import Lake
@@ -17,7 +18,11 @@ from slotwise.storage.lake import Lake
 
 def store_raw(lake: Lake, tables: Mapping[str, DataFrame]) -> None:
     """Write already typed prints, taps or pays into the raw tables, replacing the days that they cover."""
-    map_concurrently(lake.spark, lambda name: lake.raw(name, DAY_COLUMNS[name]).replace_partitions(tables[name]), tables)
+
+    def store(name: str) -> None:
+        lake.raw(name, DAY_COLUMNS[name]).replace_partitions(tables[name])
+
+    map_concurrently(lake.spark, store, tables)
 
 
 def raw_records(lake: Lake) -> DataFrame:
@@ -25,6 +30,15 @@ def raw_records(lake: Lake) -> DataFrame:
     return Events.from_lake(lake).log().select("source", "day", "user_id", "value_prop", "position", "total")
 
 
+def preview_reloads(lake: Lake, name: str, reloads: DataFrame) -> DataFrame:
+    """Store and return what reloading prints or taps would change, as the audit table ``<name>_reload_differences``."""
+    if name not in (PRINTS, TAPS):
+        raise ValueError(f"only reloads of {PRINTS} and {TAPS} can be previewed, not of {name}")
+    differences = lake.audit(f"{name}_reload_differences")
+    differences.replace(reload_changes(flatten_events(lake.raw(name).read()), flatten_events(reloads)))
+    return differences.read()
+
+
 def apply_reloads(lake: Lake, name: str, reloads: DataFrame) -> list[date]:
     """Replace or add the days of a raw table that were sent again, and return those days.
 

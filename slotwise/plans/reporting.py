@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from slotwise.events import Events
 from slotwise.features import rolling
 from slotwise.features.training import build_features, counted_features
-from slotwise.models import evaluation, head_to_head, next_carousel, payments, position_bias, tap_model
+from slotwise.models import evaluation, head_to_head, next_carousel, odds, payments, position_bias
 from slotwise.payments import attribution, payers, uplift
-from slotwise.periods import Periods
+from slotwise.periods import Periods, as_date
 from slotwise.quality import profile, repeats, traffic, training, volumes
 from slotwise.reports import dashboard, history_features, offers, users
 from slotwise.sketches import audiences, distributions
@@ -68,7 +68,7 @@ OF_TRAINING: dict[str, Callable[[DataFrame], DataFrame]] = {
     "feature_summary": dashboard.summarize,
     "tap_rate_by_history": history_features.tap_rate_by_band,
     "feature_statistics": history_features.describe_features,
-    "tap_model_odds": tap_model.odds_ratios,
+    "tap_model_odds": odds.odds_ratios,
 }
 
 # Reports on the training table of the week before and that of the pivot.
@@ -85,9 +85,18 @@ def publish_report(lake: Lake, name: str, pivot: date | str | None = None) -> Da
     """Replace the product table ``name`` by that report and return the stored rows."""
     if name not in REPORTS:
         raise ValueError(f"there is no report called {name!r}")
-    table = lake.product(name)
-    table.replace(_report(name, Events.from_lake(lake), pivot))
-    return table.read()
+    return lake.publish(name, _report(name, Events.from_lake(lake), pivot))
+
+
+def publish_rolling_reach(lake: Lake, since: date | str | None = None) -> DataFrame:
+    """Summarise the days from ``since`` on (all by default) and publish each offer's trailing audiences.
+
+    The product table ``approx_rolling_reach`` comes from the stored summaries, so older prints are not read again.
+    """
+    prints = Events.from_lake(lake).prints
+    if since is not None:
+        prints = prints.where(F.col("day") >= as_date(since, "first day"))
+    return lake.publish("approx_rolling_reach", audiences.trailing_reach(audiences.store_daily_audiences(lake, prints)))
 
 
 def _report(name: str, events: Events, pivot: date | str | None) -> DataFrame:

@@ -1,11 +1,12 @@
-"""The weekly model jobs: train and store, score, and publish the carousel to serve."""
+"""The weekly model jobs: train and store, score, backtest, and publish the carousel to serve."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from slotwise.events import Events
 from slotwise.features.training import counted_features
+from slotwise.models.backtest import backtest
 from slotwise.models.next_carousel import choose_carousel
 from slotwise.models.segments import segment_users
 from slotwise.models.tap_model import fit_tap_model, load_tap_model, score_taps, store_tap_model
@@ -23,21 +24,25 @@ def train_for(lake: Lake, pivot: date | str, events: Events | None = None) -> No
 def score_week(lake: Lake, pivot: date | str, events: Events | None = None) -> DataFrame:
     """Score the training rows of ``pivot`` with the stored model, into the product table ``tap_scores``."""
     periods = Periods(pivot)
-    table = lake.product("tap_scores")
-    table.replace(repeat_rows(score_taps(load_tap_model(lake), counted_features(events or Events.from_lake(lake), periods))))
-    return table.read()
+    features = counted_features(events or Events.from_lake(lake), periods)
+    return lake.publish("tap_scores", repeat_rows(score_taps(load_tap_model(lake), features)))
+
+
+def publish_backtest(lake: Lake, pivot: date | str, weeks: int = 3, events: Events | None = None) -> DataFrame:
+    """Replace the product table ``tap_model_backtest`` by the model's results in the ``weeks`` up to ``pivot``."""
+    last = Periods(pivot).pivot
+    tests = [Periods(last - timedelta(weeks=back)) for back in reversed(range(weeks))]
+    return lake.publish("tap_model_backtest", backtest(lake, events or Events.from_lake(lake), tests))
 
 
 def publish_carousel(lake: Lake, pivot: date | str, events: Events | None = None) -> DataFrame:
     """Replace the product table ``next_carousel`` by the offers to show each recent user from ``pivot`` on."""
     periods = Periods(pivot)
-    table = lake.product("next_carousel")
-    table.replace(choose_carousel(events or Events.from_lake(lake), periods))
-    return table.read()
+    return lake.publish("next_carousel", choose_carousel(events or Events.from_lake(lake), periods))
 
 
 def publish_segments(lake: Lake, events: Events | None = None) -> DataFrame:
-    """Segment the users, store the centres as the product table ``segment_centres`` and return the members."""
+    """Segment the users, into the product tables ``segment_centres`` and ``user_segments``, and return the latter."""
     segments = segment_users((events or Events.from_lake(lake)).taps)
     lake.product("segment_centres").replace(segments.centres)
-    return segments.members
+    return lake.publish("user_segments", segments.members)

@@ -21,14 +21,17 @@ VOLUME_ANOMALIES = f"""
         LEFT JOIN volumes v ON v.source = d.source AND v.day = d.day - back
         GROUP BY ALL
     )
-    SELECT *, CASE WHEN 2 * n_rows < baseline THEN 'low' WHEN n_rows > 2 * baseline THEN 'high' ELSE 'normal' END AS verdict
+    SELECT *,
+        CASE WHEN 2 * n_rows < baseline THEN 'low' WHEN n_rows > 2 * baseline THEN 'high' ELSE 'normal' END AS verdict
     FROM compared"""
 
 ARRIVAL_LAGS = f"""
     WITH lags AS (
-        SELECT source, load_day - day AS lag_days, count(*) AS n_rows FROM {EVENT_LOG} WHERE day IS NOT NULL GROUP BY ALL
+        SELECT source, load_day - day AS lag_days, count(*) AS n_rows
+        FROM {EVENT_LOG} WHERE day IS NOT NULL GROUP BY ALL
     )
-    SELECT a.source, a.lag_days, a.n_rows, sum(b.n_rows) FILTER (b.lag_days <= a.lag_days) / sum(b.n_rows) AS arrived_share
+    SELECT a.source, a.lag_days, a.n_rows,
+        sum(b.n_rows) FILTER (b.lag_days <= a.lag_days) / sum(b.n_rows) AS arrived_share
     FROM lags a JOIN lags b USING (source) GROUP BY ALL"""
 
 
@@ -65,7 +68,8 @@ REPEATED_ROWS = f"""
     GROUP BY ALL"""
 
 RELOAD_CHANGES = f"""
-    SELECT user_id, value_prop, position, day, count(*) FILTER (is_old) AS n_before, count(*) FILTER (NOT is_old) AS n_after,
+    SELECT user_id, value_prop, position, day, count(*) FILTER (is_old) AS n_before,
+        count(*) FILTER (NOT is_old) AS n_after,
         CASE WHEN n_before = 0 THEN 'added' WHEN n_after = 0 THEN 'removed' ELSE 'recounted' END AS change
     FROM (
         SELECT *, true AS is_old FROM {TAPS} WHERE day IN (SELECT day FROM tap_reloads)
@@ -96,7 +100,8 @@ FAN_OUT_BY_OFFER = f"""
     SELECT value_prop, count(print_taps) AS n_prints,
         coalesce(sum(if(print_taps = 0, 1, print_taps)), 0)::BIGINT AS n_feature_rows,
         count(pay_taps) AS n_matched_pays, coalesce(sum(pay_taps), 0)::BIGINT AS n_pairs,
-        coalesce(sum(total), 0)::DECIMAL(28, 2) AS sum_once, coalesce(sum(total * pay_taps), 0)::DECIMAL(28, 2) AS sum_paired
+        coalesce(sum(total), 0)::DECIMAL(28, 2) AS sum_once,
+        coalesce(sum(total * pay_taps), 0)::DECIMAL(28, 2) AS sum_paired
     FROM (
         SELECT value_prop, (SELECT count(*) FROM {TAPS} t WHERE {same("t", "p", "position", "day")}) AS print_taps
         FROM {PRINTS} p WHERE {IN_LABEL_WEEK}

@@ -59,11 +59,13 @@ def spelling_variants(events: Events) -> DataFrame:
 
     The training table matches codes exactly, so each variant has a history of its own.
     """
-    counted = events.log().where(F.col("value_prop").isNotNull()).groupBy("value_prop").agg(F.count("*").alias("n_rows"))
+    named = events.log().where(F.col("value_prop").isNotNull())
+    counted = named.groupBy("value_prop").agg(F.count("*").alias("n_rows"))
     spellings = stash(counted.withColumn("normal_form", normal_form("value_prop")))
+    commonest = F.min_by("value_prop", F.struct(-F.col("n_rows"), "value_prop"))
     shared_forms = (
         spellings.groupBy("normal_form")
-        .agg(F.count("*").alias("n"), F.min_by("value_prop", F.struct(-F.col("n_rows"), "value_prop")).alias("preferred"))
-        .where(F.col("n") > 1)
+        .agg(F.count("*").alias("n_spellings"), commonest.alias("preferred"))
+        .where(F.col("n_spellings") > 1)
     )
     return spellings.join(shared_forms, "normal_form").select("value_prop", "normal_form", "preferred", "n_rows")

@@ -27,7 +27,9 @@ def unmatched_taps(events: Events) -> DataFrame:
         .when(F.sum("n_prints").over(offer_today) > 0, "other_position")
         .otherwise("no_print")
     )
-    explained = impressions(events).repartition(*PAIR).select(*IMPRESSION, reason.alias("reason"), F.col("n_taps").alias(COPIES))
+    # Partitioning by user and offer serves both windows with one shuffle.
+    by_pair = impressions(events).repartition(*PAIR)
+    explained = by_pair.select(*IMPRESSION, reason.alias("reason"), F.col("n_taps").alias(COPIES))
     return repeat_rows(explained.where(F.col("reason").isNotNull()))
 
 

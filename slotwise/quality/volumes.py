@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.events import Events
@@ -37,8 +37,12 @@ def ready_pivots(events: Events, pivots: Sequence[Periods]) -> list[Periods]:
     """The pivots for which :func:`readiness` would find every day ready, from one pass for them all."""
     start, end = min(periods.history_start for periods in pivots), max(periods.pivot for periods in pivots)
     first_load = F.col("first_load_day")
-    gaps = [F.count_if(periods.in_lookback() & (first_load.isNull() | (first_load > periods.pivot))) for periods in pivots]
-    return [periods for periods, n_gaps in zip(pivots, daily_volumes(events, start, end).agg(*gaps).first()) if not n_gaps]
+
+    def count_empty_days(periods: Periods) -> Column:
+        return F.count_if(periods.in_lookback() & (first_load.isNull() | (first_load > periods.pivot)))
+
+    empty_days = daily_volumes(events, start, end).agg(*map(count_empty_days, pivots)).first()
+    return [periods for periods, n_empty in zip(pivots, empty_days) if n_empty == 0]
 
 
 def volume_anomalies(events: Events, periods: Periods, baseline_days: int = 14, factor: float = 2.0) -> DataFrame:
@@ -60,10 +64,11 @@ def volume_anomalies(events: Events, periods: Periods, baseline_days: int = 14,
 def arrival_lags(events: Events) -> DataFrame:
     """Per source, how many rows were loaded each number of days after their day, and the share in by then."""
     source = Window.partitionBy("source")
+    arrived, n_all = F.sum("n_rows").over(source.orderBy("lag_days")), F.sum("n_rows").over(source)
     return (
         events.log()
         .where(F.col("day").isNotNull())
         .groupBy("source", F.datediff("load_day", "day").cast("long").alias("lag_days"))
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("arrived_share", ratio(F.sum("n_rows").over(source.orderBy("lag_days")), F.sum("n_rows").over(source)))
+        .withColumn("arrived_share", ratio(arrived, n_all))
     )

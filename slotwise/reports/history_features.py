@@ -34,7 +34,8 @@ def tap_rate_by_band(training: DataFrame) -> DataFrame:
     """The tap rate in each power-of-two band of each feature, and its ``lift`` over the whole table's."""
     feature = Window.partitionBy("feature")
     overall = ratio(F.sum("n_tapped").over(feature), F.sum("n_rows").over(feature))
-    return _bands(training).withColumn("tap_rate", ratio("n_tapped", "n_rows")).withColumn("lift", ratio("tap_rate", overall))
+    tap_rate = ratio("n_tapped", "n_rows")
+    return _bands(training).withColumns({"tap_rate": tap_rate, "lift": ratio(tap_rate, overall)})
 
 
 def stability(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ _FIGURES = """count(*) AS n_rows, count(DISTINCT user_id) AS n_users,
 SUMMARY_BY_OFFER_AND_SLOT = f"SELECT value_prop, position, {_FIGURES} FROM ({TRAINING_TABLE}) GROUP BY ALL"
 
 FILTER_TOTALS = f"""
-    SELECT grouping(day) = 1 AS all_days, grouping(value_prop) = 1 AS all_offers, grouping(position) = 1 AS all_positions,
+    SELECT grouping(day) = 1 AS all_days, grouping(value_prop) = 1 AS all_offers,
+        grouping(position) = 1 AS all_positions,
         day, value_prop, position, {_FIGURES}
     FROM ({TRAINING_TABLE}) GROUP BY CUBE (day, value_prop, position) HAVING count(*) > 0"""
 
@@ -32,7 +33,8 @@ TAP_RATE_BY_BAND = f"""
     FROM v GROUP BY feature, band"""
 
 FEATURE_STATISTICS = f"""
-    SELECT feature, avg(x) AS mean_value, stddev_samp(x) AS std_dev, avg((x = 0)::INTEGER) AS zero_share, min(x) AS min_value,
+    SELECT feature, avg(x) AS mean_value, stddev_samp(x) AS std_dev, avg((x = 0)::INTEGER) AS zero_share,
+        min(x) AS min_value,
         min(x) FILTER (100 * place >= 50 * n) AS p50, min(x) FILTER (100 * place >= 90 * n) AS p90,
         min(x) FILTER (100 * place >= 99 * n) AS p99, max(x) AS max_value,
         if(min(x) < max(x) AND min(tapped) < max(tapped), corr(x, tapped), NULL) AS label_correlation
@@ -52,12 +54,14 @@ FEATURE_STABILITY = f"""
         )
         GROUP BY ALL
     ), sizes AS (
-        SELECT feature, sum(in_old)::BIGINT AS n_old, sum(in_new)::BIGINT AS n_new, count(*) AS n_bands FROM bands GROUP BY ALL
+        SELECT feature, sum(in_old)::BIGINT AS n_old, sum(in_new)::BIGINT AS n_new, count(*) AS n_bands
+        FROM bands GROUP BY ALL
     ), shares AS (
         SELECT *, (in_old + 1) / (n_old + n_bands) AS was, (in_new + 1) / (n_new + n_bands) AS now
         FROM bands JOIN sizes USING (feature)
     )
-    SELECT feature, n_old, n_new, n_bands, sum((now - was) * ln(now / was)) AS stability_index FROM shares GROUP BY ALL"""
+    SELECT feature, n_old, n_new, n_bands, sum((now - was) * ln(now / was)) AS stability_index
+    FROM shares GROUP BY ALL"""
 
 _EXPOSURES = f"""(
     SELECT *, EXISTS (FROM {TAPS} t WHERE {same("t", "e", "day")}) AS tapped
@@ -66,8 +70,10 @@ _EXPOSURES = f"""(
 )"""
 
 FUNNEL = f"""
-    SELECT e.day, e.value_prop, count(DISTINCT e.user_id) AS n_shown, count(DISTINCT e.user_id) FILTER (tapped) AS n_tapped,
-        count(DISTINCT y.user_id) FILTER (tapped) AS n_paid, coalesce(sum(total) FILTER (tapped), 0)::DECIMAL(28, 2) AS revenue
+    SELECT e.day, e.value_prop, count(DISTINCT e.user_id) AS n_shown,
+        count(DISTINCT e.user_id) FILTER (tapped) AS n_tapped,
+        count(DISTINCT y.user_id) FILTER (tapped) AS n_paid,
+        coalesce(sum(total) FILTER (tapped), 0)::DECIMAL(28, 2) AS revenue
     FROM {_EXPOSURES} e LEFT JOIN {PAYS} y ON {same("y", "e", "day")} GROUP BY ALL"""
 
 WEEKLY_TREND = f"""
@@ -77,19 +83,21 @@ WEEKLY_TREND = f"""
         FROM {EVENT_LOG} WHERE day IS NOT NULL AND value_prop IS NOT NULL GROUP BY ALL HAVING n_prints > 0
     )
     SELECT *, n_taps / n_prints AS tap_rate,
-        (SELECT o.n_taps / o.n_prints FROM weeks o WHERE o.value_prop = w.value_prop AND o.week_start = w.week_start - 7)
-            AS previous_tap_rate,
+        (SELECT o.n_taps / o.n_prints FROM weeks o
+            WHERE o.value_prop = w.value_prop AND o.week_start = w.week_start - 7) AS previous_tap_rate,
         1 + (SELECT count(*) FROM weeks o WHERE o.week_start = w.week_start AND o.n_taps > w.n_taps) AS tap_rank
     FROM weeks w"""
 
 FATIGUE = f"""
-    SELECT value_prop, exposure_no, count(*) AS n_users, count(*) FILTER (tapped) AS n_tapped, avg(tapped::INTEGER) AS tap_rate
+    SELECT value_prop, exposure_no, count(*) AS n_users, count(*) FILTER (tapped) AS n_tapped,
+        avg(tapped::INTEGER) AS tap_rate
     FROM (SELECT *, row_number() OVER (PARTITION BY user_id, value_prop ORDER BY day) AS exposure_no FROM {_EXPOSURES})
     GROUP BY ALL"""
 
 AFFINITY = f"""
-    WITH tapped AS (SELECT DISTINCT user_id, value_prop FROM {TAPS} WHERE user_id IS NOT NULL AND value_prop IS NOT NULL),
-        sized AS (SELECT *, count(*) OVER (PARTITION BY value_prop) AS n FROM tapped)
+    WITH tapped AS (
+        SELECT DISTINCT user_id, value_prop FROM {TAPS} WHERE user_id IS NOT NULL AND value_prop IS NOT NULL
+    ), sized AS (SELECT *, count(*) OVER (PARTITION BY value_prop) AS n FROM tapped)
     SELECT a.value_prop AS offer_a, b.value_prop AS offer_b, a.n AS n_a, b.n AS n_b, count(*) AS n_both,
         count(*) * (SELECT count(DISTINCT user_id) FROM tapped) / (a.n * b.n) AS lift
     FROM sized a JOIN sized b ON a.user_id = b.user_id AND a.value_prop < b.value_prop
@@ -99,7 +107,8 @@ ACTIVE_USERS = f"""
     WITH visits AS (SELECT DISTINCT source, user_id, day FROM {EVENT_LOG} WHERE user_id IS NOT NULL AND day IS NOT NULL)
     SELECT d.source, d.day, count(DISTINCT user_id) FILTER (v.day = d.day) AS users_1d,
         count(DISTINCT user_id) FILTER (v.day > d.day - 7) AS users_7d, count(DISTINCT user_id) AS users_28d
-    FROM (SELECT DISTINCT source, day FROM visits) d JOIN visits v ON v.source = d.source AND d.day - v.day BETWEEN 0 AND 27
+    FROM (SELECT DISTINCT source, day FROM visits) d
+    JOIN visits v ON v.source = d.source AND d.day - v.day BETWEEN 0 AND 27
     GROUP BY ALL"""
 
 RETENTION = f"""

@@ -28,8 +28,9 @@ def active_users(events: Events, spans: Sequence[int] = (1, 7, 28)) -> DataFrame
     def move(day: Column, span: int) -> Column:
         return F.struct(day.alias("day"), F.lit(span).alias("span"))
 
+    arrival = move(F.col("day"), _ARRIVAL)
     departures = [move(F.least(F.date_add("day", span), "next_day"), span) for span in spans]
-    moves = visits.withColumn("next_day", next_day).select("source", F.inline(F.array(move(F.col("day"), _ARRIVAL), *departures)))
+    moves = visits.withColumn("next_day", next_day).select("source", F.inline(F.array(arrival, *departures)))
     per_day = moves.groupBy("source", "day").agg(
         F.count_if(F.col("span") == _ARRIVAL).alias("arrived"),
         *(F.count_if(F.col("span") == span).alias(f"left_{span}") for span in spans),
@@ -49,6 +50,5 @@ def retention(events: Events) -> DataFrame:
         .agg(F.count("*").alias("n_active"), F.count_if(F.col("n_taps") > 0).alias("n_tapping"))
     )
     in_week_zero = F.first("n_active").over(Window.partitionBy("cohort_week").orderBy("week_no"))
-    return cohorts.withColumn("cohort_size", in_week_zero).select(
-        "cohort_week", "week_no", "cohort_size", "n_active", "n_tapping", ratio("n_active", "cohort_size").alias("retention")
-    )
+    sized = cohorts.select("cohort_week", "week_no", in_week_zero.alias("cohort_size"), "n_active", "n_tapping")
+    return sized.withColumn("retention", ratio("n_active", "cohort_size"))

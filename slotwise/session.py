@@ -1,7 +1,8 @@
 """Starting a Spark session, and keeping one busy with independent jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,19 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply, for the length of the block, those of the ``settings`` that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit ``job`` for every item at once and return the results in order.
 

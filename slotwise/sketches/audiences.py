@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.events import Events
@@ -44,10 +44,12 @@ def store_daily_audiences(lake: Lake, prints: DataFrame) -> DataFrame:
 def trailing_reach(daily_audiences: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
     """Each offer's estimated users in the spans of days ending with each summarised day."""
     by_day = Window.partitionBy("value_prop").orderBy("day_no")
-    merged = {span: F.hll_union_agg("audience").over(by_day.rangeBetween(1 - span, 0)) for span in spans}
-    return daily_audiences.withColumn("day_no", F.unix_date("day")).select(
-        "value_prop", "day", *(F.hll_sketch_estimate(sketch).alias(f"approx_users_{span}d") for span, sketch in merged.items())
-    )
+
+    def users_in(span: int) -> Column:
+        merged = F.hll_union_agg("audience").over(by_day.rangeBetween(1 - span, 0))
+        return F.hll_sketch_estimate(merged).alias(f"approx_users_{span}d")
+
+    return daily_audiences.withColumn("day_no", F.unix_date("day")).select("value_prop", "day", *map(users_in, spans))
 
 
 def audience_overlap(prints: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.events import Events
@@ -27,12 +27,12 @@ def amount_quantiles(pays: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
         .groupBy("value_prop")
         .agg(F.count("*").alias("n_pays"), F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("amounts"))
     )
-    in_cents = {percent: F.kll_sketch_get_quantile_bigint("amounts", F.lit(percent / 100)) for percent in percents}
-    return sketches.select(
-        "value_prop",
-        "n_pays",
-        *((value.cast("decimal(20, 0)") / cents_per_unit).cast(AMOUNT).alias(f"p{percent}") for percent, value in in_cents.items()),
-    )
+
+    def percentile(percent: int) -> Column:
+        in_cents = F.kll_sketch_get_quantile_bigint("amounts", F.lit(percent / 100))
+        return (in_cents.cast("decimal(20, 0)") / cents_per_unit).cast(AMOUNT).alias(f"p{percent}")
+
+    return sketches.select("value_prop", "n_pays", *map(percentile, percents))
 
 
 def heavy_users(events: Events, surely: float = 0.002, never: float = 0.001) -> DataFrame:

@@ -1,7 +1,5 @@
 """Where delivered files come from: a landing folder, or tables that archive their text."""
 
-from __future__ import annotations
-
 import re
 from dataclasses import dataclass
 from typing import Protocol
@@ -10,7 +8,6 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwise.dataset import Dataset
 from slotwise.operators.joins import join_lookup
 from slotwise.operators.literals import empty_frame
 from slotwise.schemas import FILE_LINES
@@ -50,6 +47,16 @@ def _arrival() -> Column:
     return F.struct("delivered_at", "file_id")
 
 
+def _for_every_core(lines: DataFrame, stored_text: DataFrame) -> DataFrame:
+    """Share ``lines`` out if the text that they come from has too few files to occupy the cluster.
+
+    Text compresses well and decodes slowly, so one small row group can be minutes of work. Text in
+    many files is decoded where it is read, without a shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "file_id", "line_no") if len(stored_text.inputFiles()) < cores else lines
+
+
 @dataclass(frozen=True)
 class DeliveryArchive:
     """Deliveries kept as two tables, which can hold several versions of a file name."""
@@ -57,15 +64,12 @@ class DeliveryArchive:
     files: DataFrame
     text: DataFrame
 
-    @classmethod
-    def of(cls, dataset: Dataset) -> DeliveryArchive:
-        return cls(dataset.table("source_files"), dataset.table("source_lines"))
-
     def listing(self) -> DataFrame:
         return self.files
 
     def lines(self, files: DataFrame) -> DataFrame:
-        return join_lookup(self.text, files.select("file_id"), ["file_id"], spread_by="line_no")
+        wanted = join_lookup(self.text, files.select("file_id"), ["file_id"], spread_by="line_no")
+        return _for_every_core(wanted, self.text)
 
 
 @dataclass(frozen=True)
@@ -90,22 +94,26 @@ class LandingFolder:
         """Read the files in parallel splits and number their lines from 1.
 
         A line's number is its place in its split plus the lines of the file's earlier splits, so
-        numbering takes one counting pass but no shuffle of the text.
+        no file is sorted. The files are read once, into scratch space: a second read could find a
+        file rewritten, or be split differently because executors have come or gone.
         """
         paths = [_literal_glob(unquote(row.file_path)) for row in files.select("file_path").toLocalIterator()]
         if not paths:
             return empty_frame(self.spark, FILE_LINES)
-        text = self.spark.read.text(paths, recursiveFileLookup=True).select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
+        text = stash(
+            self.spark.read.text(paths, recursiveFileLookup=True).select(
+                F.xxhash64("_metadata.file_path").alias("file_id"),
+                F.col("_metadata.file_block_start").alias("split"),
+                F.monotonically_increasing_id().alias("serial"),
+                F.col("value").alias("line_text"),
+            )
         )
         splits = text.groupBy("file_id", "split").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
         lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split"))
         shifts = stash(splits.select("file_id", "split", (lines_so_far - F.col("last")).alias("shift")))
-        numbered = join_lookup(text, shifts, ["file_id", "split"], spread_by="serial")
-        return numbered.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
+        shifted = join_lookup(text, shifts, ["file_id", "split"], spread_by="serial")
+        numbered = shifted.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
+        return _for_every_core(numbered, text)
 
     def _described(self, found: DataFrame) -> DataFrame:
         name = F.col("_metadata.file_name")

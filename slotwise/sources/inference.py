@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DateType, DoubleType, Long
 from slotwise.functions.parsing import parse_as
 from slotwise.operators.joins import join_lookup
 from slotwise.sources.csv_lines import field_text, split_fields
-from slotwise.sources.json_lines import decode_json, explode_members, marked, token_kind
+from slotwise.sources.json_lines import explode_members, marked, token_kind
 from slotwise.sources.judging import is_blank
 from slotwise.sources.manifest import CSV
 from slotwise.storage.scratch import stash
@@ -48,16 +48,13 @@ def infer_records(lines: DataFrame, file_format: str, partition_column: str) ->
     """The columns found in well-formed ``lines``, and each line as a ``record`` of those columns."""
     lines = lines.where(~is_blank())
     if file_format == CSV:
-        lines = _under_headers(lines)
-    columns = _leaves(_csv_census(lines) if file_format == CSV else _json_census(lines), partition_column)
-    paths = {(partition_column,): "date"} | {column.path: column.type for column in columns}
-    schema = _nested(paths)
-    if file_format == CSV:
-        values = [parse_as(_field_named(field.name), field.dataType) for field in schema]
-        decoded = lines.withColumn("record", F.struct(*values))
+        lines, take_census, as_record = _under_headers(lines), _csv_census, _csv_record
     else:
-        decoded = decode_json(lines, schema, any_value_as_text=True)
-    return columns, decoded.select("file_id", "line_no", F.col("record").cast(_storable(schema, taken=["load_day"])))
+        take_census, as_record = _json_census, _json_record
+    columns = _leaves(take_census(lines), partition_column)
+    schema = _nested({(partition_column,): "date"} | {column.path: column.type for column in columns})
+    record = as_record(schema).cast(_storable(schema, taken=["load_day"]))
+    return columns, lines.select("file_id", "line_no", record.alias("record"))
 
 
 def _under_headers(lines: DataFrame) -> DataFrame:
@@ -73,14 +70,24 @@ def _under_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_named(name: str) -> Column:
-    return field_text(F.get("fields", F.array_position("names", name).cast("int") - 1))
+def _csv_record(schema: StructType) -> Column:
+    def text_under(name: str) -> Column:
+        return field_text(F.get("fields", F.array_position("names", name).cast("int") - 1))
+
+    return F.struct(*(parse_as(text_under(field.name), field.dataType) for field in schema))
+
+
+def _json_record(schema: StructType) -> Column:
+    """Every line fits the schema that was found in them, so Spark's lenient parser will do."""
+    no_such_column = "_" + "".join(schema.names)
+    return F.from_json("line_text", schema, {"columnNameOfCorruptRecord": no_such_column})
 
 
 def _csv_census(records: DataFrame) -> Census:
     cells = records.select(F.inline(F.arrays_zip("names", "fields"))).withColumn("text", field_text(F.col("fields")))
-    fitting = [F.when(parse_as(F.col("text"), COLUMN_TYPES[kind]).isNotNull(), kind) for kind in ("bigint", "double", "boolean", "string")]
-    return _census(cells.select(F.array("names").alias("path"), F.coalesce(*fitting).alias("kind"), F.lit(1).alias("n")))
+    narrowest_first = ("bigint", "double", "boolean", "string")
+    fitting = [F.when(parse_as(F.col("text"), COLUMN_TYPES[kind]).isNotNull(), kind) for kind in narrowest_first]
+    return _census(cells.withColumns({"path": F.array("names"), "kind": F.coalesce(*fitting), "n": F.lit(1)}))
 
 
 def _json_census(lines: DataFrame) -> Census:

@@ -87,7 +87,8 @@ FILE_VERDICTS = f"""
     WHERE source_name IN ('prints', 'taps', 'pays')"""
 
 ACCEPTED_FILES = f"""(
-    SELECT file_id, environment FROM source_files JOIN ({FILE_VERDICTS}) USING (file_id) WHERE is_latest AND verdict = 'ok'
+    SELECT file_id, environment
+    FROM source_files JOIN ({FILE_VERDICTS}) USING (file_id) WHERE is_latest AND verdict = 'ok'
 )"""
 
 SCHEMA_DRIFT = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotwise.dataset import Dataset
 from slotwise.functions.parsing import parse_date
-from slotwise.sources.deliveries import DeliveryArchive, files_of
+from slotwise.sources.deliveries import files_of
 from slotwise.sources.drift import schema_drift
 from slotwise.sources.judging import validate_files
 from slotwise.sources.manifest import CAROUSEL_MANIFEST, JSONL, in_format
@@ -13,17 +13,17 @@ from slotwise.sources.manifest import CAROUSEL_MANIFEST, JSONL, in_format
 
 def validate_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on every delivered file, with its good and bad lines counted."""
-    return validate_files(DeliveryArchive.of(Dataset(spark, folder)), CAROUSEL_MANIFEST)
+    return validate_files(Dataset(spark, folder).archive(), CAROUSEL_MANIFEST)
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that clients send but the declared schema drops, and when they came and went."""
-    return schema_drift(DeliveryArchive.of(Dataset(spark, folder)), CAROUSEL_MANIFEST)
+    return schema_drift(Dataset(spark, folder).archive(), CAROUSEL_MANIFEST)
 
 
 def delivered_days(spark: SparkSession, folder: str) -> DataFrame:
     """The first day written in each delivered JSON line, sound or not, and the date it names, if any."""
-    archive = DeliveryArchive.of(Dataset(spark, folder))
+    archive = Dataset(spark, folder).archive()
     lines = archive.lines(files_of(archive.listing(), in_format(CAROUSEL_MANIFEST, JSONL)))
     written = F.regexp_extract("line_text", r'"day" *: *"([^"]+)"', 1)
     days = lines.select("file_id", "line_no", written.alias("day_text")).where(F.col("day_text") != "")

@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.storage.files import FileSystem
 from slotwise.storage.snapshots import Snapshots
@@ -49,6 +49,12 @@ class Lake:
     def state(self, name: str) -> Snapshots:
         return Snapshots(self.spark, self.path("state", name))
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the product table ``name`` by ``rows`` and return them as stored."""
+        table = self.product(name)
+        table.replace(rows)
+        return table.read()
+
     def raw_names(self) -> list[str]:
         names = FileSystem(self.spark, self.root).names_in(self._zone("raw"))
         return [name for name in names if _IDENTIFIER.fullmatch(name) and self.raw(name).exists()]

@@ -7,11 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotwise.session import unless_set
 from slotwise.storage.files import FileSystem
 
+_JOB_FOLDER = "slotwise.scratch.jobFolder"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    if job_folder := spark.conf.get(_JOB_FOLDER, None):
+        return job_folder
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -27,6 +32,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Send the session's intermediate results to a new folder, and remove it if the block succeeds.
+
+    Wrap a whole job in this, up to the point where its results are stored.
+    """
+    root = scratch_root(spark)
+    with FileSystem(spark, root).working_folder(root) as folder, unless_set(spark, {_JOB_FOLDER: folder}):
+        yield
+
+
 def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -35,7 +51,7 @@ def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFram
 def stash(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scratch table, with no lineage and a known size.
 
-    The files stay, because a lazy result may still depend on them.
+    A lazy result may depend on the files, so they stay unless :func:`temporary_scratch` is in effect.
     """
     return _write_and_read(rows, scratch_path(rows.sparkSession, "stash"), rows.sparkSession)
 

@@ -100,9 +100,9 @@ class Table:
         """
         self.recover()
         self.create(rows.schema)
-        listed = {folder: self._files.names_in(f"{self.path}/{folder}") for folder in map(self._folder, also)}
+        before = {folder: self._files_in(folder) for folder in map(self._folder, also)}
         self._writer(rows if arranged else self._gathered(rows), "dynamic").mode("overwrite").parquet(self.path)
-        unwritten = [folder for folder, names in listed.items() if names == self._files.names_in(f"{self.path}/{folder}")]
+        unwritten = [folder for folder, names in before.items() if names == self._files_in(folder)]
         self._write_empty(unwritten, rows.schema)
         if not self._folders_in(self.path):
             self._write_empty([self._folder(None)], rows.schema)
@@ -211,6 +211,9 @@ class Table:
     def _folder(self, partition: Partition) -> str:
         return f"{self.partition_by}={NULL_PARTITION if partition is None else partition}"
 
+    def _files_in(self, folder: str) -> list[str]:
+        return self._files.names_in(f"{self.path}/{folder}")
+
     def _folders_in(self, root: str) -> list[str]:
         if not self.partition_by:
             return [_WHOLE_TABLE]

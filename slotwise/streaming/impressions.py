@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from slotwise.events import Events
 from slotwise.features.training import label
-from slotwise.operators.copies import COPIES, count_copies, repeat_rows
-from slotwise.operators.joins import without_keys_in
+from slotwise.operators.copies import COPIES, repeat_rows
 from slotwise.operators.tally import tally
+from slotwise.operators.unions import union_all
 from slotwise.schemas import IMPRESSION, LABEL, PRINTS, TAPS
 from slotwise.storage.lake import Lake
 from slotwise.storage.table import partitions_of
@@ -31,16 +31,20 @@ def update_labels(lake: Lake, streams: Events) -> DataFrame:
     table.create(labelled.drop(COPIES).schema)
 
     def relabel(changed: DataFrame, _: int) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            return repeat_rows(without_keys_in(count_copies(stored), changed, IMPRESSION).unionByName(changed))
-
         if days := partitions_of(changed, "day"):
-            table.rewrite(merged, days, arranged=True)
+            table.rewrite(lambda stored: _relabelled(stored, changed), days, arranged=True)
 
     drain(lake, Flow("labelled_impressions", labelled, relabel, UPDATE))
     return table.read()
 
 
+def _relabelled(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored rows with the ``changed`` impressions' new labels and numbers of copies. A label never falls."""
+    n_copies = F.coalesce(F.max(COPIES), F.count("*"))
+    merged = union_all([stored, changed]).groupBy(*IMPRESSION).agg(F.max(LABEL).alias(LABEL), n_copies.alias(COPIES))
+    return repeat_rows(merged)
+
+
 def update_distinct_taps(lake: Lake, streams: Events) -> DataFrame:
     """Append the first copy of each timely tap; untimely rows go to ``distinct_taps_untimely``.
 

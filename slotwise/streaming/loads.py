@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator, Mapping
 from datetime import date, timedelta
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +11,12 @@ from pyspark.sql import functions as F
 from slotwise.events import Events
 from slotwise.functions.dates import midnight
 from slotwise.operators.unions import union_all
+from slotwise.periods import as_date
 from slotwise.schemas import RAW_SCHEMAS, SOURCES
 from slotwise.session import map_concurrently
 from slotwise.storage.files import FileSystem
-from slotwise.storage.table import partitions_of
+from slotwise.storage.lake import Lake
+from slotwise.storage.table import Table, partitions_of
 
 MAX_LAG_DAYS = 7
 EVENT_TIME = "event_time"
@@ -26,6 +30,17 @@ def read_loads(spark: SparkSession, folder: str) -> Events:
     return Events.from_raw(*streams)
 
 
+def feed_load(lake: Lake, load_day: date | str, folder: str) -> None:
+    """Hand a finished load from the raw tables to the streams under ``folder``. A second call adds nothing."""
+    load_day = as_date(load_day, "load day")
+
+    def feed(name: str) -> None:
+        load = lake.raw(name).read().where(F.col("load_day") == load_day)
+        Table(lake.spark, f"{folder}/{name}").append_once(f"load-{load_day}", load.hint("rebalance"))
+
+    map_concurrently(lake.spark, feed, SOURCES)
+
+
 def replay_loads(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, steps: int) -> Iterator[Events]:
     """Feed stored raw tables to the streams under ``folder``, in order of ``load_day`` and in ``steps`` parts.
 
@@ -34,10 +49,12 @@ def replay_loads(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     """
     load_days = sorted(partitions_of(union_all(rows.select("load_day") for rows in tables.values()), "load_day"))
     streams = read_loads(spark, folder)
-    for step in range(steps):
-        due = F.col("load_day").isin(load_days[len(load_days) * step // steps : len(load_days) * (step + 1) // steps])
-        writers = {f"{folder}/{name}": rows.where(due).write.mode("append") for name, rows in tables.items()}
-        map_concurrently(spark, lambda target: target[1].parquet(target[0]), writers.items())
+
+    def feed(due: list[date], name: str) -> None:
+        tables[name].where(F.col("load_day").isin(due)).write.mode("append").parquet(f"{folder}/{name}")
+
+    for start, end in pairwise(len(load_days) * step // steps for step in range(steps + 1)):
+        map_concurrently(spark, partial(feed, load_days[start:end]), tables)
         yield streams
 
 
@@ -62,4 +79,4 @@ def timely_with_watermark(streams: Events) -> Events:
         timed = stream.where(is_timely()).withColumn(EVENT_TIME, midnight("day"))
         return timed.withWatermark(EVENT_TIME, f"{MAX_LAG_DAYS} days")
 
-    return Events(*map(watermarked, (streams.prints, streams.taps, streams.pays)))
+    return streams.map(watermarked)

@@ -26,7 +26,8 @@ SLIDING_REVENUE = f"""
     FROM (SELECT *, unnest(range(7))::INTEGER AS ahead FROM {_timely(PAYS)}) GROUP BY ALL"""
 
 USER_OFFER_TOTALS = f"""
-    SELECT user_id, value_prop, count(*) FILTER (source = 'prints') AS n_prints, count(*) FILTER (source = 'taps') AS n_taps,
+    SELECT user_id, value_prop, count(*) FILTER (source = 'prints') AS n_prints,
+        count(*) FILTER (source = 'taps') AS n_taps,
         count(*) FILTER (source = 'pays') AS n_pays, coalesce(sum(total), 0)::DECIMAL(28, 2) AS sum_pays,
         max(day) FILTER (source = 'prints') AS last_print_day, max(day) FILTER (source = 'taps') AS last_tap_day,
         max(day) FILTER (source = 'pays') AS last_pay_day

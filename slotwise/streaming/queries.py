@@ -11,7 +11,6 @@ from slotwise.events import Events
 from slotwise.plans.raw import raw_records
 from slotwise.plans.scoring import train_for
 from slotwise.schemas import FILE_LISTING, PAYS, PRINTS, TAPS
-from slotwise.sources.deliveries import DeliveryArchive
 from slotwise.sources.manifest import CAROUSEL_MANIFEST
 from slotwise.storage.lake import Lake
 from slotwise.storage.scratch import scratch_path
@@ -36,7 +35,7 @@ def _replayed(job: Callable[[Lake, Events], DataFrame], lake: Lake, folder: str,
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The raw tables after the production files arrive in two runs, and a third run finds nothing new."""
-    lake, archive = scratch_lake(spark), DeliveryArchive.of(Dataset(spark, folder))
+    lake, archive = scratch_lake(spark), Dataset(spark, folder).archive()
     notices = scratch_path(spark, "arrivals")
     is_early = F.col("delivered_at") < F.lit(FILES_RESTART_ON).cast("timestamp_ntz")
 

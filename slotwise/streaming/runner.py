@@ -2,13 +2,13 @@
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from slotwise.session import unless_set
 from slotwise.storage.lake import Lake
 from slotwise.storage.scratch import stashed
 from slotwise.storage.table import Table
@@ -45,14 +45,14 @@ def drain(lake: Lake, *flows: Flow) -> None:
     """Run the flows side by side, each from its checkpoint in the lake's state zone, until no input is left."""
     queries: list[StreamingQuery] = []
     try:
-        with _SETTINGS_LOCK, _defaults(lake.spark, STREAM_DEFAULTS):
+        with _SETTINGS_LOCK, unless_set(lake.spark, _stream_settings(lake.spark)):
             for flow in flows:
                 sink = _after_stashing(lake.spark, flow.sink) if flow.output_mode == UPDATE else flow.sink
                 writer = flow.stream.writeStream.outputMode(flow.output_mode).trigger(availableNow=True)
                 queries.append(writer.foreachBatch(sink).start(checkpointLocation=lake.path("state", flow.name)))
         for flow, query in zip(flows, queries):
             query.awaitTermination()
-            if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+            if _dropped_rows(query):
                 logger.warning("%s got rows for days it had closed: loads must arrive in order", flow.name)
     finally:
         for query in queries:
@@ -76,6 +76,10 @@ def upsert_flow(totals: DataFrame, table: Table, keys: Sequence[str]) -> Flow:
     return Flow(table.name, totals, lambda updates, _: table.upsert(updates, keys), UPDATE)
 
 
+def _dropped_rows(query: StreamingQuery) -> int:
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+
+
 def _after_stashing(spark: SparkSession, sink: Sink) -> Sink:
     """Run a stateful batch once and whole, however often ``sink`` reads it, and even if it does not.
 
@@ -90,14 +94,9 @@ def _after_stashing(spark: SparkSession, sink: Sink) -> Sink:
     return stash_and_pass_on
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session leaves unset. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a query copies when it starts. State is never coalesced, so one machine gets a store per core, not 200."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return STREAM_DEFAULTS
+    return {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}

@@ -8,7 +8,8 @@ from slotwise.plans.raw import store_raw
 from slotwise.plans.reporting import REPORTS, publish_report
 from slotwise.schemas import RAW_EVENT, SOURCES
 from slotwise.session import map_concurrently
-from tests.builders import PAYS_HEADER, deliver, event, frame, json_line, nov
+from slotwise.storage.scratch import scratch_root
+from tests.builders import PAYS_HEADER, data_files, deliver, event, frame, json_line, nov, raw_tables
 from tests.compare import assert_same_rows
 
 
@@ -33,6 +34,10 @@ def test_from_files_to_dashboard(spark, lake, run, tmp_path):
 
     run("backfill", "--first", "2020-12-01", "--last", "2020-12-01")
     frame(spark, [event(2, "A", 0, nov(10), nov(40))], RAW_EVENT).write.parquet(str(tmp_path / "reload"))
+    run("reload", "taps", "--rows", tmp_path / "reload", "--preview")
+    differences = lake.audit("taps_reload_differences").read()
+    assert_same_rows(differences.select("user_id", "change"), [(1, "removed"), (2, "added")])
+    assert_same_rows(lake.raw("taps").read().select("user_id"), [(1,), (1,)])
     run("reload", "taps", "--rows", tmp_path / "reload")
     run("sql", "carousel_features", "--pivot", "2020-12-01")
     corrected = [(1, "A", 0, nov(25), 1, 1, 0, 0, 0)]
@@ -53,6 +58,26 @@ def test_a_manifest_can_add_a_source(lake, run, tmp_path):
     assert lake.audit("refunds_verdicts").read().count() == 1
 
 
+def test_a_load_reaches_the_streams_once_and_no_scratch_files_stay(spark, lake, run, tmp_path):
+    store_raw(lake, raw_tables(spark, [event(1, "A", 0, nov(1)), event(1, "A", 0, nov(2))], [event(1, "A", 0, nov(1))]))
+    scratch = scratch_root(spark).removeprefix("file:")
+    before = data_files(scratch)
+    for _ in range(2):
+        run("feed", "--loads", tmp_path / "loads", "--load-day", nov(2))
+    run("stream", "daily-counts", "--loads", tmp_path / "loads")
+    assert_same_rows(lake.product("daily_counts").read(), [(nov(1), "A", 0, 1, 1, 1.0)])
+    run("report", "abnormal_users")
+    assert data_files(scratch) == before
+
+
+def test_rolling_reach_needs_only_the_changed_days(spark, lake, run):
+    store_raw(lake, raw_tables(spark, [event(1, "A", 0, nov(1))]))
+    run("reach")
+    store_raw(lake, raw_tables(spark, [event(1, "not summarised", 0, nov(1)), event(2, "A", 0, nov(9))]))
+    run("reach", "--since", nov(9))
+    assert_same_rows(lake.product("approx_rolling_reach").read(), [("A", nov(1), 1, 1), ("A", nov(9), 1, 2)])
+
+
 def test_mistakes_end_with_a_message(run, capsys):
     with pytest.raises(SystemExit):
         run("build", "--pivot", "2020-13-01")

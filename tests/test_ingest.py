@@ -6,7 +6,9 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from slotwise.dataset import Dataset
 from slotwise.plans.build import ingest_and_build
 from slotwise.plans.ingest import ingest, ingest_inferred, screen_lines
 from slotwise.plans.raw import raw_records
@@ -98,6 +100,23 @@ def test_lines_of_real_files_are_numbered_across_splits(spark, tmp_path):
         assert_same_rows(found.select("source_name", "line_no", "line_text"), expected)
 
 
+def test_lines_stay_whole_if_the_splits_or_the_file_change_after_numbering(spark, tmp_path):
+    lines = [f"line {number}" for number in range(1, 601)]
+    deliver(tmp_path, "prints.json", *lines)
+    landing = LandingFolder(spark, str(tmp_path), "prd", ONLY_PRINTS)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        found = landing.lines(landing.listing())
+    deliver(tmp_path, "prints.json", "rewritten")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
+        assert_same_rows(found.select("line_no", "line_text"), enumerate(lines, 1))
+
+
+def test_a_small_archive_is_decoded_on_every_core(spark, small_folder):
+    archive = Dataset(spark, small_folder).archive()
+    tasks = archive.lines(archive.listing()).select(F.spark_partition_id()).distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
 def test_arriving_files_are_appended_exactly_once(spark, lake, tmp_path):
     folder = tmp_path / "landing"
     landing = LandingFolder(spark, str(folder), "prd", CAROUSEL_MANIFEST)
@@ -155,12 +174,19 @@ def test_inference_reports_and_stores_every_column(spark, lake):
             "a.b": ("string", 1),
             "load_day": ("bigint", 1),
         },
-        "pays": {"pay_date": ("date", 1), "total": ("bigint", 2), "user_id": ("bigint", 1), "value_prop": ("boolean", 2)},
+        "pays": {
+            "pay_date": ("date", 1),
+            "total": ("bigint", 2),
+            "user_id": ("bigint", 1),
+            "value_prop": ("boolean", 2),
+        },
     }
     report = ingest_inferred(lake, archive, CAROUSEL_MANIFEST)
-    assert_same_rows(report, [(source, name, *found) for source in expected for name, found in expected[source].items()])
+    columns = [(source, name, *found) for source in expected for name, found in expected[source].items()]
+    assert_same_rows(report, columns)
     prints = lake.raw("prints_inferred").read().select("day", "Day_", "x", "tags", "mixed", "app.os.v", "`a.b`")
-    assert_same_rows(prints, [(nov(1), "1", 1.0, ["a", "1"], '{"a":"b"}', 9, "7"), (None, None, 2.5, [], "3", None, None)])
+    records = [(nov(1), "1", 1.0, ["a", "1"], '{"a":"b"}', 9, "7"), (None, None, 2.5, [], "3", None, None)]
+    assert_same_rows(prints, records)
     pays = lake.raw("pays_inferred").read()
     assert_same_rows(pays, [(nov(1), 5, 1, True, nov(30)), (None, 7, None, False, nov(30))])
     assert lake.raw("taps_inferred").read().count() == 0

@@ -1,6 +1,5 @@
 """What the batch jobs do to their tables when they are run again, stopped, or given bad arguments."""
 
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotwise import Periods, build_features
 from slotwise.dataset import PERIODS, PIVOT
-from slotwise.plans import build, plain_sql, queries
+from slotwise.plans import build, late_rows, plain_sql, queries
 from slotwise.plans.backfill import backfill, catch_up, pivot_store, store_pivots
 from slotwise.plans.compaction import append_loads, compact_days, files_per_day
 from slotwise.plans.daily_activity import activity_table, build_activity, daily_activity, merge_activity
@@ -84,7 +83,9 @@ def test_a_reload_touches_only_its_days_and_their_pivots(spark, lake):
     assert all(before) and [data_files(folder) for folder in others] == before
 
 
-def test_merging_the_same_late_rows_again_changes_nothing(spark, lake):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0], ids=["few late pairs", "too many to single out"])
+def test_merging_the_same_late_rows_again_changes_nothing(spark, lake, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(late_rows, "BROADCAST_BYTES", broadcast_bytes)
     prints = [event(1, "A", 0, nov(25)), event(2, "A", 0, nov(25)), event(None, "A", 0, nov(25), nov(33))]
     events = events_of(spark, prints, [event(1, "A", 1, nov(5))], [pay(1, "A", "3.00", nov(5), nov(32))])
     build.build_training_table(lake, PIVOT, events.loaded_by(PIVOT))
@@ -142,7 +143,8 @@ def test_compaction_survives_a_stop_and_leaves_tidy_days_alone(spark, lake):
 def test_a_large_day_is_compacted_into_files_of_the_target_size(spark, lake):
     table = lake.raw("large", "day")
     load_day = F.date_add(F.lit(nov(2)), (F.col("id") % 12).cast("int"))
-    append_loads(table, spark.range(60_000).withColumns({"noise": F.xxhash64("id"), "day": F.lit(nov(1)), "load_day": load_day}))
+    columns = {"noise": F.xxhash64("id"), "day": F.lit(nov(1)), "load_day": load_day}
+    append_loads(table, spark.range(60_000).withColumns(columns))
     target = files_per_day(table).first().n_bytes // 3
     assert rows_of(compact_days(table, target)) == [(nov(1), 12, 3)]
     assert all(0.8 < file.stat().st_size / target < 1.2 for file in data_files(table.path))

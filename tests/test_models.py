@@ -13,12 +13,14 @@ from slotwise import Events
 from slotwise.dataset import PERIODS, PIVOT, Dataset
 from slotwise.features import plain_sql as sql
 from slotwise.models import queries, segments
-from slotwise.models.evaluation import backtest, input_importance
+from slotwise.models.backtest import backtest
+from slotwise.models.evaluation import input_importance
 from slotwise.models.head_to_head import rate_offers
 from slotwise.models.next_carousel import choose_carousel, recommend_untapped
+from slotwise.models.odds import odds_ratios
 from slotwise.models.payments import forecast_spend, predict_payers
 from slotwise.models.position_bias import fit_position_bias
-from slotwise.models.tap_model import fit_tap_model, odds_ratios, score_taps
+from slotwise.models.tap_model import fit_tap_model, score_taps
 from slotwise.payments.uplift import payment_uplift
 from slotwise.plans.scoring import score_week, train_for
 from slotwise.schemas import HISTORY, IMPRESSION, LABEL, PAIR, PIVOT_TRAINING_SCHEMA
@@ -49,7 +51,7 @@ def log_loss(labels: pd.Series, probabilities) -> float:
 def poisoned_from(events: Events, day) -> Events:
     """The events, rigged to fail any job that uses a row dated ``day`` or later."""
     user = F.when(F.col("day") >= day, F.raise_error("a model saw the future")).otherwise(F.col("user_id"))
-    return Events(*(rows.withColumn("user_id", user) for rows in vars(events).values()))
+    return events.map(lambda rows: rows.withColumn("user_id", user))
 
 
 @pytest.fixture
@@ -108,7 +110,8 @@ def test_backtest_reports_what_its_stored_predictions_show(lake, events, medium_
         assert week.auc >= 0.68 and week.log_loss < week.baseline_log_loss
     candidates = lake.audit("backtest_candidates").read().toPandas()
     assert len(candidates) == 9
-    assert (candidates.is_chosen == (candidates.log_loss == candidates.groupby("pivot_date").log_loss.transform("min"))).all()
+    least_loss = candidates.groupby("pivot_date").log_loss.transform("min")
+    assert (candidates.is_chosen == (candidates.log_loss == least_loss)).all()
 
 
 def test_importance_finds_the_inputs_that_decide_the_label(spark):
@@ -179,9 +182,11 @@ def test_position_bias_without_a_single_solution(spark, cells):
 def test_head_to_head_equals_listing_every_contest(spark, awkward_folder, max_offers_in_memory):
     contests = f"""
         WITH shown AS (
-            SELECT DISTINCT user_id, day, value_prop, EXISTS (FROM {sql.TAPS} t WHERE {sql.same("t", "p", "day")}) AS tapped
+            SELECT DISTINCT user_id, day, value_prop,
+                EXISTS (FROM {sql.TAPS} t WHERE {sql.same("t", "p", "day")}) AS tapped
             FROM {sql.PRINTS} p WHERE {KNOWN_PAIR})
-        SELECT a.value_prop, b.value_prop FROM shown a JOIN shown b USING (user_id, day) WHERE a.tapped AND NOT b.tapped"""
+        SELECT a.value_prop, b.value_prop
+        FROM shown a JOIN shown b USING (user_id, day) WHERE a.tapped AND NOT b.tapped"""
     wins = Counter(duck(awkward_folder).execute(contests).fetchall())
     rated = rate_offers(Dataset(spark, awkward_folder).events(), max_offers_in_memory).toPandas()
     assert set(rated.value_prop) == {offer for pair in wins for offer in pair}
@@ -233,16 +238,19 @@ def test_the_first_choice_of_the_carousel_is_tapped_most(events, medium_folder):
     assert chosen.groupby("user_id").size().equals(seen.groupby("user_id").size().clip(upper=4))
     in_order = chosen.sort_values(["score", "value_prop"], ascending=[False, True])
     assert (in_order.groupby("user_id").cumcount() == in_order.position).all()
-    shown = ask(medium_folder, f"SELECT user_id, value_prop, {TAPPED} AS tapped FROM {sql.PRINTS} p WHERE {NEXT_WEEK} AND {KNOWN_PAIR}")
+    next_prints = f"FROM {sql.PRINTS} p WHERE {NEXT_WEEK} AND {KNOWN_PAIR}"
+    shown = ask(medium_folder, f"SELECT user_id, value_prop, {TAPPED} AS tapped {next_prints}")
     rates = chosen.merge(shown).groupby("position").tapped.mean()
     assert rates[0] >= 1.25 * rates[3]
 
 
 def test_recommendations_anticipate_first_taps(spark, medium_folder):
     recommended = queries.recommend_new_offers(spark, medium_folder).toPandas()
-    firsts = ask(medium_folder, f"SELECT user_id, value_prop, min(day) AS day FROM {sql.TAPS} WHERE {KNOWN_PAIR} GROUP BY ALL").dropna()
+    first_taps = f"SELECT user_id, value_prop, min(day) AS day FROM {sql.TAPS} WHERE {KNOWN_PAIR} GROUP BY ALL"
+    firsts = ask(medium_folder, first_taps).dropna()
     known = firsts[firsts.day < PIVOT]
-    new = firsts[firsts.day.between(PIVOT, nov(37)) & firsts.user_id.isin(known.user_id) & firsts.value_prop.isin(known.value_prop)]
+    both_known = firsts.user_id.isin(known.user_id) & firsts.value_prop.isin(known.value_prop)
+    new = firsts[firsts.day.between(PIVOT, nov(37)) & both_known]
     assert len(recommended) == 4 * known.user_id.nunique() and recommended.merge(known).empty
     assert len(new) >= 150 and len(recommended.merge(new)) >= 0.15 * len(new)
 
@@ -270,7 +278,8 @@ def test_payment_propensity(events, medium_folder):
     recent = f"{KNOWN_PAIR} AND DATE '2020-12-01' - day BETWEEN 1 AND 21"
     expected = f"SELECT user_id, value_prop, {counts} FROM {sql.EVENT_LOG} WHERE {recent} GROUP BY ALL"
     assert_matches_sql(predicted.drop("pay_probability"), expected, medium_folder)
-    payers = ask(medium_folder, f"SELECT DISTINCT user_id, value_prop, 1 AS paid FROM {sql.PAYS} WHERE {NEXT_WEEK} AND {KNOWN_PAIR}")
+    next_pays = f"FROM {sql.PAYS} WHERE {NEXT_WEEK} AND {KNOWN_PAIR}"
+    payers = ask(medium_folder, f"SELECT DISTINCT user_id, value_prop, 1 AS paid {next_pays}")
     rows = predicted.toPandas().merge(payers, how="left").fillna(0)
     assert auc(rows.paid, rows.pay_probability) >= 0.70
     assert rows.pay_probability.mean() == pytest.approx(rows.paid.mean(), abs=0.05)
@@ -278,7 +287,9 @@ def test_payment_propensity(events, medium_folder):
 
 def test_spend_forecast(events, medium_folder):
     def spend(period: str, name: str) -> str:
-        return f"SELECT user_id, coalesce(sum(total), 0) AS {name} FROM {sql.EVENT_LOG} WHERE {period} AND user_id IS NOT NULL GROUP BY ALL"
+        return f"""
+            SELECT user_id, coalesce(sum(total), 0) AS {name}
+            FROM {sql.EVENT_LOG} WHERE {period} AND user_id IS NOT NULL GROUP BY ALL"""
 
     forecast = forecast_spend(poisoned_from(events, PIVOT), PIVOT)
     assert_matches_sql(forecast.drop("expected_spend"), spend(sql.IN_LOOKBACK, "past_spend"), medium_folder)

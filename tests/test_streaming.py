@@ -46,7 +46,8 @@ def test_labels_follow_late_taps_and_closed_days_leave_the_state(spark, lake, ar
 
     assert_same_rows(labels(prints=[event(1, "A", 0, nov(1))], taps=[event(2, "A", 0, nov(1))]), [(1, 0)])
     newest = event(3, "A", 0, nov(20))
-    late = labels(prints=[event(2, "A", 0, nov(1), nov(8)), newest], taps=[event(1, "A", 0, nov(1), nov(8))] * 2 + [newest])
+    late_print, late_tap = event(2, "A", 0, nov(1), nov(8)), event(1, "A", 0, nov(1), nov(8))
+    late = labels(prints=[late_print, newest], taps=[late_tap, late_tap, newest])
     assert_same_rows(late, [(1, 1), (1, 1), (2, 1), (3, 1)])
 
     labels(prints=[event(4, "A", 0, nov(21))])
@@ -61,7 +62,7 @@ def test_a_tap_is_passed_on_once_across_restarts(lake, arrive):
     no_event_data = (nov(1), None, None, nov(2))
     with stopping_at(Table, "mark_applied", lambda table, _: table.name == "distinct_taps"):
         update_distinct_taps(lake, arrive(taps=[event(1, "A", 0, nov(1))] * 2 + [no_event_data]))
-    again = [event(1, "A", 0, nov(1), nov(8)), event(None, None, None, nov(1), nov(8)), event(1, "A", 1, nov(1), nov(8))]
+    again = [event(*slot, nov(1), nov(8)) for slot in [(1, "A", 0), (None, None, None), (1, "A", 1)]]
     expected = [(1, "A", 0, nov(1)), (1, "A", 1, nov(1)), (None, None, None, nov(1))]
     assert_same_rows(update_distinct_taps(lake, arrive(taps=again)), expected)
 
@@ -89,7 +90,8 @@ def test_a_late_print_bridges_two_spells(lake, arrive):
 
     with stopping_at(Snapshots, "write"):
         spells((4, 11), (7, 11))
-    assert_same_rows(spells((11, 12), (30, 31)), [long_ago, (nov(-4), nov(7), 5, 6), *[(nov(d), nov(d), 1, 1) for d in (11, 30)]])
+    lone_days = [(nov(day), nov(day), 1, 1) for day in (11, 30)]
+    assert_same_rows(spells((11, 12), (30, 31)), [long_ago, (nov(-4), nov(7), 5, 6), *lone_days])
     assert closed and closed < data_files(lake.product("activity_spells").path)
     with pytest.raises(Exception, match="already closed"):
         spells((9, 10))
@@ -106,7 +108,8 @@ def test_history_is_stored_once_and_each_print_enriched_once(spark, lake, arrive
     with stopping_at(Table, "mark_applied"):
         enrich_impressions(lake, arrive(prints=[event(1, "A", 0, nov(24))] * 2), PERIODS)
     store_history(lake, events_of(spark), PERIODS)
-    enriched = enrich_impressions(lake, arrive(prints=[event(1, "A", 0, day, nov(99)) for day in (nov(30), nov(31))]), PERIODS)
+    very_late = [event(1, "A", 0, day, nov(99)) for day in (nov(30), nov(31))]
+    enriched = enrich_impressions(lake, arrive(prints=very_late), PERIODS)
     assert_same_rows(enriched.select("day", "q_prints_past"), [(nov(24), 1), (nov(24), 1), (nov(30), 1)])
 
 

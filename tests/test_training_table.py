@@ -84,7 +84,7 @@ def test_sums_stay_exact_beyond_the_largest_single_amount(spark):
 
 
 def test_moving_all_dates_with_the_pivot_moves_only_the_day(events):
-    moved = Events(*(rows.withColumn("day", F.date_add("day", 100)) for rows in vars(events).values()))
+    moved = events.map(lambda rows: rows.withColumn("day", F.date_add("day", 100)))
     table = build_features(moved, Periods(nov(131)))
     assert_same_rows(table.withColumn("day", F.date_sub("day", 100)), WORKED_OUT_BY_HAND)
 
@@ -117,7 +117,8 @@ def test_plan_prunes_days_and_stays_in_the_jvm(spark, lake, capsys):
     store_raw(lake, raw_tables(spark, PRINTS, TAPS, PAYS))
     build_features(Events.from_lake(lake), PERIODS).explain("formatted")
     plan = capsys.readouterr().out
-    assert plan.count("PartitionFilters") == plan.count("ReadSchema") == 6
+    assert plan.count("PartitionFilters") == plan.count("ReadSchema") == 4
+    assert plan.count("/raw/prints") == plan.count("Join type") == 1
     for unwanted in ("Python", "Cartesian", "NestedLoop", "SinglePartition", "load_day"):
         assert unwanted not in plan
 
