@@ -17,6 +17,7 @@ from slotwise.sources.deliveries import LandingFolder
 from slotwise.sources.drift import schema_drift
 from slotwise.sources.judging import validate_files
 from slotwise.sources.manifest import CAROUSEL_MANIFEST, JSONL, in_format, read_manifest
+from slotwise.sources.refusals import rows_lost_by_day
 from slotwise.storage.lake import Lake
 from slotwise.storage.scratch import temporary_scratch
 from slotwise.streaming import enrichment, impressions, payment_pairs, spells, totals
@@ -81,9 +82,10 @@ def _landing(lake: Lake, args: Arguments) -> LandingFolder:
 
 @_command("inspect", *_LANDING)
 def _inspect(lake: Lake, args: Arguments) -> None:
-    """Judge the delivered files and list their undeclared fields, without loading them."""
+    """Judge the delivered files, and list the rows and fields that a load would lose, without loading them."""
     landing = _landing(lake, args)
     lake.audit("file_verdicts").replace(landing.listing().join(validate_files(landing, landing.manifest), "file_id"))
+    lake.audit("refused_file_impact").replace(rows_lost_by_day(landing, landing.manifest, lake.environment))
     if in_format(landing.manifest, JSONL):
         lake.audit("schema_drift").replace(schema_drift(landing, landing.manifest))
 
@@ -194,7 +196,7 @@ def _dashboard(lake: Lake, _: Arguments) -> None:
 @_command(
     "report",
     _option("name", choices=reporting.REPORTS, metavar="name", help="one of: %(choices)s"),
-    _date_option("--pivot", "for reports that depend on a pivot", required=False),
+    _date_option("--pivot", "without it, reports on the training table read the stored one", required=False),
 )
 def _report(lake: Lake, args: Arguments) -> None:
     """Store a report on the raw tables as the product table of its name."""

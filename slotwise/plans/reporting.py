@@ -12,6 +12,7 @@ from slotwise.features.training import build_features, counted_features
 from slotwise.models import evaluation, head_to_head, next_carousel, odds, payments, position_bias
 from slotwise.payments import attribution, payers, uplift
 from slotwise.periods import Periods, as_date
+from slotwise.plans.build import TRAINING_TABLE
 from slotwise.quality import profile, repeats, traffic, training, volumes
 from slotwise.reports import dashboard, history_features, offers, users
 from slotwise.sketches import audiences, distributions
@@ -51,6 +52,7 @@ OF_PERIODS: dict[str, Callable[[Events, Periods], DataFrame]] = {
     "source_readiness": volumes.readiness,
     "daily_volume_anomalies": volumes.volume_anomalies,
     "join_fanout_audit": training.fan_out_by_offer,
+    "late_label_report": training.labels_by_wait,
     "features_without_fanout": lambda events, periods: build_features(events, periods, fan_out=False),
     "multi_window_history": lambda events, periods: rolling.multi_window_features(events, periods.pivot),
     "time_to_first_payment": lambda events, periods: payers.conversion_curves(events, periods.pivot),
@@ -82,10 +84,13 @@ REPORTS = sorted([*OF_EVENTS, *OF_PERIODS, *OF_TRAINING, *OF_TWO_WEEKS])
 
 
 def publish_report(lake: Lake, name: str, pivot: date | str | None = None) -> DataFrame:
-    """Replace the product table ``name`` by that report and return the stored rows."""
+    """Replace the product table ``name`` by that report and return the stored rows.
+
+    Given no ``pivot``, a report on the training table reads the stored table instead of building one.
+    """
     if name not in REPORTS:
         raise ValueError(f"there is no report called {name!r}")
-    return lake.publish(name, _report(name, Events.from_lake(lake), pivot))
+    return lake.publish(name, _report(lake, name, pivot))
 
 
 def publish_rolling_reach(lake: Lake, since: date | str | None = None) -> DataFrame:
@@ -99,7 +104,10 @@ def publish_rolling_reach(lake: Lake, since: date | str | None = None) -> DataFr
     return lake.publish("approx_rolling_reach", audiences.trailing_reach(audiences.store_daily_audiences(lake, prints)))
 
 
-def _report(name: str, events: Events, pivot: date | str | None) -> DataFrame:
+def _report(lake: Lake, name: str, pivot: date | str | None) -> DataFrame:
+    if name in OF_TRAINING and pivot is None:
+        return OF_TRAINING[name](lake.product(TRAINING_TABLE).read())
+    events = Events.from_lake(lake)
     if name in OF_EVENTS:
         return OF_EVENTS[name](events)
     periods = Periods(pivot)

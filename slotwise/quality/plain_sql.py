@@ -110,3 +110,16 @@ FAN_OUT_BY_OFFER = f"""
         FROM {PAYS} y WHERE {IN_HISTORY}
     )
     WHERE pay_taps IS DISTINCT FROM 0 GROUP BY value_prop"""
+
+LABELS_BY_WAIT = f"""
+    WITH builds AS (
+        SELECT unnest(range(8)) AS wait_days, load_day - DATE '2020-12-01' AS print_after,
+            (SELECT min(t.load_day) FROM {TAPS} t WHERE {same("t", "p", "position", "day")}) - DATE '2020-12-01'
+                AS tap_after
+        FROM {PRINTS} p WHERE {IN_LABEL_WEEK}
+    )
+    SELECT wait_days, count(*) FILTER (print_after <= wait_days) AS n_prints,
+        count(*) FILTER (print_after > wait_days) AS n_missing,
+        count(*) FILTER (print_after <= wait_days AND tap_after <= wait_days) AS n_tapped,
+        count(*) FILTER (print_after <= wait_days AND tap_after > wait_days) AS n_mislabelled
+    FROM builds GROUP BY wait_days"""

@@ -7,7 +7,7 @@ from slotwise.events import flatten_events
 from slotwise.quality.profile import profile_sources, spelling_variants
 from slotwise.quality.repeats import reload_changes, repeated_rows
 from slotwise.quality.traffic import suspect_users, unmatched_taps
-from slotwise.quality.training import fan_out_by_offer
+from slotwise.quality.training import fan_out_by_offer, labels_by_wait
 from slotwise.quality.volumes import arrival_lags, readiness, volume_anomalies
 
 
@@ -60,3 +60,8 @@ def abnormal_users(spark: SparkSession, folder: str) -> DataFrame:
 def join_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per offer, how far repeated taps inflate the training table."""
     return fan_out_by_offer(Dataset(spark, folder).events(), PERIODS)
+
+
+def late_label_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The prints that the training table would lack or mislabel if it were built up to a week after the pivot."""
+    return labels_by_wait(Dataset(spark, folder).events(), PERIODS)

@@ -1,17 +1,18 @@
 """Checks on a training table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.events import Events
 from slotwise.features.history import tapped_payment_days
-from slotwise.features.training import impressions, label
+from slotwise.features.training import impressions, label, matching_taps
 from slotwise.functions.nulls import all_present
 from slotwise.functions.numbers import or_zero, sum_amount, sum_if
 from slotwise.operators.copies import COPIES, count_copies
+from slotwise.operators.tally import tally
 from slotwise.operators.unions import union_all
 from slotwise.periods import Periods
-from slotwise.schemas import HISTORY, LABEL, SLOT
+from slotwise.schemas import HISTORY, IMPRESSION, LABEL, PRINTS, SLOT, TAPS
 
 
 def check_training_table(training: DataFrame, periods: Periods) -> DataFrame:
@@ -61,3 +62,34 @@ def fan_out_by_offer(events: Events, periods: Periods) -> DataFrame:
             sum_amount("sum_paired").alias("sum_paired"),
         )
     )
+
+
+def labels_by_wait(events: Events, periods: Periods, max_wait_days: int = 7) -> DataFrame:
+    """What a build would know of the label period if it ran each number of days after the pivot.
+
+    ``n_prints`` have been loaded by then and ``n_missing`` have not. Of those loaded, ``n_tapped`` have
+    their tap, while ``n_mislabelled`` would be taught to a model as untapped though their tap is on its way.
+    """
+    arrives = F.col("arrives_after")
+    # Waits beyond the longest are all alike, so an impression has a handful of rows however it was delivered.
+    days_after_pivot = F.datediff("load_day", F.lit(periods.pivot))
+    arrival = F.least(F.greatest(days_after_pivot, F.lit(0)), F.lit(max_wait_days + 1)).alias("arrives_after")
+    first_tap = F.min(F.when(matching_taps() > 0, arrives)).over(Window.partitionBy(*IMPRESSION))
+    arrivals = (
+        tally(events.log(PRINTS, TAPS).where(periods.in_label()), [*IMPRESSION, arrival])
+        .withColumn("tap_after", first_tap)
+        .where(F.col("n_prints") > 0)
+        .groupBy("arrives_after", "tap_after")
+        .agg(F.sum("n_prints").alias("n"))
+    )
+    wait, n = F.col("wait_days"), F.col("n")
+    return (
+        arrivals.withColumn("wait_days", F.explode(F.sequence(F.lit(0), F.lit(max_wait_days).cast("long"))))
+        .groupBy("wait_days")
+        .agg(
+            sum_if(arrives <= wait, n).alias("n_prints"),
+            sum_if(arrives > wait, n).alias("n_missing"),
+            sum_if((arrives <= wait) & (F.col("tap_after") <= wait), n).alias("n_tapped"),
+            sum_if((arrives <= wait) & (F.col("tap_after") > wait), n).alias("n_mislabelled"),
+        )
+    )

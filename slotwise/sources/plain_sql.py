@@ -91,6 +91,13 @@ ACCEPTED_FILES = f"""(
     FROM source_files JOIN ({FILE_VERDICTS}) USING (file_id) WHERE is_latest AND verdict = 'ok'
 )"""
 
+ROWS_LOST_BY_DAY = f"""
+    SELECT source, day, count(*) FILTER (verdict = 'ok') AS n_loaded, count(*) FILTER (verdict <> 'ok') AS n_lost,
+        count(DISTINCT file_id) FILTER (verdict <> 'ok') AS n_refused_files, n_lost / count(*) AS lost_share
+    FROM {JUDGED_LINES} JOIN ({FILE_VERDICTS}) USING (file_id) JOIN source_files USING (file_id)
+    WHERE status = 'ok' AND is_latest AND environment = 'prd'
+    GROUP BY source, day"""
+
 SCHEMA_DRIFT = f"""
     WITH fields AS (
         SELECT *, unnest(list_distinct(

@@ -9,6 +9,7 @@ from slotwise.sources.deliveries import files_of
 from slotwise.sources.drift import schema_drift
 from slotwise.sources.judging import validate_files
 from slotwise.sources.manifest import CAROUSEL_MANIFEST, JSONL, in_format
+from slotwise.sources.refusals import rows_lost_by_day
 
 
 def validate_source_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +22,11 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return schema_drift(Dataset(spark, folder).archive(), CAROUSEL_MANIFEST)
 
 
+def refused_file_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and day, the good production records that are lost because their file is refused."""
+    return rows_lost_by_day(Dataset(spark, folder).archive(), CAROUSEL_MANIFEST, "prd")
+
+
 def delivered_days(spark: SparkSession, folder: str) -> DataFrame:
     """The first day written in each delivered JSON line, sound or not, and the date it names, if any."""
     archive = Dataset(spark, folder).archive()

@@ -26,9 +26,12 @@ def test_from_files_to_dashboard(spark, lake, run, tmp_path):
     run("inspect", "--landing", landing)
     assert_same_rows(lake.audit("file_verdicts").read().select("verdict"), [("ok",)] * 3)
     assert_same_rows(lake.audit("schema_drift").read().select("field_name"), [("app",)])
+    assert_same_rows(lake.audit("refused_file_impact").read().select("n_loaded", "n_lost"), [(1, 0)] * 5)
 
     run("daily", "--landing", landing, "--pivot", "2020-12-01")
     assert_same_rows(lake.product("carousel_features").read(), [(1, "A", 0, nov(25), 1, 1, 1, 1, 3)])
+    run("report", "feature_summary")
+    assert_same_rows(lake.product("feature_summary").read(), [("A", 0, 1, 1, 1, 1.0)])
     run("dashboard")
     assert_same_rows(lake.product("dashboard_totals").read().select("tap_rate"), [(1.0,)] * 8)
 
