@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,8 @@ from slotwise.events import Events
 from slotwise.features.training import counted_features
 from slotwise.functions.numbers import ratio
 from slotwise.models.logistic import measure, row_log_loss
-from slotwise.models.tap_model import TAP_PROBABILITY, fit_tap_model, score_taps
-from slotwise.operators.copies import sum_over_copies
+from slotwise.models.tap_model import MODEL_INPUTS, TAP_PROBABILITY, fit_tap_model, score_taps
+from slotwise.operators.copies import count_copies, sum_over_copies
 from slotwise.operators.literals import literal_rows
 from slotwise.operators.unions import union_all
 from slotwise.periods import Periods
@@ -44,12 +44,12 @@ def backtest(
     """
     if not tests:
         raise ValueError("at least one week to test on is needed")
-    with stashed(_training_tables(events, tests)) as tables:
-        folds = [_Fold(tables, periods) for periods in tests]
+    with stashed(_training_tables(events, tests)) as tables, stashed(_distinct_inputs(tables)) as inputs:
+        folds = [_Fold(periods.pivot, _week(inputs, periods.previous()), _week(tables, periods)) for periods in tests]
         chosen = _tune(lake, folds, penalties)
         scored = map_concurrently(lake.spark, lambda fold: fold.predictions(chosen[fold.pivot]), folds)
         predictions = lake.audit("backtest_predictions", "pivot_date")
-        predictions.replace_partitions(union_all(scored), also=chosen)
+        predictions.replace_partitions(union_all(scored), also=chosen, arranged=True)
 
         def result(fold: _Fold) -> tuple:
             figures = _test_figures(fold.training, predictions.read([fold.pivot]))
@@ -64,31 +64,35 @@ def _training_tables(events: Events, tests: Sequence[Periods]) -> DataFrame:
     return union_all(counted_features(events, week).withColumn("pivot_date", F.lit(week.pivot)) for week in weeks)
 
 
-@dataclass(frozen=True)
-class _Fold:
-    """One test week and the training week before it, both of them in ``tables``."""
+def _distinct_inputs(tables: DataFrame) -> DataFrame:
+    """All that fitting and validating need of the tables, which is far fewer rows."""
+    is_held_out = F.datediff("pivot_date", "day") <= VALIDATION_DAYS
+    marked = tables.withColumn("is_held_out", is_held_out)
+    return count_copies(marked, "pivot_date", "is_held_out", *MODEL_INPUTS, LABEL)
+
 
-    tables: DataFrame
-    periods: Periods
+def _week(rows: DataFrame, periods: Periods) -> DataFrame:
+    return rows.where(F.col("pivot_date") == periods.pivot)
 
-    @property
-    def pivot(self) -> date:
-        return self.periods.pivot
 
-    @property
-    def training(self) -> DataFrame:
-        return self.tables.where(F.col("pivot_date") == self.periods.previous().pivot)
+@dataclass(frozen=True)
+class _Fold:
+    """One pivot's ``test`` rows, and the ``training`` inputs of the week before."""
+
+    pivot: date
+    training: DataFrame
+    test: DataFrame
 
     def validation_loss(self, penalty: float) -> float | None:
         """The mean log loss on the end of the training week of a model fitted on its start; None without such rows."""
-        held_out = F.col("day") >= self.periods.label_start - timedelta(days=VALIDATION_DAYS)
+        held_out = F.col("is_held_out")
         scored = score_taps(fit_tap_model(self.training.where(~held_out), penalty), self.training.where(held_out))
         mean_loss = ratio(sum_over_copies(row_log_loss(LABEL, TAP_PROBABILITY)), sum_over_copies(F.lit(1)))
         return scored.agg(mean_loss).first()[0]
 
     def predictions(self, penalty: float) -> DataFrame:
         """The test week, scored by a model fitted on the whole training week."""
-        return score_taps(fit_tap_model(self.training, penalty), self.tables.where(F.col("pivot_date") == self.pivot))
+        return score_taps(fit_tap_model(self.training, penalty), self.test)
 
 
 def _tune(lake: Lake, folds: Sequence[_Fold], penalties: Sequence[float]) -> dict[date, float]:

@@ -21,7 +21,7 @@ from slotwise.operators.literals import literal_rows
 from slotwise.operators.unions import union_all
 from slotwise.periods import in_weeks_before
 from slotwise.schemas import PAIR
-from slotwise.storage.scratch import stashed
+from slotwise.storage.scratch import stash, stashed
 
 WEEK = timedelta(weeks=1)
 PROPENSITY_PROFILE_WEEKS = 3
@@ -50,25 +50,34 @@ def predict_payers(events: Events, pivot: date) -> DataFrame:
 def forecast_spend(events: Events, pivot: date, training_weeks: int = 2) -> DataFrame:
     """For each user active in the four weeks before ``pivot``, their expected spend in the week from it.
 
-    Amounts are too long-tailed to regress on. A Poisson regression forecasts the number of
-    payments instead, which is multiplied by the user's mean amount, drawn towards everyone's.
+    Amounts are too long-tailed to regress on. A Poisson regression shares the payments of a usual
+    week out among the users instead, and each is valued at the user's mean amount, drawn towards everyone's.
     """
 
     def profiles(end: date) -> DataFrame:
         return activity(events, ["user_id"], end, SPEND_PROFILE_WEEKS)
 
+    past_spend = F.col("sum_pays").alias("past_spend")
     starts = [pivot - back * WEEK for back in range(1, training_weeks + 1)]
     weeks = [_with_outcomes(profiles(start), events.pays, ["user_id"], start) for start in starts]
     with stashed(union_all(weeks)) as training:
-        mean_amount = training.agg(ratio(F.sum("next_spend"), F.sum("next_pays"))).first()[0]
-        if mean_amount is None:
-            forecasts = profiles(pivot).withColumn("prediction", F.lit(0.0))
-        else:
-            forecasts = _forecast_payments(training, profiles(pivot))
-    prior = AMOUNT_PRIOR_PAYS * (mean_amount or 0.0)
-    amount = F.greatest(ratio(F.col("sum_pays") + prior, F.col("n_pays") + AMOUNT_PRIOR_PAYS), F.lit(0.0))
-    expected_spend = F.col("prediction") * amount
-    return forecasts.select("user_id", F.col("sum_pays").alias("past_spend"), expected_spend.alias("expected_spend"))
+        n_pays, mean_amount = training.agg(F.sum("next_pays"), ratio(F.sum("next_spend"), F.sum("next_pays"))).first()
+        if not n_pays:
+            return profiles(pivot).select("user_id", past_spend, F.lit(0.0).alias("expected_spend"))
+        forecasts = _forecast_payments(training, profiles(pivot))
+        forecasts = stash(forecasts.select("user_id", "n_pays", "sum_pays", "prediction"))
+
+    usual_pays = n_pays / training_weeks * _usual_share(events.pays, pivot, training_weeks)
+    expected_pays = usual_pays * ratio("prediction", forecasts.agg(F.sum("prediction")).scalar())
+    amount = ratio(F.col("sum_pays") + AMOUNT_PRIOR_PAYS * mean_amount, F.col("n_pays") + AMOUNT_PRIOR_PAYS)
+    expected_spend = expected_pays * F.greatest(amount, F.lit(0.0))
+    return forecasts.select("user_id", past_spend, expected_spend.alias("expected_spend"))
+
+
+def _usual_share(pays: DataFrame, pivot: date, weeks: int) -> float:
+    """The share of recent payments that would remain if every day were the median day, and so no sale."""
+    days = pays.where(in_weeks_before(pivot, weeks)).groupBy("day").count()
+    return min(1.0, days.agg(ratio(7 * weeks * F.median("count"), F.sum("count"))).first()[0])
 
 
 def _forecast_payments(training: DataFrame, users: DataFrame) -> DataFrame:

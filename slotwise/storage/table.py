@@ -182,8 +182,11 @@ class Table:
         self._files.move(f"{stage}/pending.json", f"{stage}/published.json")
 
     def _move_data_files(self, source: str, target: str) -> None:
-        self._files.make_folder(target)
-        for name in self._files.names_in(source):
+        """Move a new partition whole, and into a stored one the files that an interrupted run has not brought yet."""
+        if not self._files.exists(target):
+            self._files.move(source, target)
+            return
+        for name in set(self._files.names_in(source)) - set(self._files.names_in(target)):
             if name.endswith(".parquet"):
                 self._files.move(f"{source}/{name}", f"{target}/{name}")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.plans.ingest import FULL_LOAD, raw_rows
+from slotwise.plans.ingest import full_loads, raw_rows
 from slotwise.session import map_concurrently
 from slotwise.sources.deliveries import FILE_NAME, Deliveries, files_of, first_deliveries
 from slotwise.sources.judging import OK, bad_lines, has_status, judge_lines
@@ -27,7 +27,7 @@ def ingest_arrivals(lake: Lake, arrivals: DataFrame, deliveries: Deliveries, man
     for source in manifest:
         table = lake.raw(source.name, source.partition_column)
         table.create(source.raw_schema)
-        if any(change.startswith(FULL_LOAD) for change in table.applied()):
+        if full_loads(table):
             raise ValueError(f"{table.path} is filled by full loads; appending the same files would double its rows")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:

@@ -16,6 +16,10 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs; these three trim what Spark spends around each.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.sql.ui.explainMode": "simple",
         # A zone behind UTC whose clocks change during the tested weeks, which no result may depend on.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

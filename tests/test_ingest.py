@@ -60,6 +60,10 @@ def test_a_new_load_replaces_its_days_and_keeps_the_others(spark, lake):
     assert_same_rows(lake.raw("prints").read().select("user_id", "load_day"), [(1, nov(3)), (3, nov(4))])
     assert not replace(lake, environment="dev").raw("prints").exists()
 
+    second_withdrawn = archive_of(spark, first)
+    ingest(lake, second_withdrawn, ONLY_PRINTS)
+    assert_same_rows(lake.raw("prints").read().select("user_id"), [(1,), (2,)])
+
 
 def test_the_daily_run_resumes_without_repeating_finished_loads(spark, lake):
     archive = archive_of(

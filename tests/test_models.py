@@ -300,6 +300,13 @@ def test_spend_forecast(events, medium_folder):
     assert rows.expected_spend.sum() == pytest.approx(spent.sum(), rel=0.40)
 
 
+def test_a_sale_day_does_not_raise_the_spend_forecast(spark):
+    usual = [pay(user, "A", "10.00", nov(day)) for day in range(-20, 31) for user in range(40) if (user + day) % 4 == 0]
+    sale = [pay(user, "A", "10.00", nov(27)) for user in range(40)] * 3
+    forecast = forecast_spend(events_of(spark, pays=usual + sale), PIVOT)
+    assert forecast.agg(F.sum("expected_spend")).first()[0] == pytest.approx(7 * 10 * 10.0)
+
+
 def test_uplift_recovers_a_planted_effect_that_a_plain_comparison_overstates(spark):
     chance, prints, pays, paid = random.Random(2), [], [], {True: [], False: []}
     for user in range(6_000):
