@@ -11,6 +11,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -124,3 +125,10 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def largest_task_share(spark: SparkSession, rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task would produce if they were too many to be merged into one."""
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

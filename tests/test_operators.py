@@ -12,16 +12,10 @@ from slotwise.operators.copies import count_copies, repeat_rows
 from slotwise.operators.joins import join_lookup, with_keys_in, without_keys_in
 from slotwise.operators.pairs import count_together, every_two
 from slotwise.operators.ranks import with_weight_below
-from tests.builders import frame, setting
+from tests.builders import frame, largest_task_share
 from tests.compare import assert_same_rows, rows_of
 
 
-def largest_task_share(spark, rows) -> float:
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_repeating_and_counting_are_inverse(spark):
     counts = [(None, 2), ("one", 1), ("a run", 256), ("just over", 257), ("long runs", 70_001)]
     assert_same_rows(count_copies(repeat_rows(frame(spark, [*counts, ("none", 0)], "k string, n_copies long"))), counts)
