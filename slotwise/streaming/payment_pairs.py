@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from slotwise.events import Events
 from slotwise.functions.nulls import all_present
-from slotwise.operators.copies import COPIES, copies_of
+from slotwise.functions.numbers import or_zero
+from slotwise.operators.copies import COPIES, repeat_rows
 from slotwise.operators.tally import is_source
-from slotwise.payments.attribution import same_day_pairs
+from slotwise.operators.unions import union_all
 from slotwise.schemas import IMPRESSION, PAIR, PAIR_DAY, PAYS, TAPS
 from slotwise.storage.lake import Lake
 from slotwise.storage.scratch import stashed
@@ -20,31 +21,41 @@ def update_payment_pairs(lake: Lake, streams: Events) -> DataFrame:
 
     A stream-stream join would keep every row of a hot key in one state partition and write all its
     pairs from one task. So the days that are still open are carried from batch to batch as counted
-    rows. New pairs are new payments with all taps, plus earlier payments with new taps.
+    rows, and a batch adds the pairs that the counts give now less those that they gave before.
     """
-    log = streams.log(TAPS, PAYS).where(is_timely() & all_present(PAIR))
+    log = streams.log(TAPS, PAYS).where(is_timely() & all_present(PAIR)).withColumn(COPIES, F.lit(1))
     table, open_days = lake.product("payment_pairs", "day"), lake.state("payment_pairs_open_days")
     table.create(log.select(*PAIR_DAY, "position", "total").schema)
-    taps, pays = is_source(TAPS), is_source(PAYS)
 
     def pair_up(batch: DataFrame, batch_id: int) -> None:
-        with stashed(_counted(batch)) as new:
-            earlier = open_days.read(batch_id - 1) if batch_id else new.limit(0)
-            known = earlier.unionByName(new)
-            pairs = same_day_pairs(new.where(pays), known.where(taps))
-            table.append_once(batch_name(batch_id), pairs.union(same_day_pairs(earlier.where(pays), new.where(taps))))
-            open_days.write(batch_id, _counted(_still_open(known)))
+        earlier = open_days.read(batch_id - 1) if batch_id else batch.limit(0)
+        with stashed(_counted(earlier, batch)) as known:
+            table.append_once(batch_name(batch_id), _new_pairs(known))
+            open_days.write(batch_id, _still_open(known).drop("n_earlier"))
 
     drain(lake, Flow("payment_pairs", log, pair_up))
     return table.read()
 
 
-def _counted(log: DataFrame) -> DataFrame:
-    return log.groupBy("source", *IMPRESSION, "total").agg(
-        F.sum(copies_of(log)).alias(COPIES), F.max("load_day").alias("load_day")
+def _counted(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each distinct tap and payment with its ``n_copies`` so far, of which ``n_earlier`` came before this batch."""
+    return (
+        union_all([earlier.withColumn("n_earlier", F.col(COPIES)), batch])
+        .groupBy("source", *IMPRESSION, "total")
+        .agg(
+            F.sum(COPIES).alias(COPIES),
+            or_zero(F.sum("n_earlier")).alias("n_earlier"),
+            F.max("load_day").alias("load_day"),
+        )
     )
 
 
+def _new_pairs(known: DataFrame) -> DataFrame:
+    pays, taps = (known.where(is_source(name)).alias(name) for name in (PAYS, TAPS))
+    n_new = F.expr(f"pays.{COPIES} * taps.{COPIES} - pays.n_earlier * taps.n_earlier")
+    return repeat_rows(pays.join(taps, PAIR_DAY).select(*PAIR_DAY, "taps.position", "pays.total", n_new.alias(COPIES)))
+
+
 def _still_open(known: DataFrame) -> DataFrame:
     """The days for which either source can still bring a timely row."""
     latest_loads = known.agg(*(F.max(F.when(is_source(name), F.col("load_day"))) for name in (TAPS, PAYS))).first()
