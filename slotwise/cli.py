@@ -39,10 +39,12 @@ STREAM_JOBS = {
 
 
 def iso_date(text: str) -> date:
+    """The type of date options; argparse shows this name when it rejects one."""
     return as_date(text)
 
 
 def name_and_value(text: str) -> tuple[str, str]:
+    """The type of ``NAME=VALUE`` options."""
     name, value = text.split("=", 1)
     return name, value
 

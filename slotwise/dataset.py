@@ -33,6 +33,7 @@ class Dataset:
         return Events.from_raw(*(self.table(name) for name in SOURCES))
 
     def archive(self) -> DeliveryArchive:
+        """The delivered files, whose text the folder keeps as tables."""
         return DeliveryArchive(self.table("source_files"), self.table("source_lines"))
 
 

@@ -39,6 +39,7 @@ class Events:
 
     @classmethod
     def from_raw(cls, prints: DataFrame, taps: DataFrame, pays: DataFrame) -> Events:
+        """From batches or streams with the columns of the raw tables."""
         return cls(flatten_events(prints), flatten_events(taps), flatten_pays(pays))
 
     @classmethod
@@ -50,6 +51,7 @@ class Events:
         return Events(transform(self.prints), transform(self.taps), transform(self.pays))
 
     def where(self, condition: Column) -> Events:
+        """Filter all three sources; a payment's date is called ``day`` here too."""
         return self.map(lambda rows: rows.where(condition))
 
     def loaded_by(self, day: date) -> Events:

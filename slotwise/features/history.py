@@ -71,6 +71,7 @@ class History:
 
     @classmethod
     def of(cls, events: Events, periods: Periods) -> History:
+        """The history of the training table for ``periods``."""
         past = events.where(periods.in_history())
         return cls(slot_counts(past), payment_counts(past))
 

@@ -11,7 +11,7 @@ from slotwise.features.training import label
 from slotwise.functions.dates import within
 from slotwise.functions.nulls import all_present
 from slotwise.operators.copies import COPIES
-from slotwise.operators.tally import is_source
+from slotwise.operators.tally import count_of
 from slotwise.operators.unions import union_all
 from slotwise.periods import Periods
 from slotwise.schemas import AMOUNT_SUM, HISTORY, IMPRESSION, PAIR, PAIR_DAY, PAYS, PRINTS, SLOT, TAPS, TRAINING_COLUMNS
@@ -98,5 +98,4 @@ class _Pass:
 
 def _counts(source: str, periods: Sequence[Column]) -> Column:
     """Aggregate: the number of the source's rows in each of the periods."""
-    wanted = is_source(source)
-    return F.array(*(F.count_if(wanted & period) for period in periods))
+    return F.array(*(count_of(source, period) for period in periods))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every condition holds, and so also if there are none."""
     return reduce(and_, conditions, F.lit(True))
 
 

@@ -33,6 +33,7 @@ class Inputs:
     categories: Mapping[str, str]
 
     def preparation(self) -> list:
+        """The pipeline stages that turn a row's columns into its ``features`` vector."""
         numbers = {f"_in_{name}": sql for name, sql in self.numbers.items()}
         categories = {f"_in_{name}": f"coalesce('=' || {sql}, 'null')" for name, sql in self.categories.items()}
         derived = ", ".join(f"{sql} AS {name}" for name, sql in (numbers | categories).items())
@@ -89,6 +90,7 @@ class Quality(NamedTuple):
 
 
 def row_log_loss(label: str, probability: str) -> Column:
+    """Minus the natural logarithm of the probability given to what happened."""
     return -F.log(F.when(F.col(label) == 1, F.col(probability)).otherwise(1 - F.col(probability)))
 
 

@@ -33,6 +33,7 @@ def fit_tap_model(training: DataFrame, penalty: float = DEFAULT_PENALTY) -> Pipe
 
 
 def score_taps(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``tap_probability`` to rows that have the model's inputs."""
     return with_probability(model, rows, TAP_PROBABILITY)
 
 
@@ -42,4 +43,5 @@ def store_tap_model(lake: Lake, model: PipelineModel) -> None:
 
 
 def load_tap_model(lake: Lake) -> PipelineModel:
+    """The model that :func:`store_tap_model` last stored in the environment."""
     return PipelineModel.load(lake.path("product", "tap_model"))

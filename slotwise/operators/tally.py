@@ -10,6 +10,7 @@ from slotwise.schemas import SOURCES
 
 
 def is_source(name: str) -> Column:
+    """True for the rows of a stacked log that come from the named source."""
     return F.expr(f"source = '{name}'")
 
 

@@ -75,6 +75,7 @@ class Periods:
         return in_weeks_before(self.label_start, self.history_weeks, day)
 
     def in_lookback(self, day: str = "day") -> Column:
+        """True for the days of either period."""
         return in_weeks_before(self.pivot, self.label_weeks + self.history_weeks, day)
 
 

@@ -19,6 +19,7 @@ _BUILT_THROUGH = "built-through-"
 
 
 def activity_table(lake: Lake) -> Table:
+    """The product table that holds :func:`daily_activity`, partitioned by day."""
     return lake.product("daily_activity", "day")
 
 

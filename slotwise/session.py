@@ -20,8 +20,6 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat the same plans for many days and batches, more than the usual 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A small load still writes a file for each of many days, which should not be left to one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
 
 

@@ -35,6 +35,7 @@ class Lake:
         identifier(self.environment, "environment")
 
     def path(self, zone: str, name: str) -> str:
+        """The folder of a table, a model or a stream's checkpoint."""
         return f"{self._zone(zone)}/{identifier(name, 'table name')}"
 
     def raw(self, name: str, partition_by: str | None = None) -> Table:
@@ -56,6 +57,7 @@ class Lake:
         return table.read()
 
     def raw_names(self) -> list[str]:
+        """The raw tables that have been created in this environment."""
         names = FileSystem(self.spark, self.root).names_in(self._zone("raw"))
         return [name for name in names if _IDENTIFIER.fullmatch(name) and self.raw(name).exists()]
 

@@ -25,12 +25,14 @@ class Snapshots:
         return max((note["version"] for note in map(self._note, (0, 1)) if note), default=None)
 
     def read(self, version: int) -> DataFrame:
+        """The rows of ``version``, which must be one of the latest two."""
         note = self._note(version)
         if not note or note["version"] != version:
             raise FileNotFoundError(f"{self.path} does not hold version {version}")
         return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(self._folder(version))
 
     def write(self, version: int, rows: DataFrame) -> None:
+        """Store ``rows`` as ``version``, in place of the version before last."""
         rows.write.mode("overwrite").parquet(self._folder(version))
         note = {"version": version, "schema": rows.schema.jsonValue()}
         self._files.create_text(f"{self._folder(version)}/_version.json", json.dumps(note))

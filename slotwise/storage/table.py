@@ -14,17 +14,20 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from slotwise.operators.joins import without_keys_in
 from slotwise.operators.literals import empty_frame
+from slotwise.session import unless_set
 from slotwise.storage.files import DRAFT_SUFFIX, FileSystem
 
 Partition = date | int | None
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
+# A small load still writes a file for each of many days, which should not be left to one task.
+_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def partitions_of(rows: DataFrame, column: str) -> list[Partition]:
@@ -89,7 +92,7 @@ class Table:
         self.recover()
         if self.exists() or approve:
             return self._change(rows, overwrite=[_WHOLE_TABLE], approve=approve)
-        self._writer(self._gathered(rows)).mode("overwrite").parquet(self.path)
+        self._write(self._gathered(rows), self.path)
         self._record_layout(rows.schema)
         return True
 
@@ -101,10 +104,12 @@ class Table:
         self.recover()
         self.create(rows.schema)
         before = {folder: self._files_in(folder) for folder in map(self._folder, also)}
-        self._writer(rows if arranged else self._gathered(rows), "dynamic").mode("overwrite").parquet(self.path)
+        self._write(rows if arranged else self._gathered(rows), self.path, keep_other_partitions=True)
+        # Every job names its files anew, so a folder with the same names as before got no rows.
         unwritten = [folder for folder, names in before.items() if names == self._files_in(folder)]
         self._write_empty(unwritten, rows.schema)
         if not self._folders_in(self.path):
+            # A reader that was not told the schema needs a file to find it in.
             self._write_empty([self._folder(None)], rows.schema)
 
     def append_once(self, change: str, rows: DataFrame, *, arranged: bool = False) -> bool:
@@ -153,7 +158,7 @@ class Table:
     ) -> bool:
         """Stage ``rows``, then let them replace the ``overwrite`` folders and join the others."""
         with self._files.working_folder(self._staging) as stage:
-            self._writer(rows if arranged else self._gathered(rows)).parquet(f"{stage}/rows")
+            self._write(rows if arranged else self._gathered(rows), f"{stage}/rows")
             if approve and not approve(self._read(f"{stage}/rows", rows.schema, [_WHOLE_TABLE])):
                 return False
             plan = {**self._describe(rows.schema), "overwrite": list(overwrite), "change": change}
@@ -167,13 +172,13 @@ class Table:
         staged, schema, overwrite = f"{stage}/rows", StructType.fromJson(plan["schema"]), set(plan["overwrite"])
         self.partition_by = plan["partition_by"]
         if _WHOLE_TABLE in overwrite:
-            self._writer(self._read(staged, schema, [_WHOLE_TABLE])).mode("overwrite").parquet(self.path)
+            self._write(self._read(staged, schema, [_WHOLE_TABLE]), self.path)
             self._record_layout(schema)
         else:
             folders = set(self._folders_in(staged))
             if folders & overwrite:
                 replacements = self._read(staged, schema, sorted(folders & overwrite))
-                self._writer(replacements, "dynamic").mode("overwrite").parquet(self.path)
+                self._write(replacements, self.path, keep_other_partitions=True)
             self._write_empty(overwrite - folders, schema)
             for folder in folders - overwrite:
                 self._move_data_files(f"{staged}/{folder}", f"{self.path}/{folder}")
@@ -200,9 +205,10 @@ class Table:
         """Bring each partition's rows together; adaptive execution splits the large ones and merges the small."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+    def _write(self, rows: DataFrame, root: str, *, keep_other_partitions: bool = False) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
+        with unless_set(rows.sparkSession, _MANY_FOLDERS if self.partition_by else {}):
+            writer.parquet(root, mode="overwrite", partitionBy=self.partition_by)
 
     def _read(self, root: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
         schema = schema.toNullable()

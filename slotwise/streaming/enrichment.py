@@ -26,6 +26,7 @@ def store_history(lake: Lake, events: Events, periods: Periods) -> None:
 
 
 def stored_history(lake: Lake, periods: Periods) -> History:
+    """The history that :func:`store_history` stored for the pivot."""
     return History(*(table.read() for table in _history_tables(lake, periods)))
 
 
