@@ -14,7 +14,7 @@ from slotwise.events import Events
 from slotwise.features.history import tapped_payment_days, zero_fill
 from slotwise.features.training import impressions, label
 from slotwise.functions.nulls import all_present
-from slotwise.functions.numbers import sum_amount
+from slotwise.functions.numbers import or_zero, sum_amount
 from slotwise.operators.copies import COPIES, repeat_rows
 from slotwise.operators.tally import count_of, tally
 from slotwise.operators.unions import union_all
@@ -28,8 +28,11 @@ def rolling_features(events: Events, history_days: int = 21) -> DataFrame:
     paid = tapped_payment_days(dated).select(*PAIR_DAY, "n_pairs", "sum_paired")
 
     def trailing(measure: str, keys: Sequence[str]) -> Column:
-        before = Window.partitionBy(*keys).orderBy("day_no").rangeBetween(-history_days, -1)
-        return F.when(all_present(keys), F.sum(measure).over(before))
+        """The difference of two running sums; Spark would add a sliding frame up afresh for every row."""
+        by_day = Window.partitionBy(*keys).orderBy("day_no")
+        until_yesterday = F.sum(measure).over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+        too_old = F.sum(measure).over(by_day.rangeBetween(Window.unboundedPreceding, -history_days - 1))
+        return F.when(all_present(keys), until_yesterday - or_zero(too_old))
 
     # Partitioning by user and offer serves the windows of both grains with one shuffle.
     timeline = union_all([impressions(dated), paid]).repartition(*PAIR).withColumn("day_no", F.unix_date("day"))

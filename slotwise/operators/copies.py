@@ -7,6 +7,8 @@ on *counted rows* and write the copies out only at the very end.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.session import full_width
+
 COPIES = "n_copies"
 SHORTEST_RUN = 256
 
@@ -32,6 +34,7 @@ def repeat_rows(counted: DataFrame) -> DataFrame:
 
     A count of n is cut into about sqrt(n) runs. The runs are shuffled and only then written out, so
     no task or array ever holds a large group whole and the copies themselves are never shuffled.
+    The number of tasks is fixed, because the size of the runs says nothing of the work in them.
     """
     columns = [name for name in counted.columns if name != COPIES]
     copies = F.col(COPIES)
@@ -39,4 +42,5 @@ def repeat_rows(counted: DataFrame) -> DataFrame:
     still_to_write = F.when(copies > 0, F.sequence(copies, F.lit(1), -run_length))
     runs = counted.select(*columns, run_length.alias("_run"), F.explode(still_to_write).alias("_left"))
     one_per_copy = F.array_repeat(F.lit(True), F.least("_run", "_left").cast("int"))
-    return runs.repartition(*columns, "_left").select(*columns, F.explode(one_per_copy).alias("_copy")).drop("_copy")
+    spread = runs.repartition(full_width(counted.sparkSession), *columns, "_left")
+    return spread.select(*columns, F.explode(one_per_copy).alias("_copy")).drop("_copy")

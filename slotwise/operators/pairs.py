@@ -8,11 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.session import full_width
+
 # Items per tile. A tile's share of one Arrow batch is a dense matrix of about 20 MB.
 TILE_ITEMS = 512
 TASKS_PER_TILE_PAIR = 256
-# Rows per tile when every two rows are wanted, which gives a task about 4,000 pairs.
-TILE_ROWS = 64
+# Rows per tile when every two rows are wanted, which gives about 1,000 pairs per key.
+TILE_ROWS = 32
 
 
 def count_together(
@@ -75,11 +77,12 @@ def every_two(rows: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFram
 
     This is for reports that are themselves a matrix over the offers; ``rows`` is read three times.
     Each pair of tiles is one key of an equi-join, so nothing is broadcast and no task holds more
-    than two tiles.
+    than two tiles at a time.
     """
     n_tiles = max(1, math.ceil(rows.count() / tile_rows))
     own_tile, any_tile = F.pmod(F.hash(key), F.lit(n_tiles)), F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1)))
     firsts = rows.select(F.struct(*rows.columns).alias("a"), own_tile.alias("tile_a"), any_tile.alias("tile_b"))
     seconds = rows.select(F.struct(*rows.columns).alias("b"), any_tile.alias("tile_a"), own_tile.alias("tile_b"))
-    met = firsts.join(seconds.hint("merge"), ["tile_a", "tile_b"])
+    tiles, n_tasks = ["tile_a", "tile_b"], full_width(rows.sparkSession)
+    met = firsts.repartition(n_tasks, *tiles).join(seconds.repartition(n_tasks, *tiles).hint("merge"), tiles)
     return met.where(F.col("a")[key] < F.col("b")[key]).select("a", "b")

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from slotwise.periods import as_date
+from slotwise.session import full_width
 from slotwise.storage.lake import Lake
 
 BUNDLED_STATEMENTS = Path(__file__).parent / "statements"
@@ -16,8 +17,9 @@ def run_statement(lake: Lake, statement: str, parameters: Mapping[str, object])
     """Run Spark SQL over the lake's raw tables, each of which is the view ``raw_<environment>_<name>``.
 
     The statement may use ``:pivot_date``, which is required and is bound as a date, ``:environment``,
-    which is the lake's, and any other entry of ``parameters``. Spark binds them after parsing, so a
-    parameter is only ever a value or, inside ``IDENTIFIER``, a name.
+    which is the lake's, ``:n_tasks``, which suits a ``REPARTITION`` hint, and any other entry of
+    ``parameters``. Spark binds them as literals, so a parameter is only ever a value or, inside
+    ``IDENTIFIER``, a name.
     """
     if parameters.get("environment", lake.environment) != lake.environment:
         raise ValueError(f"the parameter environment must be the lake's, {lake.environment!r}")
@@ -25,8 +27,9 @@ def run_statement(lake: Lake, statement: str, parameters: Mapping[str, object])
     views = {f"raw_{lake.environment}_{name}": lake.raw(name) for name in lake.raw_names()}
     for view, table in views.items():
         table.read().createOrReplaceTempView(view)
+    values = {"n_tasks": full_width(lake.spark), **parameters, "pivot_date": pivot, "environment": lake.environment}
     try:
-        return lake.spark.sql(statement, args={**parameters, "pivot_date": pivot, "environment": lake.environment})
+        return lake.spark.sql(statement, args=values)
     except AnalysisException as error:
         if error.getCondition() != "UNBOUND_SQL_PARAMETER":
             raise

@@ -12,6 +12,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -28,6 +29,17 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def full_width(spark: SparkSession) -> int:
+    """The number of tasks for a step that adaptive execution cannot size: the shuffle width, and at least one per core.
+
+    Spark's default width is meant for a cluster, so a single machine that sets none gets just its cores.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), context.defaultParallelism)
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Supply, for the length of the block, those of the ``settings`` that the session leaves unset."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from slotwise.session import unless_set
+from slotwise.session import SHUFFLE_PARTITIONS, full_width, unless_set
 from slotwise.storage.lake import Lake
 from slotwise.storage.scratch import stashed
 from slotwise.storage.table import Table
@@ -43,9 +43,11 @@ class Flow:
 
 def drain(lake: Lake, *flows: Flow) -> None:
     """Run the flows side by side, each from its checkpoint in the lake's state zone, until no input is left."""
+    # A query copies the session's settings when it starts, and keeps its number of state stores for life.
+    settings = {**STREAM_DEFAULTS, SHUFFLE_PARTITIONS: str(full_width(lake.spark))}
     queries: list[StreamingQuery] = []
     try:
-        with _SETTINGS_LOCK, unless_set(lake.spark, _stream_settings(lake.spark)):
+        with _SETTINGS_LOCK, unless_set(lake.spark, settings):
             for flow in flows:
                 sink = _after_stashing(lake.spark, flow.sink) if flow.output_mode == UPDATE else flow.sink
                 writer = flow.stream.writeStream.outputMode(flow.output_mode).trigger(availableNow=True)
@@ -92,11 +94,3 @@ def _after_stashing(spark: SparkSession, sink: Sink) -> Sink:
             sink(rows, batch_id)
 
     return stash_and_pass_on
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """What a query copies when it starts. State is never coalesced, so one machine gets a store per core, not 200."""
-    context = spark.sparkContext
-    if not context.master.startswith("local"):
-        return STREAM_DEFAULTS
-    return {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}

@@ -127,8 +127,7 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
-def largest_task_share(spark: SparkSession, rows: DataFrame) -> float:
-    """The share of ``rows`` that the busiest task would produce if they were too many to be merged into one."""
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task produces."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

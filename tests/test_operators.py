@@ -12,7 +12,7 @@ from slotwise.operators.copies import count_copies, repeat_rows
 from slotwise.operators.joins import join_lookup, with_keys_in, without_keys_in
 from slotwise.operators.pairs import count_together, every_two
 from slotwise.operators.ranks import with_weight_below
-from tests.builders import frame, largest_task_share
+from tests.builders import frame, largest_task_share, setting
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -22,7 +22,7 @@ def test_repeating_and_counting_are_inverse(spark):
 
 
 def test_copies_of_one_row_are_shared_among_tasks(spark):
-    assert largest_task_share(spark, repeat_rows(frame(spark, [("hot", 1_000_000)], "k string, n_copies long"))) < 0.2
+    assert largest_task_share(repeat_rows(frame(spark, [("hot", 1_000_000)], "k string, n_copies long"))) < 0.2
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0], ids=["broadcast", "salted"])
@@ -36,7 +36,8 @@ def test_lookup_join(spark, broadcast_bytes):
 def test_lookup_too_large_to_broadcast_still_splits_a_hot_key(spark):
     rows = spark.range(10_000, numPartitions=1).withColumn("k", F.signum("id").cast("long"))
     joined = join_lookup(rows, frame(spark, [(1,)], "k long"), ["k"], spread_by="id", broadcast_bytes=0)
-    assert largest_task_share(spark, joined) < 0.3
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert largest_task_share(joined) < 0.3
 
 
 def test_key_filters_match_nulls(spark):

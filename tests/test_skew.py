@@ -39,7 +39,7 @@ def events(spark) -> Events:
 def test_no_task_gets_the_copies_whole(spark, events, job, capsys):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         rows = JOBS[job](events)
-        assert largest_task_share(spark, rows) < 0.25
+        assert largest_task_share(rows) < 0.25
         rows.explain()
     plan = capsys.readouterr().out
     assert [node for node in ("Broadcast", "Cartesian", "SinglePartition", "Python") if node in plan] == []
