@@ -93,3 +93,29 @@ def test_every_report_can_be_published_from_awkward_tables(spark, lake, awkward_
     store_raw(lake, {name: Dataset(spark, awkward_folder).table(name) for name in SOURCES})
     sizes = map_concurrently(spark, lambda name: publish_report(lake, name, "2020-12-01").count(), REPORTS)
     assert [name for name, size in zip(REPORTS, sizes) if not size] == []
+
+
+def test_upkeep_and_model_commands_fill_their_tables(spark, lake, run, awkward_folder, tmp_path):
+    store_raw(lake, {name: Dataset(spark, awkward_folder).table(name) for name in SOURCES})
+    pivot, loads = ["--pivot", nov(31)], ["--loads", tmp_path / "loads"]
+    run("compact", "prints")
+    run("build", *pivot)
+    run("merge-late", *pivot, "--built-on", nov(31))
+    run("catch-up", "--first", nov(30), "--last", nov(31))
+    run("slide-history", *pivot)
+    for load_day in (nov(30), nov(31)):
+        run("activity", "--load-day", load_day)
+    for command in ("train", "score", "carousel"):
+        run(command, *pivot)
+    run("backtest", *pivot, "--weeks", 1)
+    run("segments")
+    run("feed", *loads, "--load-day", nov(26))
+    run("enrich", *loads, *pivot, "--score")
+
+    assert lake.audit("daily_runs").partition_dates() == [nov(30), nov(31)]
+    assert lake.state("sliding_history").latest_version() == nov(31).toordinal()
+    assert lake.product("daily_activity").applied() == ["built-through-2020-11-30", "load-2020-12-01"]
+    scored = lake.product("tap_scores").read()
+    assert_same_rows(scored.drop("tap_probability"), lake.product("carousel_features").read())
+    for name in ("next_carousel", "tap_model_backtest", "user_segments", "scored_impressions_20201201"):
+        assert not lake.product(name).read().isEmpty()
