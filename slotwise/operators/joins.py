@@ -17,6 +17,14 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def broadcast_if_small(lookup: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure ``lookup`` and mark it for broadcast if it fits. It runs twice, so stash it if it was costly.
+
+    A larger one is shuffled like the other side, and adaptive execution splits that side's hot keys.
+    """
+    return F.broadcast(lookup) if measured_bytes(lookup) <= broadcast_bytes else lookup.hint("merge")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,12 +1,29 @@
 """Exact ranks without sorting a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.storage.scratch import stash
+
 # Ranges per factor of e: each spans about 0.4% of its values' magnitude.
 RANGES_PER_E_FOLD = 256
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
+ROW_BITS = 33
+
+
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column ``name``: each row's place in ``order``, from 0 and without gaps.
+
+    Ranges of the order are sorted and numbered in parallel, then shifted by the sizes of the ranges before them.
+    """
+    ranged = stash(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, ROW_BITS).cast("int")
+    sizes = dict(ranged.groupBy(partition).count().collect())
+    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    return ranged.withColumn(name, F.lit(list(offsets))[partition] + F.col(name) % (1 << ROW_BITS))
 
 
 def with_weight_below(histogram: DataFrame, groups: Sequence[str], value: str, weight: str) -> DataFrame:
