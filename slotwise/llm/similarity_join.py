@@ -130,11 +130,12 @@ class _Join:
         return self.rows.join(members.drop("first").join(firsts, "root"), "set_id", "left")
 
     def _shingles(self, candidates: DataFrame) -> DataFrame:
-        """``set_id`` and ``shingles`` of the candidates, from the text of each one's first document."""
+        """``set_id``, ``n_copies`` and ``shingles`` of the candidates, from the text of each one's first document."""
         firsts = candidates.select("first.doc_id", "first.text_hash")
         texts = with_findings(self.documents.select("doc_id", "text"), firsts, "first", "left_semi")
         spelled = per_text(partial(_spell_out, self.width), "set_id long, shingles binary")
-        return texts.select(spelled.alias("set")).select("set.*").dropDuplicates(["set_id"])
+        shingles = texts.select(spelled.alias("set")).select("set.*").dropDuplicates(["set_id"])
+        return shingles.hint("merge").join(candidates.select("set_id", "n_copies"), "set_id")
 
     def _with_crowds_connected(self, candidates: DataFrame, shingles: DataFrame) -> DataFrame:
         """Link up the clusters that fill several tiles by sending only a few scouts of each on visits.
@@ -159,20 +160,24 @@ class _Join:
         standing = F.struct("n_sets", "cluster")
         signature = F.explode("signatures").alias("signature")
         hosts = placed.select(signature, standing.alias("host"), "n_tiles").distinct()
+        # Near copies have nearly the same signatures, so the sets of a tile look each one up together.
         abroad = (
-            visitors.select("set_id", "n_copies", standing.alias("home"), signature)
+            visitors.select("set_id", standing.alias("home"), "tile", signature)
+            .groupBy("signature", "home", "tile")
+            .agg(F.collect_list("set_id").alias("sets"))
             .join(hosts, "signature")
             .where(F.col("home") < F.col("host"))
-            .select("set_id", "n_copies", "host.cluster", "n_tiles")
-            .distinct()
+            .groupBy("home", "tile", "host", "n_tiles")
+            .agg(F.array_distinct(F.flatten(F.collect_list("sets"))).alias("sets"))
+            .select(F.explode("sets").alias("set_id"), "host.cluster", "n_tiles")
         )
         at_home = visitors.where(~F.col("is_connected") & (F.col("tile") > 0))
-        trips = abroad.union(at_home.select("set_id", "n_copies", "cluster", "tile"))
+        trips = abroad.union(at_home.select("set_id", "cluster", "tile"))
         each_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
 
         guests = (
-            placed.select("set_id", "n_copies", "cluster", "tile", F.lit(False).alias("is_visitor"))
-            .union(trips.select("set_id", "n_copies", "cluster", each_tile, F.lit(True)))
+            placed.select("set_id", "cluster", "tile", F.lit(False).alias("is_visitor"))
+            .union(trips.select("set_id", "cluster", each_tile, F.lit(True)))
             .join(shingles.hint("merge"), "set_id")
             .select(*Guest._fields)
             .repartition(full_width(candidates.sparkSession), "cluster", "tile")
