@@ -1,25 +1,32 @@
-"""Byte-level BPE with a published vocabulary, remembering the words that it has encoded."""
+"""Byte-level BPE with a published vocabulary."""
 
 from __future__ import annotations
 
 import base64
 import os
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
+from slotwise.llm.arrays import as_lists, bounds_of
+from slotwise.llm.words import WHITE_SPACE, chunks
+
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How vocabularies of the GPT-2 family cut a text before they merge its bytes.
 SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 # Merging takes quadratic time, so longer runs without a space are encoded in parts. They still decode exactly.
 LONGEST_RUN = 10_000
-WORDS_REMEMBERED = 500_000
+CHUNK_BYTES = 16 << 20
 
-# That pattern always cuts before the last space in front of a word, so what lies between can be encoded alone.
-_BEFORE_A_WORD = re.compile(r" (?=\S)")
+# The first bytes of all Unicode white space, and a byte that UTF-8 never uses.
+_MAYBE_SPACE = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
+_END = b"\xff"
 
 
 @dataclass(frozen=True)
@@ -41,33 +48,66 @@ class Vocabulary:
     def id_type(self) -> str:
         return "<u2" if self.end_of_text < 1 << 16 else "<u4"
 
+    def token_ranks(self) -> dict[bytes, int]:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
+
     def encoding(self) -> tiktoken.Encoding:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
+        ranks = self.token_ranks()
         return tiktoken.Encoding(self.name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-class Tokenizer(dict):
-    """Turns texts into the bytes of their ids. As a dictionary, it holds those of each word with a space before it."""
+class Tokenizer:
+    """Turns valid UTF-8 texts into ids, each text followed by the end mark, which nothing written in it can produce.
+
+    The split pattern always cuts before the last space in front of a word. So texts are cut there into
+    *runs*, and only the distinct runs of a chunk, a small share of them, go through the encoder.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._encode = vocabulary.encoding().encode_ordinary
-        self._id_type = np.dtype(vocabulary.id_type)
-        self._end = np.array(vocabulary.end_of_text, self._id_type).tobytes()
-
-    def tokenize(self, text: str) -> bytes:
-        """The ids of ``text`` and the end mark. Nothing written in a text can produce that mark."""
-        words = iter(_BEFORE_A_WORD.split(text))
-        return b"".join([self._ids(next(words)), *map(self.__getitem__, words), self._end])
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORDS_REMEMBERED:
-            self.clear()
-        ids = self._ids(" " + word)
-        if len(word) <= 32:
-            self[word] = ids
-        return ids
-
-    def _ids(self, run: str) -> bytes:
-        if len(run) > LONGEST_RUN:
-            return b"".join(self._ids(run[start : start + LONGEST_RUN]) for start in range(0, len(run), LONGEST_RUN))
-        return np.array(self._encode(run), self._id_type).tobytes()
+        self._vocabulary = vocabulary
+        self._encode = partial(vocabulary.encoding().encode_to_numpy, disallowed_special=())
+        ranks = vocabulary.token_ranks()
+        self._token_bytes = np.zeros(vocabulary.end_of_text, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def tokenize(self, texts: pa.Array) -> Iterator[bytes]:
+        """The bytes of each text's ids."""
+        for rows in chunks(texts, CHUNK_BYTES):
+            runs = _runs(_END.join([*texts[rows].to_pylist(), b""])).dictionary_encode()
+            ids = self._ids_of(runs.dictionary).take(runs.indices).flatten().to_numpy()
+            ends = np.flatnonzero(ids == self._vocabulary.end_of_text) + 1
+            yield from (of_one_text.tobytes() for of_one_text in np.split(ids, ends[:-1]))
+
+    def _ids_of(self, runs: pa.Array) -> pa.ListArray:
+        """Runs that begin with a space and a word are encoded as one text, and told apart again by their bytes."""
+        sizes = pc.binary_length(runs).to_numpy()
+        bounds = bounds_of(sizes)
+        before_a_word = _before_a_word(runs.buffers()[2][: bounds[-1]].to_pybytes() + _END)
+        is_plain = before_a_word[bounds[:-1]] & (sizes > 1) & (sizes <= LONGEST_RUN)
+        chained = self._encode(b"".join(runs.filter(is_plain).to_pylist()).decode())
+        n_ids = np.diff(np.searchsorted(bounds_of(self._token_bytes[chained]), bounds_of(sizes[is_plain])))
+
+        others = [self._ids_alone(run) for run in runs.filter(~is_plain).to_pylist()]
+        ids = np.concatenate([chained, *others]).astype(self._vocabulary.id_type)
+        places = np.where(is_plain, np.cumsum(is_plain), len(n_ids) + np.cumsum(~is_plain)) - 1
+        return as_lists(ids, np.append(n_ids, list(map(len, others)))).take(places)
+
+    def _ids_alone(self, run: bytes) -> np.ndarray:
+        if run == _END:
+            return np.array([self._vocabulary.end_of_text], np.uint32)
+        text = run.decode()
+        return np.concatenate([self._encode(text[at : at + LONGEST_RUN]) for at in range(0, len(text), LONGEST_RUN)])
+
+
+def _before_a_word(data: bytes) -> np.ndarray:
+    """For each byte but the last, whether it is a space and what follows is surely not white space."""
+    codes = np.frombuffer(data, np.uint8)
+    is_solid = np.frombuffer(data.translate(bytes(code not in _MAYBE_SPACE + _END for code in range(256))), bool)
+    return (codes[:-1] == ord(" ")) & is_solid[1:]
+
+
+def _runs(data: bytes) -> pa.Array:
+    is_end = np.frombuffer(data, np.uint8) == ord(_END)
+    starts = np.flatnonzero(np.append(_before_a_word(data), False) | is_end | np.roll(is_end, 1))
+    buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)

@@ -15,13 +15,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from slotwise.llm.arrays import as_lists, ranges, runs, sigmoid
 from slotwise.llm.documents import labelled_sample
 from slotwise.llm.string_kernel import FEATURE_BITS, KernelMachine, subsequences
-from slotwise.llm.words import chunks, per_batch
+from slotwise.llm.words import chunks, per_batch, valid_text
 
 # A text's evidence is a norm of so many words. The high power lets one clear insult outweigh three faint likenesses.
 WORST_WORDS, POOLING_POWER = 3, 3
@@ -61,7 +60,7 @@ def train_toxicity_model(
     words of clean texts that the machine finds hardest. Without a toxic example the model gives every
     text 0, with only toxic ones 1, and if no word tells them apart, the share of toxic examples.
     """
-    sample = labelled_sample(documents, labels, max_rows).select(_valid_text().alias("text"), "label").distinct()
+    sample = labelled_sample(documents, labels, max_rows).select(valid_text().alias("text"), "label").distinct()
     table = sample.toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
     return _fit(table["text"].combine_chunks(), table["label"].to_numpy() == 1, n_landmarks)
 
@@ -71,11 +70,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "scor
 
     Every row gets a score. A null or empty text gets the lowest that the model gives.
     """
-    return documents.withColumn(name, per_batch(partial(_scores, model), "double", _valid_text()))
-
-
-def _valid_text() -> Column:
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return documents.withColumn(name, per_batch(partial(_scores, model), "double", valid_text()))
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> pa.Array:

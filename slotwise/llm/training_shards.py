@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, islice
 from operator import itemgetter
 from urllib.parse import urlparse
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from slotwise.llm.arrays import bounds_of, runs
 from slotwise.llm.feistel import Permutation
 from slotwise.llm.tokenizer import Tokenizer, Vocabulary
-from slotwise.llm.words import chunks, utf8
+from slotwise.llm.words import chunks, valid_text
 from slotwise.storage.scratch import stash, stashed
 
 MANIFEST = "manifest.json"
@@ -115,7 +115,7 @@ def write_training_shards(
         F.input_file_block_start().alias("file_offset"),
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("long"),
-        utf8().alias("text"),
+        valid_text().cast("binary").alias("text"),
     )
     with stashed(texts.mapInArrow(partial(_blocks, vocabulary), _BLOCKS)) as blocks:
         # One row for each split of the input, of which Spark itself keeps a list.
@@ -197,8 +197,9 @@ def _blocks(vocabulary: Vocabulary, batches: Batches) -> Batches:
             rows = batch.slice(*run)
             if place != (place := (rows["file"][0].as_py(), rows["file_offset"][0].as_py())):
                 split, start = rows["row"][0].as_py(), 0
+            tokenized = tokenizer.tokenize(rows["text"])
             for some in chunks(rows["text"], BLOCK_BYTES):
-                encoded = [tokenizer.tokenize(text.decode(errors="replace")) for text in rows["text"][some].to_pylist()]
+                encoded = list(islice(tokenized, some.stop - some.start))
                 ids = np.frombuffer(b"".join(encoded), vocabulary.id_type)
                 doc_ids = pa.ListArray.from_arrays([0, len(encoded)], rows["doc_id"][some])
                 lengths = [len(text) // ids.itemsize for text in encoded]

@@ -31,6 +31,11 @@ def utf8(text: str = "text") -> Column:
     return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
 
 
+def valid_text() -> Column:
+    """The ``text`` column with any bytes that are not UTF-8 replaced; empty for null."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Stretches of whole texts of about ``chunk_bytes``, which bound the arrays that a task builds from them."""
     offsets = bounds_of(pc.binary_length(texts).to_numpy() + 1)[:-1]

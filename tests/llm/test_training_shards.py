@@ -4,6 +4,7 @@ from itertools import islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,10 +61,11 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(vocabulary, encod
     tokenizer = Tokenizer(vocabulary)
 
     @settings(deadline=None, database=None, max_examples=400)
-    @given(st.text("ab s'1.  \n\t\x1c\x85 　é中", max_size=30))
-    def agrees(text):
-        ids = np.frombuffer(tokenizer.tokenize(text), vocabulary.id_type).tolist()
-        assert ids == [*encoding.encode_ordinary(text), vocabulary.end_of_text]
+    @given(st.lists(st.text("ab s'1.\n\t\x1c\x85\xa0\u2003\u3000é中“", max_size=30), max_size=4))
+    def agrees(texts):
+        tokenized = tokenizer.tokenize(pa.array(texts, pa.binary()))
+        ids = [np.frombuffer(text, vocabulary.id_type).tolist() for text in tokenized]
+        assert ids == [[*encoding.encode_ordinary(text), vocabulary.end_of_text] for text in texts]
 
     agrees()
 
