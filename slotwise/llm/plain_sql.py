@@ -64,7 +64,8 @@ hits AS (
     SELECT doc_id, item, unnest(range(place, place + width)) AS place FROM windows JOIN patterns USING (width, passage)
 )
 SELECT doc_id, any_value(len(w)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
-       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, count(place) > 0 AS contaminated
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       count(place) > 0 AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from slotwise.llm.arrays import as_lists, as_structs, bounds_of, mix, parts_of, runs, sigmoid, sum_parts
+from slotwise.llm.arrays import as_lists, as_structs, mix, parts_of, runs, sigmoid, sum_parts
 from slotwise.llm.documents import labelled_sample
 from slotwise.llm.factorisation import FactorisationMachine, SparseRows
 from slotwise.llm.words import Words, chunks, per_batch, utf8
