@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +12,7 @@ from slotwise.periods import Periods, as_date
 from slotwise.plans import backfill, build, compaction, daily_activity, ingest, raw, reporting, scoring, user_sql
 from slotwise.plans.late_rows import merge_late_events
 from slotwise.plans.sliding_history import slide_history
+from slotwise.schemas import DELIVERY
 from slotwise.session import start_session
 from slotwise.sources.deliveries import LandingFolder
 from slotwise.sources.drift import schema_drift
@@ -94,12 +95,19 @@ def _inspect(lake: Lake, args: Arguments) -> None:
 
 @_command("ingest", *_LANDING, _option("--infer", action="store_true", help="keep every column found in the files"))
 def _ingest(lake: Lake, args: Arguments) -> None:
-    """Load all delivered files into the raw tables, replacing the days that they cover."""
+    """Load new deliveries into the raw tables, and withdraw the records of those that they supersede."""
     landing = _landing(lake, args)
     load = ingest.ingest_inferred if args.infer else ingest.ingest
     load(lake, landing, landing.manifest)
 
 
+@_command("daily-load", *_LANDING, _option("--run-at", type=datetime.fromisoformat, required=True, metavar="TIME"))
+def _daily_load(lake: Lake, args: Arguments) -> None:
+    """Load the files delivered by a time, and store how many records each day gained and lost."""
+    landing = _landing(lake, args)
+    ingest.run_daily_load(lake, landing, landing.manifest, args.run_at)
+
+
 @_command("ingest-new", *_LANDING)
 def _ingest_new(lake: Lake, args: Arguments) -> None:
     """Append the files that have not been loaded before to the raw tables."""
@@ -147,6 +155,12 @@ def _sql(lake: Lake, args: Arguments) -> None:
     user_sql.build_from_sql(lake, args.name, {**dict(args.set), "pivot_date": args.pivot}, args.folder)
 
 
+@_command("jobs", _option("settings", nargs="+", help="JSON files, each beside the statement of its table"))
+def _jobs(lake: Lake, args: Arguments) -> None:
+    """Run SQL jobs with typed parameters, each after the jobs that it depends on."""
+    user_sql.run_product_jobs(lake, map(user_sql.ProductJob.from_file, args.settings))
+
+
 @_command(
     "reload",
     _RAW_TABLE,
@@ -154,12 +168,12 @@ def _sql(lake: Lake, args: Arguments) -> None:
     _option("--preview", action="store_true", help="only report what would be added and removed"),
 )
 def _reload(lake: Lake, args: Arguments) -> None:
-    """Replace days of a raw table, then rebuild the backfilled pivots that depend on them."""
-    reloads = lake.spark.read.schema(lake.raw(args.table).read([]).schema).parquet(args.rows)
+    """Replace days of a raw table, then correct the training tables and counts that depend on them."""
+    reloads = lake.spark.read.schema(lake.raw(args.table).read([]).drop(DELIVERY).schema).parquet(args.rows)
     if args.preview:
         raw.preview_reloads(lake, args.table, reloads).groupBy("change").count().show()
     else:
-        raw.rebuild_affected_pivots(lake, raw.apply_reloads(lake, args.table, reloads))
+        raw.refresh_products(lake, raw.apply_reloads(lake, args.table, reloads))
 
 
 @_command("merge-late", _PIVOT, _date_option("--built-on", "the last load that the stored table has seen"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.events import Events
 from slotwise.periods import Periods
-from slotwise.schemas import FILE_LINES, FILE_LISTING, RAW_EVENT, RAW_SCHEMAS, SOURCES
+from slotwise.schemas import EXPERIMENT_USER, FILE_LINES, FILE_LISTING, RAW_EVENT, RAW_PAY, RAW_SCHEMAS, SOURCES
 from slotwise.sources.deliveries import DeliveryArchive
 from slotwise.storage.lake import Lake
 from slotwise.storage.scratch import scratch_path
@@ -16,7 +16,14 @@ from slotwise.storage.scratch import scratch_path
 PIVOT = date(2020, 12, 1)
 PERIODS = Periods(PIVOT)
 
-TABLE_SCHEMAS = {**RAW_SCHEMAS, "tap_reloads": RAW_EVENT, "source_files": FILE_LISTING, "source_lines": FILE_LINES}
+TABLE_SCHEMAS = {
+    **RAW_SCHEMAS,
+    "tap_reloads": RAW_EVENT,
+    "experiment_users": EXPERIMENT_USER,
+    "holdout_pays": RAW_PAY,
+    "source_files": FILE_LISTING,
+    "source_lines": FILE_LINES,
+}
 
 
 @dataclass(frozen=True)

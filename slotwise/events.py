@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.operators.unions import union_all
-from slotwise.schemas import AMOUNT, SOURCES
+from slotwise.schemas import AMOUNT, DELIVERY, SOURCES
 from slotwise.storage.lake import Lake
 
 
@@ -44,7 +44,7 @@ class Events:
 
     @classmethod
     def from_lake(cls, lake: Lake) -> Events:
-        return cls.from_raw(*(lake.raw(name).read() for name in SOURCES))
+        return cls.from_raw(*(lake.raw(name).read().drop(DELIVERY) for name in SOURCES))
 
     def map(self, transform: Callable[[DataFrame], DataFrame]) -> Events:
         """Apply ``transform`` to each of the three sources."""

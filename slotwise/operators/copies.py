@@ -32,15 +32,19 @@ def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
 def repeat_rows(counted: DataFrame) -> DataFrame:
     """Give each row ``n_copies`` times, sharing the copies of a large group among all tasks.
 
-    A count of n is cut into about sqrt(n) runs. The runs are shuffled and only then written out, so
-    no task or array ever holds a large group whole and the copies themselves are never shuffled.
-    The number of tasks is fixed, because the size of the runs says nothing of the work in them.
+    Small counts, which are nearly all, are written out where they are. A large count of n is cut into
+    about sqrt(n) runs, which are shuffled and only then written out, so no task or array holds the
+    group whole. Both branches read ``counted``; Spark runs the shuffles below them once.
     """
     columns = [name for name in counted.columns if name != COPIES]
     copies = F.col(COPIES)
     run_length = F.greatest(F.ceil(F.sqrt(copies)), F.lit(SHORTEST_RUN))
-    still_to_write = F.when(copies > 0, F.sequence(copies, F.lit(1), -run_length))
-    runs = counted.select(*columns, run_length.alias("_run"), F.explode(still_to_write).alias("_left"))
-    one_per_copy = F.array_repeat(F.lit(True), F.least("_run", "_left").cast("int"))
-    spread = runs.repartition(full_width(counted.sparkSession), *columns, "_left")
-    return spread.select(*columns, F.explode(one_per_copy).alias("_copy")).drop("_copy")
+    runs = (
+        counted.where(copies > SHORTEST_RUN)
+        .select(*columns, run_length.alias("_run"), F.explode(F.sequence(copies, F.lit(1), -run_length)).alias("_left"))
+        .repartition(full_width(counted.sparkSession), *columns, "_left")
+        .select(*columns, F.least("_run", "_left").alias(COPIES))
+    )
+    one_per_copy = F.explode(F.array_repeat(F.lit(True), copies.cast("int")))
+    short = counted.where(copies <= SHORTEST_RUN).unionByName(runs)
+    return short.select(*columns, one_per_copy.alias("_copy")).drop("_copy")

@@ -1,14 +1,16 @@
-"""Joins against small tables, and joins in which nulls match."""
+"""Joins against small tables, joins on hot keys, and joins in which nulls match."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.nulls import all_of
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 64
+# A key is hot from about so many rows. They are counted in a sample, and only the hottest keys are singled out.
+HOT_ROWS, SAMPLED_SHARE, MOST_HOT_KEYS = 5_000, 0.01, 10_000
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -46,6 +48,26 @@ def join_lookup(
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def is_hot_in(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """True for the keys that have many ``rows``. This is an estimate, which may only decide how work is shared."""
+    key = F.xxhash64(*keys)
+    sampled = rows.sample(SAMPLED_SHARE, seed=0).groupBy(key).count().where(F.col("count") >= HOT_ROWS * SAMPLED_SHARE)
+    return key.isin([hot for hot, _ in sampled.orderBy(F.desc("count")).take(MOST_HOT_KEYS)])
+
+
+def join_spread(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], is_hot: Column, *, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join of two large sides, of which ``other`` has few rows per key.
+
+    Where ``is_hot``, the ``rows`` of a key are split by their ``spread_by`` column, and ``other`` is repeated.
+    """
+    n_salts = F.when(is_hot, SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def _match_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     other = wanted.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     return rows.join(other, all_of(F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys), how)

@@ -6,17 +6,30 @@ from pyspark.sql import DataFrame
 
 from slotwise.events import Events
 from slotwise.features.training import build_features
-from slotwise.periods import Periods
+from slotwise.periods import Periods, as_date
 from slotwise.plans.ingest import ingest
 from slotwise.quality.training import check_training_table
 from slotwise.reports.dashboard import filter_totals
 from slotwise.sources.deliveries import Deliveries
 from slotwise.sources.manifest import Manifest
 from slotwise.storage.lake import Lake
+from slotwise.storage.table import Table
 
 TRAINING_TABLE = "carousel_features"
 CHECKS_TABLE = "carousel_features_checks"
 DASHBOARD_TABLE = "dashboard_totals"
+_BUILT_FOR = "built-for-"
+
+
+def built_for(pivot: date | str) -> str:
+    """The name under which a table remembers the pivot of its build."""
+    return f"{_BUILT_FOR}{pivot}"
+
+
+def pivot_of(table: Table) -> date | None:
+    """The pivot that a product table was built for, if it was."""
+    builds = [name.removeprefix(_BUILT_FOR) for name in table.applied() if name.startswith(_BUILT_FOR)]
+    return as_date(builds[0]) if builds else None
 
 
 def build_training_table(lake: Lake, pivot: date | str, events: Events | None = None) -> DataFrame:
@@ -25,7 +38,7 @@ def build_training_table(lake: Lake, pivot: date | str, events: Events | None =
     The events come from the lake's raw tables unless others are given.
     """
     periods = Periods(pivot)
-    return lake.publish(TRAINING_TABLE, build_features(events or Events.from_lake(lake), periods))
+    return lake.publish(TRAINING_TABLE, build_features(events or Events.from_lake(lake), periods), built_for(pivot))
 
 
 def build_checked_training_table(lake: Lake, pivot: date | str, events: Events | None = None) -> bool:
@@ -41,14 +54,15 @@ def build_checked_training_table(lake: Lake, pivot: date | str, events: Events |
         checks.replace(check_training_table(candidate, periods))
         return all(rule.n_rows and not (rule.is_blocking and rule.n_failed) for rule in checks.read().collect())
 
-    return lake.product(TRAINING_TABLE).replace(build_features(events or Events.from_lake(lake), periods), passes)
+    rows = build_features(events or Events.from_lake(lake), periods)
+    return lake.product(TRAINING_TABLE).replace(rows, passes, change=built_for(pivot))
 
 
 def ingest_and_build(lake: Lake, deliveries: Deliveries, manifest: Manifest, pivot: date | str) -> DataFrame:
     """Load the delivered files and, once every load has ended, build the training table from the raw tables.
 
     Refused files are reported and do not hold up the build. After a stop, call this again: the
-    loads that had finished are skipped and the others replace whatever they had begun.
+    loads that had finished are skipped and the others start over.
     """
     periods = Periods(pivot)
     ingest(lake, deliveries, manifest)

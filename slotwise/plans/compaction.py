@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from slotwise.operators.unions import union_all
@@ -26,28 +26,47 @@ def append_loads(table: Table, rows: DataFrame) -> None:
 
 def files_per_day(table: Table) -> DataFrame:
     """``n_files`` and ``n_bytes`` of each day, from the file listing alone."""
-    files = table.spark.read.load(table.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    day = F.regexp_extract("path", r"=([^/=]*)/[^/]*$", 1).try_cast("date")
-    return files.groupBy(day.alias("day")).agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
+    return _files(table).groupBy("day").agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
 
 
 def compact_days(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the days that have more files than their size calls for, into files of about ``target_bytes``.
+    """Merge the small files of each day that has several into files of about ``target_bytes``, and leave all others.
 
-    Returns every day's ``n_files_before`` and ``n_files_after``. The new files are complete before
-    any old one goes, so a stop loses and doubles nothing: the next run finishes the exchange.
+    A file is small if it is under half the target, or if its whole day is under the target. Returns every
+    day's ``n_files_before`` and ``n_files_after``. The new files are complete before any old one goes, so
+    a stop loses and doubles nothing: the next run finishes the exchange.
     """
     table.recover()
     before = stash(files_per_day(table))
-    wanted = F.greatest(F.round(F.col("n_bytes") / target_bytes).cast("int"), F.lit(1))
-    crowded = dict(before.where(F.col("n_files") >= 2 * wanted).select("day", wanted).collect())
-    if crowded:
-        table.rewrite(lambda rows: _deal_out(rows, table.partition_by, crowded), list(crowded), arranged=True)
+    # Rows compress better together, so now and then merged files are small themselves.
+    while crowded := _small_files(table, target_bytes):
+        files = [file for day in crowded for file in day.files]
+        wanted = {day.day: max(round(day.n_bytes / target_bytes), 1) for day in crowded}
+        table.replace_files(files, _deal_out(table.read_files(files), table.partition_by, wanted), arranged=True)
     listings = {"n_files_before": before, "n_files_after": files_per_day(table)}
     counts = union_all(days.select("day", F.col("n_files").alias(name)) for name, days in listings.items())
     return counts.groupBy("day").agg(*(F.max(name).alias(name) for name in listings))
 
 
+def _files(table: Table) -> DataFrame:
+    files = table.spark.read.load(table.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    day = F.regexp_extract("path", r"=([^/=]*)/[^/]*$", 1).try_cast("date")
+    return files.select(day.alias("day"), F.substring_index("path", "/", -2).alias("file"), "length")
+
+
+def _small_files(table: Table, target_bytes: int) -> list[Row]:
+    """Each ``day`` that has several small ``files``, and their ``n_bytes``."""
+    return (
+        _files(table)
+        .withColumn("day_bytes", F.sum("length").over(Window.partitionBy("day")))
+        .where((2 * F.col("length") < target_bytes) | (F.col("day_bytes") < target_bytes))
+        .groupBy("day")
+        .agg(F.sort_array(F.collect_list("file")).alias("files"), F.sum("length").alias("n_bytes"))
+        .where(F.size("files") > 1)
+        .collect()
+    )
+
+
 def _deal_out(rows: DataFrame, column: str, tasks: Mapping[date | None, int]) -> DataFrame:
     """Give each date of ``column`` its own ``tasks``, and deal its rows out among them in turn.
 

@@ -15,7 +15,7 @@ from slotwise.storage.scratch import stashed
 from slotwise.storage.table import Table, partitions_of
 
 _KEYS = ["day", *PAIR]
-_BUILT_THROUGH = "built-through-"
+_BUILT_THROUGH, _LOAD = "built-through-", "load-"
 
 
 def activity_table(lake: Lake) -> Table:
@@ -44,11 +44,11 @@ def merge_activity(lake: Lake, load_day: date | str, events: Events | None = Non
     load_day = as_date(load_day, "load day")
     table = activity_table(lake)
     table.recover()
-    builds = [name.removeprefix(_BUILT_THROUGH) for name in table.applied() if name.startswith(_BUILT_THROUGH)]
+    builds = _dates_applied(table, _BUILT_THROUGH)
     if not builds:
         raise FileNotFoundError(f"build {table.path} before merging loads into it")
-    change = f"load-{load_day}"
-    if load_day <= as_date(builds[0]) or table.has_applied(change):
+    change = f"{_LOAD}{load_day}"
+    if load_day <= builds[0] or table.has_applied(change):
         return False
     load = (events or Events.from_lake(lake)).where(F.col("load_day") == load_day)
     with stashed(daily_activity(load)) as arrived:
@@ -56,6 +56,20 @@ def merge_activity(lake: Lake, load_day: date | str, events: Events | None = Non
         return bool(days) and table.rewrite(lambda stored: _added(stored, arrived), days, change=change)
 
 
+def recount_activity(lake: Lake, days: list[date]) -> None:
+    """Count ``days`` again, from the loads that the table holds. Rows of any other load come when that is merged."""
+    table = activity_table(lake)
+    table.recover()
+    if builds := _dates_applied(table, _BUILT_THROUGH):
+        is_merged = (F.col("load_day") <= builds[0]) | F.col("load_day").isin(_dates_applied(table, _LOAD))
+        events = Events.from_lake(lake).where(F.col("day").isin(days) & is_merged)
+        table.replace_partitions(daily_activity(events), days)
+
+
+def _dates_applied(table: Table, prefix: str) -> list[date]:
+    return [as_date(name.removeprefix(prefix)) for name in table.applied() if name.startswith(prefix)]
+
+
 def _added(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return (
         stored.unionByName(arrived)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from slotwise.events import Events
 from slotwise.features.training import counted_features
 from slotwise.operators.copies import COPIES, count_copies, repeat_rows
-from slotwise.operators.joins import BROADCAST_BYTES, measured_bytes, with_keys_in
+from slotwise.operators.joins import broadcast_if_small, with_keys_in, without_keys_in
 from slotwise.operators.unions import union_all
 from slotwise.periods import Periods, as_date
-from slotwise.plans.build import TRAINING_TABLE
+from slotwise.plans.build import TRAINING_TABLE, pivot_of
 from slotwise.schemas import HISTORY, IMPRESSION, LABEL, PAIR
 from slotwise.storage.lake import Lake
 from slotwise.storage.scratch import stash
+from slotwise.storage.table import partitions_of
 
 _VALUES = [LABEL, *HISTORY, COPIES]
 
@@ -22,10 +23,9 @@ _VALUES = [LABEL, *HISTORY, COPIES]
 def merge_late_events(lake: Lake, pivot: date | str, built_on: date | str, events: Events | None = None) -> DataFrame:
     """Merge the rows loaded after ``built_on`` into the stored training table of ``pivot``.
 
-    An event bears only on the training rows of its own user and offer, so only the pairs with a
-    late row are worked out again, unless they are too many to single out. They are recomputed, not
-    incremented, which is why merging the same rows twice changes nothing; the table is then not
-    even rewritten.
+    An event bears only on the training rows of its own user and offer, so only the pairs with a late
+    row are taken anew. They are recomputed, not incremented, which is why merging the same rows twice
+    changes nothing. New rows are appended, and only the files that hold an updated row are rewritten.
 
     Returns each distinct row of the final table with its ``n_copies`` and its ``change``:
     inserted, updated or unchanged.
@@ -33,20 +33,24 @@ def merge_late_events(lake: Lake, pivot: date | str, built_on: date | str, event
     periods, built_on = Periods(pivot), as_date(built_on, "build date")
     table = lake.product(TRAINING_TABLE)
     table.recover()
-    fresh = _rows_of_late_pairs(events or Events.from_lake(lake), periods, built_on)
-    merged = stash(_merged(count_copies(table.read()), fresh))
-    if not merged.where(F.col("change") != "unchanged").isEmpty():
-        table.replace(repeat_rows(merged.drop("change")))
+    stored = count_copies(table.read())
+    if pivot_of(table) != periods.pivot:
+        raise ValueError(f"{table.path} was built for the pivot {pivot_of(table)}, not for {periods.pivot}")
+    merged = stash(_merged(stored, _rows_of_late_pairs(events or Events.from_lake(lake), periods, built_on)))
+    changed = merged.where(F.col("change") != "unchanged")
+    if not changed.isEmpty():
+        updated = broadcast_if_small(changed.where(F.col("change") == "updated").select(*IMPRESSION))
+        places = table.read_with_files().select(*IMPRESSION, "file").distinct()
+        files = partitions_of(with_keys_in(places, updated, IMPRESSION), "file")
+        kept = without_keys_in(count_copies(table.read_files(files)), updated, IMPRESSION)
+        table.replace_files(files, repeat_rows(kept.unionByName(changed.drop("change"))))
     return merged
 
 
 def _rows_of_late_pairs(events: Events, periods: Periods, built_on: date) -> DataFrame:
+    """Events are counted before they are narrowed, as joining uncounted ones would bring a hot pair to one task."""
     late = events.log().where(periods.in_lookback() & (F.col("load_day") > built_on))
-    late_pairs = stash(late.select(*PAIR).distinct())
-    # Joining uncounted events would bring a hot pair to one task, so they are narrowed only by a broadcast.
-    if measured_bytes(late_pairs) <= BROADCAST_BYTES:
-        events = events.map(lambda rows: with_keys_in(rows, F.broadcast(late_pairs), PAIR))
-    return counted_features(events, periods)
+    return with_keys_in(counted_features(events, periods), late.select(*PAIR).distinct(), PAIR)
 
 
 def _merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:

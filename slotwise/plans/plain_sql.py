@@ -12,13 +12,39 @@ from slotwise.features.plain_sql import (
     training_table,
 )
 from slotwise.periods import date_range
-from slotwise.sources.plain_sql import ACCEPTED_FILES, JUDGED_LINES
+from slotwise.sources.plain_sql import ACCEPTED_FILES, FILE_VERDICTS, JUDGED_LINES
 
 _ACCEPTED_RECORDS = f"(SELECT * FROM {JUDGED_LINES} JOIN {ACCEPTED_FILES} USING (file_id))"
 
 LOADED_RECORDS = f"""
     SELECT source, day, user_id, value_prop, position, total FROM {_ACCEPTED_RECORDS} WHERE environment = 'prd'"""
 
+DAILY_LOAD_CHANGES = f"""
+    WITH records AS MATERIALIZED (
+        SELECT * FROM {JUDGED_LINES} SEMI JOIN (FROM ({FILE_VERDICTS}) WHERE verdict = 'ok') USING (file_id)
+    ), standing AS (
+        SELECT run_date, file_id FROM source_files, (SELECT DATE '2020-11-30' + n::INT AS run_date FROM range(10) r(n))
+        WHERE environment = 'prd' AND source_name IN ('prints', 'taps', 'pays')
+            AND delivered_at <= run_date + INTERVAL 3 HOUR
+        QUALIFY row_number() OVER (PARTITION BY run_date, file_path ORDER BY delivered_at DESC, file_id DESC) = 1
+    )
+    SELECT run_date, source, day, count(*) FILTER (was_in IS NULL) AS n_added,
+        count(*) FILTER (is_in IS NULL) AS n_withdrawn, count(is_in) AS n_rows,
+        count(DISTINCT user_id) FILTER (is_in) AS n_users
+    FROM (SELECT *, true AS is_in FROM standing)
+    FULL JOIN (SELECT run_date + 1 AS run_date, file_id, true AS was_in FROM standing) USING (run_date, file_id)
+    JOIN records USING (file_id)
+    WHERE run_date <= DATE '2020-12-09' GROUP BY ALL HAVING n_added + n_withdrawn > 0"""
+
+UNPAID_TAPS = f"""
+    SELECT * FROM (
+        SELECT user_id, value_prop, count(*) AS n_tapped, max(day) AS last_tap_day, sum_pays_past
+        FROM ({TRAINING_TABLE}) WHERE bol_tap_same_day = 1 AND sum_pays_past >= 9.50 GROUP BY ALL
+    ) t
+    WHERE last_tap_day <= DATE '2020-11-29' AND NOT EXISTS (
+        FROM pays y WHERE y.user_id = t.user_id AND y.value_prop = t.value_prop
+            AND pay_date BETWEEN last_tap_day AND DATE '2020-11-30')"""
+
 LOOKBACK_PER_ENVIRONMENT = f"""
     SELECT environment, source, count(day) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT day) AS n_days
     FROM (

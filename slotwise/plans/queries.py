@@ -1,7 +1,7 @@
 """Ready-made queries that run a job in a scratch lake and return what it stored."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +10,16 @@ from slotwise.dataset import PERIODS, PIVOT, Dataset, scratch_lake
 from slotwise.events import flatten_events
 from slotwise.operators.literals import literal_rows
 from slotwise.operators.unions import union_all
-from slotwise.periods import Periods
+from slotwise.periods import Periods, date_range
 from slotwise.plans.backfill import backfill, catch_up, pivot_store, store_pivots
 from slotwise.plans.build import CHECKS_TABLE, build_checked_training_table, build_training_table, ingest_and_build
 from slotwise.plans.compaction import append_loads, compact_days
 from slotwise.plans.daily_activity import activity_table, build_activity, merge_activity
-from slotwise.plans.ingest import ingest, ingest_inferred, screen_lines
+from slotwise.plans.ingest import ingest, ingest_inferred, run_daily_load, screen_lines
 from slotwise.plans.late_rows import merge_late_events
 from slotwise.plans.raw import apply_reloads, raw_records, rebuild_affected_pivots, store_raw
 from slotwise.plans.sliding_history import slide_history
-from slotwise.plans.user_sql import build_from_sql
+from slotwise.plans.user_sql import BUNDLED_STATEMENTS, ProductJob, build_from_sql, run_product_jobs
 from slotwise.schemas import PRINTS, SOURCES, TAPS, TRAINING_COLUMNS
 from slotwise.session import map_concurrently
 from slotwise.sources.manifest import CAROUSEL_MANIFEST, CSV, JSONL, in_format
@@ -56,6 +56,13 @@ def ingest_sources(spark: SparkSession, folder: str) -> DataFrame:
     return raw_records(lake)
 
 
+def apply_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of ten daily loads, run at three in the morning, added to the raw tables and withdrew from them."""
+    lake, archive = scratch_lake(spark), Dataset(spark, folder).archive()
+    runs = (datetime.combine(day, time(3)) for day in date_range(PIVOT - DAY, PIVOT + 8 * DAY))
+    return [run_daily_load(lake, archive, CAROUSEL_MANIFEST, run_at) for run_at in runs][-1]
+
+
 def scan_env_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, users and days of the lookback in each environment's raw tables, after loading all into one root."""
     archive, shared = Dataset(spark, folder).archive(), scratch_lake(spark)
@@ -117,6 +124,14 @@ def parameterized_sql(spark: SparkSession, folder: str) -> DataFrame:
     return build_from_sql(lake, "carousel_features", {"pivot_date": str(PIVOT - WEEK), "environment": "dev"})
 
 
+def chained_product_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Past payers who tapped without paying, found by a SQL job that reads the training table another one stored."""
+    lake, dataset = scratch_lake(spark, "uat"), Dataset(spark, folder)
+    store_raw(lake, {name: dataset.table(name) for name in SOURCES})
+    run_product_jobs(lake, map(ProductJob.from_file, BUNDLED_STATEMENTS.glob("*.json")))
+    return lake.product("unpaid_taps").read()
+
+
 def backfill_features(spark: SparkSession, folder: str) -> DataFrame:
     """The training tables of the ten pivots up to the usual one."""
     return backfill(scratch_lake(spark), PIVOT - 9 * DAY, PIVOT, Dataset(spark, folder).events())

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.events import Events, flatten_events
+from slotwise.operators.unions import union_all
 from slotwise.periods import Periods
 from slotwise.plans.backfill import pivot_store, store_pivots
+from slotwise.plans.build import TRAINING_TABLE, build_training_table, pivot_of
+from slotwise.plans.daily_activity import recount_activity
+from slotwise.plans.sliding_history import recount_history
 from slotwise.quality.repeats import reload_changes
-from slotwise.schemas import DAY_COLUMNS, PRINTS, TAPS
+from slotwise.schemas import DAY_COLUMNS, DELIVERY, PRINTS, TAPS
 from slotwise.session import map_concurrently
 from slotwise.sources.reloads import latest_reloads
 from slotwise.storage.lake import Lake
@@ -35,7 +39,8 @@ def preview_reloads(lake: Lake, name: str, reloads: DataFrame) -> DataFrame:
     if name not in (PRINTS, TAPS):
         raise ValueError(f"only reloads of {PRINTS} and {TAPS} can be previewed, not of {name}")
     differences = lake.audit(f"{name}_reload_differences")
-    differences.replace(reload_changes(flatten_events(lake.raw(name).read()), flatten_events(reloads)))
+    stored = lake.raw(name).read().drop(DELIVERY)
+    differences.replace(reload_changes(flatten_events(stored), flatten_events(reloads)))
     return differences.read()
 
 
@@ -50,7 +55,8 @@ def apply_reloads(lake: Lake, name: str, reloads: DataFrame) -> list[date]:
     day = table.partition_by
     lake.audit(f"{name}_rejected_reloads", "load_day").replace_partitions(reloads.where(F.col(day).isNull()))
     days, rows = latest_reloads(reloads, day)
-    table.replace_partitions(rows)
+    stored = table.read([])
+    table.replace_partitions(union_all([stored, rows]).select(stored.columns))
     return days
 
 
@@ -58,10 +64,21 @@ def rebuild_affected_pivots(lake: Lake, changed_days: list[date], events: Events
     """Rebuild the stored pivots whose lookback holds a changed day, and return them. The others stay as they are."""
     store = pivot_store(lake)
     store.recover()
-    affected = [
-        periods
-        for periods in map(Periods, store.partition_dates())
-        if any(periods.history_start <= day < periods.pivot for day in changed_days)
-    ]
+    affected = [Periods(pivot) for pivot in store.partition_dates() if _looks_back_on(pivot, changed_days)]
     store_pivots(store, events or Events.from_lake(lake), affected)
     return [periods.pivot for periods in affected]
+
+
+def refresh_products(lake: Lake, changed_days: list[date]) -> None:
+    """Correct what was built from days that have changed: training tables, daily activity and history counts."""
+    rebuild_affected_pivots(lake, changed_days)
+    lake.product(TRAINING_TABLE).recover()
+    pivot = pivot_of(lake.product(TRAINING_TABLE))
+    if pivot and _looks_back_on(pivot, changed_days):
+        build_training_table(lake, pivot)
+    recount_activity(lake, changed_days)
+    recount_history(lake, changed_days)
+
+
+def _looks_back_on(pivot: date, days: list[date]) -> bool:
+    return any(Periods(pivot).history_start <= day < pivot for day in days)

@@ -1,51 +1,96 @@
 """History counts that move forward a day at a time instead of being recounted."""
 
+import logging
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from slotwise.events import Events
 from slotwise.features.history import slot_counts
+from slotwise.functions.dates import within
 from slotwise.functions.nulls import all_present
 from slotwise.operators.tally import is_source
-from slotwise.periods import Periods, date_range
+from slotwise.periods import Periods, as_date, date_range
 from slotwise.schemas import PRINTS, SLOT, SLOT_HISTORY, TAPS
 from slotwise.storage.lake import Lake
 
+logger = logging.getLogger(__name__)
 
-def slide_history(lake: Lake, pivot: date | str, events: Events | None = None) -> DataFrame:
+STATE = "sliding_history"
+
+
+def slide_history(lake: Lake, pivot: date | str, events: Events | None = None, *, recount: bool = False) -> DataFrame:
     """Bring the stored print and tap counts per user, offer and slot to ``pivot``, and return them.
 
-    The first call counts the whole history period. Later calls advance one day at a time and read
-    only the day that enters and the day that leaves. Each day's counts are stored under their
-    pivot, so a stopped run resumes where it was and never applies a day twice.
+    The first call counts the whole history period. Later calls advance one day at a time, and count
+    only the day that enters, the day that leaves and the rows loaded since. Each step is stored with
+    its pivot and last load, so a stopped run resumes where it was and applies nothing twice.
 
-    A day enters the history a week after it happened and should be complete by then. If a day
-    changes while it is inside the period, start again in a new state folder.
+    The number of rows of every counted day and load is stored too. If those no longer agree with the
+    tables, because a day was reloaded or a delivery withdrawn, the period is counted afresh.
     """
-    target = Periods(pivot)
-    events = events or Events.from_lake(lake)
-    counts = lake.state("sliding_history")
-    if counts.latest_version() is None:
-        counts.write(target.pivot.toordinal(), slot_counts(events.where(target.in_history())))
-    for current in date_range(date.fromordinal(counts.latest_version()), target.pivot)[:-1]:
-        counts.write(current.toordinal() + 1, advance(counts.read(current.toordinal()), events, Periods(current)))
-    return counts.read(target.pivot.toordinal())
-
-
-def advance(counts: DataFrame, events: Events, periods: Periods) -> DataFrame:
-    """Turn the counts of ``periods`` into those of the next day's pivot. Keys that reach zero are dropped."""
-    entering, leaving = periods.label_start, periods.history_start
-    step = F.when(F.col("day") == entering, 1).otherwise(-1).cast("long")
-    moves = (
-        events.log(PRINTS, TAPS)
-        .where(F.col("day").isin(entering, leaving) & all_present(SLOT))
-        .select(*SLOT, *(F.when(is_source(name), step).otherwise(0).alias(f"q_{name}_past") for name in (PRINTS, TAPS)))
-    )
+    target, events, state = Periods(pivot), events or Events.from_lake(lake), lake.state(STATE)
+    version = state.latest_version()
+    stored = None if version is None else state.facts(version)
+    pivots = [Periods(day) for day in date_range(stored["pivot"] if stored else target.pivot, target.pivot)]
+
+    log = events.log(PRINTS, TAPS).where(within(F.col("day"), pivots[0].history_start, target.label_start))
+    sizes = sorted(log.groupBy("source", "day", "load_day").count().collect())
+    last_load = max((size.load_day for size in sizes), default=target.history_start)
+    events = events.loaded_by(last_load)
+
+    def store(version: int, periods: Periods, counts: DataFrame) -> None:
+        facts = {"pivot": str(periods.pivot), "last_load": str(last_load), "sizes": _counted(sizes, periods, last_load)}
+        state.write(version, counts, facts)
+
+    if recount or not stored or stored["sizes"] != _counted(sizes, pivots[0], as_date(stored["last_load"])):
+        logger.info("counting the whole history of %s", target.pivot)
+        version = version + 1 if stored else target.pivot.toordinal()
+        store(version, target, slot_counts(events.where(target.in_history())))
+        return state.read(version)
+
+    counted_through = as_date(stored["last_load"])
+    only_late_rows = [(target, target)] if last_load > counted_through else []
+    for before, after in list(zip(pivots, pivots[1:])) or only_late_rows:
+        store(version + 1, after, advance(state.read(version), events, before, after, counted_through))
+        version, counted_through = version + 1, last_load
+    return state.read(version)
+
+
+def recount_history(lake: Lake, changed_days: Sequence[date]) -> None:
+    """Count the stored history afresh if there is one and it holds a changed day."""
+    state = lake.state(STATE)
+    if (version := state.latest_version()) is not None:
+        periods = Periods(state.facts(version)["pivot"])
+        if any(periods.history_start <= day < periods.label_start for day in changed_days):
+            slide_history(lake, periods.pivot, recount=True)
+
+
+def advance(counts: DataFrame, events: Events, before: Periods, after: Periods, counted_through: date) -> DataFrame:
+    """Turn the counts of ``before``, which hold the loads up to ``counted_through``, into those of ``after``.
+
+    Keys that reach zero are dropped. The edge days and the late rows are scanned apart, so that each is pruned.
+    """
+    log, is_late = events.log(PRINTS, TAPS), F.col("load_day") > counted_through
+    entering = log.where(after.in_history() & ~before.in_history())
+    late = log.where(after.in_history() & before.in_history() & is_late)
+    leaving = log.where(before.in_history() & ~after.in_history() & ~is_late)
+
+    def moves(rows: DataFrame, step: int) -> DataFrame:
+        steps = (F.when(is_source(name), step).otherwise(0).cast("long") for name in (PRINTS, TAPS))
+        return rows.where(all_present(SLOT)).select(*SLOT, *steps)
+
     return (
-        counts.unionByName(moves)
+        counts.union(moves(entering.union(late), 1))
+        .union(moves(leaving, -1))
         .groupBy(*SLOT)
         .agg(*(F.sum(name).alias(name) for name in SLOT_HISTORY))
         .where(F.greatest(*SLOT_HISTORY) > 0)
     )
+
+
+def _counted(sizes: Sequence[Row], periods: Periods, last_load: date) -> list[str]:
+    in_history = (size for size in sizes if periods.history_start <= size.day < periods.label_start)
+    return [" ".join(map(str, size)) for size in in_history if size.load_day <= last_load]

@@ -48,26 +48,30 @@ payment_history AS (
 
 -- An impression stands for prints times taps rows.
 counted AS (
-    SELECT *, n_prints * greatest(n_matching_taps, 1) AS n_copies, greatest(ceil(sqrt(n_copies)), 256) AS run_length
-    FROM impressions
-),
-
--- Its copies are cut into runs, which are spread over all tasks before they are written out.
-runs AS (
-    SELECT /*+ REPARTITION(:n_tasks, user_id, value_prop, position, day, still_to_write) */
-        user_id, value_prop, position, day,
+    SELECT user_id, value_prop, position, day,
         CAST(n_matching_taps > 0 AS BIGINT) AS bol_tap_same_day,
         coalesce(seen, 0) AS q_prints_past,
         coalesce(tapped, 0) AS q_taps_past,
         coalesce(paid, 0) AS q_pays_past,
         CAST(coalesce(spent, 0) AS DECIMAL(28, 2)) AS sum_pays_past,
-        run_length,
-        explode(sequence(n_copies, 1, -run_length)) AS still_to_write
-    FROM counted
+        n_prints * greatest(n_matching_taps, 1) AS n_copies
+    FROM impressions
     LEFT JOIN slot_history USING (user_id, value_prop, position)
     LEFT JOIN payment_history USING (user_id, value_prop)
+),
+
+-- A few copies are written out where they are. Many are first cut into runs, which are spread over all tasks.
+runs AS (
+    SELECT * FROM counted WHERE n_copies <= 256
+    UNION ALL
+    SELECT * EXCEPT (n_copies, run_length, still_to_write), least(run_length, still_to_write)
+    FROM (
+        SELECT /*+ REPARTITION(:n_tasks, user_id, value_prop, position, day, still_to_write) */
+            *, explode(sequence(n_copies, 1, -run_length)) AS still_to_write
+        FROM (SELECT *, greatest(ceil(sqrt(n_copies)), 256) AS run_length FROM counted WHERE n_copies > 256)
+    )
 )
 
-SELECT * EXCEPT (run_length, still_to_write, copy_no)
+SELECT * EXCEPT (n_copies, copy_no)
 FROM runs
-LATERAL VIEW explode(sequence(1, least(still_to_write, run_length))) AS copy_no
+LATERAL VIEW explode(sequence(1, n_copies)) AS copy_no

@@ -1,45 +1,117 @@
-"""Product tables defined by a Spark SQL file."""
+"""Product tables defined by Spark SQL files, alone or as jobs that depend on each other."""
 
-from collections.abc import Mapping
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from decimal import Decimal
+from graphlib import TopologicalSorter
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from slotwise.periods import as_date
-from slotwise.session import full_width
-from slotwise.storage.lake import Lake
+from slotwise.plans.build import built_for
+from slotwise.session import full_width, own_session
+from slotwise.storage.lake import Lake, identifier
 
 BUNDLED_STATEMENTS = Path(__file__).parent / "statements"
 
+# For each type of parameter: the JSON values that may stand for it, and how they are converted.
+PARAMETER_TYPES = {
+    "string": ((str,), str),
+    "integer": ((int,), int),
+    "decimal": ((int, Decimal), Decimal),
+    "boolean": ((bool,), bool),
+    "date": ((str,), as_date),
+}
+
+
+@dataclass(frozen=True)
+class ProductJob:
+    """Builds the product ``table`` from ``<folder>/<table>.sql``, after the tables that it ``depends_on``."""
+
+    table: str
+    folder: Path
+    parameters: Mapping[str, object]
+    depends_on: tuple[str, ...] = ()
+
+    @classmethod
+    def from_file(cls, path: str | Path) -> ProductJob:
+        """Read JSON settings that lie beside the statement. Each parameter has a ``type`` and a ``value``."""
+        settings = json.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal)
+        table, depends_on = identifier(settings.get("table"), f"the table in {path}"), settings.get("depends_on", [])
+        parameters = {name: _typed(name, entry) for name, entry in settings.get("parameters", {}).items()}
+        depends_on = (depends_on,) if isinstance(depends_on, str) else tuple(depends_on)
+        return cls(table, Path(path).parent, parameters, depends_on)
+
+    def statement(self) -> str:
+        return Path(self.folder, f"{self.table}.sql").read_text(encoding="utf-8")
 
-def run_statement(lake: Lake, statement: str, parameters: Mapping[str, object]) -> DataFrame:
-    """Run Spark SQL over the lake's raw tables, each of which is the view ``raw_<environment>_<name>``.
 
-    The statement may use ``:pivot_date``, which is required and is bound as a date, ``:environment``,
-    which is the lake's, ``:n_tasks``, which suits a ``REPARTITION`` hint, and any other entry of
-    ``parameters``. Spark binds them as literals, so a parameter is only ever a value or, inside
-    ``IDENTIFIER``, a name.
+def _typed(name: str, entry: object) -> object:
+    if not isinstance(entry, dict) or entry.get("type") not in PARAMETER_TYPES:
+        raise ValueError(f"the parameter {name} needs a type, one of {', '.join(PARAMETER_TYPES)}")
+    written_as, convert = PARAMETER_TYPES[entry["type"]]
+    if type(entry.get("value")) not in written_as:
+        raise ValueError(f"the parameter {name} must be of type {entry['type']}, got {entry.get('value')!r}")
+    return convert(entry["value"])
+
+
+def run_product_jobs(lake: Lake, jobs: Iterable[ProductJob]) -> None:
+    """Replace each job's table by the result of its statement, once the jobs that it depends on have succeeded.
+
+    A statement reads the lake's tables as the views ``raw_<environment>_<name>`` and
+    ``product_<environment>_<name>``. It may use ``:pivot_date``, which is required and is bound as a date,
+    ``:environment``, which is the lake's, ``:n_tasks``, which suits a ``REPARTITION`` hint, and the job's
+    other parameters. Spark binds them as literals, so a parameter is only ever a value or, inside
+    ``IDENTIFIER``, a name. All statements are analysed before the first is run, so a missing
+    parameter, table or column, or a circle of dependencies, changes nothing.
     """
-    if parameters.get("environment", lake.environment) != lake.environment:
-        raise ValueError(f"the parameter environment must be the lake's, {lake.environment!r}")
-    pivot = as_date(parameters.get("pivot_date"), "the parameter pivot_date")
-    views = {f"raw_{lake.environment}_{name}": lake.raw(name) for name in lake.raw_names()}
-    for view, table in views.items():
-        table.read().createOrReplaceTempView(view)
-    values = {"n_tasks": full_width(lake.spark), **parameters, "pivot_date": pivot, "environment": lake.environment}
-    try:
-        return lake.spark.sql(statement, args=values)
-    except AnalysisException as error:
-        if error.getCondition() != "UNBOUND_SQL_PARAMETER":
-            raise
-        raise ValueError(f"the statement needs the parameter {error.getMessageParameters()['name']}") from error
+    by_table: dict[str, ProductJob] = {}
+    for job in jobs:
+        if by_table.setdefault(job.table, job) is not job:
+            raise ValueError(f"two jobs build the table {job.table}")
+    order = list(TopologicalSorter({job.table: job.depends_on for job in by_table.values()}).static_order())
+    if missing := set(order) - {*by_table, *lake.table_names("product")}:
+        raise ValueError(f"no job builds {', '.join(sorted(missing))}")
+
+    # The views belong to a session of their own, so runs on different lakes cannot read each other's tables.
+    lake = Lake(own_session(lake.spark), lake.root, lake.environment)
+
+    def show(zone: str, name: str, rows: DataFrame) -> None:
+        rows.createOrReplaceTempView(f"{zone}_{lake.environment}_{name}")
+
+    for zone in ("raw", "product"):
+        for name in lake.table_names(zone):
+            show(zone, name, getattr(lake, zone)(name).read())
+    due = [by_table[name] for name in order if name in by_table]
+    for job in due if len(due) > 1 else ():
+        show("product", job.table, _result(lake, job))
+    for job in due:
+        table = lake.product(job.table)
+        table.replace(_result(lake, job), change=built_for(job.parameters["pivot_date"]))
+        show("product", job.table, table.read())
 
 
 def build_from_sql(
     lake: Lake, name: str, parameters: Mapping[str, object], folder: str | Path = BUNDLED_STATEMENTS
 ) -> DataFrame:
-    """Replace the product table ``name`` by the result of ``<folder>/<name>.sql`` and return the stored rows."""
-    table = lake.product(name)
-    table.replace(run_statement(lake, Path(folder, f"{name}.sql").read_text(encoding="utf-8"), parameters))
-    return table.read()
+    """Run the single job ``<folder>/<name>.sql`` and return the stored rows."""
+    run_product_jobs(lake, [ProductJob(identifier(name, "table name"), Path(folder), parameters)])
+    return lake.product(name).read()
+
+
+def _result(lake: Lake, job: ProductJob) -> DataFrame:
+    if job.parameters.get("environment", lake.environment) != lake.environment:
+        raise ValueError(f"the parameter environment must be the lake's, {lake.environment!r}")
+    pivot = as_date(job.parameters.get("pivot_date"), "the parameter pivot_date")
+    values = {"n_tasks": full_width(lake.spark), **job.parameters, "pivot_date": pivot, "environment": lake.environment}
+    try:
+        return lake.spark.sql(job.statement(), args=values)
+    except AnalysisException as error:
+        if error.getCondition() != "UNBOUND_SQL_PARAMETER":
+            raise
+        raise ValueError(f"{job.table}.sql needs the parameter {error.getMessageParameters()['name']}") from error

@@ -1,6 +1,6 @@
 """Names, keys and schemas that every job shares."""
 
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, StringType, StructType, TimestampNTZType
 
 PRINTS, TAPS, PAYS = "prints", "taps", "pays"
 SOURCES = (PRINTS, TAPS, PAYS)
@@ -39,6 +39,8 @@ PAY_RECORD = (
 RAW_EVENT = StructType(list(EVENT_RECORD)).add("load_day", DateType())
 RAW_PAY = StructType(list(PAY_RECORD)).add("load_day", DateType())
 RAW_SCHEMAS = {PRINTS: RAW_EVENT, TAPS: RAW_EVENT, PAYS: RAW_PAY}
+# A table that is loaded from files which may be delivered again also says which delivery each row came in.
+DELIVERY = "delivery_id"
 DAY_COLUMNS = {PRINTS: "day", TAPS: "day", PAYS: "pay_date"}
 
 PIVOT_TRAINING_SCHEMA = (
@@ -55,6 +57,8 @@ PIVOT_TRAINING_SCHEMA = (
     .add("sum_pays_past", AMOUNT_SUM)
 )
 
+EXPERIMENT_USER = StructType().add("user_id", LongType()).add("is_holdout", BooleanType())
+
 FILE_LISTING = (
     StructType()
     .add("file_id", LongType())

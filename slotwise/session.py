@@ -1,8 +1,8 @@
 """Starting a Spark session, and keeping one busy with independent jobs."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat the same plans for many days and batches, more than the usual 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A small load still writes a file for each of many days, which should not be left to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
 
@@ -40,17 +42,13 @@ def full_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), context.defaultParallelism)
 
 
-@contextmanager
-def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply, for the length of the block, those of the ``settings`` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def own_session(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the settings of ``spark``, or else the ``defaults``. No other job sees its settings or views."""
+    session = spark.newSession()
+    for key, value in {**(defaults or {}), **spark.conf.getAll}.items():
+        if session.conf.get(key, None) != value and (session.conf.isModifiable(key) or not key.startswith("spark.")):
+            session.conf.set(key, value)
+    return session
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -59,5 +57,5 @@ def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
     All jobs have ended, well or badly, before the first failure is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

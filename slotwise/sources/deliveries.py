@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +13,12 @@ from slotwise.operators.joins import join_lookup
 from slotwise.operators.literals import empty_frame
 from slotwise.schemas import FILE_LINES
 from slotwise.sources.manifest import Manifest
+from slotwise.storage.files import FileSystem
 from slotwise.storage.scratch import stash
 
 FILE_NAME = ["environment", "file_path"]
+# A load takes at most so many files; the rest wait for the next load of the same run.
+FILES_PER_LOAD = 10_000
 
 
 class Deliveries(Protocol):
@@ -68,7 +72,12 @@ class DeliveryArchive:
         return self.files
 
     def lines(self, files: DataFrame) -> DataFrame:
-        wanted = join_lookup(self.text, files.select("file_id"), ["file_id"], spread_by="line_no")
+        """The ids of one load become a filter that the scan can use; more than that are joined."""
+        ids = [file.file_id for file in files.select("file_id").take(FILES_PER_LOAD + 1)]
+        if len(ids) <= FILES_PER_LOAD:
+            wanted = self.text.where(F.col("file_id").isin(ids))
+        else:
+            wanted = join_lookup(self.text, files.select("file_id"), ["file_id"], spread_by="line_no")
         return _for_every_core(wanted, self.text)
 
 
@@ -82,13 +91,22 @@ class LandingFolder:
     manifest: Manifest
 
     def listing(self) -> DataFrame:
-        return self._described(self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True))
-
-    def arrivals(self, files_per_batch: int = 10_000) -> DataFrame:
+        """Listed from the file system, because Spark's readers pass over a file that has been cut to nothing."""
+        files = FileSystem(self.spark, self.folder)
+        if not files.exists(self.folder):
+            raise FileNotFoundError(f"there is no folder {self.folder}")
+        fields = {"file_path": pa.string(), "file_name": pa.string(), "file_modification_time": pa.int64()}
+        found = pa.Table.from_struct_array(pa.array(files.files_under(self.folder), pa.struct(fields)))
+        changed_at = F.timestamp_millis("file_modification_time")
+        return self._described(self.spark.createDataFrame(found).withColumn("file_modification_time", changed_at))
+
+    def arrivals(self, files_per_batch: int = FILES_PER_LOAD) -> DataFrame:
         """The listing as a stream. It carries names only; a batch reads the text that it wants."""
         schema = "path string, modificationTime timestamp, length long, content binary"
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        return self._described(self.spark.readStream.load(self.folder, "binaryFile", schema, **options))
+        found = self.spark.readStream.load(self.folder, "binaryFile", schema, **options)
+        fields = ("file_path", "file_name", "file_modification_time")
+        return self._described(found.select(*(f"_metadata.{name}" for name in fields)))
 
     def lines(self, files: DataFrame) -> DataFrame:
         """Read the files in parallel splits and number their lines from 1.
@@ -116,14 +134,14 @@ class LandingFolder:
         return _for_every_core(numbered, text)
 
     def _described(self, found: DataFrame) -> DataFrame:
-        name = F.col("_metadata.file_name")
+        name = F.col("file_name")
         owners = [F.when(name.like(_as_like(source.file_pattern)), source.name) for source in self.manifest]
         return found.select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.xxhash64("file_path").alias("file_id"),
             F.lit(self.environment).alias("environment"),
             F.coalesce(*owners).alias("source_name"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
+            "file_path",
+            F.col("file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
         ).where(F.col("source_name").isNotNull())
 
 

@@ -1,27 +1,31 @@
 """Finding the columns and types of files from all their records, with no declared schema."""
 
-from __future__ import annotations
-
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DateType, DoubleType, LongType, StringType, StructType
-
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from slotwise.functions.numbers import sum_if
 from slotwise.functions.parsing import parse_as
 from slotwise.operators.joins import join_lookup
+from slotwise.operators.unions import union_all
 from slotwise.sources.csv_lines import field_text, split_fields
 from slotwise.sources.json_lines import explode_members, marked, token_kind
 from slotwise.sources.judging import is_blank
 from slotwise.sources.manifest import CSV
 from slotwise.storage.scratch import stash
 
-# More columns than this mean that names carry data, and no table should be made of them.
-MAX_COLUMNS = 5_000
-KINDS_PER_COLUMN = 7
-
 COLUMN_TYPES = {
     "date": DateType(),
     "bigint": LongType(),
@@ -32,27 +36,22 @@ COLUMN_TYPES = {
 }
 
 Path = tuple[str, ...]
-Census = dict[Path, Counter]
-
-
-@dataclass(frozen=True)
-class FoundColumn:
-    """A leaf of the records, its type, and the number of records in which it has a value."""
 
-    path: Path
-    type: str
-    n_filled: int
 
+def infer_records(lines: DataFrame, file_format: str, partition_column: str) -> tuple[DataFrame, DataFrame]:
+    """The columns found in well-formed ``lines``, and each line as a ``record`` of those columns.
 
-def infer_records(lines: DataFrame, file_format: str, partition_column: str) -> tuple[list[FoundColumn], DataFrame]:
-    """The columns found in well-formed ``lines``, and each line as a ``record`` of those columns."""
+    A column has its ``path``, its ``column_type`` and ``n_filled``, the number of records that give it a value.
+    Only the paths that become columns are collected, as the schema of the records.
+    """
     lines = lines.where(~is_blank())
     if file_format == CSV:
         lines, take_census, as_record = _under_headers(lines), _csv_census, _csv_record
     else:
         take_census, as_record = _json_census, _json_record
-    columns = _leaves(take_census(lines), partition_column)
-    schema = _nested({(partition_column,): "date"} | {column.path: column.type for column in columns})
+    columns = take_census(lines).select("path", _column_type(partition_column).alias("column_type"), "n_filled")
+    types = sorted((tuple(column.path), column.column_type) for column in columns.collect())
+    schema = _nested({(partition_column,): "date"} | dict(types))
     record = as_record(schema).cast(_storable(schema, taken=["load_day"]))
     return columns, lines.select("file_id", "line_no", record.alias("record"))
 
@@ -83,19 +82,20 @@ def _json_record(schema: StructType) -> Column:
     return F.from_json("line_text", schema, {"columnNameOfCorruptRecord": no_such_column})
 
 
-def _csv_census(records: DataFrame) -> Census:
+def _csv_census(records: DataFrame) -> DataFrame:
     cells = records.select(F.inline(F.arrays_zip("names", "fields"))).withColumn("text", field_text(F.col("fields")))
     narrowest_first = ("bigint", "double", "boolean", "string")
     fitting = [F.when(parse_as(F.col("text"), COLUMN_TYPES[kind]).isNotNull(), kind) for kind in narrowest_first]
     return _census(cells.withColumns({"path": F.array("names"), "kind": F.coalesce(*fitting), "n": F.lit(1)}))
 
 
-def _json_census(lines: DataFrame) -> Census:
-    """Count the kinds of value under every path, one level of nesting per pass.
+def _json_census(lines: DataFrame) -> DataFrame:
+    """Count the kinds of value under every leaf, one level of nesting per pass.
 
-    Only the first pass reads the lines. Later ones open each distinct inner object once.
+    Only the first pass reads the lines. Later ones open each distinct inner object once, and only under
+    paths whose values are all objects: any mixture stays one text column.
     """
-    census: Census = {}
+    leaves = []
     root = F.array().cast("array<string>")
     objects = lines.select(root.alias("path"), marked(F.col("line_text")).alias("object"), F.lit(1).alias("n"))
     while True:
@@ -109,46 +109,35 @@ def _json_census(lines: DataFrame) -> Census:
             )
             .agg(F.sum("n").alias("n"))
         )
-        found = _census(level)
-        census |= found
-        if not any("object" in kinds for kinds in found.values()):
-            return census
-        objects = level.where(F.col("object").isNotNull()).drop("kind")
-
-
-def _census(values: DataFrame) -> Census:
-    """The number of values per path and kind. This is a schema, so it is small or else unusable."""
-    rows = values.groupBy("path", "kind").agg(F.sum("n").alias("n")).take(MAX_COLUMNS * KINDS_PER_COLUMN + 1)
-    census: Census = defaultdict(Counter)
-    for row in rows:
-        census[tuple(row.path)].update({row.kind: row.n} if row.kind else {})
-    if len(census) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} columns; load them with a declared schema")
-    return dict(census)
+        paths, is_opened = _census(level), F.col("kinds") == F.lit(["object"])
+        leaves.append(paths.where(~is_opened))
+        opened = paths.where(is_opened).select("path")
+        if opened.isEmpty():
+            return union_all(leaves)
+        objects = join_lookup(level.where(F.col("kind") == "object").drop("kind"), opened, ["path"], spread_by="object")
 
 
-def _leaves(census: Census, partition_column: str) -> list[FoundColumn]:
-    """Open a path only if all its values are objects; any mixture stays one text column."""
-    opened = {path for path, kinds in census.items() if set(kinds) == {"object"}}
-    return [
-        FoundColumn(path, "date" if path == (partition_column,) else _common_type(set(kinds)), kinds.total())
-        for path, kinds in sorted(census.items())
-        if path not in opened and all(path[:depth] in opened for depth in range(1, len(path)))
-    ]
+def _census(values: DataFrame) -> DataFrame:
+    """Each path with the ``kinds`` of its values and their number."""
+    kinds, n_filled = F.sort_array(F.collect_set("kind")), sum_if(F.col("kind").isNotNull(), F.col("n"))
+    return stash(values.groupBy("path").agg(kinds.alias("kinds"), n_filled.alias("n_filled")))
 
 
-def _common_type(kinds: set[str]) -> str:
-    if kinds == {"bigint", "double"}:
-        return "double"
-    return next(iter(kinds)) if len(kinds) == 1 else "string"
+def _column_type(partition_column: str) -> Column:
+    return (
+        F.when(F.col("path") == F.lit([partition_column]), "date")
+        .when(F.col("kinds") == F.lit(["bigint", "double"]), "double")
+        .when(F.size("kinds") == 1, F.get("kinds", 0))
+        .otherwise("string")
+    )
 
 
 def _nested(types: dict[Path, str]) -> StructType:
-    schema = StructType()
-    for name in dict.fromkeys(path[0] for path in types):
-        below = {path[1:]: kind for path, kind in types.items() if path[0] == name}
-        schema.add(name, COLUMN_TYPES[below[()]] if () in below else _nested(below))
-    return schema
+    members = defaultdict(dict)
+    for (name, *below), kind in types.items():
+        members[name][tuple(below)] = kind
+    fields = {name: COLUMN_TYPES[below[()]] if () in below else _nested(below) for name, below in members.items()}
+    return StructType([StructField(*field) for field in fields.items()])
 
 
 def _storable(schema: StructType, taken: Sequence[str] = ()) -> StructType:

@@ -112,6 +112,6 @@ SCHEMA_DRIFT = f"""
     FROM fields GROUP BY ALL"""
 
 DELIVERED_DAYS = f"""
-    SELECT file_id, line_no, regexp_extract(line_text, '"day" *: *"([^"]+)"', 1) AS day_text,
+    SELECT file_id, line_no, if(json_type(doc, '$.day') = 'VARCHAR', doc ->> '$.day', NULL) AS day_text,
         if(regexp_full_match(day_text, {_ISO_DATE}), try_cast(day_text AS DATE), NULL) AS day
-    FROM {_LINES} WHERE source_name IN ('prints', 'taps') AND day_text <> ''"""
+    FROM (SELECT *, try_cast(line_text AS JSON) AS doc FROM {_LINES} WHERE source_name IN ('prints', 'taps'))"""

@@ -1,13 +1,12 @@
 """Ready-made queries that look at the delivered files without loading them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotwise.dataset import Dataset
-from slotwise.functions.parsing import parse_date
 from slotwise.sources.deliveries import files_of
 from slotwise.sources.drift import schema_drift
-from slotwise.sources.judging import validate_files
+from slotwise.sources.json_lines import written_dates
+from slotwise.sources.judging import is_blank, validate_files
 from slotwise.sources.manifest import CAROUSEL_MANIFEST, JSONL, in_format
 from slotwise.sources.refusals import rows_lost_by_day
 
@@ -28,9 +27,7 @@ def refused_file_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivered_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The first day written in each delivered JSON line, sound or not, and the date it names, if any."""
+    """Every delivered JSON line that is not blank, with the day written in it and the date that this names."""
     archive = Dataset(spark, folder).archive()
     lines = archive.lines(files_of(archive.listing(), in_format(CAROUSEL_MANIFEST, JSONL)))
-    written = F.regexp_extract("line_text", r'"day" *: *"([^"]+)"', 1)
-    days = lines.select("file_id", "line_no", written.alias("day_text")).where(F.col("day_text") != "")
-    return days.withColumn("day", parse_date(F.col("day_text")))
+    return written_dates(lines.where(~is_blank()), "day").drop("line_text")

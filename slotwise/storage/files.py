@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,13 +27,39 @@ class FileSystem:
         statuses = self._fs.listStatus(self._path(folder))
         return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
 
+    def files_under(self, folder: str) -> Iterator[tuple[str, str, int]]:
+        """The URI, name and time of last change, in milliseconds, of every file at any depth, even an empty one.
+
+        Like Spark's readers, this passes over hidden names and files that are still being copied.
+        """
+        for status in self._fs.listStatus(self._path(folder)):
+            path = status.getPath().toString()
+            name = path.rpartition("/")[2]
+            if name.startswith(".") or name.endswith("._COPYING_") or name.startswith("_") and "=" not in name:
+                continue
+            if status.isDirectory():
+                yield from self.files_under(path)
+            else:
+                yield self._path(path).toUri().toString(), name, status.getModificationTime()
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
+    def touch(self, path: str) -> None:
+        """Give a file a later time of change than that of any file touched before."""
+        time.sleep(0.002)
+        self._fs.setTimes(self._path(path), time.time_ns() // 1_000_000, -1)
+
     def move(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_if_present(self, source: str, target: str) -> None:
+        """A move that can be repeated: it does nothing if the source is gone or the target is there."""
+        if self.exists(source) and not self.exists(target):
+            self.make_folder(target.rpartition("/")[0])
+            self.move(source, target)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -50,16 +50,17 @@ class Lake:
     def state(self, name: str) -> Snapshots:
         return Snapshots(self.spark, self.path("state", name))
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, change: str | None = None) -> DataFrame:
         """Replace the product table ``name`` by ``rows`` and return them as stored."""
         table = self.product(name)
-        table.replace(rows)
+        table.replace(rows, change=change)
         return table.read()
 
-    def raw_names(self) -> list[str]:
-        """The raw tables that have been created in this environment."""
-        names = FileSystem(self.spark, self.root).names_in(self._zone("raw"))
-        return [name for name in names if _IDENTIFIER.fullmatch(name) and self.raw(name).exists()]
+    def table_names(self, zone: str) -> list[str]:
+        """The tables that have been created in a zone of this environment."""
+        folders = FileSystem(self.spark, self.root).names_in(self._zone(zone))
+        names = filter(_IDENTIFIER.fullmatch, sorted({folder.removesuffix(".staging") for folder in folders}))
+        return [name for name in names if Table(self.spark, self.path(zone, name)).exists()]
 
     def _zone(self, zone: str) -> str:
         return f"{self.root.rstrip('/')}/{self.environment}/{zone}"

@@ -4,18 +4,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.session import unless_set
 from slotwise.storage.files import FileSystem
 
-_JOB_FOLDER = "slotwise.scratch.jobFolder"
+_JOB_FOLDER: ContextVar[str | None] = ContextVar("job folder", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    if job_folder := spark.conf.get(_JOB_FOLDER, None):
+    if job_folder := _JOB_FOLDER.get():
         return job_folder
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -34,13 +34,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Send the session's intermediate results to a new folder, and remove it if the block succeeds.
+    """Send this job's intermediate results to a new folder, and remove it if the block succeeds.
 
-    Wrap a whole job in this, up to the point where its results are stored.
+    Wrap a whole job in this, up to the point where its results are stored. Jobs in other threads keep their own.
     """
     root = scratch_root(spark)
-    with FileSystem(spark, root).working_folder(root) as folder, unless_set(spark, {_JOB_FOLDER: folder}):
-        yield
+    with FileSystem(spark, root).working_folder(root) as folder:
+        earlier = _JOB_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _JOB_FOLDER.reset(earlier)
 
 
 def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:

@@ -31,10 +31,14 @@ class Snapshots:
             raise FileNotFoundError(f"{self.path} does not hold version {version}")
         return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(self._folder(version))
 
-    def write(self, version: int, rows: DataFrame) -> None:
-        """Store ``rows`` as ``version``, in place of the version before last."""
+    def facts(self, version: int) -> dict | None:
+        """What was stored beside the rows of ``version``."""
+        return self._note(version).get("facts")
+
+    def write(self, version: int, rows: DataFrame, facts: dict | None = None) -> None:
+        """Store ``rows``, and some ``facts`` in JSON, as ``version``, in place of the version before last."""
         rows.write.mode("overwrite").parquet(self._folder(version))
-        note = {"version": version, "schema": rows.schema.jsonValue()}
+        note = {"version": version, "schema": rows.schema.jsonValue(), "facts": facts}
         self._files.create_text(f"{self._folder(version)}/_version.json", json.dumps(note))
 
     def _folder(self, version: int) -> str:

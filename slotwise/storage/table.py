@@ -1,11 +1,12 @@
 """A plain Parquet folder, optionally partitioned by one column, that is safe to write again.
 
-Spark's overwrite is enough whenever a job can redo its work from its inputs. It is not when the
-new rows are appended or derive from the old ones: a stop in the middle would double or lose rows.
-Such changes are first written in full beside the table and published from there. The next writer
-finishes an interrupted publication, and a change that has a name is applied only once.
+Spark's overwrite of partitions is enough whenever a job can redo its work from its inputs. It is not
+for a whole table, or when the new rows are appended or derive from the old ones: a stop in the middle
+would lose or double rows. Such changes are written once, beside the table, and then moved into it.
+Until that is done :meth:`Table.read` finds them where they are, and the next writer finishes the move.
 
-A table takes one writer at a time. Any Parquet reader can read it.
+Replaced files are never deleted. They go to ``<table>.retired``, for the storage's retention rule to
+clear. A table takes one writer at a time, and any Parquet reader can read it between changes.
 """
 
 from __future__ import annotations
@@ -15,19 +16,17 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotwise.operators.joins import without_keys_in
 from slotwise.operators.literals import empty_frame
-from slotwise.session import unless_set
 from slotwise.storage.files import DRAFT_SUFFIX, FileSystem
 
 Partition = date | int | None
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
-# A small load still writes a file for each of many days, which should not be left to one task.
-_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def partitions_of(rows: DataFrame, column: str) -> list[Partition]:
@@ -36,7 +35,10 @@ def partitions_of(rows: DataFrame, column: str) -> list[Partition]:
 
 
 class Table:
-    """The table at ``path``. An existing table remembers its schema and its ``partition_by`` column."""
+    """The table at ``path``. An existing table remembers its schema and its ``partition_by`` column.
+
+    *Files* are named by their path inside the table. A change that has a name is applied only once.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
@@ -44,28 +46,44 @@ class Table:
         self.name = path.rpartition("/")[2]
         self._files = FileSystem(spark, path)
         self._staging = f"{path}.staging"
-        self._layout_file = f"{path}/_layout.json"
         self.partition_by = partition_by or (self._layout()["partition_by"] if self.exists() else None)
 
     def exists(self) -> bool:
-        return self._files.exists(self._layout_file)
+        return self._files.exists(f"{self._root()}/_layout.json")
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The stored rows in their written column order. Naming ``partitions`` avoids listing the others."""
-        schema = StructType.fromJson(self._layout()["schema"])
-        return self._read(self.path, schema, self._stored_folders(partitions))
+        root, stage, schema = self._root(), self._pending(), self._schema()
+        if stage is None or root != self.path:
+            return self._read(root, schema, [_WHOLE_TABLE] if partitions is None else self._folders(root, partitions))
+        partitions = None if partitions is None else list(partitions)
+        staying = set(self.files(partitions)) - set(self._plan(stage)["retire"])
+        arriving = self._read(f"{stage}/rows", schema, self._data_files(f"{stage}/rows", partitions))
+        return self._read(root, schema, sorted(staying)).union(arriving)
+
+    def files(self, partitions: Iterable[Partition] | None = None) -> list[str]:
+        return self._data_files(self.path, partitions)
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        return self._read(self.path, self._schema(), files)
+
+    def read_with_files(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """For a writer: the stored rows, each with its ``file``."""
+        self.recover()
+        file = F.substring_index(F.input_file_name(), "/", -2 if self.partition_by else -1)
+        return self.read(partitions).withColumn("file", F.url_decode(file))
 
     def partition_dates(self) -> list[date]:
         """The dates that have a partition, even an emptied one."""
-        values = [name.partition("=")[2] for name in self._folders_in(self.path)]
+        values = [name.partition("=")[2] for name in self._folders(self._root())]
         return [date.fromisoformat(value) for value in values if value != NULL_PARTITION]
 
     def applied(self) -> list[str]:
         """The names of the changes applied since the whole table was last replaced."""
-        return [name for name in self._files.names_in(f"{self.path}/_applied") if not name.endswith(DRAFT_SUFFIX)]
+        return [name for name in self._files.names_in(f"{self._root()}/_applied") if not name.endswith(DRAFT_SUFFIX)]
 
     def has_applied(self, change: str) -> bool:
-        return self._files.exists(f"{self.path}/_applied/{change}")
+        return self._files.exists(f"{self._root()}/_applied/{change}")
 
     def mark_applied(self, change: str) -> None:
         """Remember ``change`` until the whole table is next replaced."""
@@ -75,25 +93,28 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Make an empty table if there is none; reject a schema or partitioning that the stored one lacks."""
         if not self.exists():
-            self._record_layout(schema)
+            self._record_layout(self.path, schema)
             return
-        layout = self._layout()
-        stored = (StructType.fromJson(layout["schema"]).simpleString(), layout["partition_by"])
+        stored = (self._schema().simpleString(), self._layout()["partition_by"])
         wanted = (schema.simpleString(), self.partition_by)
         if stored != wanted:
             raise ValueError(f"{self.path} is laid out as {stored}, not as {wanted}")
 
-    def replace(self, rows: DataFrame, approve: Callable[[DataFrame], bool] | None = None) -> bool:
-        """Make ``rows`` the table's whole content and return whether that happened.
+    def replace(
+        self, rows: DataFrame, approve: Callable[[DataFrame], bool] | None = None, *, change: str | None = None
+    ) -> bool:
+        """Make ``rows`` the table's whole content, under the name ``change``, and return whether that happened.
 
-        Earlier content stays until the new rows are completely written. ``approve`` sees them at
-        that point, before any reader can, and may turn them down.
+        ``approve`` sees the rows once they are written, before any reader can, and may turn them down.
         """
         self.recover()
-        if self.exists() or approve:
-            return self._change(rows, overwrite=[_WHOLE_TABLE], approve=approve)
-        self._write(self._gathered(rows), self.path)
-        self._record_layout(rows.schema)
+        with self._files.working_folder(self._staging) as stage:
+            staged = f"{stage}/rows"
+            self._write(self._gathered(rows), staged)
+            if approve and not approve(self._read(staged, rows.schema, [_WHOLE_TABLE])):
+                return False
+            self._record_layout(staged, rows.schema)
+            self._commit(stage, [_WHOLE_TABLE], change)
         return True
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[Partition] = (), *, arranged: bool = False) -> None:
@@ -103,20 +124,28 @@ class Table:
         """
         self.recover()
         self.create(rows.schema)
-        before = {folder: self._files_in(folder) for folder in map(self._folder, also)}
+        before = {partition: self.files([partition]) for partition in also}
         self._write(rows if arranged else self._gathered(rows), self.path, keep_other_partitions=True)
-        # Every job names its files anew, so a folder with the same names as before got no rows.
-        unwritten = [folder for folder, names in before.items() if names == self._files_in(folder)]
-        self._write_empty(unwritten, rows.schema)
-        if not self._folders_in(self.path):
-            # A reader that was not told the schema needs a file to find it in.
-            self._write_empty([self._folder(None)], rows.schema)
+        # Every job names its files anew, so a partition with the same files as before got no rows.
+        self._write_empty(partition for partition, files in before.items() if files == self.files([partition]))
+        self._keep_readable()
 
-    def append_once(self, change: str, rows: DataFrame, *, arranged: bool = False) -> bool:
-        """Append ``rows`` unless ``change`` was applied before, and return whether they were."""
+    def replace_files(
+        self, files: Sequence[str], rows: DataFrame, *, change: str | None = None, arranged: bool = False
+    ) -> bool:
+        """Put ``rows`` in place of ``files`` unless ``change`` was applied before, and return whether they were."""
         self.recover()
         self.create(rows.schema)
-        return not self.has_applied(change) and self._change(rows, change=change, arranged=arranged)
+        if change and self.has_applied(change):
+            return False
+        with self._files.working_folder(self._staging) as stage:
+            self._write(rows if arranged else self._gathered(rows), f"{stage}/rows")
+            self._commit(stage, files, change)
+        return True
+
+    def append_once(self, change: str, rows: DataFrame, *, arranged: bool = False) -> bool:
+        """Append ``rows`` unless ``change`` was applied before, and return whether they were."""
+        return self.replace_files([], rows, change=change, arranged=arranged)
 
     def rewrite(
         self,
@@ -126,13 +155,11 @@ class Table:
         change: str | None = None,
         arranged: bool = False,
     ) -> bool:
-        """Replace ``partitions``, or the whole table, by ``edit`` of their rows; once only if ``change`` is named."""
+        """Replace ``partitions``, or all rows, by ``edit`` of them; once only if ``change`` is named."""
         self.recover()
-        if change and self.has_applied(change):
-            return False
         stored = self.read(partitions)
         edited = edit(stored).to(stored.schema)
-        return self._change(edited, overwrite=self._stored_folders(partitions), change=change, arranged=arranged)
+        return self.replace_files(self.files(partitions), edited, change=change, arranged=arranged)
 
     def upsert(self, updates: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``updates`` in place of stored rows with the same key, rewriting only their partitions."""
@@ -142,64 +169,56 @@ class Table:
             self.rewrite(lambda stored: without_keys_in(stored, updates, keys).unionByName(updates), touched)
 
     def recover(self) -> None:
-        """Finish any publication that an earlier run began."""
-        for name in self._files.names_in(self._staging):
-            if self._files.exists(f"{self._staging}/{name}/pending.json"):
-                self._publish(f"{self._staging}/{name}")
-
-    def _change(
-        self,
-        rows: DataFrame,
-        *,
-        overwrite: Sequence[str] = (),
-        change: str | None = None,
-        arranged: bool = False,
-        approve: Callable[[DataFrame], bool] | None = None,
-    ) -> bool:
-        """Stage ``rows``, then let them replace the ``overwrite`` folders and join the others."""
-        with self._files.working_folder(self._staging) as stage:
-            self._write(rows if arranged else self._gathered(rows), f"{stage}/rows")
-            if approve and not approve(self._read(f"{stage}/rows", rows.schema, [_WHOLE_TABLE])):
-                return False
-            plan = {**self._describe(rows.schema), "overwrite": list(overwrite), "change": change}
-            self._files.create_text(f"{stage}/pending.json", json.dumps(plan))
+        """Finish the publication that an earlier run began, if any."""
+        if stage := self._pending():
             self._publish(stage)
-        return True
+
+    def _commit(self, stage: str, retire: Sequence[str], change: str | None) -> None:
+        """The change counts from the moment at which its plan appears."""
+        self._files.create_text(f"{stage}/pending.json", json.dumps({"retire": list(retire), "change": change}))
+        self._publish(stage)
 
     def _publish(self, stage: str) -> None:
-        """Bring staged rows into the table. Each step can be repeated, so a stop anywhere is harmless."""
-        plan = json.loads(self._files.read_text(f"{stage}/pending.json"))
-        staged, schema, overwrite = f"{stage}/rows", StructType.fromJson(plan["schema"]), set(plan["overwrite"])
-        self.partition_by = plan["partition_by"]
-        if _WHOLE_TABLE in overwrite:
-            self._write(self._read(staged, schema, [_WHOLE_TABLE]), self.path)
-            self._record_layout(schema)
-        else:
-            folders = set(self._folders_in(staged))
-            if folders & overwrite:
-                replacements = self._read(staged, schema, sorted(folders & overwrite))
-                self._write(replacements, self.path, keep_other_partitions=True)
-            self._write_empty(overwrite - folders, schema)
-            for folder in folders - overwrite:
-                self._move_data_files(f"{staged}/{folder}", f"{self.path}/{folder}")
+        """Move the old files out and the staged ones in. Each step can be repeated, so a stop anywhere is harmless."""
+        plan, staged, retired = self._plan(stage), f"{stage}/rows", f"{self.path}.retired/{stage.rpartition('/')[2]}"
+        if plan["retire"] != [_WHOLE_TABLE]:
+            for file in plan["retire"]:
+                self._files.move_if_present(f"{self.path}/{file}", f"{retired}/{file}")
+            stored = set(self._folders(self.path))
+            for folder in set(self._folders(staged)) - stored:
+                self._files.move(f"{staged}/{folder}", f"{self.path}/{folder}")
+            for file in self._data_files(staged):
+                self._files.move_if_present(f"{staged}/{file}", f"{self.path}/{file}")
+        elif self._files.exists(staged):
+            self._files.move_if_present(self.path, retired)
+            self._files.move(staged, self.path)
+        self._keep_readable()
         if plan["change"]:
             self.mark_applied(plan["change"])
         self._files.move(f"{stage}/pending.json", f"{stage}/published.json")
 
-    def _move_data_files(self, source: str, target: str) -> None:
-        """Move a new partition whole, and into a stored one the files that an interrupted run has not brought yet."""
-        if not self._files.exists(target):
-            self._files.move(source, target)
-            return
-        for name in set(self._files.names_in(source)) - set(self._files.names_in(target)):
-            if name.endswith(".parquet"):
-                self._files.move(f"{source}/{name}", f"{target}/{name}")
+    def _pending(self) -> str | None:
+        stages = (f"{self._staging}/{name}" for name in self._files.names_in(self._staging))
+        return next((stage for stage in stages if self._files.exists(f"{stage}/pending.json")), None)
+
+    def _plan(self, stage: str) -> dict:
+        return json.loads(self._files.read_text(f"{stage}/pending.json"))
+
+    def _root(self) -> str:
+        """The table's folder, or that of a replacement that counts but has not been moved there yet."""
+        stage = self._pending()
+        return f"{stage}/rows" if stage and self._files.exists(f"{stage}/rows/_layout.json") else self.path
 
-    def _write_empty(self, folders: Iterable[str], schema: StructType) -> None:
+    def _keep_readable(self) -> None:
+        """A reader that was not told the schema needs a file to find it in."""
+        if not self._folders(self.path):
+            self._write_empty([None])
+
+    def _write_empty(self, partitions: Iterable[Partition]) -> None:
         """Store partitions that got no rows as empty ones; a partitioned write would leave their old rows."""
-        for folder in folders:
-            nothing = empty_frame(self.spark, schema).drop(self.partition_by)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        for partition in partitions:
+            nothing = empty_frame(self.spark, self._schema()).drop(self.partition_by)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{self._folder(partition)}")
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; adaptive execution splits the large ones and merges the small."""
@@ -207,42 +226,44 @@ class Table:
 
     def _write(self, rows: DataFrame, root: str, *, keep_other_partitions: bool = False) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-        with unless_set(rows.sparkSession, _MANY_FOLDERS if self.partition_by else {}):
-            writer.parquet(root, mode="overwrite", partitionBy=self.partition_by)
+        writer.parquet(root, mode="overwrite", partitionBy=self.partition_by)
 
-    def _read(self, root: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    def _read(self, root: str, schema: StructType, paths: Sequence[str]) -> DataFrame:
         schema = schema.toNullable()
-        if not folders:
+        if not paths:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*map(_quoted, schema.names))
+        return reader.parquet(*(f"{root}/{path}" for path in paths)).select(*map(_quoted, schema.names))
 
     def _folder(self, partition: Partition) -> str:
         return f"{self.partition_by}={NULL_PARTITION if partition is None else partition}"
 
-    def _files_in(self, folder: str) -> list[str]:
-        return self._files.names_in(f"{self.path}/{folder}")
-
-    def _folders_in(self, root: str) -> list[str]:
+    def _folders(self, root: str, partitions: Iterable[Partition] | None = None) -> list[str]:
         if not self.partition_by:
             return [_WHOLE_TABLE]
-        return [name for name in self._files.names_in(root) if name.startswith(f"{self.partition_by}=")]
+        stored = [name for name in self._files.names_in(root) if name.startswith(f"{self.partition_by}=")]
+        return stored if partitions is None else sorted(set(map(self._folder, partitions)).intersection(stored))
 
-    def _stored_folders(self, partitions: Iterable[Partition] | None) -> list[str]:
-        if partitions is None:
-            return [_WHOLE_TABLE]
-        return sorted(set(map(self._folder, partitions)) & set(self._folders_in(self.path)))
-
-    def _describe(self, schema: StructType) -> dict:
-        return {"schema": schema.jsonValue(), "partition_by": self.partition_by}
+    def _data_files(self, root: str, partitions: Iterable[Partition] | None = None) -> list[str]:
+        return [
+            f"{folder}/{name}".lstrip("/")
+            for folder in self._folders(root, partitions)
+            for name in self._files.names_in(f"{root}/{folder}")
+            if name.endswith(".parquet")
+        ]
 
-    def _record_layout(self, schema: StructType) -> None:
-        self._files.create_text(self._layout_file, json.dumps(self._describe(schema)))
+    def _record_layout(self, root: str, schema: StructType) -> None:
+        layout = {"schema": schema.jsonValue(), "partition_by": self.partition_by}
+        self._files.create_text(f"{root}/_layout.json", json.dumps(layout))
 
     def _layout(self) -> dict:
-        if not self.exists():
+        path = f"{self._root()}/_layout.json"
+        if not self._files.exists(path):
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return json.loads(self._files.read_text(self._layout_file))
+        return json.loads(self._files.read_text(path))
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._layout()["schema"])
 
 
 def _quoted(name: str) -> str:

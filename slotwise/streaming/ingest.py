@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.plans.ingest import full_loads, raw_rows
+from slotwise.plans.ingest import raw_rows
+from slotwise.plans.ledger import Ledger
 from slotwise.session import map_concurrently
 from slotwise.sources.deliveries import FILE_NAME, Deliveries, files_of, first_deliveries
 from slotwise.sources.judging import OK, bad_lines, has_status, judge_lines
 from slotwise.sources.manifest import Manifest, Source
 from slotwise.storage.lake import Lake
 from slotwise.storage.scratch import stashed
-from slotwise.streaming.runner import Flow, batch_name, drain
+from slotwise.streaming.runner import Flow, batch_name, drain, in_batch
 
 
 def ingest_arrivals(lake: Lake, arrivals: DataFrame, deliveries: Deliveries, manifest: Manifest) -> None:
@@ -23,27 +24,23 @@ def ingest_arrivals(lake: Lake, arrivals: DataFrame, deliveries: Deliveries, man
     """
     arrivals = files_of(arrivals, manifest, lake.environment)
     ledger = lake.audit("loaded_files")
-    ledger.create(_in_batch(arrivals, 0).schema)
+    ledger.create(in_batch(arrivals, 0).schema)
     for source in manifest:
         table = lake.raw(source.name, source.partition_column)
-        table.create(source.raw_schema)
-        if full_loads(table):
+        if Ledger(lake, source).n_loads():
             raise ValueError(f"{table.path} is filled by full loads; appending the same files would double its rows")
+        table.create(source.raw_schema)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # The ledger settles which files a batch loads, so a repeated batch loads the same ones.
         unseen = first_deliveries(batch).join(ledger.read(), FILE_NAME, "left_anti").select(*batch.columns)
-        ledger.append_once(batch_name(batch_id), _in_batch(unseen, batch_id))
+        ledger.append_once(batch_name(batch_id), in_batch(unseen, batch_id))
         files = ledger.read().where(F.col("batch_id") == batch_id)
         map_concurrently(lake.spark, lambda source: _append(lake, deliveries, files, source, batch_id), manifest)
 
     drain(lake, Flow("file_arrivals", arrivals, load_batch))
 
 
-def _in_batch(files: DataFrame, batch_id: int) -> DataFrame:
-    return files.withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-
 def _append(lake: Lake, deliveries: Deliveries, files: DataFrame, source: Source, batch_id: int) -> None:
     own = files_of(files, [source])
     with stashed(judge_lines(deliveries.lines(own), source)) as judged:

@@ -13,21 +13,41 @@ from slotwise.functions.dates import midnight
 from slotwise.operators.unions import union_all
 from slotwise.periods import as_date
 from slotwise.schemas import RAW_SCHEMAS, SOURCES
-from slotwise.session import map_concurrently
+from slotwise.session import SHUFFLE_PARTITIONS, full_width, map_concurrently, own_session
 from slotwise.storage.files import FileSystem
 from slotwise.storage.lake import Lake
 from slotwise.storage.table import Table, partitions_of
 
 MAX_LAG_DAYS = 7
 EVENT_TIME = "event_time"
+BYTES_PER_BATCH = 64 << 30
 
+# State grows with the users, so it lives in RocksDB and only its changes are uploaded. No job emits
+# anything when a watermark passes, so expired state can wait for the next batch that has data.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
-def read_loads(spark: SparkSession, folder: str) -> Events:
-    """Streams of the Parquet files of raw rows that appear under ``<folder>/<source>``, in order of ``load_day``."""
-    for name in SOURCES:
+
+def read_loads(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> Events:
+    """Streams of the Parquet files of raw rows that appear under ``<folder>/<source>``, in order of ``load_day``.
+
+    A micro-batch takes the oldest unread files of each source, up to ``bytes_per_batch`` but at least one.
+    The streams belong to a session of their own, whose shuffle width is their number of state stores for life.
+    """
+    session = own_session(spark, {**STREAM_DEFAULTS, SHUFFLE_PARTITIONS: str(full_width(spark))})
+
+    def stream(name: str) -> DataFrame:
         FileSystem(spark, folder).make_folder(f"{folder}/{name}")
-    streams = (spark.readStream.schema(RAW_SCHEMAS[name]).parquet(f"{folder}/{name}") for name in SOURCES)
-    return Events.from_raw(*streams)
+        reader = session.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+        return reader.schema(RAW_SCHEMAS[name]).parquet(f"{folder}/{name}")
+
+    return Events.from_raw(*map(stream, SOURCES))
 
 
 def feed_load(lake: Lake, load_day: date | str, folder: str) -> None:
@@ -35,7 +55,7 @@ def feed_load(lake: Lake, load_day: date | str, folder: str) -> None:
     load_day = as_date(load_day, "load day")
 
     def feed(name: str) -> None:
-        load = lake.raw(name).read().where(F.col("load_day") == load_day)
+        load = lake.raw(name).read().where(F.col("load_day") == load_day).select(RAW_SCHEMAS[name].names)
         Table(lake.spark, f"{folder}/{name}").append_once(f"load-{load_day}", load.hint("rebalance"))
 
     map_concurrently(lake.spark, feed, SOURCES)
@@ -51,7 +71,14 @@ def replay_loads(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     streams = read_loads(spark, folder)
 
     def feed(due: list[date], name: str) -> None:
-        tables[name].where(F.col("load_day").isin(due)).write.mode("append").parquet(f"{folder}/{name}")
+        """Streams take files by age, so sorted ones are handed over one at a time. A batch may end at any of them."""
+        files = FileSystem(spark, folder)
+        with files.working_folder(f"{folder}/{name}.replay") as staged:
+            tables[name].where(F.col("load_day").isin(due)).orderBy("load_day").write.parquet(f"{staged}/rows")
+            for part in sorted(files.names_in(f"{staged}/rows"), key=len):
+                if part.endswith(".parquet"):
+                    files.touch(f"{staged}/rows/{part}")
+                    files.move(f"{staged}/rows/{part}", f"{folder}/{name}/{part}")
 
     for start, end in pairwise(len(load_days) * step // steps for step in range(steps + 1)):
         map_concurrently(spark, partial(feed, load_days[start:end]), tables)

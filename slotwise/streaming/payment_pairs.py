@@ -7,6 +7,7 @@ from slotwise.events import Events
 from slotwise.functions.nulls import all_present
 from slotwise.functions.numbers import or_zero
 from slotwise.operators.copies import COPIES, repeat_rows
+from slotwise.operators.joins import is_hot_in, join_spread
 from slotwise.operators.tally import is_source
 from slotwise.operators.unions import union_all
 from slotwise.schemas import IMPRESSION, PAIR, PAIR_DAY, PAYS, TAPS
@@ -51,9 +52,11 @@ def _counted(earlier: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _new_pairs(known: DataFrame) -> DataFrame:
-    pays, taps = (known.where(is_source(name)).alias(name) for name in (PAYS, TAPS))
+    pays = known.where(is_source(PAYS)).select(*PAIR_DAY, "total", F.struct(COPIES, "n_earlier").alias("pays"))
+    taps = known.where(is_source(TAPS)).select(*IMPRESSION, F.struct(COPIES, "n_earlier").alias("taps"))
     n_new = F.expr(f"pays.{COPIES} * taps.{COPIES} - pays.n_earlier * taps.n_earlier")
-    return repeat_rows(pays.join(taps, PAIR_DAY).select(*PAIR_DAY, "taps.position", "pays.total", n_new.alias(COPIES)))
+    pairs = join_spread(pays, taps, PAIR_DAY, is_hot_in(pays, PAIR_DAY), spread_by="total")
+    return repeat_rows(pairs.select(*PAIR_DAY, "position", "total", n_new.alias(COPIES)))
 
 
 def _still_open(known: DataFrame) -> DataFrame:

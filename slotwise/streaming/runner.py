@@ -1,14 +1,15 @@
 """Running streaming queries until they have caught up."""
 
 import logging
-import threading
 from collections.abc import Callable, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slotwise.session import SHUFFLE_PARTITIONS, full_width, unless_set
 from slotwise.storage.lake import Lake
 from slotwise.storage.scratch import stashed
 from slotwise.storage.table import Table
@@ -18,18 +19,6 @@ logger = logging.getLogger(__name__)
 Sink = Callable[[DataFrame, int], object]
 APPEND, UPDATE = "append", "update"
 
-# State grows with the users, so it lives in RocksDB and only its changes are uploaded. No job emits
-# anything when a watermark passes, so expired state can wait for the next batch that has data.
-STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-_SETTINGS_LOCK = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Flow:
@@ -43,15 +32,13 @@ class Flow:
 
 def drain(lake: Lake, *flows: Flow) -> None:
     """Run the flows side by side, each from its checkpoint in the lake's state zone, until no input is left."""
-    # A query copies the session's settings when it starts, and keeps its number of state stores for life.
-    settings = {**STREAM_DEFAULTS, SHUFFLE_PARTITIONS: str(full_width(lake.spark))}
     queries: list[StreamingQuery] = []
     try:
-        with _SETTINGS_LOCK, unless_set(lake.spark, settings):
-            for flow in flows:
-                sink = _after_stashing(lake.spark, flow.sink) if flow.output_mode == UPDATE else flow.sink
-                writer = flow.stream.writeStream.outputMode(flow.output_mode).trigger(availableNow=True)
-                queries.append(writer.foreachBatch(sink).start(checkpointLocation=lake.path("state", flow.name)))
+        for flow in flows:
+            sink = _after_stashing(lake.spark, flow.sink) if flow.output_mode == UPDATE else flow.sink
+            # Batches run in a thread of Spark's, which has to be told this job's scratch folder.
+            writer = flow.stream.writeStream.foreachBatch(partial(copy_context().run, sink)).trigger(availableNow=True)
+            queries.append(writer.start(outputMode=flow.output_mode, checkpointLocation=lake.path("state", flow.name)))
         for flow, query in zip(flows, queries):
             query.awaitTermination()
             if _dropped_rows(query):
@@ -66,6 +53,10 @@ def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
 def append_flow(stream: DataFrame, table: Table, output_mode: str = APPEND) -> Flow:
     """Append each batch of ``stream`` to ``table`` exactly once."""
     table.create(stream.schema)

@@ -4,7 +4,7 @@ Streaming aggregations combine on the map side like any other, so a hot key cost
 Update mode stores unfinished days too and corrects them as late rows come in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.events import Events
@@ -15,10 +15,9 @@ from slotwise.operators.tally import is_source, tally
 from slotwise.schemas import PAIR, PAYS, PRINTS, TAPS
 from slotwise.storage.lake import Lake
 from slotwise.streaming.loads import EVENT_TIME, is_timely, timely_with_watermark
-from slotwise.streaming.runner import append_flow, drain, upsert_flow
+from slotwise.streaming.runner import UPDATE, Flow, append_flow, batch_name, drain, in_batch, upsert_flow
 
-# Part of the stored layout: a table written with one number of buckets cannot be updated with another.
-USER_OFFER_BUCKETS = 16
+BATCHES_PER_FOLD = 30
 
 
 def update_daily_counts(lake: Lake, streams: Events) -> DataFrame:
@@ -48,12 +47,30 @@ def update_sliding_revenue(lake: Lake, streams: Events) -> DataFrame:
 def update_user_offer_totals(lake: Lake, streams: Events) -> DataFrame:
     """Keep lifetime totals and the latest day of each kind of event per user and offer.
 
-    No row is too late, so there is no watermark, and the order of arrival does not matter.
+    No row is too late, so there is no watermark, and the order of arrival does not matter. A batch
+    appends just the pairs that it changed, and every ``BATCHES_PER_FOLD`` batches the outdated rows are
+    cleared away. In between, read the table with :func:`user_offer_totals`.
     """
     columns = {PRINTS: "last_print_day", TAPS: "last_tap_day", PAYS: "last_pay_day"}
     latest = [F.max(F.when(is_source(name), F.col("day"))).alias(column) for name, column in columns.items()]
     totals = tally(streams.log().where(all_present(PAIR)), PAIR, *latest)
-    bucketed = totals.withColumn("bucket", F.pmod(F.xxhash64(*PAIR), F.lit(USER_OFFER_BUCKETS)))
-    table = lake.product("user_offer_totals", "bucket")
-    drain(lake, upsert_flow(bucketed, table, PAIR))
-    return table.read().drop("bucket")
+    table = lake.product("user_offer_totals")
+    table.create(in_batch(totals, 0).schema)
+
+    def record(changed: DataFrame, batch_id: int) -> None:
+        table.append_once(batch_name(batch_id), in_batch(changed, batch_id))
+        if (batch_id + 1) % BATCHES_PER_FOLD == 0:
+            table.rewrite(_latest, change=f"fold-{batch_id}")
+
+    drain(lake, Flow(table.name, totals, record, UPDATE))
+    return user_offer_totals(lake)
+
+
+def user_offer_totals(lake: Lake) -> DataFrame:
+    """The current totals: of each pair's stored rows, that with the greatest ``batch_id``."""
+    return _latest(lake.product("user_offer_totals").read()).drop("batch_id")
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*PAIR).orderBy(F.desc("batch_id")))
+    return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")

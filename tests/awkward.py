@@ -56,6 +56,9 @@ def _files(chance: random.Random) -> list[File]:
         File("pays", "4/pays.csv", ["total,pay_date,user_id,value_prop"], nov(18)),
         File("pays", "5/pays.csv", [PAYS_HEADER], nov(19)),
         File("prints", "1/prints.json", json_lines(20, tags=[]), nov(25), "dev"),
+        File("pays", "6/pays.csv", [PAYS_HEADER, "2020-11-29,1,1,a", ",2,,a", "2020-11-30,3,2,a"], nov(31)),
+        File("pays", "6/pays.csv", [PAYS_HEADER, "2020-11-29,1,1,a", "cut off"], nov(33)),
+        File("pays", "6/pays.csv", [PAYS_HEADER, "2020-11-30,4,2,a"], nov(34)),
         File("refunds", "1/pays.csv", ["not one of the sources"], nov(26)),
     ]
 
@@ -80,6 +83,8 @@ def write_awkward_tables(folder: Path) -> None:
         ],
         "pays": [*(pay(*_payment(chance)) for _ in range(700)), *[pay(1, "a", "5.00", nov(25))] * 300],
         "tap_reloads": [event(*_impression(chance)[:3], *reload) for reload in reloads for _ in range(25)],
+        "experiment_users": [(user, user in (3, -5, 9)) for user in (1, 2, 3, -5, 8, 9)],
+        "holdout_pays": [pay(*_payment(chance)) for _ in range(60)],
         "source_files": listing,
         "source_lines": [*lines, (999, 1, "a line of a file that is not listed")],
     }

@@ -57,7 +57,7 @@ def test_a_manifest_can_add_a_source(lake, run, tmp_path):
     deliver(tmp_path / "landing", "back_1.txt", "on,cents", "2020-11-01,250")
     deliver(tmp_path / "landing", "backX1.txt", "not a refund")
     run("ingest", "--landing", tmp_path / "landing", "--manifest", tmp_path / "manifest.json")
-    assert_same_rows(lake.raw("refunds").read().drop("load_day"), [(nov(1), 250)])
+    assert_same_rows(lake.raw("refunds").read().drop("load_day", "delivery_id"), [(nov(1), 250)])
     assert lake.audit("refunds_verdicts").read().count() == 1
 
 

@@ -2,6 +2,7 @@
 
 import gzip
 from dataclasses import replace
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from slotwise.dataset import Dataset
 from slotwise.plans.build import ingest_and_build
-from slotwise.plans.ingest import ingest, ingest_inferred, screen_lines
+from slotwise.plans.ingest import ingest, ingest_inferred, run_daily_load, screen_lines
 from slotwise.plans.raw import raw_records
 from slotwise.schemas import EVENT_RECORD, FILE_LINES
-from slotwise.sources import inference
 from slotwise.sources.deliveries import LandingFolder
+from slotwise.sources.inference import infer_records
+from slotwise.sources.json_lines import written_dates
+from slotwise.sources.judging import validate_files
 from slotwise.sources.manifest import CAROUSEL_MANIFEST, CSV, JSONL, Source, in_format
 from slotwise.storage.table import Table
 from slotwise.streaming.ingest import ingest_arrivals
@@ -47,22 +50,58 @@ def test_a_bad_line_refuses_its_file_and_nothing_else(spark, lake, caplog):
     verdicts = ingest(lake, archive, CAROUSEL_MANIFEST).select("file_path", "verdict", "first_bad_line")
     assert_same_rows(verdicts, [("a.json", "ok", None), ("b.json", "bad_lines", 2), ("c.csv", "bad_header", 2)])
     assert_same_rows(raw_records(lake), [("prints", nov(1), 1, "A", 0, None), ("prints", None, 2, "A", 0, None)])
-    assert_same_rows(lake.audit("prints_quarantine").read(), [(3, 2, "bad_line", "{cut off")])
+    assert_same_rows(lake.audit("prints_quarantine").read(), [(3, 2, "bad_line", "{cut off", 0)])
     assert "refused 1 prints files" in caplog.text
     assert spark.read.parquet(lake.raw("taps").path).count() == 0
 
 
-def test_a_new_load_replaces_its_days_and_keeps_the_others(spark, lake):
-    first = File("prints", "a.json", [json_line(1, "A", 0, nov(1)), json_line(2, "A", 0, nov(2))], nov(3))
-    second = File("prints", "a.json", [json_line(3, "A", 0, nov(2))], nov(4))
-    ingest(lake, archive_of(spark, first), ONLY_PRINTS)
-    ingest(lake, archive_of(spark, first, second), ONLY_PRINTS)
-    assert_same_rows(lake.raw("prints").read().select("user_id", "load_day"), [(1, nov(3)), (3, nov(4))])
+def test_after_good_bad_and_empty_redeliveries_the_table_holds_only_the_latest(spark, lake, tmp_path):
+    folder = tmp_path / "landing"
+    landing = LandingFolder(spark, str(folder), "prd", ONLY_PRINTS)
+    deliver(folder, "other/prints.json", json_line(9, "A", 0, nov(2)), json_line(9, "A", 0, None))
+    redeliveries = [
+        ([json_line(1, "A", 0, nov(1)), json_line(2, "A", 0, nov(2)), json_line(2, "A", 0, None)], "ok", [1, 2, 2]),
+        ([json_line(3, "A", 0, nov(2)), "{cut off"], "bad_lines", []),
+        ([json_line(4, "A", 0, nov(3))], "ok", [4]),
+        ([], "empty", []),
+    ]
+    for lines, verdict, users in redeliveries:
+        deliver(folder, "prints.json", *lines)
+        assert_same_rows(ingest(lake, landing, ONLY_PRINTS).select("verdict"), [("ok",), (verdict,)])
+        assert_same_rows(lake.raw("prints").read().select("user_id"), [(user,) for user in [9, 9, *users]])
+    assert_same_rows(validate_files(landing, ONLY_PRINTS).select("verdict", "n_lines"), [("ok", 2), ("empty", 0)])
     assert not replace(lake, environment="dev").raw("prints").exists()
 
-    second_withdrawn = archive_of(spark, first)
-    ingest(lake, second_withdrawn, ONLY_PRINTS)
-    assert_same_rows(lake.raw("prints").read().select("user_id"), [(1,), (2,)])
+
+def test_only_new_files_are_read_and_no_stored_file_is_touched_for_them(spark, lake, monkeypatch):
+    monkeypatch.setattr("slotwise.plans.ingest.FILES_PER_LOAD", 2)
+    files = [File("prints", f"{user}.json", [json_line(user, "A", 0, nov(1))], nov(2 + user)) for user in range(4)]
+    ingest(lake, archive_of(spark, files[0]), ONLY_PRINTS)
+    stored = data_files(lake.raw("prints").path)
+    ingest(lake, archive_of(spark, files[0]._replace(lines=["not read again"]), *files[1:]), ONLY_PRINTS)
+    assert stored < data_files(lake.raw("prints").path) and len(lake.raw("prints").applied()) == 3
+    assert_same_rows(lake.raw("prints").read().select("user_id", "load_day"), [(n, nov(2 + n)) for n in range(4)])
+
+
+def test_daily_loads_are_accounted_for_once_whatever_stops_or_is_repeated(spark, lake):
+    archive = archive_of(
+        spark,
+        File("prints", "a.json", [json_line(1, "A", 0, nov(1))] * 2, nov(2)),
+        File("prints", "b.json", [json_line(2, "A", 0, nov(1))], nov(2)),
+        File("prints", "a.json", [json_line(3, "A", 0, None)], nov(3)),
+    )
+
+    def run(day: int):
+        return run_daily_load(lake, archive, ONLY_PRINTS, datetime.fromisoformat(f"{nov(day)} 03:00"))
+
+    run(2)
+    for step in ("_commit", "mark_applied"):
+        with stopping_at(Table, step):
+            run(3)
+    run(3)
+    changes = [(nov(2), nov(1), 3, 0, 3, 2), (nov(3), nov(1), 0, 2, 1, 1), (nov(3), None, 1, 0, 1, 1)]
+    assert_same_rows(run(2).drop("source"), changes)
+    assert_same_rows(lake.raw("prints").read().select("user_id"), [(2,), (3,)])
 
 
 def test_the_daily_run_resumes_without_repeating_finished_loads(spark, lake):
@@ -89,7 +128,7 @@ def test_screening_quarantines_the_original_text(spark, lake):
     archive = archive_of(spark, File("pays", "a.csv", [PAYS_HEADER, " oops ", ",,,"]), File("pays", "b.csv", "xy"))
     lines = screen_lines(lake, archive, in_format(CAROUSEL_MANIFEST, CSV))
     assert_same_rows(lines.select("file_id", "status"), [(1, "bad_line"), (1, "ok"), (2, "bad_header")])
-    assert_same_rows(lake.audit("pays_quarantine").read(), [(1, 2, "bad_line", " oops "), (2, 2, "bad_header", "y")])
+    assert_same_rows(lake.audit("pays_screened_out").read(), [(1, 2, "bad_line", " oops "), (2, 2, "bad_header", "y")])
 
 
 def test_lines_of_real_files_are_numbered_across_splits(spark, tmp_path):
@@ -196,11 +235,23 @@ def test_inference_reports_and_stores_every_column(spark, lake):
     assert lake.raw("taps_inferred").read().count() == 0
 
 
-def test_inference_refuses_names_that_carry_data(spark, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_COLUMNS", 3)
-    lines = frame(spark, [(1, number, f'{{"id_{number}":1}}') for number in range(40)], FILE_LINES)
-    with pytest.raises(ValueError, match="more than 3 columns"):
-        inference.infer_records(lines, JSONL, "day")
+def test_names_under_a_mixed_path_never_become_columns(spark):
+    texts = ['{"meta":"x"}', *(f'{{"meta":{{"k{number}":1}}}}' for number in range(5_001))]
+    lines = frame(spark, [(1, *line) for line in enumerate(texts)], FILE_LINES)
+    assert_same_rows(infer_records(lines, JSONL, "day")[0], [(["meta"], "string", 5_002)])
+
+
+def test_every_line_gets_its_last_top_level_day_or_none(spark):
+    days = {
+        '{"day":"2020-11-01","day":"2020-11-02"}': ("2020-11-02", nov(2)),
+        '{"d\\u0061y" : "2020-11-03","user_id":"wrong"}': ("2020-11-03", nov(3)),
+        '{"day":"2020-11-31"}': ("2020-11-31", None),
+        '{"inner":{"day":"2020-11-01"}}': (None, None),
+        '{"day":20201101}': (None, None),
+        '{"day":"2020-11-01",': (None, None),
+    }
+    dated = written_dates(frame(spark, [(line,) for line in days], "line_text string"), "day")
+    assert_same_rows(dated, [(line, *day) for line, day in days.items()])
 
 
 @pytest.mark.parametrize(

@@ -1,24 +1,28 @@
 """What the batch jobs do to their tables when they are run again, stopped, or given bad arguments."""
 
+import json
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from slotwise import Periods, build_features
+from slotwise import Events, Periods, build_features
 from slotwise.dataset import PERIODS, PIVOT
-from slotwise.plans import build, late_rows, plain_sql, queries
+from slotwise.features.history import slot_counts
+from slotwise.plans import build, plain_sql, queries
 from slotwise.plans.backfill import backfill, catch_up, pivot_store, store_pivots
 from slotwise.plans.compaction import append_loads, compact_days, files_per_day
 from slotwise.plans.daily_activity import activity_table, build_activity, daily_activity, merge_activity
 from slotwise.plans.late_rows import merge_late_events
-from slotwise.plans.raw import apply_reloads, rebuild_affected_pivots, store_raw
+from slotwise.plans.raw import apply_reloads, rebuild_affected_pivots, refresh_products, store_raw
 from slotwise.plans.sliding_history import slide_history
-from slotwise.plans.user_sql import build_from_sql
+from slotwise.plans.user_sql import ProductJob, build_from_sql, run_product_jobs
 from slotwise.schemas import RAW_EVENT
+from slotwise.storage.files import FileSystem
+from slotwise.storage.scratch import stash
 from slotwise.storage.snapshots import Snapshots
 from slotwise.storage.table import Table
-from tests.builders import data_files, event, events_of, frame, nov, pay, raw_tables, stopping_at
+from tests.builders import data_files, event, events_of, frame, nov, pay, raw_tables, setting, stopping_at
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -83,9 +87,7 @@ def test_a_reload_touches_only_its_days_and_their_pivots(spark, lake):
     assert all(before) and [data_files(folder) for folder in others] == before
 
 
-@pytest.mark.parametrize("broadcast_bytes", [10**6, 0], ids=["few late pairs", "too many to single out"])
-def test_merging_the_same_late_rows_again_changes_nothing(spark, lake, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(late_rows, "BROADCAST_BYTES", broadcast_bytes)
+def test_merging_the_same_late_rows_again_changes_nothing(spark, lake):
     prints = [event(1, "A", 0, nov(25)), event(2, "A", 0, nov(25)), event(None, "A", 0, nov(25), nov(33))]
     events = events_of(spark, prints, [event(1, "A", 1, nov(5))], [pay(1, "A", "3.00", nov(5), nov(32))])
     build.build_training_table(lake, PIVOT, events.loaded_by(PIVOT))
@@ -96,21 +98,53 @@ def test_merging_the_same_late_rows_again_changes_nothing(spark, lake, monkeypat
     assert_same_rows(table.read(), build_features(events, PERIODS))
     merged = data_files(table.path)
     assert_same_rows(merge_late_events(lake, PIVOT, PIVOT, events).select("change"), [("unchanged",)] * 3)
+    with pytest.raises(ValueError, match="built for the pivot 2020-12-01"):
+        merge_late_events(lake, nov(26), nov(26), events)
     assert data_files(table.path) == merged
 
+    merge_late_events(lake, PIVOT, nov(33), events_of(spark, [event(7, "A", 0, nov(25), nov(34))]))
+    assert merged < data_files(table.path) and table.read().count() == 4
 
-def test_sliding_history_resumes_and_needs_only_the_edge_days(spark, lake):
+
+def test_sliding_history_resumes_and_counts_only_the_edge_days(spark, lake):
     middle = [event(2, "stays", 0, nov(10))]
     edges = [event(1, "leaves", 0, nov(2)), event(2, "stays", 0, nov(1)), *[event(3, "enters", 0, nov(22))] * 2]
     slide_history(lake, nov(29), events_of(spark, middle + edges))
-    only_edges = events_of(spark, edges, [event(2, "stays", 0, nov(23))])
-    with stopping_at(Snapshots, "write", lambda _, version, rows: version == PIVOT.toordinal()):
+    user = F.when(F.col("day") == nov(10), F.raise_error("a middle day was counted again")).otherwise(F.col("user_id"))
+    events = events_of(spark, middle + edges, [event(2, "stays", 0, nov(23))])
+    only_edges = events.map(lambda rows: stash(rows).withColumn("user_id", user))
+    with stopping_at(Snapshots, "write", lambda _, version, *rest: version == PIVOT.toordinal()):
         slide_history(lake, PIVOT, only_edges)
     assert_same_rows(slide_history(lake, PIVOT, only_edges), [(2, "stays", 0, 1, 1), (3, "enters", 0, 2, 0)])
     with pytest.raises(ValueError, match="before it starts"):
         slide_history(lake, nov(30), only_edges)
 
 
+def test_sliding_history_equals_a_fresh_count_after_late_rows_and_reloads(spark, lake, caplog):
+    caplog.set_level("INFO", "slotwise")
+    first = [event(1, "A", 0, nov(day)) for day in (1, 2, 3, 9, 21)]
+    weeks_late = [event(user, "A", 0, nov(day), nov(30)) for user, day in [(1, 1), (2, 1), (3, 2)]]
+    later_still = [event(4, "A", 0, nov(9), nov(31))]
+    reloaded = [*first[2:], *later_still, event(5, "A", 0, nov(2), nov(32))]
+    steps = [(29, first, 1), (30, first + weeks_late, 1), (30, first + weeks_late + later_still, 1), (31, reloaded, 2)]
+    for pivot, prints, n_recounts in steps:
+        events = events_of(spark, prints, prints[:2])
+        fresh = slot_counts(events.where(Periods(nov(pivot)).in_history()))
+        assert_same_rows(slide_history(lake, nov(pivot), events), fresh)
+        assert caplog.text.count("counting the whole history") == n_recounts
+
+
+def test_a_reload_corrects_the_training_table_the_activity_and_the_history(spark, lake):
+    prints = [event(1, "A", 0, nov(25))]
+    store_raw(lake, raw_tables(spark, prints, [event(1, "A", 0, nov(10))]))
+    for job in (build.build_training_table, build_activity, slide_history):
+        job(lake, PIVOT)
+    refresh_products(lake, apply_reloads(lake, "taps", frame(spark, [event(2, "A", 0, nov(10))], RAW_EVENT)))
+    assert_same_rows(lake.product(build.TRAINING_TABLE).read().select("q_taps_past"), [(0,)])
+    assert_same_rows(activity_table(lake).read(), daily_activity(Events.from_lake(lake)))
+    assert_same_rows(slide_history(lake, PIVOT), [(2, "A", 0, 0, 1)])
+
+
 def test_each_load_is_merged_into_the_activity_once(spark, lake):
     prints = [event(1, "A", 0, nov(1)), event(1, "A", 0, nov(2)), event(1, "A", 0, nov(1), nov(4))]
     events = events_of(spark, prints, [event(None, None, 0, None, nov(5))], [pay(1, "A", "2.00", nov(1), nov(5))])
@@ -133,7 +167,7 @@ def test_compaction_survives_a_stop_and_leaves_tidy_days_alone(spark, lake):
     assert_same_rows(files_per_day(table).select("day", "n_files"), [(nov(1), 3), (None, 3), (nov(2), 1)])
     tidy = data_files(f"{table.path}/day={nov(2)}")
 
-    with stopping_at(Table, "_write_empty"):
+    with stopping_at(FileSystem, "move_if_present"):
         compact_days(table)
     assert_same_rows(compact_days(table).select("n_files_after"), [(1,)] * 3)
     assert_same_rows(table.read(), rows)
@@ -150,6 +184,14 @@ def test_a_large_day_is_compacted_into_files_of_the_target_size(spark, lake):
     assert all(0.8 < file.stat().st_size / target < 1.2 for file in data_files(table.path))
     assert table.read().select("id").distinct().count() == table.read().count() == 60_000
 
+    full = data_files(table.path)
+    append_loads(table, spark.range(2).withColumns(columns))
+    assert rows_of(compact_days(table, target)) == [(nov(1), 5, 4)]
+    compacted = data_files(table.path)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "50000"):
+        assert rows_of(compact_days(table, target)) == [(nov(1), 4, 4)]
+    assert full < compacted == data_files(table.path) and table.read().count() == 60_002
+
 
 def test_compacted_days_keep_their_rows(spark, awkward_folder):
     days = queries.compact_raw_days(spark, awkward_folder)
@@ -176,3 +218,33 @@ def test_sql_parameters_are_only_values(spark, lake, tmp_path):
     assert rows_of(build_from_sql(lake, "shown", {"pivot_date": "2020-11-02", "offer": "A"}, tmp_path)) == [(1,)]
     # A made-up injection attempt, which must be compared as text.
     assert rows_of(build_from_sql(lake, "shown", {"pivot_date": nov(2), "offer": "' OR ''='"}, tmp_path)) == []
+
+
+def test_jobs_run_in_order_with_typed_parameters_and_a_faulty_one_stops_all(lake, tmp_path):
+    (tmp_path / "first.sql").write_text("SELECT id AS n, :pivot_date AS pivot FROM range(5)")
+    (tmp_path / "second.sql").write_text("SELECT n, typeof(:least) AS kind FROM product_prd_first WHERE n >= :least")
+
+    def run(least: dict | None, first_needs: tuple = ()) -> None:
+        pivot = {"pivot_date": {"type": "date", "value": "2020-12-01"}}
+        settings = {
+            "second": {"depends_on": "first", "parameters": pivot | ({"least": least} if least else {})},
+            "first": {"depends_on": first_needs, "parameters": pivot},
+        }
+        for name, job in settings.items():
+            (tmp_path / f"{name}.json").write_text(json.dumps({"table": name, **job}))
+        run_product_jobs(lake, [ProductJob.from_file(tmp_path / f"{name}.json") for name in settings])
+
+    least = {"type": "decimal", "value": 3.5}
+    faults = {
+        "needs the parameter least": (None,),
+        "must be of type integer": ({"type": "integer", "value": "3"},),
+        "needs a type": ({"value": 3},),
+        "cycle": (least, ("second",)),
+        "no job builds absent": (least, ("absent",)),
+    }
+    for message, arguments in faults.items():
+        with pytest.raises(ValueError, match=message):
+            run(*arguments)
+    assert not Path(lake.root).exists()
+    run(least)
+    assert rows_of(lake.product("second").read()) == [(4, "decimal(2,1)")]

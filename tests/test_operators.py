@@ -11,7 +11,7 @@ from slotwise.functions.text import normal_form
 from slotwise.operators.copies import count_copies, repeat_rows
 from slotwise.operators.joins import join_lookup, with_keys_in, without_keys_in
 from slotwise.operators.pairs import count_together, every_two
-from slotwise.operators.ranks import with_weight_below
+from slotwise.operators.ranks import numbered, with_weight_below
 from tests.builders import frame, largest_task_share, setting
 from tests.compare import assert_same_rows, rows_of
 
@@ -46,6 +46,12 @@ def test_key_filters_match_nulls(spark):
     assert_same_rows(without_keys_in(rows, keys, ["k"]), [(1,)])
 
 
+def test_rows_are_numbered_in_order_across_partitions(spark):
+    rows = numbered(spark.range(20_000).withColumn("key", F.hash("id")), ["key", "id"], "place")
+    assert len(rows.inputFiles()) > 1
+    assert [place for *_, place in sorted(rows_of(rows.select("key", "id", "place")))] == list(range(20_000))
+
+
 def test_weight_below_equals_a_plain_count(spark):
     chance = random.Random(3)
     cents = {chance.randint(-(10**digits), 10**digits) for digits in range(1, 26) for _ in range(8)}

@@ -1,16 +1,18 @@
 from itertools import count
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from slotwise.session import map_concurrently, own_session
 from slotwise.storage.files import FileSystem
 from slotwise.storage.lake import Lake
-from slotwise.storage.scratch import scratch_root, stash, stashed
+from slotwise.storage.scratch import scratch_root, stash, stashed, temporary_scratch
 from slotwise.storage.table import Table
 from tests.builders import data_files, frame, nov, setting, stopping_at
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 SCHEMA = "day date, k string, n long"
 ROWS = [(nov(1), "a", 1), (nov(1), "a", 1), (nov(2), "b", 2), (None, None, 3)]
@@ -34,7 +36,8 @@ def doubled(stored):
 
 def test_a_table_is_found_by_name_and_readable_as_plain_parquet(spark, lake, table):
     found = lake.raw("things")
-    assert (found.partition_by, found.partition_dates(), lake.raw_names()) == ("day", [nov(1), nov(2)], ["things"])
+    assert (found.partition_by, found.partition_dates()) == ("day", [nov(1), nov(2)])
+    assert lake.table_names("raw") == ["things"]
     assert_same_rows(found.read(), ROWS)
     assert_same_rows(found.read([None, nov(2), nov(9)]), ROWS[2:])
     assert_same_rows(spark.read.parquet(table.path).select("day", "k", "n"), ROWS)
@@ -85,6 +88,27 @@ def test_a_rewrite_happens_once_wherever_it_stops(table, move):
     assert data_files(f"{table.path}/day=2020-11-02") == untouched
 
 
+@pytest.mark.parametrize(
+    ("partitions", "move"), [*((None, move) for move in range(1, 6)), *(([nov(1), None], move) for move in range(1, 7))]
+)
+def test_a_reader_gets_the_whole_old_or_the_whole_new_table_wherever_a_change_stops(lake, table, partitions, move):
+    new = [(day, k, n if partitions and day not in partitions else 2 * n) for day, k, n in ROWS]
+    with stopping_at(FileSystem, "move", nth_call(move)):
+        table.rewrite(doubled, partitions) if partitions else table.replace(doubled(table.read()))
+    counts = move > (1 if partitions else 2)
+    assert lake.table_names("raw") == ["things"]
+    assert_same_rows(lake.raw("things").read(), new if counts else ROWS)
+    table.recover()
+    assert_same_rows(table.read(), new if counts else ROWS)
+
+
+def test_replacing_moves_the_files_that_were_staged_and_retires_the_old_ones(table):
+    old, staged = {file.name for file in data_files(table.path)}, set()
+    table.replace(doubled(table.read()), lambda rows: not staged.update(Path(file).name for file in rows.inputFiles()))
+    assert {file.name for file in data_files(table.path)} == staged
+    assert {file.name for file in data_files(f"{table.path}.retired")} == old
+
+
 def test_a_partition_wrecked_during_publication_is_restored(table):
     with stopping_at(Table, "_publish"):
         table.rewrite(doubled, [nov(2)])
@@ -128,6 +152,29 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_jobs_in_two_threads_keep_their_own_scratch_files(spark):
+    both_started, first_ended = Barrier(2, timeout=60), Barrier(2, timeout=60)
+
+    def job(ends_last: bool) -> list[tuple] | None:
+        with temporary_scratch(spark):
+            (rows,) = map_concurrently(spark, stash, [spark.range(2)])
+            both_started.wait()
+            if ends_last:
+                first_ended.wait()
+                return sorted(rows_of(rows))
+        assert not any(Path(file.removeprefix("file://")).exists() for file in rows.inputFiles())
+        first_ended.wait()
+
+    assert map_concurrently(spark, job, [False, True]) == [None, [(0,), (1,)]]
+
+
+def test_a_session_of_ones_own_inherits_settings_and_shares_none_back(spark):
+    session = own_session(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "7"})
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert session.conf.get("spark.sql.files.maxRecordsPerFile") == "7"
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile", None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})

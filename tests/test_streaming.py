@@ -1,15 +1,18 @@
 """The stream jobs across restarts, stops in the middle of a batch, and the edges of timeliness."""
 
+from decimal import Decimal
+from pathlib import Path
+
 import pytest
 
 from slotwise.dataset import PERIODS
 from slotwise.storage.snapshots import Snapshots
 from slotwise.storage.table import Table
+from slotwise.streaming import totals
 from slotwise.streaming.enrichment import enrich_impressions, store_history
 from slotwise.streaming.impressions import update_distinct_taps, update_labels
-from slotwise.streaming.loads import read_loads
+from slotwise.streaming.loads import STREAM_DEFAULTS, read_loads, replay_loads
 from slotwise.streaming.payment_pairs import update_payment_pairs
-from slotwise.streaming.runner import STREAM_DEFAULTS
 from slotwise.streaming.spells import update_spells
 from slotwise.streaming.totals import update_daily_counts, update_sliding_revenue, update_user_offer_totals
 from tests.builders import data_files, event, events_of, nov, pay, raw_tables, stopping_at
@@ -33,7 +36,7 @@ def test_a_wrong_clock_closes_no_day_and_a_repeated_batch_counts_once(spark, lak
     wrong_clock = event(1, "A", 0, nov(6000), nov(10))
     update_daily_counts(lake, arrive(prints=[event(1, "A", 0, nov(9)), wrong_clock], taps=[event(1, "A", 0, nov(9))]))
     rest_of_the_load = [event(1, "A", 0, day, nov(10)) for day in (nov(9), nov(3), nov(2), None)]
-    with stopping_at(Table, "_write_empty", lambda table, *_: table.name == "daily_counts"):
+    with stopping_at(Table, "_keep_readable", lambda table, *_: table.name == "daily_counts"):
         update_daily_counts(lake, arrive(prints=rest_of_the_load))
     assert_same_rows(update_daily_counts(lake, arrive()), [(nov(9), "A", 0, 2, 1, 0.5), (nov(3), "A", 0, 1, 0, 0.0)])
     assert_same_rows(lake.audit("daily_counts_untimely").read().select("day"), [(nov(6000),), (nov(2),), (None,)])
@@ -99,8 +102,34 @@ def test_a_late_print_bridges_two_spells(lake, arrive):
 
 def test_lifetime_totals_take_loads_in_any_order(lake, arrive):
     update_user_offer_totals(lake, arrive(prints=[event(1, "A", 0, nov(20))]))
-    totals = update_user_offer_totals(lake, arrive(prints=[event(1, "A", 0, nov(-90))], pays=[pay(1, "A", None, None)]))
-    assert_same_rows(totals, [(1, "A", 2, 0, 1, 0, nov(20), None, None)])
+    older = arrive(prints=[event(1, "A", 0, nov(-90))], pays=[pay(1, "A", None, None)])
+    assert_same_rows(update_user_offer_totals(lake, older), [(1, "A", 2, 0, 1, 0, nov(20), None, None)])
+
+
+def test_a_batch_writes_only_the_pairs_that_it_changes_until_they_are_folded_in(lake, arrive, monkeypatch):
+    monkeypatch.setattr(totals, "BATCHES_PER_FOLD", 3)
+    update_user_offer_totals(lake, arrive(prints=[event(user, "A", 0, nov(1)) for user in range(200)]))
+    table = lake.product("user_offer_totals")
+    stored = data_files(table.path)
+    update_user_offer_totals(lake, arrive(prints=[event(user, "A", 0, nov(2)) for user in (1, 2)]))
+    assert stored < data_files(table.path) and table.read().count() == 202
+    current = update_user_offer_totals(lake, arrive(prints=[event(1, "A", 0, nov(3))]))
+    assert_same_rows(current.where("n_prints > 1").select("user_id", "n_prints"), [(1, 3), (2, 2)])
+    assert table.read().count() == 200
+
+
+def test_a_backlog_drains_in_several_batches_in_load_order_and_survives_a_stop(spark, lake, tmp_path):
+    pays = [pay(1, "A", "8.00", nov(40)), pay(1, "A", "1.00", nov(1)), pay(2, "A", "2.50", nov(3), nov(10))]
+    pays += [pay(3, None, None, nov(20)), pay(4, "too late", "5.00", nov(1), nov(9))]
+    list(replay_loads(spark, {"pays": raw_tables(spark, pays=pays)["pays"]}, str(tmp_path), steps=3))
+    streams = read_loads(spark, str(tmp_path), bytes_per_batch=1)
+    with stopping_at(Table, "_keep_readable"):
+        update_sliding_revenue(lake, streams)
+    weeks = [(range(1, 3), "A", 1, "1.00"), (range(3, 8), "A", 2, "3.50"), (range(8, 10), "A", 1, "2.50")]
+    weeks += [(range(20, 27), None, 1, "0"), (range(40, 47), "A", 1, "8.00")]
+    expected = [(nov(day), offer, n, Decimal(revenue)) for days, offer, n, revenue in weeks for day in days]
+    assert_same_rows(update_sliding_revenue(lake, streams), expected)
+    assert len(list(Path(lake.path("state", "sliding_revenue"), "commits").glob("[0-9]*"))) == 3
 
 
 def test_history_is_stored_once_and_each_print_enriched_once(spark, lake, arrive):
