@@ -1,85 +1,66 @@
 """Rating offers by which one users tap when they see several."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.events import Events
-from slotwise.functions.numbers import or_zero
-from slotwise.models.newton import MAX_STEPS, match_totals
-from slotwise.operators.pairs import count_together, every_two
+from slotwise.models.newton import fixed_point
+from slotwise.operators.pairs import count_together
+from slotwise.operators.ranks import numbered
 from slotwise.operators.unions import union_all
 from slotwise.reports.offers import exposures
 from slotwise.schemas import PAIR_DAY, PRINTS, TAPS
 from slotwise.storage.scratch import stash, stashed
 
-# Up to this many offers, the matrix of results (8 MB) is solved in memory.
-MAX_OFFERS_IN_MEMORY = 1_000
-SPARK_TOLERANCE = 1e-9
-
 
-def rate_offers(events: Events, max_offers_in_memory: int = MAX_OFFERS_IN_MEMORY) -> DataFrame:
+def rate_offers(events: Events) -> DataFrame:
     """Each offer's contests won and lost, and its Bradley-Terry ``strength``; the strengths sum to 1.
 
     On a user's day, each offer that was shown and tapped beats each that was shown and not tapped.
     For the rating, every two offers also get one win each way, which keeps it finite and unique
-    even for an offer that never won or never lost.
+    even for an offer that never won or never lost. Those wins are computed and never stored: the
+    real ones stay in a sparse table, and only one weight per offer passes from step to step.
     """
     shown = exposures(events.log(PRINTS, TAPS)).select(*PAIR_DAY, (F.col("n_taps") > 0).alias("tapped"))
     with stashed(shown) as members:
         contests = count_together(members, ["user_id", "day"], "value_prop", F.col("tapped"), ~F.col("tapped"))
-        wins = stash(contests.toDF("offer", "rival", "won"))
-    results = union_all([wins, wins.toDF("rival", "offer", "lost")])
-    records = stash(
-        results.groupBy("offer").agg(or_zero(F.sum("won")).alias("n_wins"), or_zero(F.sum("lost")).alias("n_losses"))
-    )
-    offers = records.select("offer")
-    fits_in_memory = offers.count() <= max_offers_in_memory
-    strengths = _solve_in_memory(offers, wins) if fits_in_memory else _solve_in_spark(offers, results)
-    return records.join(strengths, "offer").withColumnRenamed("offer", "value_prop")
+        wins = stash(contests.toDF("value_prop", "rival", "won"))
+    results = union_all([wins, wins.toDF("rival", "value_prop", "lost")]).fillna(0)
+    totals = results.groupBy("value_prop").agg(F.sum("won").alias("n_wins"), F.sum("lost").alias("n_losses"))
+    records = numbered(totals, ["value_prop"], "place")
 
+    places = records.select("value_prop", "place")
+    by_offer = (
+        results.join(places, "value_prop")
+        .join(places.toDF("rival", "rival_place"), "rival")
+        .groupBy("place")
+        .agg(F.sort_array(F.collect_list(F.struct("rival_place", "won", "lost"))).alias("games"))
+    )
+    with stashed(by_offer) as games:
+        strength = np.exp(fixed_point(lambda logs: _corrections(games, np.exp(logs)), np.zeros(records.count())))
+    rated = pa.table({"place": np.arange(len(strength)), "strength": strength / strength.sum()})
+    return records.join(events.prints.sparkSession.createDataFrame(rated), "place").drop("place")
 
-def _solve_in_memory(offers: DataFrame, wins: DataFrame) -> DataFrame:
-    """Newton's method on the matrix of win counts, which has a cell per two offers however many contests there were."""
-    places = {row.offer: place for place, row in enumerate(offers.collect())}
-    won = 1 - np.eye(len(places))
-    for offer, rival, count in wins.collect():
-        won[places[offer], places[rival]] += count
 
-    def expected_wins(strength: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        chance = strength[:, None] / np.add.outer(strength, strength)
-        expected = (won + won.T) * chance
-        spread = expected * chance.T
-        return expected.sum(axis=1), np.diag(spread.sum(axis=1)) - spread
+def _corrections(games: DataFrame, strength: np.ndarray) -> np.ndarray:
+    """Half a step of Newman's iteration (2023) for the logarithms; with whole ones, two rivals could overshoot forever.
 
-    strength = match_totals(won.sum(axis=1), expected_wins, np.ones(len(places)))
-    rated = pa.table({"offer": pa.array(list(places), pa.string()), "strength": strength / strength.sum()})
-    return offers.sparkSession.createDataFrame(rated)
+    The task's code is nested here so that it is shipped with the job and executors need not import this package.
+    """
 
+    def correction(place: int, results: pa.StructArray) -> float:
+        rivals, won, lost = (field.to_numpy() for field in results.flatten())
+        to_win, to_lose = strength[place] / (strength[place] + strength), strength / (strength[place] + strength)
+        to_win[place] = to_lose[place] = 0
+        return np.log((to_lose.sum() + won @ to_lose[rivals]) / (to_win.sum() + lost @ to_win[rivals])) / 2
 
-def _solve_in_spark(offers: DataFrame, results: DataFrame) -> DataFrame:
-    """Newman's iteration (Efficient computation of rankings from pairwise comparisons, 2023), in half steps.
+    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = [correction(place.as_py(), results.values) for place, results in zip(*batch.columns)]
+            yield pa.record_batch({"place": batch["place"], "step": steps})
 
-    All offers move at once here, and with whole steps two rivals could keep overshooting each other.
-    """
-    extra = every_two(offers, "offer").selectExpr("a.offer", "b.offer AS rival", "1 AS won", "1 AS lost")
-    games = stash(
-        union_all([results, extra, extra.toDF("rival", "offer", "won", "lost")])
-        .groupBy("offer", "rival")
-        .agg(F.sum("won").alias("won"), F.sum("lost").alias("lost"))
-    )
-    strengths = offers.withColumn("strength", F.lit(1.0))
-    chance = F.col("strength") / (F.col("strength") + F.col("rival_strength"))
-    correction = F.sqrt(F.sum(F.col("won") * (1 - chance)) / F.sum(F.col("lost") * chance))
-    for _ in range(MAX_STEPS):
-        corrected = stash(
-            games.join(strengths.toDF("rival", "rival_strength"), "rival")
-            .join(strengths, "offer")
-            .groupBy("offer", "strength")
-            .agg(correction.alias("correction"))
-        )
-        strengths = corrected.select("offer", (F.col("strength") * F.col("correction")).alias("strength"))
-        if corrected.agg(F.max(F.abs(F.log("correction")))).first()[0] < SPARK_TOLERANCE:
-            return strengths.withColumn("strength", F.col("strength") / strengths.agg(F.sum("strength")).first()[0])
-    raise ArithmeticError(f"no convergence in {MAX_STEPS} steps")
+    return games.mapInArrow(correct, "place long, step double").toArrow().sort_by("place")["step"].to_numpy()

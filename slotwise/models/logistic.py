@@ -1,13 +1,13 @@
 """The logistic model that all tap and payment predictions share, and how it is measured."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from slotwise.operators.copies import COPIES, copies_of, sum_over_copies
 from slotwise.operators.literals import literal_rows
 from slotwise.operators.unions import union_all
 
-FEATURE_SLOTS = 2**14
+MAX_STEPS = 500
 LEAST_PROBABILITY = 1e-6
 DEFAULT_PENALTY = 30.0
 
@@ -25,21 +25,27 @@ DEFAULT_PENALTY = 30.0
 class Inputs:
     """A model's inputs as named SQL expressions, which are stored with it. Numbers must never be null.
 
-    Inputs are hashed into a fixed number of slots, so no vocabulary is collected and a null or
-    unseen category needs no special case.
+    Each number has a weight of its own, and so has each value of a category that training meets, null
+    included. A value that it did not meet adds nothing.
     """
 
     numbers: Mapping[str, str]
     categories: Mapping[str, str]
 
-    def preparation(self) -> list:
+    @property
+    def levels(self) -> str:
+        """SQL for the list of a row's category values, each under the name of its category."""
+        named = (f"'{name}' || coalesce('=' || {sql}, ' is null')" for name, sql in self.categories.items())
+        return f"array({', '.join(named)})"
+
+    def preparation(self, levels: Sequence[str]) -> list:
         """The pipeline stages that turn a row's columns into its ``features`` vector."""
         numbers = {f"_in_{name}": sql for name, sql in self.numbers.items()}
-        categories = {f"_in_{name}": f"coalesce('=' || {sql}, 'null')" for name, sql in self.categories.items()}
-        derived = ", ".join(f"{sql} AS {name}" for name, sql in (numbers | categories).items())
+        derived = ", ".join(f"{sql} AS {name}" for name, sql in {**numbers, "_levels": self.levels}.items())
         return [
             SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-            FeatureHasher(inputCols=[*numbers, *categories], outputCol="features", numFeatures=FEATURE_SLOTS),
+            CountVectorizerModel.from_vocabulary(sorted(levels), inputCol="_levels", outputCol="_categories"),
+            VectorAssembler(inputCols=[*numbers, "_categories"], outputCol="features"),
         ]
 
 
@@ -58,19 +64,18 @@ def fit_logistic(counted: DataFrame, label: str, inputs: Inputs, penalty: float
 
     ``penalty`` is the precision of a normal prior on each standardised weight, so it matters less
     as the data grow. One blank row of each label is added, as in Laplace's rule of succession; with
-    it, even an empty or one-sided week gives a usable model.
+    it, even an empty or one-sided week gives a usable model. A fit that does not converge raises an error.
     """
     blanks = literal_rows(counted.sparkSession, [(0, 1), (1, 1)], f"{label} long, {COPIES} long")
     rows = union_all([counted, blanks])
-    learner = LogisticRegression(
-        labelCol=label,
-        weightCol=COPIES,
-        regParam=penalty / rows.agg(F.sum(COPIES)).first()[0],
-        maxIter=30,
-        tol=1e-4,
-    )
-    preparation = inputs.preparation()
-    return PipelineModel([*preparation, learner.fit(PipelineModel(preparation).transform(rows))])
+    sizes = dict(rows.select(F.explode(F.expr(inputs.levels)), COPIES).groupBy("col").agg(F.sum(COPIES)).collect())
+    n_rows = sum(sizes.values()) / len(inputs.categories)
+    preparation = inputs.preparation(list(sizes))
+    learner = LogisticRegression(labelCol=label, weightCol=COPIES, maxIter=MAX_STEPS, tol=1e-4)
+    model = learner.setRegParam(penalty / n_rows).fit(PipelineModel(preparation).transform(rows))
+    if model.summary.totalIterations >= MAX_STEPS:
+        raise ArithmeticError(f"no convergence in {MAX_STEPS} steps")
+    return PipelineModel([*preparation, model])
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

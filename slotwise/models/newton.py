@@ -1,4 +1,4 @@
-"""Newton's method for models with few weights: Spark sums over the rows, and only the steps are solved here."""
+"""Solvers for exact fits: Spark sums over the rows, and only the steps are solved here."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,7 @@ import numpy as np
 
 TOLERANCE = 1e-11
 MAX_STEPS = 200
+MAX_PLAIN_STEPS, STEPS_MIXED = 2_000, 10
 # The error left after a step is about the square of that step.
 LAST_STEP = 1e-7
 
@@ -48,3 +49,24 @@ def match_totals(
         spread = np.ptp(step)
         weights = weights * np.exp((step - step.mean()) * np.log1p(spread) / spread)
     raise ArithmeticError(f"no convergence in {MAX_STEPS} steps")
+
+
+def fixed_point(step_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
+    """The weights at which a convergent iteration stands still, for models too large for second derivatives.
+
+    Anderson's mixing takes the combination of recent weights whose steps cancel best. It starts
+    afresh, with a plain step, whenever it has made things worse.
+    """
+    weights, recent = start, []
+    for _ in range(MAX_PLAIN_STEPS):
+        step = step_at(weights)
+        if np.all(np.abs(step) < TOLERANCE):
+            return weights
+        if len(recent) > 1 and not step @ step < recent[-1][1] @ recent[-1][1]:
+            recent = recent[-1:]
+        else:
+            recent = [*recent[-STEPS_MIXED:], (weights + step, step)]
+        targets, steps = map(np.array, zip(*recent))
+        shares = np.linalg.lstsq(np.diff(steps, axis=0).T, steps[-1], rcond=1e-10)[0]
+        weights = targets[-1] - shares @ np.diff(targets, axis=0)
+    raise ArithmeticError(f"no convergence in {MAX_PLAIN_STEPS} steps")

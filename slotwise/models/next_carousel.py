@@ -1,18 +1,22 @@
 """Choosing what to show each user next."""
 
-import math
+from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.events import Events
 from slotwise.features.training import impressions, label
 from slotwise.functions.nulls import all_present
-from slotwise.functions.numbers import or_zero, ratio
+from slotwise.functions.numbers import ratio
 from slotwise.models.logistic import Inputs, fit_logistic, with_probability
 from slotwise.models.profiles import PAIR_TERMS, pair_profiles
 from slotwise.operators.copies import count_copies
 from slotwise.operators.joins import join_lookup
+from slotwise.operators.ranks import numbered
 from slotwise.operators.unions import union_all
 from slotwise.periods import Periods
 from slotwise.reports.offers import shared_tappers, tappers
@@ -24,7 +28,9 @@ PROFILE_WEEKS = 4
 # An offer needs about this many tappers before their other taps say much about it.
 NEIGHBOUR_PRIOR_USERS = 20
 POPULARITY_WEIGHT = 0.1
-CANDIDATES_PER_TASK = 10_000_000
+# A tile of the catalogue is a matrix of at most 32 MB, with a column for each of its offers.
+CELLS_PER_TILE = 4_000_000
+LISTS_REMEMBERED = 100_000
 
 _TERMS = Inputs(PAIR_TERMS, {"offer": "value_prop", "slot": "position"})
 
@@ -58,49 +64,56 @@ def recommend_untapped(taps: DataFrame, how_many: int = SLOTS) -> DataFrame:
     """For each tapper, the best offers that they have never tapped, by item-based collaborative filtering.
 
     An offer's score is the mean, over the offers that the user did tap, of the share of their
-    tappers who also tapped it, plus a little of its overall popularity. An offer that shares no
-    tapper with the user's scores on popularity alone, so of those only the most popular can win,
-    and users never have to be crossed with the whole catalogue.
+    tappers who also tapped it, plus a little of its overall popularity. Tasks score each user's list
+    of offers against a tile of the catalogue and keep only the best, so no candidate is shuffled.
     """
     tapped = tappers(taps)
-    n_users, most_own = tapped.groupBy("user_id").count().agg(F.count("*"), or_zero(F.max("count"))).first()
-    popularity = stash(tapped.groupBy("value_prop").agg(ratio(F.count("*"), F.lit(n_users)).alias("popularity")))
-
-    # Candidates outnumber the tapped pairs many times over, which adaptive execution cannot foresee.
-    cores = taps.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, math.ceil(n_users * popularity.count() / CANDIDATES_PER_TASK))
-    own = tapped.repartition(n_tasks, "user_id").withColumn("n_own", F.count("*").over(Window.partitionBy("user_id")))
-
-    candidates = [
-        _similar_offers(own, shared_tappers(tapped)),
-        _popular_offers(own, popularity, how_many, most_own),
-        own.select(*PAIR, F.lit(True).alias("is_own")),
-    ]
-    untapped = (
-        union_all(candidates)
-        .groupBy(*PAIR)
-        .agg(or_zero(F.sum("similarity")).alias("similarity"), F.bool_or("is_own").alias("is_own"))
-        .where(F.col("is_own").isNull())
+    offers = numbered(tapped.groupBy("value_prop").count(), ["value_prop"], "place")
+    places = offers.select("value_prop", "place")
+    own = stash(
+        join_lookup(tapped, places, ["value_prop"], spread_by="user_id")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("place")).alias("own"))
     )
-    score = F.col("similarity") + POPULARITY_WEIGHT * F.col("popularity")
-    scored = join_lookup(untapped, popularity, ["value_prop"], spread_by="user_id").withColumn("score", score)
-    return _best_per_user(scored, how_many)
+    shares = stash(
+        shared_tappers(tapped)
+        .join(places.toDF("offer_a", "own"), "offer_a")
+        .join(places.toDF("offer_b", "place"), "offer_b")
+        .select("own", "place", (F.col("n_both") / (F.col("n_a") + NEIGHBOUR_PRIOR_USERS)).alias("share"))
+    )
+    n_offers = offers.count()
+    base = offers.withColumn("base", POPULARITY_WEIGHT * ratio("count", F.lit(own.count())))
+    width = max(CELLS_PER_TILE // max(n_offers, 1), 1)
 
+    def best_in_tile(first: int) -> DataFrame:
+        in_tile = F.col("place").between(first, first + width - 1)
+        tile, entries = base.where(in_tile).toArrow().sort_by("place"), shares.where(in_tile).toArrow()
+        matrix = np.zeros((n_offers, len(tile)))
+        matrix[entries["own"].to_numpy(), entries["place"].to_numpy() - first] = entries["share"].to_numpy()
+        np.fill_diagonal(matrix[first:], -np.inf)
+        return stash(_best_for_lists(own, matrix, tile, how_many))
 
-def _similar_offers(own: DataFrame, shared: DataFrame) -> DataFrame:
-    """What each of a user's own offers adds to the ``similarity`` of the offers that it shares tappers with."""
-    share = F.col("n_both") / (F.col("n_a") + NEIGHBOUR_PRIOR_USERS)
-    neighbours = stash(shared.select(F.col("offer_a").alias("value_prop"), "offer_b", share.alias("share")))
-    return join_lookup(own, neighbours, ["value_prop"], spread_by="user_id").select(
-        "user_id", F.col("offer_b").alias("value_prop"), (F.col("share") / F.col("n_own")).alias("similarity")
-    )
+    return _best_per_user(union_all(map(best_in_tile, range(0, max(n_offers, 1), width))), how_many)
 
 
-def _popular_offers(own: DataFrame, popularity: DataFrame, how_many: int, most_own: int) -> DataFrame:
-    """For each user, enough of the most popular offers that ``how_many`` remain once their own are taken out."""
-    order = [F.desc("popularity"), "value_prop"]
-    leaders = popularity.orderBy(*order).limit(most_own + how_many)
-    charts = leaders.select("value_prop", F.row_number().over(Window.orderBy(*order)).alias("place"))
-    needed = F.explode(F.sequence(F.lit(1), F.col("n_own") + how_many))
-    places = own.select("user_id", "n_own").distinct().withColumn("place", needed)
-    return join_lookup(places, charts, ["place"], spread_by="user_id").select(*PAIR)
+def _best_for_lists(own: DataFrame, shares: np.ndarray, tile: pa.Table, how_many: int) -> DataFrame:
+    """Each user's best offers of the ``tile``. ``shares`` has a row for every offer, and rules that offer itself out.
+
+    The task's code is nested here so that it is shipped with the job and executors need not import this package.
+    """
+    base, names = tile["base"].to_numpy(), tile["value_prop"].combine_chunks()
+
+    def best(offers: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+        scores = shares[offers, :].mean(axis=0) + base
+        leaders = np.argsort(-scores, kind="stable")[: min(how_many, np.isfinite(scores).sum())]
+        return leaders, scores[leaders]
+
+    def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once_per_list = lru_cache(LISTS_REMEMBERED)(best)
+        for batch in batches:
+            leaders, scores = zip(*(once_per_list(tuple(offers)) for offers in batch["own"].to_pylist()))
+            users = np.repeat(batch["user_id"].to_numpy(), list(map(len, leaders)))
+            offers = names.take(np.concatenate(leaders))
+            yield pa.record_batch({"user_id": users, "value_prop": offers, "score": np.concatenate(scores)})
+
+    return own.mapInArrow(recommend, "user_id long, value_prop string, score double")

@@ -10,11 +10,10 @@ from pyspark.sql.types import StructType
 
 from slotwise.functions.nulls import all_present
 from slotwise.operators.joins import join_lookup
+from slotwise.operators.ranks import numbered
 from slotwise.schemas import PAIR
 from slotwise.storage.scratch import stash
 
-# The most tapped offers get a dimension each while clustering; any beyond share as many again.
-OWN_DIMENSIONS = 2**14
 MAX_SEEDS = 10
 
 
@@ -41,21 +40,14 @@ def segment_users(taps: DataFrame, n_segments: int = 5) -> Segments:
 
 
 def _as_vectors(weights: DataFrame) -> DataFrame:
-    """Each user's profile as ``features``, a sparse vector of bounded size."""
-    order = [F.desc("count"), "value_prop"]
-    common = weights.groupBy("value_prop").count().orderBy(*order).limit(OWN_DIMENSIONS)
-    dimensions = stash(common.select("value_prop", (F.row_number().over(Window.orderBy(*order)) - 1).alias("own")))
-    n_own = dimensions.count()
-    shared = OWN_DIMENSIONS + F.pmod(F.hash("value_prop"), F.lit(OWN_DIMENSIONS))
+    """Each user's profile as ``features``, a sparse vector with a dimension for every offer."""
+    dimensions = numbered(weights.select("value_prop").distinct(), ["value_prop"], "index")
     entries = (
-        join_lookup(weights, dimensions, ["value_prop"], spread_by="user_id", how="left")
-        .groupBy("user_id", F.coalesce("own", shared).alias("index"))
-        .agg(F.max("weight").alias("value"))
+        join_lookup(weights, dimensions, ["value_prop"], spread_by="user_id")
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("index", "weight"))).alias("entries"))
     )
-    size = n_own if n_own < OWN_DIMENSIONS else 2 * OWN_DIMENSIONS
-    features = _sparse_vector(size, F.col("entries.index"), F.col("entries.value"))
+    features = _sparse_vector(dimensions.count(), F.col("entries.index"), F.col("entries.weight"))
     return stash(entries.select("user_id", features.alias("features")))
 
 
@@ -74,8 +66,8 @@ def _cluster(vectors: DataFrame, n_segments: int) -> DataFrame:
     for seed in range(MAX_SEEDS):
         model = KMeans(k=possible, seed=seed, initSteps=3 + seed, maxIter=100, tol=1e-3).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            break
-    return model.transform(vectors).select("user_id", F.col("prediction").cast("long").alias("segment"))
+            return model.transform(vectors).select("user_id", F.col("prediction").cast("long").alias("segment"))
+    raise ArithmeticError(f"none of {MAX_SEEDS} starts filled all {possible} segments")
 
 
 def _centres(assigned: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from slotwise import Events
 from slotwise.dataset import PERIODS, PIVOT, Dataset
 from slotwise.features import plain_sql as sql
-from slotwise.models import queries, segments
+from slotwise.models import logistic, next_carousel, queries, segments
 from slotwise.models.backtest import backtest
 from slotwise.models.evaluation import input_importance
 from slotwise.models.head_to_head import rate_offers
@@ -79,6 +79,15 @@ def test_a_degenerate_week_still_gives_probabilities(spark, labels):
     assert odds_ratios(training).count() == 0
 
 
+def test_every_input_and_level_has_its_own_weight_and_an_unfinished_fit_is_refused(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("id", "id % 300 AS offer", "bigint(id % 7 = 0) AS y", "1L AS n_copies")
+    inputs = logistic.Inputs({"size": logistic.log_of("id")}, {"offer": "nullif(offer, 0)"})
+    assert logistic.fit_logistic(rows, "y", inputs).stages[-1].numFeatures == 301
+    monkeypatch.setattr(logistic, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="no convergence"):
+        logistic.fit_logistic(rows, "y", inputs)
+
+
 def test_streamed_scores(spark, medium_folder):
     scored = stream_score_impressions(spark, medium_folder)
     assert_matches_sql(scored.drop("tap_probability"), sql.PRINTS_WITH_HISTORY, medium_folder)
@@ -178,8 +187,7 @@ def test_position_bias_without_a_single_solution(spark, cells):
     assert_margins_match(fit_position_bias(events_of(spark, prints, taps)).toPandas())
 
 
-@pytest.mark.parametrize("max_offers_in_memory", [1_000, 0], ids=["in memory", "in Spark"])
-def test_head_to_head_equals_listing_every_contest(spark, awkward_folder, max_offers_in_memory):
+def test_head_to_head_equals_listing_every_contest(spark, awkward_folder):
     contests = f"""
         WITH shown AS (
             SELECT DISTINCT user_id, day, value_prop,
@@ -188,7 +196,7 @@ def test_head_to_head_equals_listing_every_contest(spark, awkward_folder, max_of
         SELECT a.value_prop, b.value_prop
         FROM shown a JOIN shown b USING (user_id, day) WHERE a.tapped AND NOT b.tapped"""
     wins = Counter(duck(awkward_folder).execute(contests).fetchall())
-    rated = rate_offers(Dataset(spark, awkward_folder).events(), max_offers_in_memory).toPandas()
+    rated = rate_offers(Dataset(spark, awkward_folder).events()).toPandas()
     assert set(rated.value_prop) == {offer for pair in wins for offer in pair}
     won = np.array([[wins[a, b] for b in rated.value_prop] for a in rated.value_prop])
     assert (list(rated.n_wins), list(rated.n_losses)) == (list(won.sum(axis=1)), list(won.sum(axis=0)))
@@ -217,9 +225,12 @@ def check_segments(taps, n_segments: int) -> tuple[float, float]:
     return np.mean(own <= distances.min(axis=1) + 1e-9), (own**2).sum() / total
 
 
-@pytest.mark.parametrize("own_dimensions", [2**14, 32], ids=["whole catalogue", "shared dimensions"])
-def test_segments(events, monkeypatch, own_dimensions):
-    monkeypatch.setattr(segments, "OWN_DIMENSIONS", own_dimensions)
+def test_every_offer_of_a_large_catalogue_keeps_its_weight(spark):
+    weights = spark.range(40_000).selectExpr("1L AS user_id", "string(id) AS value_prop", "1D + id AS weight")
+    assert sorted(segments._as_vectors(weights).first().features.values) == list(range(1, 40_001))
+
+
+def test_segments(events):
     nearest, spread = check_segments(events.taps, 5)
     assert nearest >= 0.98 and spread <= 0.9
 
@@ -255,7 +266,9 @@ def test_recommendations_anticipate_first_taps(spark, medium_folder):
     assert len(new) >= 150 and len(recommended.merge(new)) >= 0.15 * len(new)
 
 
-def test_recommendations_equal_scoring_the_whole_catalogue(spark):
+@pytest.mark.parametrize("cells_per_tile", [100, 36], ids=["one tile", "three tiles"])
+def test_recommendations_equal_scoring_the_whole_catalogue(spark, monkeypatch, cells_per_tile):
+    monkeypatch.setattr(next_carousel, "CELLS_PER_TILE", cells_per_tile)
     tapped = dict(enumerate(map(set, ["abcdef", "ab", "a", "bc", "g", "h", "hi", "abcdefgh"])))
     fans = {offer: {user for user in tapped if offer in tapped[user]} for offer in "abcdefghi"}
 
