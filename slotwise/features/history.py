@@ -17,11 +17,16 @@ from slotwise.schemas import HISTORY, PAIR, PAIR_DAY, PAYS, PRINTS, SLOT, TAPS
 
 
 def slot_counts(events: Events) -> DataFrame:
-    """Prints and taps per user, offer and slot. A tap needs no print, so taps can exceed prints."""
+    """Prints and taps per user, offer and slot, to be joined, so without null keys. Taps can exceed prints."""
     counts = tally(events.log(PRINTS, TAPS).where(all_present(SLOT)), SLOT)
     return counts.select(*SLOT, F.col("n_prints").alias("q_prints_past"), F.col("n_taps").alias("q_taps_past"))
 
 
+def history_count(rows: DataFrame, periods: Periods, name: str) -> DataFrame:
+    """One source's rows in the history period per user, offer and slot. Null is a key value of its own."""
+    return rows.where(periods.in_history()).groupBy(*SLOT).agg(F.count("*").alias(name))
+
+
 def tapped_payment_days(events: Events) -> DataFrame:
     """The days on which a user both tapped an offer and paid for it.
 

@@ -54,13 +54,12 @@ PRINTS_WITH_TAP_DAY = f"""
 LABELLED_PRINTS = f"""
     SELECT * EXCLUDE (tap_day), (tap_day IS NOT NULL)::BIGINT AS bol_tap_same_day FROM ({PRINTS_WITH_TAP_DAY})"""
 
-_KNOWN_SLOT = "user_id IS NOT NULL AND value_prop IS NOT NULL AND position IS NOT NULL"
 PRINT_HISTORY = f"""
     SELECT user_id, value_prop, position, count(*) AS q_prints_past
-    FROM {PRINTS} WHERE {IN_HISTORY} AND {_KNOWN_SLOT} GROUP BY ALL"""
+    FROM {PRINTS} WHERE {IN_HISTORY} GROUP BY ALL"""
 TAP_HISTORY = f"""
     SELECT user_id, value_prop, position, count(*) AS q_taps_past
-    FROM {TAPS} WHERE {IN_HISTORY} AND {_KNOWN_SLOT} GROUP BY ALL"""
+    FROM {TAPS} WHERE {IN_HISTORY} GROUP BY ALL"""
 _PAYMENT_HISTORY = f"""
     SELECT y.user_id, y.value_prop, count(*) AS q_pays_past, coalesce(sum(total), 0)::DECIMAL(28, 2) AS sum_pays_past
     FROM {PAYS} y JOIN {TAPS} t ON {same("t", "y", "day")} WHERE y.{IN_HISTORY} GROUP BY ALL"""

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.dataset import PERIODS, PIVOT, Dataset
-from slotwise.events import Events, flatten_events, flatten_pays
-from slotwise.features.history import History, attach
+from slotwise.events import flatten_events, flatten_pays
+from slotwise.features.history import History, attach, history_count
 from slotwise.features.rolling import multi_window_features, recency_features, rolling_features
 from slotwise.features.training import build_features, impressions, label
 from slotwise.functions.dates import subtract_weeks
@@ -55,13 +55,13 @@ def prints_with_tap_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def print_history(spark: SparkSession, folder: str) -> DataFrame:
-    """History prints per user, offer and slot. A null key could match no print and is left out."""
-    return _slot_measure(Dataset(spark, folder).events(), "q_prints_past")
+    """History prints per user, offer and slot. Rows with a null key form groups like any other."""
+    return history_count(Dataset(spark, folder).events().prints, PERIODS, "q_prints_past")
 
 
 def tap_history(spark: SparkSession, folder: str) -> DataFrame:
-    """History taps per user, offer and slot. A null key could match no print and is left out."""
-    return _slot_measure(Dataset(spark, folder).events(), "q_taps_past")
+    """History taps per user, offer and slot. Rows with a null key form groups like any other."""
+    return history_count(Dataset(spark, folder).events().taps, PERIODS, "q_taps_past")
 
 
 def payment_count_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +119,3 @@ def multi_window_history(spark: SparkSession, folder: str) -> DataFrame:
 def impression_recency(spark: SparkSession, folder: str) -> DataFrame:
     """Every print with the days since its user last saw, tapped and paid for the offer."""
     return recency_features(Dataset(spark, folder).events())
-
-
-def _slot_measure(events: Events, measure: str) -> DataFrame:
-    return History.of(events, PERIODS).slots.select(*SLOT, measure).where(F.col(measure) > 0)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.events import Events
-from slotwise.features.history import attach
 from slotwise.functions.nulls import all_present
 from slotwise.functions.numbers import ratio, sum_amount
 from slotwise.operators.copies import COPIES, count_copies, repeat_rows
+from slotwise.operators.joins import is_hot_in, join_spread
 from slotwise.operators.tally import tally
 from slotwise.schemas import IMPRESSION, PAIR, PAIR_DAY, PAYS, TAPS
 
@@ -16,12 +16,14 @@ def same_day_pairs(pays: DataFrame, taps: DataFrame) -> DataFrame:
     """One row for each payment and each tap by that user on that offer that day.
 
     Both sides may be plain or counted. Copies are counted before the join and multiplied out after
-    it, so the join sees one row per amount and slot however often a row repeats.
+    it, so the join sees one row per amount and slot however often a row repeats. A shared id
+    also pays many different amounts in a day; those are spread over tasks.
     """
     amounts = count_copies(pays, *PAIR_DAY, "total").withColumnRenamed(COPIES, "n_pays")
     slots = count_copies(taps, *IMPRESSION).withColumnRenamed(COPIES, "n_taps")
     n_pairs = F.col("n_pays") * F.col("n_taps")
-    return repeat_rows(amounts.join(slots, PAIR_DAY).select(*PAIR_DAY, "position", "total", n_pairs.alias(COPIES)))
+    pairs = join_spread(amounts, slots, PAIR_DAY, is_hot_in(pays, PAIR_DAY), spread_by="total")
+    return repeat_rows(pairs.select(*PAIR_DAY, "position", "total", n_pairs.alias(COPIES)))
 
 
 def revenue_by_channel(events: Events) -> DataFrame:
@@ -59,8 +61,9 @@ def credit_last_tap(events: Events, window_days: int = 7) -> DataFrame:
         .select(*PAIR_DAY, "tap.*", F.datediff("day", "tap.tap_day").cast("long").alias("lag_days"))
         .where(F.col("lag_days") <= window_days)
     )
-    payments = count_copies(events.pays, *PAIR_DAY, "total")
-    return repeat_rows(attach(payments, credited, PAIR_DAY)).withColumnRenamed("day", "pay_date")
+    payments, is_hot = count_copies(events.pays, *PAIR_DAY, "total"), is_hot_in(events.pays, PAIR_DAY)
+    with_credit = join_spread(payments, credited, PAIR_DAY, is_hot, spread_by="total", how="left")
+    return repeat_rows(with_credit).withColumnRenamed("day", "pay_date")
 
 
 def credit_all_taps(events: Events, window_days: int = 7) -> DataFrame:

@@ -77,3 +77,22 @@ VALUE_SCORES = """
             coalesce(sum(total), 0)::DECIMAL(28, 2) AS amount
         FROM pays WHERE user_id IS NOT NULL AND pay_date < DATE '2020-12-01' GROUP BY ALL
     )"""
+
+HOLDOUT_EFFECTS = """
+    WITH counted AS (
+        SELECT * FROM (SELECT *, false AS is_holdout FROM pays UNION ALL SELECT *, true FROM holdout_pays)
+        JOIN experiment_users USING (user_id, is_holdout) WHERE value_prop IS NOT NULL
+    ), per_user AS (
+        SELECT u.is_holdout, offer, count(c.user_id)::DOUBLE AS pays, coalesce(sum(total), 0)::DOUBLE AS revenue,
+            (count(c.user_id) > 0)::DOUBLE AS payer
+        FROM experiment_users u CROSS JOIN (SELECT value_prop AS offer FROM counted UNION SELECT NULL)
+        LEFT JOIN counted c ON c.user_id = u.user_id AND c.value_prop = coalesce(offer, c.value_prop)
+        GROUP BY u.user_id, u.is_holdout, offer
+    ), groups AS (
+        SELECT metric, offer, is_holdout, count(*) AS n, avg(value) AS mean, var_samp(value) AS variance
+        FROM (UNPIVOT per_user ON pays, revenue, payer INTO NAME metric VALUE value) GROUP BY ALL HAVING n > 1
+    )
+    SELECT a.metric, a.offer AS value_prop, a.n AS n_carousel, b.n AS n_holdout, a.mean AS mean_carousel,
+        b.mean AS mean_holdout, a.mean - b.mean AS effect, 1.96 * sqrt(a.variance / a.n + b.variance / b.n) AS margin
+    FROM groups a JOIN groups b ON a.metric = b.metric AND a.offer IS NOT DISTINCT FROM b.offer
+    WHERE b.is_holdout AND NOT a.is_holdout"""

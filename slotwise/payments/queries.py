@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.dataset import PERIODS, PIVOT, Dataset
 from slotwise.payments.attribution import credit_all_taps, credit_last_tap, revenue_by_channel, same_day_pairs
+from slotwise.payments.experiment import holdout_effects
 from slotwise.payments.payers import conversion_curves, top_payers, value_scores
 from slotwise.payments.uplift import payment_uplift
 
@@ -47,3 +48,8 @@ def payer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
 def carousel_payment_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """Per offer, the payments that showing it caused in the week before the pivot."""
     return payment_uplift(Dataset(spark, folder).events(), PERIODS)
+
+
+def holdout_experiment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the carousel changes payments, revenue and the share of payers, against users who never get it."""
+    return holdout_effects(*map(Dataset(spark, folder).table, ("experiment_users", "pays", "holdout_pays")))

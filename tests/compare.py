@@ -46,4 +46,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path) -> None:
     result = duck(folder).execute(sql)
     assert actual.columns == [column[0] for column in result.description]
+    assert [kind for _, kind in actual.dtypes] == [_spark_type(str(column[1])) for column in result.description]
     assert_same_rows(actual, result.fetchall())
+
+
+def _spark_type(duck_type: str) -> str:
+    """DuckDB widens every sum, of integers to 128 bits and of amounts to 38 digits."""
+    renamed = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint", "DECIMAL(38,2)": "decimal(28,2)"}
+    return renamed.get(duck_type, duck_type.lower())

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slotwise import Events, build_features
 from slotwise.dataset import PERIODS
@@ -26,6 +27,7 @@ def events(spark) -> Events:
         return spark.range(90_000).selectExpr(
             f"if(id % 3 = 0, {hot_user}, id) AS user_id",
             "'one offer' AS value_prop",
+            "id AS serial",
             "0L AS position",
             "DATE '2020-11-25' AS day",
             "CAST(1 AS DECIMAL(18, 2)) AS total",
@@ -43,3 +45,10 @@ def test_no_task_gets_the_copies_whole(spark, events, job, capsys):
         rows.explain()
     plan = capsys.readouterr().out
     assert [node for node in ("Broadcast", "Cartesian", "SinglePartition", "Python") if node in plan] == []
+
+
+@pytest.mark.parametrize("job", ["same-day pairs", "last tap"])
+def test_no_task_gets_all_the_different_amounts_of_one_user_offer_and_day(spark, events, job):
+    pays = events.pays.withColumn("total", F.col("serial").cast("decimal(18, 2)"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert largest_task_share(JOBS[job](Events(events.prints, events.taps, pays))) < 0.25
