@@ -41,13 +41,11 @@ def plan_curriculum(
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     # Ranges of the random order, which share out a source of any size among all tasks.
     stretch = F.shiftright(draw, 64 - (16 * full_width(documents.sparkSession)).bit_length())
-    rows = documents.select(
-        F.struct("*").alias("document"),
-        F.struct(F.isnull("source").alias("is_null"), F.col("source").cast("string").alias("name")).alias("source"),
-        stretch.alias("stretch"),
-        draw.alias("draw"),
-        word_count("text").alias("size"),
-    )
+    source = F.struct(F.isnull("source").alias("is_null"), F.col("source").cast("string").alias("name"))
+    # The caller's columns travel under other names, and not in a struct, so that unused ones are never shuffled.
+    carried = {f"carried_{place}": name for place, name in enumerate(documents.columns)}
+    rows = documents.select("*", source, stretch, draw, word_count("text"))
+    rows = rows.toDF(*carried, "source", "stretch", "draw", "size")
     stretches = stash(rows.groupBy("source", "stretch").agg(F.sum("size").alias("stretch_size")))
     sizes = stretches.groupBy("source").agg(F.sum("stretch_size").alias("source_size"))
     sources = _with_targets(_with_schedules(sizes, schedules), share, max_epochs)
@@ -63,7 +61,7 @@ def plan_curriculum(
     total_rates = _total_rates(sources, len(_listed(schedules)[0]))
     positions = F.transform(demanded, lambda demand: _position(demand, F.col("rates"), total_rates))
     planned = placed.withColumn("positions", positions)
-    own = [F.col("document")[name].alias(name) for name in documents.columns if name.lower() not in _PLANNED]
+    own = [F.col(alias).alias(name) for alias, name in carried.items() if name.lower() not in _PLANNED]
     return planned.select(*own, *_PLANNED)
 
 
