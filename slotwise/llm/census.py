@@ -175,6 +175,7 @@ def _packs(records: np.ndarray, buckets: np.ndarray, *, is_finding: bool) -> Bat
     ]
     columns = {"bucket": buckets[order[starts]].astype(np.int32), "is_finding": np.full(len(packs), is_finding)}
     yield pa.record_batch({**columns, "n_records": lengths, "records": packs})
+    pa.default_memory_pool().release_unused()
 
 
 def _unpacked(packs: pa.RecordBatch, layout: np.dtype) -> Iterator[np.ndarray]:

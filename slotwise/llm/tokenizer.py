@@ -22,7 +22,7 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 # Merging takes quadratic time, so longer runs without a space are encoded in parts. They still decode exactly.
 LONGEST_RUN = 10_000
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 
 # The first bytes of all Unicode white space, and a byte that UTF-8 never uses.
 _MAYBE_SPACE = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"

@@ -41,6 +41,8 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     offsets = bounds_of(pc.binary_length(texts).to_numpy() + 1)[:-1]
     for start, length in zip(*runs(offsets // chunk_bytes)):
         yield slice(start, start + length)
+    # A worker outlives its task, and would go on holding what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def per_batch(compute: Callable[..., pa.Array], result: str, *columns: Column | str) -> Column:
