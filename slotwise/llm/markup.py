@@ -14,10 +14,10 @@ from typing import NamedTuple
 # Elements by what they mean for the text.
 RAW_TEXT = "script style title textarea noscript noframes noembed iframe xmp".split()
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-CONTAINERS = set("address article aside center dialog div fieldset footer form header main menu nav section".split())
+CONTAINERS = set("address article aside center dialog div fieldset footer form header main menu nav section td".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = CONTAINERS | HEADINGS | set(
-    "blockquote body br caption dd details dl dt figcaption figure hr li ol p pre summary table td th tr ul".split()
+    "blockquote body br caption dd details dl dt figcaption figure hr li ol p pre summary table th tr ul".split()
 )
 NEVER_CONTENT = set(
     "aside audio button canvas datalist dialog footer label menu nav object select svg template video".split()
@@ -64,12 +64,13 @@ BLANK = Line("", 0)
 
 
 class _Element(NamedTuple):
-    """An open element, and how much text the page had when it began."""
+    """An open element, and how much text and how many headlines or main parts the page had when it began."""
 
     name: str
     role: str
     n_lines: int
     n_pieces: int
+    n_landmarks: int
 
 
 @dataclass
@@ -79,7 +80,7 @@ class _Page:
     pieces: list[tuple[str, bool]] = field(default_factory=list)
     stack: list[_Element] = field(default_factory=list)
     open: Counter = field(default_factory=Counter)
-    last_headline: int = -1
+    n_landmarks: int = 0
 
     def add_text(self, text: str) -> None:
         if "&" in text:
@@ -92,8 +93,6 @@ class _Page:
         if text := _WHITE_SPACE.sub(" ", "".join(piece for piece, _ in self.pieces)).strip():
             length = min(sum(len(piece.strip()) for piece, is_link in self.pieces if not is_link), len(text))
             is_heading = any(self.open[name] for name in HEADINGS & self.open.keys())
-            if self.open["h1"] or self.open["main"]:
-                self.last_headline = len(self.lines)
             self.lines.append(Line(text, length, is_heading, self.open["article text"] > 0))
         self.pieces.clear()
 
@@ -103,7 +102,8 @@ class _Page:
         if name in BLOCKS:
             self.end_line()
         if name not in VOID and not (name == "svg" and attributes.endswith("/")):
-            element = _Element(name, _role(name, attributes), len(self.lines), len(self.pieces))
+            self.n_landmarks += name in ("h1", "main")
+            element = _Element(name, _role(name, attributes), len(self.lines), len(self.pieces), self.n_landmarks)
             self.stack.append(element)
             self.open[name] += 1
             self.open[element.role] += 1
@@ -135,9 +135,8 @@ class _Page:
 
     def _is_furniture(self, element: _Element) -> bool:
         """Sites wrap whole pages in a form or in a class named after their sidebar; the headline gives those away."""
-        is_wrapper = self.last_headline >= element.n_lines and not self.open["article text"]
         if element.role == "likely furniture":
-            return not is_wrapper
+            return self.n_landmarks == element.n_landmarks
         return element.role in ("sure furniture", "page header")
 
     def _discard(self, element: _Element) -> None:
@@ -146,7 +145,6 @@ class _Page:
         keeps_headings = element.role == "page header" and self.open["article text"]
         self.lines[element.n_lines :] = [line for line in inside if keeps_headings and line.is_heading]
         del self.pieces[0 if inside else element.n_pieces :]
-        self.last_headline = min(self.last_headline, len(self.lines) - 1)
 
     def _set_apart(self, first_line: int) -> None:
         if self.lines[-1] is not BLANK:

@@ -27,6 +27,13 @@ def test_an_article_in_two_regions_has_two_surges():
     assert main_text(page) == "\n".join(["One", FIRST, "Two", SECOND])
 
 
+def test_a_table_layout_and_a_wrapper_named_after_its_sidebar():
+    page = f"<table><tr><td>{MENU}<td><h1>Title</h1><p>{FIRST}<td>Weather: fine<tr><td>All rights reserved</table>"
+    assert main_text(page) == f"Title\n{FIRST}"
+    page = "<main><div class=ad>Buy</div><div class=content-sidebar><h1>Title</h1><p>Text<div class=sidebar>More"
+    assert main_text(page) == "Title\nText"
+
+
 def test_labelled_furniture_goes_however_long_it_is():
     page = f"""<!DOCTYPE html><head><title>{FIRST}</title><style>p {{}}</style>
         <script>x = "</p><p>{FIRST}"</script></head>
