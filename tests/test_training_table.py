@@ -11,7 +11,7 @@ from slotwise.features.training import counted_features
 from slotwise.periods import date_range
 from slotwise.plans.raw import store_raw
 from slotwise.schemas import HISTORY, PIVOT_TRAINING_SCHEMA, SLOT
-from tests.builders import event, events_of, nov, pay, raw_tables
+from tests.builders import event, events_of, nov, pay, raw_tables, setting
 from tests.compare import assert_same_rows
 
 PRINTS = [
@@ -115,10 +115,12 @@ def test_many_pivots_equal_separate_builds_across_passes(spark, awkward_folder,
 
 def test_plan_prunes_days_and_stays_in_the_jvm(spark, lake, capsys):
     store_raw(lake, raw_tables(spark, PRINTS, TAPS, PAYS))
-    build_features(Events.from_lake(lake), PERIODS).explain("formatted")
+    # A fixed plan shows what an adaptive one finds while it runs: both ways of writing copies share the scans.
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        build_features(Events.from_lake(lake), PERIODS).explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("PartitionFilters") == plan.count("ReadSchema") == 4
-    assert plan.count("/raw/prints") == plan.count("Join type") == 1
+    assert (plan.count("/raw/prints"), plan.count("Join type")) == (1, 2)
     for unwanted in ("Python", "Cartesian", "NestedLoop", "SinglePartition", "load_day"):
         assert unwanted not in plan
 
