@@ -172,6 +172,11 @@ def _publish(files: pyarrow.fs.FileSystem, path: str, parts: list[bytes]) -> Non
     files.move(draft, path)
 
 
+def _compress(data: bytes) -> bytes:
+    """The tokens lie on disk twice besides the shards, in blocks and in the shuffle, so both are compressed."""
+    return pa.Codec("zstd", compression_level=3).compress(data, asbytes=True)
+
+
 def _squeeze(ids: np.ndarray) -> bytes:
     """Compress ids by their rank in frequency, one byte plane after the other, which saves a fifth over plain ids."""
     counts = np.bincount(ids)
@@ -179,7 +184,7 @@ def _squeeze(ids: np.ndarray) -> bytes:
     ranks = np.zeros(len(counts), ids.dtype)
     ranks[by_frequency] = np.arange(len(by_frequency))
     planes = np.append(ranks[ids], by_frequency.astype(ids.dtype)).view(np.uint8).reshape(-1, ids.itemsize).T
-    return planes.size.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return planes.size.to_bytes(8, "little") + _compress(planes.tobytes())
 
 
 def _unsqueeze(packed: bytes, n_ids: int, id_type: str) -> np.ndarray:
@@ -229,7 +234,7 @@ def _pieces(layout: ShardLayout, split_starts: dict[int, int], batches: Batches)
                 "start": within.astype(np.int32),
                 "n_tokens": (ends - starts).astype(np.int32),
                 "doc_ids": pa.array([block["doc_ids"][low:high] for low, high in texts], pa.list_(pa.int64())),
-                "tokens": [pa.compress(piece, "zstd", asbytes=True) for piece in np.split(ids, starts[1:])],
+                "tokens": [_compress(piece.tobytes()) for piece in np.split(ids, starts[1:])],
             }
         )
 
