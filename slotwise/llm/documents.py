@@ -1,11 +1,17 @@
 """Joining labels and findings to documents, whose ids may be null or repeated."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.operators.joins import broadcast_if_small
+from slotwise.operators.joins import BROADCAST_BYTES, measured_bytes
+
+# A Bloom filter of 64-bit cells. It lets through 1 other document in 200 at the usual load, and a third at the highest.
+MOST_CELLS = 1 << 21
+BITS_PER_FINDING = 4
+USUAL_LOAD, HIGHEST_LOAD = 4, 24
 
 
 def identity() -> list[Column]:
@@ -31,11 +37,40 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def with_findings(documents: DataFrame, findings: DataFrame, name: str, how: str = "left") -> DataFrame:
     """Add as the struct ``name`` the row of ``findings``, a stored table, that has the document's :func:`identity`.
 
-    The texts stay where they are if the findings are few enough to broadcast.
+    ``how`` is an inner, left, semi or anti join. Findings that measure little enough are broadcast, and no
+    text moves. Of more, a Bloom filter of bounded size is broadcast, and only the texts that it lets
+    through are shuffled. All texts are once the findings would fill that filter. The result is the same.
     """
-    found = F.col(name)
+    found, packed = F.col(name), findings.select(F.struct("*").alias(name))
     same_document = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.xxhash64("text") == found["text_hash"])
-    return documents.join(broadcast_if_small(findings.select(F.struct("*").alias(name))), same_document, how)
+    if measured_bytes(packed) <= BROADCAST_BYTES:
+        return documents.join(F.broadcast(packed), same_document, how)
+    n_findings = findings.count()
+    if n_findings > MOST_CELLS * HIGHEST_LOAD:
+        return documents.join(packed.hint("merge"), same_document, how)
+
+    suspects, others = _screened(documents, findings, min(n_findings // USUAL_LOAD + 1, MOST_CELLS))
+    joined = suspects.join(packed.hint("merge"), same_document, how)
+    # The optimizer resolves a join with no rows: it pads, keeps or drops the others, as the kind of join demands.
+    return joined.union(others.join(packed.limit(0), same_document, how))
+
+
+def _screened(documents: DataFrame, findings: DataFrame, n_cells: int) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have one of the ``findings``, and those that certainly have none."""
+
+    def cell_and_bits(key: Column) -> tuple[Column, Column]:
+        places = (F.pmod(F.hash(key, F.lit(turn)), F.lit(64)) for turn in range(BITS_PER_FINDING))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return F.pmod(key, F.lit(n_cells)), reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+    cell_name, bits_name = spare_name(documents, "cell"), spare_name(documents, "bits")
+    cell, bits = cell_and_bits(F.xxhash64("doc_id", "text_hash"))
+    cells = findings.groupBy(cell.alias(cell_name)).agg(F.bit_or(bits).alias(bits_name))
+
+    cell, bits = cell_and_bits(F.xxhash64(*identity()))
+    marked = documents.join(F.broadcast(cells), cell == F.col(cell_name), "left")
+    is_suspect = F.col(bits_name).bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(is_suspect).drop(cell_name, bits_name), marked.where(~is_suspect).drop(cell_name, bits_name)
 
 
 def labelled_sample(
