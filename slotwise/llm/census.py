@@ -7,6 +7,9 @@ twice: by fingerprint, so that equal ones meet, and then what was found by the d
 There are enough buckets for each to fit in memory. Records are thinned before the first shuffle,
 like a partial aggregate, so a fingerprint that a third of the corpus shares is no larger a group
 than a few records from every task.
+
+A very large corpus has so many buckets that a task would find just a record or two for each. Its
+packs then go to *districts* of neighbouring buckets first, where those of many tasks are packed anew.
 """
 
 import math
@@ -19,12 +22,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slotwise.llm.arrays import mix, runs
 from slotwise.session import full_width
 
 RECORDS_AT_ONCE = 1_000_000
 RECORDS_PER_BUCKET = 1_500_000
+# Beyond this many buckets, about 150 GB of text, packs are too small to be worth sending directly.
+MOST_DIRECT_BUCKETS = 16_384
 
 _PACKS = "bucket int, is_finding boolean, n_records long, records binary"
 
@@ -72,30 +78,62 @@ class Census:
     schema: str
 
 
+@dataclass(frozen=True)
+class _Packer:
+    """Packs records by district, which is ``span`` of the ``n_buckets``."""
+
+    n_buckets: int
+    span: int = 1
+
+    def fingerprints(self, records: np.ndarray) -> Batches:
+        return _packs(records, records["route"] // self.span, is_finding=False)
+
+    def findings(self, records: np.ndarray) -> Batches:
+        return _packs(records, mix(records["owner"]) % self.n_buckets // self.span, is_finding=True)
+
+
 def take_census(rows: DataFrame, census: Census, n_records: int) -> DataFrame:
     """Run ``census`` over ``rows``, which yield roughly ``n_records`` fingerprints."""
     n_tasks = full_width(rows.sparkSession)
     n_buckets = max(n_tasks, math.ceil(n_records / RECORDS_PER_BUCKET))
-
-    def by_bucket(packs: DataFrame) -> DataFrame:
+    packer = _Packer(n_buckets, 1 if n_buckets <= MOST_DIRECT_BUCKETS else math.isqrt(n_buckets) + 1)
+
+    def by_bucket(packs: DataFrame, *, of_findings: bool) -> DataFrame:
+        if packer.span > 1:
+            # Several tasks share a district. The sender decides which, so that a rerun sends each record the same way.
+            lane = F.spark_partition_id() % math.ceil(n_tasks / packer.span)
+            districts = packs.repartition(n_tasks, "bucket", lane).sortWithinPartitions("bucket", "is_finding")
+            packs = districts.mapInArrow(partial(_forward, census, _Packer(n_buckets), of_findings), _PACKS)
         return packs.repartitionById(n_tasks, "bucket").sortWithinPartitions("bucket")
 
-    fingerprints = rows.mapInArrow(partial(_extract, census, n_buckets), _PACKS)
-    findings = by_bucket(fingerprints).mapInArrow(partial(_count, census, n_buckets), _PACKS)
-    return by_bucket(findings).mapInArrow(partial(_conclude, census), census.schema)
+    fingerprints = rows.mapInArrow(partial(_extract, census, packer), _PACKS)
+    findings = by_bucket(fingerprints, of_findings=False).mapInArrow(partial(_count, census, packer), _PACKS)
+    return by_bucket(findings, of_findings=True).mapInArrow(partial(_conclude, census), census.schema)
 
 
-def _extract(census: Census, n_buckets: int, batches: Batches) -> Batches:
+def _extract(census: Census, packer: _Packer, batches: Batches) -> Batches:
     extracted = (records for batch in batches for records in census.extract(batch))
     for records in _gathered(extracted, RECORDS_AT_ONCE):
-        records["route"] %= n_buckets
+        records["route"] %= packer.n_buckets
         needed, findings = _thinned(census, records)
-        yield from _packs(needed, needed["route"], is_finding=False)
-        yield from _packs_by_owner(findings, n_buckets)
+        yield from packer.fingerprints(needed)
+        yield from packer.findings(findings)
+
 
+def _forward(census: Census, packer: _Packer, of_findings: bool, batches: Batches) -> Batches:
+    """Pack one kind of the districts' records anew, a bounded number at a time. The other kind passes unopened."""
+    layout, pack = (census.finding, packer.findings) if of_findings else (census.fingerprint, packer.fingerprints)
+    for (_, is_finding), district in _groups(batches, "bucket", "is_finding"):
+        if is_finding != of_findings:
+            yield from district
+            continue
+        arriving = (records for packs in district for records in _unpacked(packs, layout))
+        for records in _gathered(arriving, RECORDS_AT_ONCE):
+            yield from pack(records)
 
-def _count(census: Census, n_buckets: int, batches: Batches) -> Batches:
-    for bucket in _buckets(batches):
+
+def _count(census: Census, packer: _Packer, batches: Batches) -> Batches:
+    for _, bucket in _groups(batches, "bucket"):
         held, room = [np.empty(0, census.fingerprint)], 2 * RECORDS_PER_BUCKET
         for packs in bucket:
             yield packs.filter(packs["is_finding"])
@@ -105,13 +143,13 @@ def _count(census: Census, n_buckets: int, batches: Batches) -> Batches:
                 if room < 0:
                     needed, findings = _thinned(census, _drained(held))
                     held, room = [needed], RECORDS_AT_ONCE
-                    yield from _packs_by_owner(findings, n_buckets)
+                    yield from packer.findings(findings)
         records = _drained(held)
-        yield from _packs_by_owner(census.settle(records.compress(_is_repeated(records["key"]))), n_buckets)
+        yield from packer.findings(census.settle(records.compress(_is_repeated(records["key"]))))
 
 
 def _conclude(census: Census, batches: Batches) -> Batches:
-    for bucket in _buckets(batches):
+    for _, bucket in _groups(batches, "bucket"):
         arriving = (findings for packs in bucket for findings in _unpacked(packs, census.finding))
         portions = _gathered(arriving, RECORDS_PER_BUCKET)
         findings = next(portions)
@@ -153,14 +191,14 @@ def _gathered(arrays: Iterable[np.ndarray], n_records: int) -> Iterator[np.ndarr
         yield _drained(held)
 
 
-def _buckets(batches: Batches) -> Iterator[Batches]:
-    """The packs of each bucket in turn, from batches sorted by bucket."""
-    pieces = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["bucket"].to_numpy())))
-    return (bucket for _, bucket in groupby(pieces, key=lambda piece: piece["bucket"][0].as_py()))
-
-
-def _packs_by_owner(findings: np.ndarray, n_buckets: int) -> Batches:
-    return _packs(findings, mix(findings["owner"]) % n_buckets, is_finding=True)
+def _groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Batches]]:
+    """Each value of the ``keys`` with its packs, from batches that are sorted by them."""
+    pieces = (
+        batch.slice(*run)
+        for batch in batches
+        for run in zip(*runs(*(batch[key].to_numpy(zero_copy_only=False) for key in keys)))
+    )
+    return groupby(pieces, key=lambda piece: tuple(piece[key][0].as_py() for key in keys))
 
 
 def _packs(records: np.ndarray, buckets: np.ndarray, *, is_finding: bool) -> Batches:

@@ -36,7 +36,9 @@ def test_the_hash_is_the_rolling_polynomial(window):
     assert rabin_karp(symbols, window, modulus, base).tolist() == rolled[window - 1 :]
 
 
-def test_removals_are_those_of_brute_force_when_tasks_and_buckets_overflow(spark, monkeypatch):
+@pytest.mark.parametrize("most_direct", [census.MOST_DIRECT_BUCKETS, 1], ids=["directly", "through districts"])
+def test_removals_are_those_of_brute_force_when_tasks_and_buckets_overflow(spark, monkeypatch, most_direct):
+    monkeypatch.setattr(census, "MOST_DIRECT_BUCKETS", most_direct)
     monkeypatch.setattr(census, "RECORDS_AT_ONCE", 500)
     monkeypatch.setattr(census, "RECORDS_PER_BUCKET", 200)
     monkeypatch.setattr("slotwise.llm.repeated_passages.BYTES_PER_WORD", 150)

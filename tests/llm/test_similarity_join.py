@@ -4,7 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from slotwise.llm import partenum, set_tiles
+from slotwise.llm import census, partenum, set_tiles
 from slotwise.llm import similarity_join as join
 from slotwise.llm.similarity_join import drop_near_duplicates, similarity_join
 from tests.compare import assert_same_rows, rows_of
@@ -85,6 +85,13 @@ def test_one_row_of_each_component_stays(spark, small_tiles):
     assert_same_rows(kept, [(*rows[i], "verdict", "text_hash", "odd. name") for i in firsts])
 
 
+def test_the_plan_for_a_very_large_corpus_gives_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(census, "MOST_DIRECT_BUCKETS", 1)
+    monkeypatch.setattr("slotwise.llm.documents.BROADCAST_BYTES", -1)
+    rows = families()[::2]
+    assert_same_rows(similarity_join(frame(spark, rows)), expected_join(rows))
+
+
 def test_no_documents(spark):
     assert rows_of(similarity_join(frame(spark, []))) == []
 
