@@ -8,16 +8,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.arrays import as_lists, as_structs, bounds_of, parts_of, ranges, runs, sum_parts
-from slotwise.llm.documents import spare_name, with_fields
+from slotwise.llm.documents import identity, spare_name, with_fields, with_findings
 from slotwise.llm.words import NOT_ALPHANUMERIC, Words, per_text, utf8
 from slotwise.llm.wu_manber import WuManber
+from slotwise.operators.unions import union_all
 from slotwise.storage.scratch import stash
 
 _HITS = "n_words long, hit_words array<int>, item_ids array<string>"
+_LISTS = ("hit_words", "item_ids")
 
 
 def mark_contamination(
@@ -32,24 +34,29 @@ def mark_contamination(
     Every row is returned. Null or empty texts and items have no words. Rows that share an ``item_id``
     are one item, and an item with a null id hits words but is not listed. The search tables go to
     every task, so the corpus is not shuffled. To bound them, the benchmark is measured and searched
-    for in passes of about ``bytes_per_pass``.
+    for in passes of about ``bytes_per_pass``. Each reads ``documents`` once and stores nothing but its hits.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
     n_passes = max(1, math.ceil((items.agg(F.sum(F.length("text") + 16)).first()[0] or 0) / bytes_per_pass))
-    found, latest = spare_name(documents, "found"), spare_name(documents, "latest")
-    for turn in range(n_passes):
+
+    def search(turn: int) -> Column:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == turn)
-        hits = per_text(_Patterns.of(share.toArrow(), window).find_in, _HITS)
-        if turn == 0:
-            documents = documents.withColumn(found, hits)
-            continue
-        merged = F.col(found)
-        for name in ("hit_words", "item_ids"):
-            merged = merged.withField(name, F.sort_array(F.array_union(F.col(found)[name], F.col(latest)[name])))
-        documents = stash(documents).withColumn(latest, hits).withColumn(found, merged).drop(latest)
-    return with_fields(documents, F.col(found)).drop(found)
+        return per_text(_Patterns.of(share.toArrow(), window).find_in, _HITS)
+
+    if n_passes == 1:
+        return with_fields(documents, search(0))
+
+    stored = union_all(stash(_hits_only(documents, search(turn))) for turn in range(1, n_passes))
+    united = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in _LISTS)
+    found, earlier = spare_name(documents, "found"), spare_name(documents, "earlier")
+    marked = with_findings(documents, stash(stored.groupBy("doc_id", "text_hash").agg(*united)), earlier)
+    merged = F.col(found)
+    for name in _LISTS:
+        both = F.sort_array(F.array_union(F.col(found)[name], F.col(earlier)[name]))
+        merged = merged.withField(name, F.coalesce(both, F.col(found)[name]))
+    return with_fields(marked.withColumn(found, search(0)), merged).drop(found, earlier)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -58,6 +65,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     return marked.where(F.size("hit_words") == 0).select("row.*")
 
 
+def _hits_only(documents: DataFrame, hits: Column) -> DataFrame:
+    """One row for each document that is hit, however often it is repeated."""
+    searched = documents.select(*identity(), hits.alias("hits")).select("doc_id", "text_hash", "hits.*")
+    return searched.where(F.size("hit_words") > 0).drop("n_words").distinct()
+
+
 @dataclass(frozen=True)
 class _Patterns:
     """The distinct windows of some items. ``searches`` pairs each automaton with the items of each of its patterns."""

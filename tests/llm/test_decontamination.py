@@ -61,6 +61,14 @@ def test_hits_are_those_of_brute_force(spark, bytes_per_pass):
     assert_same_rows(marked.select("doc_id", "n_words", "hit_words", "item_ids"), brute_force(rows, items))
 
 
+def test_a_benchmark_of_several_passes_does_not_copy_the_corpus(spark):
+    items = [(n, f"secret answer number {n}") for n in range(6)]
+    rows = [(1, " and ".join(text for _, text in items)), (2, "clean")] * 2
+    marked = mark_contamination(frame(spark, rows), frame(spark, items, ITEMS), bytes_per_pass=80)
+    assert_same_rows(marked.drop("text"), brute_force(rows, items))
+    assert "text" not in spark.read.parquet(*marked.inputFiles()).columns
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     documents = with_clashes(frame(spark, [(1, "a secret answer"), (2, "a secret"), (2, "a secret"), (3, None)]), "row")
     benchmark = frame(spark, [(1, "Secret answer!")], ITEMS)
