@@ -25,6 +25,8 @@ NEVER_CONTENT = set(
 # Elements whose end tag may be left out, and the start tags that end them.
 ENDED_BY = {"p": BLOCKS - {"br"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "a": {"a"}, "tr": {"tr"}}
 ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
+# What stands under a heading ends with its container, or at the next heading of the same or a higher rank.
+ENDED_BY |= {f"under {name}": {other for other in HEADINGS if other <= name} for name in HEADINGS}
 
 # Words by which the class, id or role of an element announces the furniture around an article.
 FURNITURE = set(
@@ -34,6 +36,20 @@ FURNITURE = set(
     signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 
+# Headings with which pages open what follows an article: readers' comments and pointers to other articles.
+_CLOSING_HEADING = re.compile(
+    r"""(?:(?:\d[\d,.]*|no|one|all|reader|readers['’]?|user)\s)?
+        (?:comments?|replies|comentarios|commentaires|kommentare)(?:\s\(?\d[\d,.]*\)?)?
+      | (?:\d[\d,.]*|no|one)\s(?:comments?|responses?|thoughts?)(?:\s(?:on|to)\s["“].*)?
+      | (?:add|leave|post|write)\s(?:a|your)\s(?:comment|reply)
+      | join\sthe\s(?:conversation|discussion)
+      | (?:more|popular|recommended|related)\s(?:articles|posts|stories)
+      | you\s(?:may|might)\salso\slike""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# Such a heading counts once this many characters of prose follow the headline. Before that it is part of a byline.
+LEAST_PROSE = 200
+
 _TOKEN = re.compile(
     rf"""<(?:
         (?P<raw>{"|".join(RAW_TEXT)})(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -71,6 +87,7 @@ class _Element(NamedTuple):
     n_lines: int
     n_pieces: int
     n_landmarks: int
+    n_prose: int
 
 
 @dataclass
@@ -81,6 +98,7 @@ class _Page:
     stack: list[_Element] = field(default_factory=list)
     open: Counter = field(default_factory=Counter)
     n_landmarks: int = 0
+    n_prose: int = 0
 
     def add_text(self, text: str) -> None:
         if "&" in text:
@@ -94,6 +112,7 @@ class _Page:
             length = min(sum(len(piece.strip()) for piece, is_link in self.pieces if not is_link), len(text))
             is_heading = any(self.open[name] for name in HEADINGS & self.open.keys())
             self.lines.append(Line(text, length, is_heading, self.open["article text"] > 0))
+            self.n_prose += 0 if is_heading else length
         self.pieces.clear()
 
     def start(self, name: str, attributes: str) -> None:
@@ -103,15 +122,15 @@ class _Page:
             self.end_line()
         if name not in VOID and not (name == "svg" and attributes.endswith("/")):
             self.n_landmarks += name in ("h1", "main")
-            element = _Element(name, _role(name, attributes), len(self.lines), len(self.pieces), self.n_landmarks)
-            self.stack.append(element)
-            self.open[name] += 1
-            self.open[element.role] += 1
+            self.n_prose = 0 if name == "h1" else self.n_prose
+            self._push(name, _role(name, attributes), len(self.lines))
 
     def end(self, name: str) -> None:
         if self.open[name]:
-            while self._pop() != name:
+            while (element := self._pop()).name != name:
                 pass
+            if name in HEADINGS and self._closes_article(element):
+                self._push(f"under {name}", "likely furniture", element.n_lines)
         elif name in BLOCKS:
             self.end_line()
 
@@ -121,7 +140,12 @@ class _Page:
         self.end_line()
         return self.lines
 
-    def _pop(self) -> str:
+    def _push(self, name: str, role: str, n_lines: int) -> None:
+        self.stack.append(_Element(name, role, n_lines, len(self.pieces), self.n_landmarks, self.n_prose))
+        self.open[name] += 1
+        self.open[role] += 1
+
+    def _pop(self) -> _Element:
         element = self.stack.pop()
         if element.name in BLOCKS:
             self.end_line()
@@ -131,7 +155,13 @@ class _Page:
             self._discard(element)
         elif element.name in CONTAINERS and not self.open["article text"] and len(self.lines) - element.n_lines > 1:
             self._set_apart(element.n_lines)
-        return element.name
+        return element
+
+    def _closes_article(self, heading: _Element) -> bool:
+        is_one_line = len(self.lines) == heading.n_lines + 1
+        if not is_one_line or self.n_prose < LEAST_PROSE:
+            return False
+        return _CLOSING_HEADING.fullmatch(self.lines[-1].text.rstrip(" :")) is not None
 
     def _is_furniture(self, element: _Element) -> bool:
         """Sites wrap whole pages in a form or in a class named after their sidebar; the headline gives those away."""
@@ -145,6 +175,7 @@ class _Page:
         keeps_headings = element.role == "page header" and self.open["article text"]
         self.lines[element.n_lines :] = [line for line in inside if keeps_headings and line.is_heading]
         del self.pieces[0 if inside else element.n_pieces :]
+        self.n_prose = min(self.n_prose, element.n_prose)
 
     def _set_apart(self, first_line: int) -> None:
         if self.lines[-1] is not BLANK:
@@ -178,8 +209,9 @@ def strip_markup(source: str, gap: int) -> list[Line]:
     """The page's blocks of text in order, with character references decoded and white space made single spaces.
 
     Scripts, styles, comments, controls, hidden elements and whatever the page labels as furniture are
-    stripped with their text. Outside a declared article, a container of several blocks gets ``gap``
-    blank lines at either end, as its tags would leave in neatly indented source.
+    stripped with their text, and so is a section whose heading announces readers' comments or other
+    articles. Outside a declared article, a container of several blocks gets ``gap`` blank lines at
+    either end, as its tags would leave in neatly indented source.
     """
     page, position = _Page(gap), 0
     for token in _TOKEN.finditer(source):

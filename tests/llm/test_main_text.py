@@ -47,6 +47,25 @@ def test_labelled_furniture_goes_however_long_it_is():
     assert main_text(page) == "Title\nShort.\nGo on."
 
 
+@pytest.mark.parametrize("heading", ["Comments", "12 comments:", "Comments (3)", "Leave a Reply", "Related posts"])
+@pytest.mark.parametrize(
+    "layout", ["<div>{}</div><div>{}</div>", "<body>{}{}", "<article>{}{}</article>", "<main>{}<section>{}</section>"]
+)
+def test_long_unlabelled_comments_go_with_their_heading(layout, heading):
+    comments = f"<h3>{heading}</h3><div><h4>A reader</h4><p>{SECOND}<p>{SECOND}</div>{SECOND}"
+    assert main_text(layout.format(f"<h1>Title</h1><p>{FIRST}</p>", comments)) == f"Title\n{FIRST}"
+
+
+def test_the_article_goes_on_after_a_section_of_teasers():
+    page = f"<article><h1>Title</h1><p>{FIRST}<h2>Related stories</h2><p>A teaser<h2>Part two</h2><p>{SECOND}"
+    assert main_text(page) == "\n".join(["Title", FIRST, "Part two", SECOND])
+
+
+def test_headings_that_only_mention_comments_take_nothing_away():
+    page = f"<nav>{FIRST}</nav><h2>Title</h2><h5>3 comments</h5><p>{FIRST}<h3>Comments on the draft</h3><p>{SECOND}"
+    assert main_text(page) == "\n".join(["Title", "3 comments", FIRST, "Comments on the draft", SECOND])
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
