@@ -1,11 +1,14 @@
 """Predicting a tap from the offer, the slot and the four history columns."""
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from slotwise.models.logistic import DEFAULT_PENALTY, Inputs, fit_logistic, log_of, log_rate, with_probability
 from slotwise.operators.copies import count_copies
 from slotwise.schemas import HISTORY, LABEL
+from slotwise.storage.files import FileSystem
 from slotwise.storage.lake import Lake
 from slotwise.storage.scratch import stashed
 
@@ -38,10 +41,26 @@ def score_taps(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def store_tap_model(lake: Lake, model: PipelineModel) -> None:
-    """Store the model together with its input preparation, in place of the environment's earlier one."""
-    model.write().overwrite().save(lake.path("product", "tap_model"))
+    """Store the model together with its input preparation, as the environment's next version.
+
+    A version counts only once it is whole. Until then, and after a stop, scoring goes on with the one before.
+    """
+    folder, name = lake.path("product", "tap_model"), uuid.uuid4().hex
+    files = FileSystem(lake.spark, folder)
+    model.save(f"{folder}/{name}")
+    files.create_text(f"{folder}/_versions/{_latest_version(files, folder) + 1}", name)
 
 
 def load_tap_model(lake: Lake) -> PipelineModel:
     """The model that :func:`store_tap_model` last stored in the environment."""
-    return PipelineModel.load(lake.path("product", "tap_model"))
+    folder = lake.path("product", "tap_model")
+    files = FileSystem(lake.spark, folder)
+    version = _latest_version(files, folder)
+    if not version:
+        raise FileNotFoundError(f"there is no model at {folder}")
+    name = files.read_text(f"{folder}/_versions/{version}")
+    return PipelineModel.load(f"{folder}/{name}")
+
+
+def _latest_version(files: FileSystem, folder: str) -> int:
+    return max((int(name) for name in files.names_in(f"{folder}/_versions") if name.isdigit()), default=0)

@@ -20,7 +20,7 @@ from slotwise.models.next_carousel import choose_carousel, recommend_untapped
 from slotwise.models.odds import odds_ratios
 from slotwise.models.payments import forecast_spend, predict_payers
 from slotwise.models.position_bias import fit_position_bias
-from slotwise.models.tap_model import fit_tap_model, score_taps
+from slotwise.models.tap_model import fit_tap_model, load_tap_model, score_taps, store_tap_model
 from slotwise.payments.uplift import payment_uplift
 from slotwise.plans.scoring import score_week, train_for
 from slotwise.schemas import HISTORY, IMPRESSION, LABEL, PAIR, PIVOT_TRAINING_SCHEMA
@@ -70,6 +70,25 @@ def test_tap_model_beats_the_base_rate_on_the_next_week(lake, events, medium_fol
     assert rows.groupby(["value_prop", "position", *HISTORY], dropna=False).tap_probability.nunique().max() == 1
 
 
+def test_the_stored_model_stays_in_use_until_its_successor_is_whole(spark, lake, monkeypatch):
+    def fitted(label):
+        return fit_tap_model(frame(spark, [(1, "A", 0, nov(1), label, 1, 0, 0, 0)], PIVOT_TRAINING_SCHEMA[1:]))
+
+    def stop():
+        raise InterruptedError
+
+    with pytest.raises(FileNotFoundError):
+        load_tap_model(lake)
+    old, new = fitted(0), fitted(1)
+    store_tap_model(lake, old)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("slotwise.storage.files.FileSystem.move", lambda *_: stop())
+        store_tap_model(lake, new)
+    assert load_tap_model(lake).uid == old.uid
+    store_tap_model(lake, new)
+    assert load_tap_model(lake).uid == new.uid
+
+
 @pytest.mark.parametrize("labels", [[], [0, 0], [1]], ids=["no rows", "no taps", "only taps"])
 def test_a_degenerate_week_still_gives_probabilities(spark, labels):
     training = frame(spark, [(1, "A", 0, nov(1), label, 1, 0, 0, 0) for label in labels], PIVOT_TRAINING_SCHEMA[1:])
