@@ -17,6 +17,9 @@ from slotwise.llm.arrays import parts_of, ranges
 from slotwise.llm.bit_slices import BitSlicedIndex, bitmap
 from slotwise.session import full_width
 
+PAIRS_PER_TASK = 4
+FEWEST_QUERIES = 128
+
 
 def top_inner_products(
     vectors: DataFrame,
@@ -25,7 +28,7 @@ def top_inner_products(
     *,
     scale: float = 1024.0,
     rows_per_block: int = 16_384,
-    queries_per_block: int = 128,
+    queries_per_block: int = 4096,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best vectors, ties to the smaller id.
 
@@ -38,8 +41,10 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be positive")
     vectors, queries = _quantised(vectors, scale), _quantised(queries, scale).distinct()
+    # The number of tasks is fixed, because the size of the blocks says little of the work in them.
+    n_tasks = full_width(vectors.sparkSession)
     n_index_blocks = max(1, math.ceil(vectors.count() / rows_per_block))
-    n_query_blocks = max(1, math.ceil(queries.count() / queries_per_block))
+    n_query_blocks = _n_query_blocks(queries.count(), queries_per_block, n_index_blocks, n_tasks)
 
     def block_of(n_blocks: int) -> Column:
         return F.pmod(F.xxhash64("vec_id", "values"), F.lit(n_blocks)).alias("block")
@@ -62,14 +67,18 @@ def top_inner_products(
         .select("*", each_of(n_index_blocks))
         .select((F.col("partner").cast("long") * n_query_blocks + F.col("block")).alias("pair"), "queries")
     )
-    # The number of tasks is fixed, because the size of the blocks says little of the work in them.
-    n_tasks = full_width(vectors.sparkSession)
     pairs = index.repartition(n_tasks, "pair").join(asked.repartition(n_tasks, "pair").hint("merge"), "pair")
     leaders = pairs.mapInArrow(partial(_search, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return leaders.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _n_query_blocks(n_queries: int, queries_per_block: int, n_index_blocks: int, n_tasks: int) -> int:
+    """Each block of queries costs a copy of the index, so blocks are full unless that would leave tasks idle."""
+    to_occupy_tasks = min(PAIRS_PER_TASK * n_tasks / n_index_blocks, n_queries / FEWEST_QUERIES)
+    return math.ceil(max(1, n_queries / queries_per_block, to_occupy_tasks))
+
+
 def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
     components = F.col("embedding").cast("array<double>")
     is_usable = F.col("vec_id").isNotNull() & F.forall(components, lambda x: F.abs(x) < math.inf)
@@ -105,7 +114,7 @@ def _search(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         vec_ids, lowest = pair["vec_ids"].values.to_numpy(), pair["lowest"].values.to_numpy()
         slices = np.frombuffer(pair["slices"].as_py(), "<u8").reshape(len(lowest), pair["n_bits"].as_py(), -1)
         index, leaders = BitSlicedIndex(slices, lowest), {"query_id": [], "vec_id": [], "score": []}
-        for query in pair["queries"].as_py():
+        for query in (asked.as_py() for asked in pair["queries"].values):
             rows, scores = index.top(np.array(query["values"], np.int64), k, bitmap(vec_ids != query["vec_id"]))
             leaders["query_id"] += [query["vec_id"]] * len(rows)
             leaders["vec_id"] += vec_ids[rows].tolist()

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slotwise.llm.bit_slices import BitSlicedIndex, bitmap
-from slotwise.llm.top_k import top_inner_products
+from slotwise.llm.top_k import _n_query_blocks, top_inner_products
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import frame, with_clashes
 
@@ -61,3 +61,10 @@ def test_a_component_beyond_64_bits_is_refused(spark):
     vectors = frame(spark, [(1, [1e30]), (2, [1.0])], VECTORS)
     with pytest.raises(Exception, match="too large"):
         rows_of(top_inner_products(vectors, vectors))
+
+
+@pytest.mark.parametrize(
+    ("n_queries", "n_index_blocks", "n_copies"), [(0, 1, 1), (500, 1, 4), (10_000, 40, 10), (409_600, 2500, 100)]
+)
+def test_the_index_is_copied_no_more_often_than_memory_and_idle_tasks_demand(n_queries, n_index_blocks, n_copies):
+    assert _n_query_blocks(n_queries, 4096, n_index_blocks, n_tasks=100) == n_copies
