@@ -18,12 +18,14 @@ from slotwise.llm.wu_manber import WuManber
 from slotwise.operators.unions import union_all
 from slotwise.storage.scratch import stash
 
+BYTES_PER_PASS = 4 << 20
+
 _HITS = "n_words long, hit_words array<int>, item_ids array<string>"
 _LISTS = ("hit_words", "item_ids")
 
 
 def mark_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, *, bytes_per_pass: int = 4 << 20
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, *, bytes_per_pass: int = BYTES_PER_PASS
 ) -> DataFrame:
     """Add ``n_words``, the positions of the ``hit_words`` and the ``item_ids`` found, as sorted strings.
 
@@ -36,19 +38,10 @@ def mark_contamination(
     every task, so the corpus is not shuffled. To bound them, the benchmark is measured and searched
     for in passes of about ``bytes_per_pass``. Each reads ``documents`` once and stores nothing but its hits.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one word")
-    items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
-    n_passes = max(1, math.ceil((items.agg(F.sum(F.length("text") + 16)).first()[0] or 0) / bytes_per_pass))
+    hits, stored = _search(documents, benchmark, window, bytes_per_pass)
+    if stored is None:
+        return with_fields(documents, hits)
 
-    def search(turn: int) -> Column:
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == turn)
-        return per_text(_Patterns.of(share.toArrow(), window).find_in, _HITS)
-
-    if n_passes == 1:
-        return with_fields(documents, search(0))
-
-    stored = union_all(stash(_hits_only(documents, search(turn))) for turn in range(1, n_passes))
     united = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in _LISTS)
     found, earlier = spare_name(documents, "found"), spare_name(documents, "earlier")
     marked = with_findings(documents, stash(stored.groupBy("doc_id", "text_hash").agg(*united)), earlier)
@@ -56,13 +49,35 @@ def mark_contamination(
     for name in _LISTS:
         both = F.sort_array(F.array_union(F.col(found)[name], F.col(earlier)[name]))
         merged = merged.withField(name, F.coalesce(both, F.col(found)[name]))
-    return with_fields(marked.withColumn(found, search(0)), merged).drop(found, earlier)
+    return with_fields(marked.withColumn(found, hits), merged).drop(found, earlier)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, *, bytes_per_pass: int = BYTES_PER_PASS
+) -> DataFrame:
     """The rows in which :func:`mark_contamination` hits no word, with just their own columns."""
-    marked = mark_contamination(documents.select("text", F.struct("*").alias("row")), benchmark, window)
-    return marked.where(F.size("hit_words") == 0).select("row.*")
+    hits, stored = _search(documents, benchmark, window, bytes_per_pass)
+    if stored is not None:
+        already_hit = stash(stored.select("doc_id", "text_hash").distinct())
+        documents = with_findings(documents, already_hit, spare_name(documents, "earlier"), "left_anti")
+    return documents.where(F.size(hits["hit_words"]) == 0)
+
+
+def _search(
+    documents: DataFrame, benchmark: DataFrame, window: int, bytes_per_pass: int
+) -> tuple[Column, DataFrame | None]:
+    """One pass as a column that is still to be computed, and the stored hits of the others, if there are any."""
+    if window < 1:
+        raise ValueError("a window needs at least one word")
+    items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
+    n_passes = max(1, math.ceil((items.agg(F.sum(F.length("text") + 16)).first()[0] or 0) / bytes_per_pass))
+
+    def one_pass(turn: int) -> Column:
+        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == turn)
+        return per_text(_Patterns.of(share.toArrow(), window).find_in, _HITS)
+
+    stored = [stash(_hits_only(documents, one_pass(turn))) for turn in range(1, n_passes)]
+    return one_pass(0), union_all(stored) if stored else None
 
 
 def _hits_only(documents: DataFrame, hits: Column) -> DataFrame:

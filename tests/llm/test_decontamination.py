@@ -69,6 +69,17 @@ def test_a_benchmark_of_several_passes_does_not_copy_the_corpus(spark):
     assert "text" not in spark.read.parquet(*marked.inputFiles()).columns
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["few hits", "many hits"])
+def test_rows_that_any_of_several_passes_hits_are_dropped(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("slotwise.llm.documents.BROADCAST_BYTES", broadcast_bytes)
+    items = [(n, f"secret answer number {n}") for n in range(6)]
+    clean = [(0, "secret answer number"), (7, "clean"), (7, "clean"), (None, "no id"), (8, None)]
+    documents = with_clashes(frame(spark, [*items, *items, (None, items[2][1]), *clean]), "earlier", "text_hash")
+    kept = drop_contaminated(documents, frame(spark, items, ITEMS), bytes_per_pass=80)
+    assert kept.columns == documents.columns
+    assert_same_rows(kept, [(*row, "earlier", "text_hash", "odd. name") for row in clean])
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     documents = with_clashes(frame(spark, [(1, "a secret answer"), (2, "a secret"), (2, "a secret"), (3, None)]), "row")
     benchmark = frame(spark, [(1, "Secret answer!")], ITEMS)
