@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ from slotwise.storage.scratch import stash, stashed
 
 MANIFEST = "manifest.json"
 BLOCK_BYTES = 2 << 20
+# Schemes of Hadoop's connectors that PyArrow knows by another name.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _BLOCKS = (
     "file string, file_offset long, split long, start long, n_tokens long, "
@@ -156,8 +159,14 @@ def _absolute(folder: str) -> str:
     return folder if urlparse(folder).scheme else os.path.abspath(folder)
 
 
+def arrow_uri(folder: str) -> str:
+    """PyArrow's URI for a folder that is written as for Spark: with Hadoop's schemes, and no character escaped."""
+    scheme, host, path = re.fullmatch(r"(?s)(?:([^:/]+):(?://([^/]*))?)?(.*)", _absolute(folder)).groups("")
+    return f"{ARROW_SCHEMES.get(scheme, scheme or 'file')}://{host}{quote(path)}"
+
+
 def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(_absolute(folder))
+    return pyarrow.fs.FileSystem.from_uri(arrow_uri(folder))
 
 
 def _shard_path(folder: str, shard: int) -> str:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from slotwise.llm import training_shards
 from slotwise.llm.feistel import Permutation
 from slotwise.llm.tokenizer import Tokenizer, Vocabulary
-from slotwise.llm.training_shards import read_layout, read_sequences, write_training_shards
+from slotwise.llm.training_shards import arrow_uri, read_layout, read_sequences, write_training_shards
 from tests.compare import rows_of
 from tests.llm.corpus import frame, odd_rows, prose, with_clashes
 
@@ -105,6 +105,27 @@ def test_stored_order_and_phases_survive_any_partitioning(spark, tmp_path, vocab
     assert all(row.slot // phase_length == row.sequence // phase_length for row in index.collect())
 
 
+@pytest.mark.parametrize(
+    ("folder", "uri"),
+    [
+        ("s3a://bucket/run 1", "s3://bucket/run%201"),
+        ("hdfs://host:8020/100%/a?b", "hdfs://host:8020/100%25/a%3Fb"),
+        ("hdfs:///shards", "hdfs:///shards"),
+        ("file:/shards#2", "file:///shards%232"),
+        ("/data/a:b", "file:///data/a%3Ab"),
+    ],
+)
+def test_folders_are_named_as_for_spark(folder, uri):
+    assert arrow_uri(folder) == uri
+
+
+def test_shards_are_written_to_a_folder_with_signs_in_its_name(spark, tmp_path, vocabulary, encoding):
+    folder = tmp_path / "run #1 é%20"
+    write_training_shards(frame(spark, [(1, "some text")]), f"file:{folder}", vocabulary, key="k")
+    assert sorted(contents(folder)) == ["manifest.json", "shard-00000000.bin"]
+    assert texts_in(str(folder), encoding) == ["some text"]
+
+
 def test_no_documents(spark, tmp_path, vocabulary):
     assert rows_of(write_training_shards(frame(spark, []), str(tmp_path), vocabulary, key="k")) == []
     assert list(read_sequences(str(tmp_path))) == []
