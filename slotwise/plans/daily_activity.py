@@ -12,7 +12,7 @@ from slotwise.periods import as_date
 from slotwise.schemas import PAIR, SOURCES
 from slotwise.storage.lake import Lake
 from slotwise.storage.scratch import stashed
-from slotwise.storage.table import Table, partitions_of
+from slotwise.storage.table import Table
 
 _KEYS = ["day", *PAIR]
 _BUILT_THROUGH, _LOAD = "built-through-", "load-"
@@ -37,12 +37,12 @@ def build_activity(lake: Lake, through: date | str, events: Events | None = None
 
 
 def merge_activity(lake: Lake, load_day: date | str, events: Events | None = None) -> bool:
-    """Add one load to the table, rewriting only the days that it has rows for.
+    """Add one load to the table, rewriting only the days that it has rows for and regrouping only its keys.
 
     Returns false, and changes nothing, if the load is empty or already in the table.
     """
     load_day = as_date(load_day, "load day")
-    table = activity_table(lake)
+    table = activity_table(lake).sized()
     table.recover()
     builds = _dates_applied(table, _BUILT_THROUGH)
     if not builds:
@@ -52,8 +52,7 @@ def merge_activity(lake: Lake, load_day: date | str, events: Events | None = Non
         return False
     load = (events or Events.from_lake(lake)).where(F.col("load_day") == load_day)
     with stashed(daily_activity(load)) as arrived:
-        days = partitions_of(arrived, "day")
-        return bool(days) and table.rewrite(lambda stored: _added(stored, arrived), days, change=change)
+        return table.merge(arrived, _KEYS, _added, change=change)
 
 
 def recount_activity(lake: Lake, days: list[date]) -> None:
