@@ -1,9 +1,19 @@
 """NumPy steps for ragged data, which tasks keep as one flat array and the bounds of its parts."""
 
+import ctypes
+import sys
+
 import numpy as np
 import pyarrow as pa
 
 
+def release_freed_memory() -> None:
+    """Give back what Arrow and NumPy have freed. A worker outlives its task, and would go on holding it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one. The constants are those of the SplitMix64 generator."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

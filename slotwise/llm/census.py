@@ -16,7 +16,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.arrays import mix, runs
+from slotwise.llm.arrays import mix, release_freed_memory, runs
 from slotwise.session import full_width
 
 RECORDS_AT_ONCE = 1_000_000
 RECORDS_PER_BUCKET = 1_500_000
+RECORDS_PER_MOVE = 32_768
 # Beyond this many buckets, about 150 GB of text, packs are too small to be worth sending directly.
 MOST_DIRECT_BUCKETS = 16_384
 
@@ -113,12 +114,16 @@ def take_census(rows: DataFrame, census: Census, n_records: int) -> DataFrame:
 
 def _extract(census: Census, packer: _Packer, batches: Batches) -> Batches:
     extracted = (records for batch in batches for records in census.extract(batch))
-    for records in _gathered(extracted, RECORDS_AT_ONCE):
+
+    def packed(records: np.ndarray) -> Batches:
         records["route"] %= packer.n_buckets
         needed, findings = _thinned(census, records)
         yield from packer.fingerprints(needed)
         yield from packer.findings(findings)
 
+    # The variables of a loop would hold on to one portion while the next is gathered.
+    return chain.from_iterable(map(packed, _gathered(extracted, RECORDS_AT_ONCE)))
+
 
 def _forward(census: Census, packer: _Packer, of_findings: bool, batches: Batches) -> Batches:
     """Pack one kind of the districts' records anew, a bounded number at a time. The other kind passes unopened."""
@@ -133,20 +138,25 @@ def _forward(census: Census, packer: _Packer, of_findings: bool, batches: Batche
 
 
 def _count(census: Census, packer: _Packer, batches: Batches) -> Batches:
-    for _, bucket in _groups(batches, "bucket"):
-        held, room = [np.empty(0, census.fingerprint)], 2 * RECORDS_PER_BUCKET
+    def counted(bucket: Batches) -> Batches:
+        held, room = bytearray(), 2 * RECORDS_PER_BUCKET
         for packs in bucket:
             yield packs.filter(packs["is_finding"])
             for records in _unpacked(packs.filter(pc.invert(packs["is_finding"])), census.fingerprint):
-                held.append(records)
+                held += _bytes_of(records)
                 room -= len(records)
                 if room < 0:
-                    needed, findings = _thinned(census, _drained(held))
-                    held, room = [needed], RECORDS_AT_ONCE
+                    needed, findings = _thinned(census, np.frombuffer(held, census.fingerprint))
+                    held, room = bytearray(_bytes_of(needed)), RECORDS_AT_ONCE
+                    del needed
                     yield from packer.findings(findings)
-        records = _drained(held)
+        records = np.frombuffer(held, census.fingerprint)
         yield from packer.findings(census.settle(records.compress(_is_repeated(records["key"]))))
 
+    for _, bucket in _groups(batches, "bucket"):
+        yield from counted(bucket)
+        release_freed_memory()
+
 
 def _conclude(census: Census, batches: Batches) -> Batches:
     for _, bucket in _groups(batches, "bucket"):
@@ -155,7 +165,7 @@ def _conclude(census: Census, batches: Batches) -> Batches:
         findings = next(portions)
         for more in portions:
             # The copies of a document report the same findings from many tasks.
-            findings = sorted_distinct(_drained([findings, more]), census.finding.names)
+            findings = sorted_distinct(np.concatenate([findings, more]), census.finding.names)
         yield census.conclude(findings)
 
 
@@ -166,29 +176,31 @@ def _is_repeated(keys: np.ndarray) -> np.ndarray:
 
 
 def _thinned(census: Census, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records that are still needed, moved up to the front of ``records``, and the findings for the rest."""
     is_repeated = _is_repeated(records["key"])
     needed, findings = census.thin(records.compress(is_repeated))
-    return _drained([records.compress(~is_repeated), needed]), findings
+    stretches = (slice(start, start + RECORDS_PER_MOVE) for start in range(0, len(records), RECORDS_PER_MOVE))
+    n_kept = 0
+    for kept in chain((records[some].compress(~is_repeated[some]) for some in stretches), [needed]):
+        _bytes_of(records[n_kept : n_kept + len(kept)])[:] = _bytes_of(kept)
+        n_kept += len(kept)
+    return records[:n_kept], findings
 
 
-def _drained(arrays: list[np.ndarray]) -> np.ndarray:
-    """Empty a list of record arrays into one array."""
-    layout = arrays[0].dtype
-    joined = np.concatenate([array.view(np.uint8) for array in arrays]).view(layout)
-    arrays.clear()
-    return joined
+def _bytes_of(records: np.ndarray) -> memoryview:
+    return records.view(np.uint8).data
 
 
 def _gathered(arrays: Iterable[np.ndarray], n_records: int) -> Iterator[np.ndarray]:
-    held, n_held = [], 0
+    """Portions of about ``n_records``. Each grows in one buffer, as joining its parts would hold them twice."""
+    held = bytearray()
     for array in arrays:
-        held.append(array)
-        n_held += len(array)
-        if n_held >= n_records:
-            yield _drained(held)
-            n_held = 0
+        held += _bytes_of(array)
+        if len(held) >= n_records * array.itemsize:
+            yield np.frombuffer(held, array.dtype)
+            held = bytearray()
     if held:
-        yield _drained(held)
+        yield np.frombuffer(held, array.dtype)
 
 
 def _groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Batches]]:
@@ -205,6 +217,7 @@ def _packs(records: np.ndarray, buckets: np.ndarray, *, is_finding: bool) -> Bat
     """One row for each bucket. A pack holds one field after the other, which compresses better than records do."""
     if not len(records):
         return
+    release_freed_memory()
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
     starts, lengths = runs(buckets[order])
     packs = [
@@ -212,8 +225,10 @@ def _packs(records: np.ndarray, buckets: np.ndarray, *, is_finding: bool) -> Bat
         for part in map(records.take, np.split(order, starts[1:]))
     ]
     columns = {"bucket": buckets[order[starts]].astype(np.int32), "is_finding": np.full(len(packs), is_finding)}
-    yield pa.record_batch({**columns, "n_records": lengths, "records": packs})
-    pa.default_memory_pool().release_unused()
+    batch = pa.record_batch({**columns, "n_records": lengths, "records": packs})
+    del order, packs
+    release_freed_memory()
+    yield batch
 
 
 def _unpacked(packs: pa.RecordBatch, layout: np.dtype) -> Iterator[np.ndarray]:

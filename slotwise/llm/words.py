@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotwise.llm.arrays import bounds_of, mix, parts_of, ranges, runs, sum_parts
+from slotwise.llm.arrays import bounds_of, mix, parts_of, ranges, release_freed_memory, runs, sum_parts
 
 # What separates words: ASCII white space, or every ASCII character but the letters and digits.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -38,11 +38,11 @@ def valid_text() -> Column:
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Stretches of whole texts of about ``chunk_bytes``, which bound the arrays that a task builds from them."""
+    release_freed_memory()
     offsets = bounds_of(pc.binary_length(texts).to_numpy() + 1)[:-1]
     for start, length in zip(*runs(offsets // chunk_bytes)):
         yield slice(start, start + length)
-    # A worker outlives its task, and would go on holding what Arrow has freed.
-    pa.default_memory_pool().release_unused()
+    release_freed_memory()
 
 
 def per_batch(compute: Callable[..., pa.Array], result: str, *columns: Column | str) -> Column:
