@@ -1,11 +1,12 @@
 """More rows must mean more tasks, not larger ones, and a small change must not shuffle a large table."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from slotwise import session
 from slotwise.plans import daily_activity
 from slotwise.session import INITIAL_PARTITIONS, sized_session
-from tests.builders import data_files, event, events_of, nov, setting
+from tests.builders import data_files, event, events_of, largest_task_share, nov, setting
 from tests.compare import assert_same_rows
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -49,3 +50,15 @@ def test_merges_do_not_pile_up_small_files(spark, lake):
         assert table.merge(rows(key, key + 1), ["key"], lambda stored, arrived: stored.union(arrived))
     assert len(data_files(table.path)) == 2
     assert_same_rows(table.read(), rows(0, 5_000))
+
+
+@pytest.fixture
+def large_input(spark, monkeypatch):
+    """Make a few small files stand for an input that is too large for Spark to cut it up by the number of cores."""
+    monkeypatch.setitem(session.MOST_TASK_BYTES, SPLIT_BYTES, 1 << 20)
+    with setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        yield
+
+
+def test_a_new_table_is_checked_in_small_tasks(spark, lake, large_input):
+    assert lake.product("checked").replace(spark.range(0, 800, 1, 8), lambda rows: largest_task_share(rows) < 0.25)
