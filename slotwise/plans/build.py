@@ -72,5 +72,5 @@ def ingest_and_build(lake: Lake, deliveries: Deliveries, manifest: Manifest, piv
 def refresh_dashboard(lake: Lake, training: DataFrame | None = None) -> DataFrame:
     """Replace the dashboard's totals by those of ``training``, by default the stored training table."""
     if training is None:
-        training = lake.product(TRAINING_TABLE).read()
+        training = lake.product(TRAINING_TABLE).sized().read()
     return lake.publish(DASHBOARD_TABLE, filter_totals(training))

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwise import session
-from slotwise.plans import daily_activity
+from slotwise.dataset import PIVOT
+from slotwise.plans import build, daily_activity
 from slotwise.session import INITIAL_PARTITIONS, sized_session
-from tests.builders import data_files, event, events_of, largest_task_share, nov, setting
+from tests.builders import data_files, event, events_of, largest_task_share, nov, setting, stopping_at
 from tests.compare import assert_same_rows
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -62,3 +63,9 @@ def large_input(spark, monkeypatch):
 
 def test_a_new_table_is_checked_in_small_tasks(spark, lake, large_input):
     assert lake.product("checked").replace(spark.range(0, 800, 1, 8), lambda rows: largest_task_share(rows) < 0.25)
+
+
+def test_the_dashboard_reads_the_training_table_in_small_tasks(spark, lake, large_input):
+    lake.publish(build.TRAINING_TABLE, spark.range(0, 800, 1, 8), build.built_for(PIVOT))
+    with stopping_at(build, "filter_totals", lambda rows: largest_task_share(rows) < 0.25):
+        build.refresh_dashboard(lake)
