@@ -5,6 +5,8 @@ jobs aggregate instead, which combines the copies first and keeps one state entr
 until the watermark lets its day go.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from slotwise.operators.copies import COPIES, repeat_rows
 from slotwise.operators.tally import tally
 from slotwise.operators.unions import union_all
 from slotwise.schemas import IMPRESSION, LABEL, PRINTS, TAPS
+from slotwise.session import sized_session
 from slotwise.storage.lake import Lake
-from slotwise.storage.table import partitions_of
+from slotwise.storage.table import in_partitions, partitions_of
 from slotwise.streaming.loads import EVENT_TIME, is_timely, timely_with_watermark
 from slotwise.streaming.runner import UPDATE, Flow, append_flow, drain
 
@@ -23,7 +26,8 @@ from slotwise.streaming.runner import UPDATE, Flow, append_flow, drain
 def update_labels(lake: Lake, streams: Events) -> DataFrame:
     """Keep timely prints labelled with their timely same-day taps, whichever arrives first.
 
-    A print is stored as untapped at once, and its rows are replaced if a tap follows.
+    A print is stored as untapped at once, and its rows are replaced if a tap follows. Only the days
+    that are stored already are regrouped for that; the rows of a new day are written as they come.
     """
     tallied = tally(timely_with_watermark(streams).log(PRINTS, TAPS), [EVENT_TIME, *IMPRESSION])
     labelled = label(tallied).select(*IMPRESSION, LABEL, COPIES)
@@ -32,9 +36,13 @@ def update_labels(lake: Lake, streams: Events) -> DataFrame:
 
     def relabel(changed: DataFrame, _: int) -> None:
         if days := partitions_of(changed, "day"):
-            table.rewrite(lambda stored: _relabelled(stored, changed), days, arranged=True)
+            table.recover()
+            is_stored = in_partitions("day", table.partition_dates())
+            fresh, known = repeat_rows(changed.where(~is_stored)), changed.where(is_stored)
+            table.sized().rewrite(lambda stored: _relabelled(stored, known).unionByName(fresh), days, arranged=True)
 
-    drain(lake, Flow("labelled_impressions", labelled, relabel, UPDATE))
+    sized = replace(lake, spark=sized_session(lake.spark, table.stored_bytes()))
+    drain(sized, Flow("labelled_impressions", labelled, relabel, UPDATE))
     return table.read()
 
 

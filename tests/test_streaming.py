@@ -8,7 +8,7 @@ import pytest
 from slotwise.dataset import PERIODS
 from slotwise.storage.snapshots import Snapshots
 from slotwise.storage.table import Table
-from slotwise.streaming import totals
+from slotwise.streaming import impressions, totals
 from slotwise.streaming.enrichment import enrich_impressions, store_history
 from slotwise.streaming.impressions import update_distinct_taps, update_labels
 from slotwise.streaming.loads import STREAM_DEFAULTS, read_loads, replay_loads
@@ -61,6 +61,20 @@ def test_labels_follow_late_taps_and_closed_days_leave_the_state(spark, lake, ar
     assert "loads must arrive in order" in caplog.text
 
 
+def test_labels_of_a_new_day_are_written_without_regrouping(lake, arrive, monkeypatch):
+    update_labels(lake, arrive(prints=[event(1, "A", 0, nov(1))]))
+    relabelled, regrouped = impressions._relabelled, []
+
+    def recording(stored, changed):
+        regrouped.extend(row.day for row in changed.collect())
+        return relabelled(stored, changed)
+
+    monkeypatch.setattr(impressions, "_relabelled", recording)
+    labels = update_labels(lake, arrive(prints=[event(2, "A", 0, nov(2))] * 2, taps=[event(1, "A", 0, nov(1), nov(3))]))
+    assert_same_rows(labels.select("user_id", "bol_tap_same_day"), [(1, 1), (2, 0), (2, 0)])
+    assert regrouped == [nov(1)]
+
+
 def test_a_tap_is_passed_on_once_across_restarts(lake, arrive):
     no_event_data = (nov(1), None, None, nov(2))
     with stopping_at(Table, "mark_applied", lambda table, _: table.name == "distinct_taps"):
