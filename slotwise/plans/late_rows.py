@@ -31,7 +31,7 @@ def merge_late_events(lake: Lake, pivot: date | str, built_on: date | str, event
     inserted, updated or unchanged.
     """
     periods, built_on = Periods(pivot), as_date(built_on, "build date")
-    table = lake.product(TRAINING_TABLE)
+    table = lake.product(TRAINING_TABLE).sized()
     table.recover()
     stored = count_copies(table.read())
     if pivot_of(table) != periods.pivot:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotwise import session
 from slotwise.dataset import PIVOT
-from slotwise.plans import build, daily_activity
+from slotwise.plans import build, daily_activity, late_rows
 from slotwise.session import INITIAL_PARTITIONS, sized_session
 from tests.builders import data_files, event, events_of, largest_task_share, nov, setting, stopping_at
 from tests.compare import assert_same_rows
@@ -69,3 +69,9 @@ def test_the_dashboard_reads_the_training_table_in_small_tasks(spark, lake, larg
     lake.publish(build.TRAINING_TABLE, spark.range(0, 800, 1, 8), build.built_for(PIVOT))
     with stopping_at(build, "filter_totals", lambda rows: largest_task_share(rows) < 0.25):
         build.refresh_dashboard(lake)
+
+
+def test_late_rows_are_compared_with_the_training_table_in_small_tasks(spark, lake, large_input):
+    lake.publish(build.TRAINING_TABLE, spark.range(0, 800, 1, 8), build.built_for(PIVOT))
+    with stopping_at(late_rows, "count_copies", lambda rows: largest_task_share(rows) < 0.25):
+        late_rows.merge_late_events(lake, PIVOT, PIVOT, events_of(spark))
