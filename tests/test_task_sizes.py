@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from slotwise import session
-from slotwise.dataset import PIVOT
+from slotwise import Events, session
+from slotwise.dataset import PIVOT, Dataset
 from slotwise.plans import build, daily_activity, late_rows
+from slotwise.plans import queries as plans
+from slotwise.schemas import SOURCES
 from slotwise.session import INITIAL_PARTITIONS, sized_session
-from tests.builders import data_files, event, events_of, largest_task_share, nov, setting, stopping_at
+from tests.builders import data_files, event, events_of, largest_task_share, nov, raw_tables, setting, stopping_at
 from tests.compare import assert_same_rows
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -75,3 +77,28 @@ def test_late_rows_are_compared_with_the_training_table_in_small_tasks(spark, la
     lake.publish(build.TRAINING_TABLE, spark.range(0, 800, 1, 8), build.built_for(PIVOT))
     with stopping_at(late_rows, "count_copies", lambda rows: largest_task_share(rows) < 0.25):
         late_rows.merge_late_events(lake, PIVOT, PIVOT, events_of(spark))
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("events")
+    for name, rows in raw_tables(spark, [event(user, "A", 0, nov(25)) for user in range(800)]).items():
+        rows.repartition(8).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_raw_tables_are_read_in_small_tasks(spark, lake, folder, large_input):
+    for name in SOURCES:
+        lake.raw(name).replace(Dataset(spark, folder).table(name).repartition(8))
+    assert largest_task_share(Events.from_lake(lake).prints) < 0.25
+
+
+COUNTING_QUERIES = [
+    plans.carousel_features,
+]
+
+
+@pytest.mark.parametrize("query", COUNTING_QUERIES)
+def test_events_are_counted_in_small_tasks(spark, folder, large_input, query):
+    with stopping_at(Events, "log", lambda events, *_: largest_task_share(events.prints) < 0.25):
+        query(spark, folder)
