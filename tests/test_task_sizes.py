@@ -7,6 +7,7 @@ from slotwise import Events, session
 from slotwise.dataset import PIVOT, Dataset
 from slotwise.plans import build, daily_activity, late_rows
 from slotwise.plans import queries as plans
+from slotwise.reports import queries as reports
 from slotwise.schemas import SOURCES
 from slotwise.session import INITIAL_PARTITIONS, sized_session
 from tests.builders import data_files, event, events_of, largest_task_share, nov, raw_tables, setting, stopping_at
@@ -95,6 +96,7 @@ def test_raw_tables_are_read_in_small_tasks(spark, lake, folder, large_input):
 
 COUNTING_QUERIES = [
     plans.carousel_features,
+    reports.feature_drift,
 ]
 
 
