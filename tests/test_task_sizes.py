@@ -68,6 +68,10 @@ def test_a_new_table_is_checked_in_small_tasks(spark, lake, large_input):
     assert lake.product("checked").replace(spark.range(0, 800, 1, 8), lambda rows: largest_task_share(rows) < 0.25)
 
 
+def test_a_published_table_is_read_back_in_small_tasks(spark, lake, large_input):
+    assert largest_task_share(lake.publish("published", spark.range(0, 800, 1, 8))) < 0.25
+
+
 def test_the_dashboard_reads_the_training_table_in_small_tasks(spark, lake, large_input):
     lake.publish(build.TRAINING_TABLE, spark.range(0, 800, 1, 8), build.built_for(PIVOT))
     with stopping_at(build, "filter_totals", lambda rows: largest_task_share(rows) < 0.25):
@@ -97,6 +101,7 @@ def test_raw_tables_are_read_in_small_tasks(spark, lake, folder, large_input):
 COUNTING_QUERIES = [
     plans.carousel_features,
     reports.feature_drift,
+    reports.feature_summary,
 ]
 
 
