@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from slotwise import Events, session
 from slotwise.dataset import PIVOT, Dataset
+from slotwise.features import queries as features
 from slotwise.plans import build, daily_activity, late_rows
 from slotwise.plans import queries as plans
 from slotwise.reports import queries as reports
@@ -102,6 +103,7 @@ COUNTING_QUERIES = [
     plans.carousel_features,
     reports.feature_drift,
     reports.feature_summary,
+    features.features_without_fanout,
 ]
 
 
