@@ -104,6 +104,7 @@ COUNTING_QUERIES = [
     reports.feature_drift,
     reports.feature_summary,
     features.features_without_fanout,
+    plans.replaced_training_table,
 ]
 
 
