@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slotwise import Events, session
 from slotwise.dataset import PIVOT, Dataset
 from slotwise.features import queries as features
+from slotwise.models import queries as models
 from slotwise.plans import build, daily_activity, late_rows
 from slotwise.plans import queries as plans
 from slotwise.reports import queries as reports
@@ -105,6 +106,7 @@ COUNTING_QUERIES = [
     reports.feature_summary,
     features.features_without_fanout,
     plans.replaced_training_table,
+    models.tap_model_calibration,
 ]
 
 
