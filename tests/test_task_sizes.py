@@ -107,6 +107,7 @@ COUNTING_QUERIES = [
     features.features_without_fanout,
     plans.replaced_training_table,
     models.tap_model_calibration,
+    models.tap_model_odds,
 ]
 
 
