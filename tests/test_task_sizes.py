@@ -108,6 +108,7 @@ COUNTING_QUERIES = [
     plans.replaced_training_table,
     models.tap_model_calibration,
     models.tap_model_odds,
+    models.tap_model_scores,
 ]
 
 
