@@ -109,6 +109,7 @@ COUNTING_QUERIES = [
     models.tap_model_calibration,
     models.tap_model_odds,
     models.tap_model_scores,
+    reports.tap_rate_by_history,
 ]
 
 
