@@ -110,6 +110,7 @@ COUNTING_QUERIES = [
     models.tap_model_odds,
     models.tap_model_scores,
     reports.tap_rate_by_history,
+    models.tap_feature_importance,
 ]
 
 
