@@ -111,6 +111,7 @@ COUNTING_QUERIES = [
     models.tap_model_scores,
     reports.tap_rate_by_history,
     models.tap_feature_importance,
+    models.tap_model_backtest,
 ]
 
 
