@@ -112,6 +112,7 @@ COUNTING_QUERIES = [
     reports.tap_rate_by_history,
     models.tap_feature_importance,
     models.tap_model_backtest,
+    features.impression_recency,
 ]
 
 
