@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from slotwise.llm.arrays import bounds_of, ranges, sigmoid, sum_parts
+from slotwise.llm.arrays import bounds_of, sigmoid, sum_parts
 
 ROWS_PER_STEP = 64
 LEARNING_RATE = 0.05
@@ -15,6 +16,9 @@ INITIAL_SPREAD = 0.01
 # Adam's decay rates for the mean and the mean square of the gradient.
 DECAY, SQUARE_DECAY = 0.9, 0.999
 
+# One row's distinct features, and their values.
+SparseRow = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -24,9 +28,10 @@ class SparseRows:
     values: np.ndarray
     lengths: np.ndarray
 
-    def take(self, rows: np.ndarray) -> SparseRows:
-        entries = ranges(bounds_of(self.lengths)[rows], self.lengths[rows])
-        return SparseRows(self.features[entries], self.values[entries], self.lengths[rows])
+    @classmethod
+    def of(cls, rows: Sequence[SparseRow]) -> SparseRows:
+        features, values = zip(*rows)
+        return cls(np.concatenate(features), np.concatenate(values), np.array(list(map(len, features))))
 
 
 @dataclass(frozen=True)
@@ -67,17 +72,20 @@ class FactorisationMachine:
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, labels: np.ndarray, n_features: int, rank: int, n_steps: int
+        cls, rows: Sequence[SparseRow], labels: np.ndarray, n_features: int, rank: int, n_steps: int
     ) -> FactorisationMachine:
-        """Minimise the penalised logistic loss by Adam on random batches. Reruns agree."""
+        """Minimise the penalised logistic loss by Adam on random batches, the only rows copied. Reruns agree."""
         random = np.random.default_rng(0)
-        is_seen = np.bincount(rows.features, minlength=n_features) > 0
+        is_seen = np.zeros(n_features, bool)
+        for features, _ in rows:
+            is_seen[features] = True
         factors = random.normal(0, INITIAL_SPREAD, (rank, n_features)) * is_seen
         parameters = np.concatenate([np.zeros(1 + n_features), factors.ravel()], dtype=np.float32)
         mean, mean_square = np.zeros((2, len(parameters)), np.float32)
         for step in range(1, n_steps + 1):
             batch = random.integers(len(labels), size=ROWS_PER_STEP)
-            gradient = cls.from_flat(parameters, n_features).gradient(rows.take(batch), labels[batch])
+            drawn = SparseRows.of([rows[place] for place in batch])
+            gradient = cls.from_flat(parameters, n_features).gradient(drawn, labels[batch])
             gradient[1:] += PENALTY * parameters[1:]
             mean += (1 - DECAY) * (gradient - mean)
             mean_square += (1 - SQUARE_DECAY) * (gradient**2 - mean_square)

@@ -9,11 +9,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from slotwise.llm.arrays import as_lists, as_structs, mix, parts_of, runs, sigmoid, sum_parts
+from slotwise.llm.arrays import as_lists, as_structs, bounds_of, mix, parts_of, release_freed_memory, runs, sigmoid, sum_parts
 from slotwise.llm.documents import labelled_sample
 from slotwise.llm.factorisation import FactorisationMachine, SparseRows
 from slotwise.llm.words import Words, chunks, per_batch, utf8
@@ -54,18 +55,10 @@ def train_quality_model(
     inputs = ["text", _metadata_buckets(documents, metadata).alias("metadata")]
     sparse = "features array<int>, values array<float>"
     row = per_batch(partial(_feature_lists, word_buckets), sparse, utf8(), "metadata")
-    sample = labelled_sample(documents, labels, max_rows, inputs)
-    table = sample.select("doc_id", "label", row.alias("row")).toArrow().sort_by("doc_id")
-
-    is_good = table["label"].to_numpy()
-    n_features = word_buckets + N_STATISTICS * RAMPS + METADATA_BUCKETS
-    if is_good.all() or not is_good.any():
-        bias = CERTAIN if is_good.all() else -CERTAIN
-        machine = FactorisationMachine(bias, np.zeros(n_features), np.zeros((rank, n_features)))
-    else:
-        features, values = table["row"].combine_chunks().flatten()
-        rows = SparseRows(*map(np.asarray, (features.flatten(), values.flatten(), features.value_lengths())))
-        machine = FactorisationMachine.fit(rows, is_good, n_features, rank, n_steps)
+    sample = labelled_sample(documents, labels, max_rows, inputs).select("doc_id", "label", row.alias("row"))
+    machine = _fitted(sample.toArrow(), word_buckets + N_STATISTICS * RAMPS + METADATA_BUCKETS, rank, n_steps)
+    # The sample's memory would otherwise stay with this process during all later jobs.
+    release_freed_memory()
     return QualityModel(machine, tuple(metadata), word_buckets)
 
 
@@ -78,6 +71,21 @@ def score_quality(documents: DataFrame, model: QualityModel, name: str = "score"
     return documents.withColumn(name, per_batch(partial(_scores, model.machine, model.word_buckets), "double", *inputs))
 
 
+def _fitted(sample: pa.Table, n_features: int, rank: int, n_steps: int) -> FactorisationMachine:
+    """Fit on the rows in the order of their ids. They stay where they arrived, so the sample is held just once."""
+    is_good = sample["label"].to_numpy()
+    if is_good.all() or not is_good.any():
+        bias = CERTAIN if is_good.all() else -CERTAIN
+        return FactorisationMachine(bias, np.zeros(n_features), np.zeros((rank, n_features)))
+
+    def views(lists: pa.ListArray) -> list[np.ndarray]:
+        return np.split(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())[1:-1])
+
+    rows = [row for batch in sample["row"].chunks if len(batch) for row in zip(*map(views, batch.flatten()))]
+    order = pc.sort_indices(sample["doc_id"]).to_numpy()
+    return FactorisationMachine.fit([rows[place] for place in order], is_good[order], n_features, rank, n_steps)
+
+
 def _metadata_buckets(documents: DataFrame, metadata: Sequence[str]) -> Column:
     """One feature for each metadata column, in that column's share of the buckets."""
     share = METADATA_BUCKETS // max(len(metadata), 1)

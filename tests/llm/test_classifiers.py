@@ -1,6 +1,7 @@
 """All texts here, the insults and their disguises included, are made up for the test."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -8,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from slotwise.llm import string_kernel
+from slotwise.llm import quality, string_kernel
 from slotwise.llm.arrays import sigmoid
 from slotwise.llm.documents import labelled_sample
 from slotwise.llm.factorisation import FactorisationMachine, SparseRows
@@ -68,6 +69,32 @@ def test_quality_is_learned_from_structure_and_from_words_that_contradict_the_me
     assert np.mean([predicted[doc_id] == label for doc_id, label in labels[450:]]) > 0.95
 
 
+def test_the_quality_sample_is_held_once_and_its_memory_is_given_back(spark, monkeypatch):
+    rng = random.Random(13)
+    texts = [(doc_id, " ".join(map(str, rng.sample(range(100_000), 500)))) for doc_id in range(3_000)]
+    documents, labels = frame(spark, texts), frame(spark, [(doc_id, doc_id % 2) for doc_id, _ in texts], LABELS)
+    to_arrow, sample_bytes, held_at_release = type(documents).toArrow, [], []
+
+    def traced_from_here(rows):
+        table = to_arrow(rows)
+        sample_bytes.append(table.nbytes)
+        tracemalloc.reset_peak()
+        return table
+
+    monkeypatch.setattr(type(documents), "toArrow", traced_from_here)
+    monkeypatch.setattr(
+        quality, "release_freed_memory", lambda: held_at_release.append(tracemalloc.get_traced_memory()[0]), False
+    )
+    tracemalloc.start()
+    try:
+        train_quality_model(documents, labels, word_buckets=4096, rank=2, n_steps=3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.6 * sum(sample_bytes)
+    assert len(held_at_release) == 1 and held_at_release[0] < 0.5 * sum(sample_bytes)
+
+
 def plain_kernel(one, other):
     def spectrum(word):
         letters, weights = [None, *word.encode(), None], Counter()
