@@ -50,9 +50,10 @@ def backtest(
         scored = map_concurrently(lake.spark, lambda fold: fold.predictions(chosen[fold.pivot]), folds)
         predictions = lake.audit("backtest_predictions", "pivot_date")
         predictions.replace_partitions(union_all(scored), also=chosen, arranged=True)
+        stored = predictions.sized()
 
         def result(fold: _Fold) -> tuple:
-            figures = _test_figures(fold.training, predictions.read([fold.pivot]))
+            figures = _test_figures(fold.training, stored.read([fold.pivot]))
             return fold.pivot, *figures, f"logistic regression, L2 penalty {chosen[fold.pivot]:g}"
 
         return literal_rows(lake.spark, map_concurrently(lake.spark, result, folds), _RESULTS)

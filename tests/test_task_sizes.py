@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwise import Events, session
-from slotwise.dataset import PIVOT, Dataset
+from slotwise.dataset import PERIODS, PIVOT, Dataset
 from slotwise.features import queries as features
+from slotwise.models import backtest
 from slotwise.models import queries as models
 from slotwise.plans import build, daily_activity, late_rows
 from slotwise.plans import queries as plans
@@ -100,6 +101,14 @@ def test_raw_tables_are_read_in_small_tasks(spark, lake, folder, large_input):
     assert largest_task_share(Events.from_lake(lake).prints) < 0.25
 
 
+def test_backtest_predictions_are_measured_in_small_tasks(spark, lake, folder, large_input):
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        stopping_at(backtest, "measure", lambda rows, *_: largest_task_share(rows) < 0.25),
+    ):
+        backtest.backtest(lake, Dataset(spark, folder).events(), [PERIODS], penalties=[30.0])
+
+
 COUNTING_QUERIES = [
     plans.carousel_features,
     reports.feature_drift,
